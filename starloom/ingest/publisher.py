@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import file_index, record_sale_id
@@ -46,19 +46,11 @@ def to_messages(files: DataFrame) -> DataFrame:
     return records.withColumn("payload", F.when(F.col("texts") == "{}", numbers).otherwise(joined)).drop("texts")
 
 
-def send(messages: DataFrame, topic: Topic, delivery: str) -> int:
-    """Send messages as one named delivery, and return how many were sent: none if the topic has it already."""
-    if topic.has_delivery(delivery):
-        return 0
-    sent = Observation()
-    topic.send(messages.observe(sent, F.count("*").alias("messages")), delivery)
-    log.info("published %d messages", sent.get["messages"])
-    return sent.get["messages"]
-
-
 def publish(source: CsvSource, topic: Topic) -> int:
     """Publish all selected files and return the number of messages; FileNotFoundError if no file matches."""
-    return send(to_messages(source.selected_files()), topic, f"files-{uuid.uuid4().hex}")
+    sent = topic.send(to_messages(source.selected_files()), f"files-{uuid.uuid4().hex}")
+    log.info("published %d messages", sent)
+    return sent
 
 
 def published_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -30,6 +30,11 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
+    sent = Observation()
+    return messages.observe(sent, F.count("*").alias("messages")), sent
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files: the publisher's output folder, an archive, or a dump of a broker's topic.
@@ -57,17 +62,18 @@ class FolderTopic:
         reader = file_stream_reader(self.spark, batch_limit).schema(_MESSAGE_SCHEMA)
         return reader.parquet(stream_path(self.spark, self.location), recursiveFileLookup=True)
 
-    def has_delivery(self, delivery: str) -> bool:
-        """Whether messages were already sent under this name."""
-        return Folder(self.spark, self.location).exists(delivery)
+    def send(self, messages: DataFrame, delivery: str) -> int:
+        """Append messages as the subfolder `delivery`, unless it exists, and return how many were sent.
 
-    def send(self, messages: DataFrame, delivery: str) -> None:
-        """Append messages as the subfolder `delivery`, which readers see whole or not at all."""
-        folder = Folder(self.spark, self.location)
-        # Readers pass over names that start with an underscore.
-        draft = f"_draft-{uuid.uuid4().hex}"
-        (self._with_arrival(messages) if self.partitions else messages).write.parquet(folder / draft)
+        Readers see a delivery whole or not at all, as they pass over names that start with an underscore.
+        """
+        folder, draft = Folder(self.spark, self.location), f"_draft-{uuid.uuid4().hex}"
+        if folder.exists(delivery):
+            return 0
+        messages, sent = _counted(self._with_arrival(messages) if self.partitions else messages)
+        messages.write.parquet(folder / draft)
         folder.publish(draft, delivery)
+        return sent.get["messages"]
 
     def _with_arrival(self, messages: DataFrame) -> DataFrame:
         """Give each partition an equal run of the messages, in publish order, and continue its offsets."""
@@ -119,13 +125,11 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(batch_limit))
         return from_kafka_records(reader.load())
 
-    def has_delivery(self, delivery: str) -> bool:
-        """Kafka cannot tell, so a repeated delivery is sent again. The load's upserts absorb it."""
-        return False
-
-    def send(self, messages: DataFrame, delivery: str) -> None:
-        """Append messages, from all tasks at once."""
-        to_kafka_records(messages).write.format("kafka").options(**self.write_options()).save()
+    def send(self, messages: DataFrame, delivery: str) -> int:
+        """Append messages and return their number. A repeated `delivery` is sent again; upserts absorb it."""
+        records, sent = _counted(to_kafka_records(messages))
+        records.write.format("kafka").options(**self.write_options()).save()
+        return sent.get["messages"]
 
 
 Topic = FolderTopic | KafkaTopic

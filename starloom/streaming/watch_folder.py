@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.ingest.publisher import published_messages, send, to_messages
+from starloom.ingest.publisher import published_messages, to_messages
 from starloom.schema import CSV_FILES
 from starloom.settings import Settings
 from starloom.sinks.target import MicroBatch
@@ -15,6 +16,8 @@ from starloom.streaming.backlog import in_batches
 from starloom.streaming.runner import StreamJob
 from starloom.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def start_publisher(spark: SparkSession, settings: Settings) -> StreamJob:
     """Start publishing the files of `settings.csv_source`, at most `files_per_batch` per `interval`.
@@ -26,7 +29,8 @@ def start_publisher(spark: SparkSession, settings: Settings) -> StreamJob:
     topic.create()
 
     def publish_batch(messages: DataFrame, batch: MicroBatch) -> None:
-        send(messages, topic, f"batch-{batch.stream_id}-{batch.batch_id}")
+        sent = topic.send(messages, f"batch-{batch.stream_id}-{batch.batch_id}")
+        log.info("published %d messages in batch %d", sent, batch.batch_id)
 
     files = settings.open_csv_source(spark).stream(settings.files_per_batch)
     return StreamJob("publish", settings, output=settings.topic).for_each_batch(to_messages(files), publish_batch)
