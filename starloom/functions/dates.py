@@ -13,13 +13,14 @@ DEFAULT_DATE_KEY = 19700101
 
 # Month 1 to 12 and day 1 to 31, each of up to 19 digits with its leading zeros, then a four-digit year.
 _MONTH_DAY_YEAR = (
-    rf"\A{PADDING}(?=[0-9]{{1,19}}/[0-9]{{1,19}}/)0*+(1[0-2]|[1-9])/0*+(3[01]|[12][0-9]|[1-9])/([0-9]{{4}}){PADDING}\z"
+    rf"\A{PADDING}(?=[0-9]{{1,19}}/[0-9]{{1,19}}/)0*+(1[0-2]|[1-9])/0*+(3[01]|[12][0-9]|[1-9])/[0-9]{{4}}{PADDING}\z"
 )
 _MONTH, _DAY, _YEAR = 1, 2, 3
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, _MONTH_DAY_YEAR, group).try_cast("int")
+def _part(text: Column, place: int) -> Column:
+    """One number of a text that matches the pattern. The cast skips the padding."""
+    return F.substring_index(F.substring_index(text, "/", place), "/", -1).try_cast("int")
 
 
 def default_date() -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import file_index
 from starloom.operators.ordered import number_rows
 from starloom.schema import CSV_FILES, RECORD_FIELDS
-from starloom.sources.csv_files import CsvSource, explode_records, header_places, split_files
+from starloom.sources.csv_files import CsvSource
+from starloom.sources.csv_records import explode_records, header_places, to_chunks
 from starloom.sources.tables import table_path
 from starloom.workspace import new_folder, write_and_read
 
@@ -22,14 +23,15 @@ def to_records(files: DataFrame) -> DataFrame:
 
     Values are verbatim. A field that the header lacks, or that a short record does not reach, is null.
     """
-    split = split_files(files).withColumn("places", header_places(F.col("header"), _field_names()))
+    chunks = to_chunks(files).withColumn("places", header_places(F.col("header"), _field_names()))
     fields = (f"get(values, places[{index}]) AS {field}" for index, field in enumerate(RECORD_FIELDS))
-    return explode_records(split).selectExpr("file_name", "row_num", *fields)
+    return explode_records(chunks).selectExpr("file_name", "row_num", *fields)
 
 
 def land(source: CsvSource, target: str) -> DataFrame:
     """Write the records of all selected files to the new table `target`; FileNotFoundError if no file matches."""
-    return write_and_read(to_records(source.selected_files()), target)
+    source.require_files()
+    return write_and_read(to_records(source.read()), target)
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -39,16 +41,16 @@ def scan_csv_files(spark: SparkSession, data_dir: str, target: str | None = None
 
 def manifest(source: CsvSource) -> DataFrame:
     """One row per file: whether it will be published, in which place, and whether header and records are whole."""
-    files = source.all_files()
-    split = split_files(files.where(source.is_selected())).select(
+    chunks = to_chunks(source.read()).select(
         "file_name",
-        "records",
+        "first_row",
+        "text",
         F.size("header").alias("width"),
         F.size(F.array_except(_field_names(), "header")).alias("missing_fields"),
     )
     is_record, surplus = F.isnotnull("row_num"), F.size("values") - F.col("width")
     inspected = (
-        explode_records(split, keep_empty_files=True)
+        explode_records(chunks, keep_empty_chunks=True)
         .groupBy("file_name", "missing_fields")
         .agg(
             F.count_if(is_record).alias("record_count"),
@@ -67,7 +69,7 @@ def manifest(source: CsvSource) -> DataFrame:
         "long_records",
         "missing_fields",
     )
-    others = files.where(~source.is_selected()).select("file_name", F.lit(False).alias("is_selected"))
+    others = source.file_names().where(~source.is_selected()).withColumn("is_selected", F.lit(False))
     return selected.unionByName(others, allowMissingColumns=True)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import file_index, record_sale_id
 from starloom.schema import CSV_FILES, PUBLISHER_FIELDS
-from starloom.sources.csv_files import CsvSource, explode_records, header_places, split_files
+from starloom.sources.csv_files import CsvSource
+from starloom.sources.csv_records import explode_records, header_places, to_chunks
 from starloom.sources.tables import table_path
 from starloom.sources.topics import FolderTopic, Topic
 from starloom.workspace import new_folder
@@ -27,13 +28,13 @@ def to_messages(files: DataFrame) -> DataFrame:
     record ends early, and the two numbers. Surplus values of a long record have no name and are left out.
     """
     header = F.col("header")
-    split = (
-        split_files(files)
+    chunks = (
+        to_chunks(files)
         .withColumn("names", F.array_except(header, F.lit(list(PUBLISHER_FIELDS))))
         .withColumn("places", header_places(header, F.col("names")))
         .withColumn("id_place", header_places(header, F.lit(["id"]))[0])
     )
-    records = explode_records(split).select(
+    records = explode_records(chunks).select(
         "file_name",
         "row_num",
         file_index(F.col("file_name")).alias("stream_file_index"),
@@ -48,7 +49,8 @@ def to_messages(files: DataFrame) -> DataFrame:
 
 def publish(source: CsvSource, topic: Topic) -> int:
     """Publish all selected files and return the number of messages; FileNotFoundError if no file matches."""
-    sent = topic.send(to_messages(source.selected_files()), f"files-{uuid.uuid4().hex}")
+    source.require_files()
+    sent = topic.send(to_messages(source.read()), f"files-{uuid.uuid4().hex}")
     log.info("published %d messages", sent)
     return sent
 

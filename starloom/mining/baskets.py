@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import DEFAULT_DATE_KEY
 from starloom.functions.keys import DEFAULT_STORE_KEY, is_known
+from starloom.operators.balance import attach
 from starloom.operators.cooccurrence import neighbour_counts, page_rank
 from starloom.operators.itemsets import frequent_itemsets
 from starloom.schema import FACT_SALES
@@ -23,17 +24,19 @@ def basket_members(facts: DataFrame) -> DataFrame:
 
     Facts with a default member are left out: they would lump unrelated sales into one basket.
     """
-    is_visit = is_known("customer_id") & (F.col("date_key") != DEFAULT_DATE_KEY) & (F.col("store_key") != DEFAULT_STORE_KEY)
+    is_placed = (F.col("date_key") != DEFAULT_DATE_KEY) & (F.col("store_key") != DEFAULT_STORE_KEY)
     bought = (
-        facts.where(is_visit & is_known("product_id"))
+        facts.where(is_placed & is_known("customer_id") & is_known("product_id"))
         .groupBy(*_VISIT, F.col("product_id").alias("item"))
         .agg(F.min("sale_id").alias("sale_id"))
     )
     baskets = bought.groupBy(*_VISIT).agg(F.min("sale_id").alias("basket"), F.count("*").alias("basket_size"))
-    return materialize(bought.join(baskets, _VISIT).select("basket", "item", "basket_size"), "basket-members")
+    return materialize(attach(bought, baskets, _VISIT).select("basket", "item", "basket_size"), "basket-members")
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def product_copurchase_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Rank products by how central they are among products bought together. The scores sum to 1."""
     members = basket_members(open_tables(spark, data_dir).read(FACT_SALES))
     ranked = neighbour_counts(members).join(page_rank(members, iterations, damping), "item")
@@ -50,8 +53,7 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int =
     sets = frequent_itemsets(members.where("basket_size > 1"), max(min_baskets, math.ceil(all_baskets / one_in)))
     shares = members.groupBy("item").agg((F.count("*") / all_baskets).alias("share"))
     return (
-        sets.withColumn("item", F.explode("items"))
-        .join(shares, "item")
+        attach(sets.withColumn("item", F.explode("items")), shares, ["item"])
         .groupBy("items", "basket_count")
         .agg(F.product("share").alias("chance"))
         .select(

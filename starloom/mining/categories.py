@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import is_known
 from starloom.functions.text import comparable
 from starloom.mining.holdout import is_held_out
+from starloom.operators.balance import attach
 from starloom.schema import DIM_PRODUCT
 from starloom.sources.tables import open_tables
 
@@ -49,23 +50,15 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
         return products.select("product_id", F.lit(None).cast("string").alias("predicted_category"))
 
     priors = sizes.select("category", (F.col("size") / total).alias("prior"))
-    model = (
-        training.select("category", F.explode(_tokens()).alias("token"))
-        .groupBy("token", "category")
-        .count()
-        .join(priors, "category")
-        .select("token", "category", F.log1p(F.col("count") / (PRIOR_STRENGTH * F.col("prior"))).alias("evidence"))
-    )
-    found = products.select("product_id", F.explode(_tokens()).alias("token")).join(model, "token").drop("token")
+    counts = training.select("category", F.explode(_tokens()).alias("token")).groupBy("token", "category").count()
+    evidence = F.log1p(F.col("count") / (PRIOR_STRENGTH * F.col("prior")))
+    model = attach(counts, priors, ["category"]).select("token", "category", evidence.alias("evidence"))
+
+    found = attach(products.select("product_id", F.explode(_tokens()).alias("token")), model, ["token"]).drop("token")
     by_default = products.select("product_id", F.lit(commonest).alias("category"), F.lit(0.0).alias("evidence"))
-    return (
-        found.unionByName(by_default)
-        .groupBy("product_id", "category")
-        .agg(F.sum("evidence").alias("evidence"))
-        .join(priors, "category")
-        .groupBy("product_id")
-        .agg(F.max_by("category", F.struct(F.log("prior") + F.col("evidence"), "category")).alias("predicted_category"))
-    )
+    totals = found.unionByName(by_default).groupBy("product_id", "category").agg(F.sum("evidence").alias("evidence"))
+    best = F.max_by("category", F.struct(F.log("prior") + F.col("evidence"), "category"))
+    return attach(totals, priors, ["category"]).groupBy("product_id").agg(best.alias("predicted_category"))
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions import measures
 from starloom.functions.keys import is_known
 from starloom.functions.text import comparable
+from starloom.operators.balance import attach
 from starloom.operators.components import connected_components
 from starloom.plans.conform import typed_column
 from starloom.schema import DIM_STORE, FACT_SALES, SALE_RECORDS
@@ -17,7 +18,8 @@ from starloom.workspace import materialize
 
 def _with_cluster(rows: DataFrame, links: DataFrame) -> DataFrame:
     """`rows` with the `cluster` of their `node`: the smallest node that a chain of links leads to."""
-    return rows.join(connected_components(links), "node", "left").withColumn("cluster", F.coalesce("component", "node"))
+    found = attach(rows, connected_components(links), ["node"], "left")
+    return found.withColumn("cluster", F.coalesce("component", "node"))
 
 
 def store_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def store_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cluster")
         .agg(F.count("*").alias("cluster_size"), measures.revenue_of("revenue").alias("cluster_revenue"))
     )
-    return clustered.join(clusters, "cluster").selectExpr(
+    return attach(clustered, clusters, ["cluster"]).selectExpr(
         "node AS store_key", "cluster AS cluster_key", "cluster_size", "cluster_revenue"
     )
 
@@ -49,9 +51,6 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = clustered.groupBy("cluster").agg(
         F.count_distinct("node").alias("cluster_size"), F.count_distinct("token").alias("email_count")
     )
-    return (
-        clustered.select("node", "cluster")
-        .distinct()
-        .join(clusters, "cluster")
-        .selectExpr("node AS customer_id", "cluster AS cluster_id", "cluster_size", "email_count")
+    return attach(clustered.select("node", "cluster").distinct(), clusters, ["cluster"]).selectExpr(
+        "node AS customer_id", "cluster AS cluster_id", "cluster_size", "email_count"
     )

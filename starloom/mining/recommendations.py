@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import is_known
+from starloom.operators.balance import attach
 from starloom.operators.ordered import number_rows, scan_in_order
 from starloom.reports.star import dated_sales, last_date
 from starloom.sources.tables import open_tables
@@ -57,10 +58,11 @@ def _popular_candidates(owned: DataFrame, list_length: int) -> DataFrame:
 def recommend(purchases: DataFrame, list_length: int = 10) -> DataFrame:
     """For each customer in `purchases`, the `list_length` best products that others bought and they did not."""
     owned = purchases.select("customer_id", "product_id").distinct()
-    related = owned.withColumnRenamed("product_id", "owned").join(related_products(purchases), "owned").drop("owned")
+    related = attach(owned.withColumnRenamed("product_id", "owned"), related_products(purchases), ["owned"])
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        related.unionByName(_popular_candidates(owned, list_length))
+        related.drop("owned")
+        .unionByName(_popular_candidates(owned, list_length))
         .groupBy("customer_id", "product_id")
         .agg(F.sum("score").alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import is_known
 from starloom.mining.holdout import is_held_out
+from starloom.operators.balance import attach
 from starloom.schema import DIM_PRODUCT, FACT_SALES
 from starloom.sources.tables import open_tables
 
@@ -30,8 +31,9 @@ def _with_inputs(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Facts with their `units` and `list_price`, each null where it is missing or implausible."""
     is_priced = is_known("product_id") & (F.col("product_price") > 0) & (F.col("product_price") < PLAUSIBLE_PRICE)
     prices = products.where(is_priced).select("product_id", F.col("product_price").alias("list_price"))
-    units = F.when(F.col("sale_quantity").between(-PLAUSIBLE_QUANTITY, PLAUSIBLE_QUANTITY), F.nullifzero("sale_quantity"))
-    return facts.join(prices, "product_id", "left").withColumn("units", units)
+    is_plausible = F.col("sale_quantity").between(-PLAUSIBLE_QUANTITY, PLAUSIBLE_QUANTITY)
+    units = F.when(is_plausible, F.nullifzero("sale_quantity"))
+    return attach(facts, prices, ["product_id"], "left").withColumn("units", units)
 
 
 def estimate_totals(training: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def estimate_totals(training: DataFrame, facts: DataFrame, products: DataFrame)
         usual_price,
     )
     estimate = F.coalesce(F.coalesce("units", usual_units) * unit_price, usual_total)
-    inputs = _with_inputs(facts, products).join(learned, "product_id", "left")
+    inputs = attach(_with_inputs(facts, products), learned, ["product_id"], "left")
     return inputs.select(*facts.columns, estimate.alias("estimated_total"))
 
 

@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import attach
 from starloom.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it is connected to, for each node that is not itself the smallest.
 
-    `links` has the columns `node` and `token`; nodes with a token in common are connected. It is read twice.
+    `links` has the columns `node` and `token`; nodes that share a non-null token are connected. It is read twice.
     """
+    links = links.where("token IS NOT NULL")
     # Linking each holder of a token to the smallest connects them with n - 1 edges instead of all pairs.
     smallest = links.groupBy("token").agg(F.min("node").alias("low"))
-    edges = links.join(smallest, "token").where("node != low").selectExpr("node AS high", "low").distinct()
+    edges = attach(links, smallest, ["token"]).where("node != low").selectExpr("node AS high", "low").distinct()
     edges = materialize(edges, "edges")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
@@ -33,12 +35,13 @@ def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
-    return edges.join(_lowest_neighbours(edges, "low"), "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    joined = attach(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node, and all of its lower neighbours, to the lowest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = attach(edges, _lowest_neighbours(edges, "high"), ["high"])
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import attach
 from starloom.workspace import materialize
 
 _ITERATIONS_PER_JOB = 4
@@ -26,10 +27,9 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     )
     largest = members.groupBy("item").agg(F.expr("max(struct(basket_size AS home_size, basket AS home)) AS largest"))
     homes = largest.select("item", "largest.*")
+    elsewhere = attach(members, homes, ["item"]).where("basket != home")
     beyond_home = (
-        members.join(homes, "item")
-        .where("basket != home")
-        .join(words, "basket")
+        attach(elsewhere, words, ["basket"])
         .groupBy("item", "home", "word")
         .agg(F.bit_or("bits").alias("bits"))
         .join(words.selectExpr("basket AS home", "word", "bits AS home_bits"), ["home", "word"], "left")
@@ -47,19 +47,19 @@ def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     back. An iteration thus costs two joins and two sums over the members, whatever the baskets' sizes.
     """
     members = members.where("basket_size > 1")
-    weights = members.groupBy("item").agg(F.expr("sum(basket_size - 1) AS total_weight"), F.count("*").alias("baskets"))
+    weights = members.groupBy("item").agg(F.expr("sum(basket_size - 1) AS weight"), F.count("*").alias("baskets"))
     items = materialize(weights, "items")
-    shared = members.join(items, "item").selectExpr("item", "basket", "false AS is_private", "total_weight", "1L AS times")
-    private = items.selectExpr("item", "item AS basket", "true AS is_private", "total_weight", "-baskets AS times")
+    shared = attach(members, items, ["item"]).selectExpr("item", "weight", "basket", "0 AS is_private", "1L AS times")
+    private = items.selectExpr("item", "weight", "item AS basket", "1 AS is_private", "-baskets AS times")
     links = materialize(shared.union(private), "links")
 
     even_share, basket = 1 / max(items.count(), 1), ["basket", "is_private"]
-    paid_in = F.sum(F.col("score") / F.col("total_weight")).alias("paid_in")
+    paid_in = F.sum(F.col("score") / F.col("weight")).alias("paid_in")
     collected = ((1 - damping) * even_share + damping * F.sum(F.col("paid_in") * F.col("times"))).alias("score")
     scores = items.select("item", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
-        sums = links.join(scores, "item").groupBy(*basket).agg(paid_in)
-        scores = links.join(sums, basket).groupBy("item").agg(collected)
+        sums = attach(links, scores, ["item"]).groupBy(*basket).agg(paid_in)
+        scores = attach(links, sums, basket).groupBy("item").agg(collected)
         if iteration % _ITERATIONS_PER_JOB == 0:
             scores = materialize(scores, "scores")
     return scores

@@ -6,19 +6,52 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import attach
+from starloom.operators.upsert import union_all
 from starloom.workspace import materialize
 
+# FP-growth holds a basket as one row and recurses once per item, so it only gets baskets up to this size.
+LONG_BASKET = 200
+
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of two or more items that at least `min_baskets` baskets contain: sorted `items` and `basket_count`.
 
-    `members` has one row per `basket` and `item`, both numbers.
+    `members` has one row per `basket` and `item`, both numbers. The result is exact for baskets of any size.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    baskets = members.join(frequent, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    baskets = materialize(baskets.where(F.size("items") > 1), "baskets")
-    support = min((min_baskets - 0.5) / max(baskets.count(), 1), 1.0)
-    found = FPGrowth(minSupport=support).fit(baskets).freqItemsets
+    members = materialize(attach(members.select("basket", "item"), frequent, ["item"], "left_semi"), "frequent-items")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    basket_count, longest = sizes.where("size > 1").agg(F.count("*"), F.max("size")).first()
+    if basket_count and longest > LONG_BASKET:
+        return _grow_sets(members, sizes, min_baskets)
+
+    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
+    found = FPGrowth(minSupport=min((min_baskets - 0.5) / max(basket_count, 1), 1.0)).fit(baskets).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= min_baskets)).select(
         F.sort_array("items").alias("items"), F.col("freq").alias("basket_count")
     )
+
+
+def _grow_sets(members: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
+    """Frequent sets grown one item at a time by joins, so that no basket has to fit into a row.
+
+    Any `min_baskets - 1` baskets cannot make a set frequent by themselves. So that many of the longest
+    are never expanded: the others propose the sets, and the longest are only asked whether they hold them.
+    """
+    longest = sizes.where(F.col("size") > LONG_BASKET).orderBy(F.desc("size"), "basket").limit(min_baskets - 1)
+    longest = materialize(longest.selectExpr("basket", "true AS is_longest"), "longest-baskets")
+    needed_elsewhere = min_baskets - longest.count()
+
+    # One row per frequent set of the current size and basket that holds it.
+    holders = attach(members, longest, ["basket"], "left").selectExpr("basket", "is_longest", "array(item) AS items")
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        grown = holders.where("is_longest IS NULL").join(members, "basket").where("item > array_max(items)")
+        proposed = grown.groupBy("items", "item").count().where(F.col("count") >= needed_elsewhere).drop("count")
+        held = attach(holders.where("is_longest"), proposed, ["items"]).join(members, ["basket", "item"], "left_semi")
+        larger = grown.unionByName(held).selectExpr("basket", "is_longest", "concat(items, array(item)) AS items")
+        counts = larger.groupBy("items").agg(F.count("*").alias("basket_count"))
+        levels.append(materialize(counts.where(F.col("basket_count") >= min_baskets), "frequent-sets"))
+        holders = materialize(attach(larger, levels[-1], ["items"], "left_semi"), "set-holders")
+    return union_all(levels)

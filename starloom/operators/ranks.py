@@ -11,37 +11,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import attach
 from starloom.operators.ordered import scan_in_order
 from starloom.workspace import materialize
 
 
-def _tally(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("group", "value").agg(F.count("*").alias("ties"))
+def _tally(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*group, "value").agg(F.count("*").alias("ties"))
 
 
-def _places(tally: DataFrame) -> DataFrame:
+def _places(tally: DataFrame, group: Sequence[str]) -> DataFrame:
     """For each value of a group, the first and last place, from 1, that its rows take in ascending order."""
-    scanned = scan_in_order(tally, ["group"], ["value"], running={"last_place": F.col("ties")})
-    return scanned.selectExpr("group", "value", "last_place - ties + 1 AS first_place", "last_place")
+    scanned = scan_in_order(tally, group, ["value"], running={"last_place": F.col("ties")})
+    return scanned.selectExpr(*group, "value", "last_place - ties + 1 AS first_place", "last_place")
 
 
 def rank_within(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add `name`: 1 plus the number of rows in the group with a smaller `value`, which must not be null."""
-    keyed = materialize(rows.withColumns({"group": F.struct(*group), "value": value}), "ranked")
-    ranked = keyed.join(_places(_tally(keyed)), ["group", "value"])
+    valued = materialize(rows.withColumn("value", value), "ranked")
+    ranked = attach(valued, _places(_tally(valued, group), group), [*group, "value"])
     return ranked.select(*rows.columns, F.col("first_place").alias(name))
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], column: str, name: str) -> DataFrame:
     """One row per group with a non-null value: its columns, and the median as the double `name`."""
-    values = rows.where(F.isnotnull(column)).select(F.struct(*group).alias("group"), F.col(column).alias("value"))
-    tally = materialize(_tally(values), "tally")
-    middles = tally.groupBy("group").agg(((F.sum("ties") + 1) / 2).alias("middle"))
+    values = rows.where(F.isnotnull(column)).select(*group, F.col(column).alias("value"))
+    tally = materialize(_tally(values, group), "tally")
+    middles = tally.groupBy(*group).agg(((F.sum("ties") + 1) / 2).alias("middle"))
     return (
-        _places(tally)
-        .join(middles, "group")
+        attach(_places(tally, group), middles, group)
         .where("first_place <= ceil(middle) AND last_place >= floor(middle)")
-        .groupBy("group")
+        .groupBy(*group)
         .agg(((F.min("value") + F.max("value")).cast("double") / 2).alias(name))
-        .select("group.*", name)
     )

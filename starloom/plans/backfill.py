@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import spread
 from starloom.plans.compare import compare_stars
 from starloom.plans.conform import loadable, sales_from_records
 from starloom.plans.load import OnBadMessage, load_sales
 from starloom.plans.setup import copy_of_star
 from starloom.quality.integrity import named_keys
 from starloom.schema import SALE_RECORDS, STAR_TABLES
+from starloom.session import cached
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import read_table
+from starloom.workspace import materialize
 
 
 def backfill(records: DataFrame, star: TableFolder) -> DataFrame:
@@ -21,10 +24,11 @@ def backfill(records: DataFrame, star: TableFolder) -> DataFrame:
     Records with an unstorable total go to `rejected_sales`. A key is inserted, changed, confirmed
     (named by a record but left equal) or untouched. Running the backfill again changes no row.
     """
-    before, sales = star.snapshot(), sales_from_records(records)
-    load_sales(sales, star, OnBadMessage.QUARANTINE)
-
-    named = named_keys(loadable(sales), STAR_TABLES).groupBy("table_name").agg(F.count_distinct("key_value").alias("named"))
+    before = star.snapshot()
+    with cached(sales_from_records(spread(records))) as sales:
+        load_sales(sales, star, OnBadMessage.QUARANTINE)
+        keys = named_keys(loadable(sales), STAR_TABLES)
+        named = materialize(keys.groupBy("table_name").agg(F.count_distinct("key_value").alias("named")), "named-keys")
     return (
         compare_stars(before, star.snapshot())
         .join(named, "table_name", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.conform import position_of, rejected_rows, star_rows
-from starloom.schema import REJECTED_SALES, STAR_TABLES
+from starloom.schema import ARRIVAL_ORDER, REJECTED_SALES, STAR_TABLES
 from starloom.session import cached
 from starloom.sinks.target import MicroBatch, Target, UnitOfWork
 
@@ -21,6 +21,23 @@ class OnBadMessage(StrEnum):
     QUARANTINE = "quarantine"
 
 
+class LatestBy(StrEnum):
+    """Which of two messages about one key is the later.
+
+    A publisher sends from many tasks at once, so its messages arrive in no fixed order. `FILE` makes
+    a load repeatable nonetheless: messages that name their file count by file name and row alone.
+    """
+
+    ARRIVAL = "arrival"
+    FILE = "file"
+
+    def positioned(self, messages: DataFrame) -> DataFrame:
+        """The messages with only those parts of their position that count."""
+        if self is LatestBy.ARRIVAL:
+            return messages
+        return messages.withColumns({name: F.when(F.isnull("file_name"), F.col(name)) for name in ARRIVAL_ORDER})
+
+
 class BadMessageError(Exception):
     """A load has halted at a bad message. Everything before that message is committed."""
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import measures
+from starloom.operators.balance import spread
 from starloom.operators.upsert import pair_by_key, winner_per_key
 from starloom.plans.conform import loadable, position_of, sales_from_records
 from starloom.schema import DIM_DATE, FACT_SALES, REVENUE_TYPE, SALE_RECORDS, Table
+from starloom.session import cached
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import Tables, open_tables, read_table
 from starloom.workspace import new_folder
@@ -32,24 +34,22 @@ def summarise_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def apply_records(summary: TableFolder, records: DataFrame, star: Tables) -> None:
-    """Update the summary of `star` for a backfill: add each record's sale, and take back the stored sale it replaces."""
-    sales = loadable(sales_from_records(records, ["sale_id", "year_num", "month_num", "sale_total_price"]))
-    latest = winner_per_key(sales, ["sale_id"], position_of(sales))
-    added = _by_month(latest.selectExpr("year_num", "month_num", "1L AS sale_count", "sale_total_price AS revenue"))
-
-    replaced = star.read(FACT_SALES).join(sales, "sale_id", "left_semi")
-    taken_back = summarise_facts(replaced, star.read(DIM_DATE)).selectExpr("month", "-sale_count", "-revenue")
-
-    base = summary.snapshot()
-    updated = base.read(MONTHLY_SUMMARY).union(added).union(taken_back).groupBy("month").agg(*measures.rolled_up_totals())
-    summary.commit({MONTHLY_SUMMARY: updated.where("sale_count > 0")}, replace=[MONTHLY_SUMMARY], base=base)
+    """Update the summary of `star` for a backfill: add each new sale, and take back the stored one it replaces."""
+    sales = loadable(sales_from_records(spread(records), ["sale_id", "year_num", "month_num", "sale_total_price"]))
+    with cached(winner_per_key(sales, ["sale_id"], position_of(sales))) as latest, summary.transaction() as update:
+        added = _by_month(latest.selectExpr("year_num", "month_num", "1L AS sale_count", "sale_total_price AS revenue"))
+        replaced = star.read(FACT_SALES).join(latest, "sale_id", "left_semi")
+        taken_back = summarise_facts(replaced, star.read(DIM_DATE)).selectExpr("month", "-sale_count", "-revenue")
+        entries = update.base.read(MONTHLY_SUMMARY).union(added).union(taken_back)
+        months = entries.groupBy("month").agg(*measures.rolled_up_totals())
+        update.replace({MONTHLY_SUMMARY: months.where("sale_count > 0")})
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Summarise the stored facts by month, update the summary with `sale_records`, and show it before and after."""
     star, summary = open_tables(spark, data_dir), TableFolder(spark, target or new_folder(spark, "summary"))
-    stored = summarise_facts(star.read(FACT_SALES), star.read(DIM_DATE))
-    summary.commit({MONTHLY_SUMMARY: stored}, replace=[MONTHLY_SUMMARY])
+    with summary.transaction() as transaction:
+        transaction.replace({MONTHLY_SUMMARY: summarise_facts(star.read(FACT_SALES), star.read(DIM_DATE))})
     before = summary.read(MONTHLY_SUMMARY)
     apply_records(summary, read_table(spark, data_dir, SALE_RECORDS), star)
     return pair_by_key(before, summary.read(MONTHLY_SUMMARY), MONTHLY_SUMMARY.key).select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import spread
 from starloom.plans.conform import flat_columns, sales_from_messages, sales_from_records, star_rows
 from starloom.plans.setup import copy_of_star
 from starloom.schema import (
@@ -32,7 +33,7 @@ from starloom.sources.tables import read_table
 
 def upsert_messages(messages: DataFrame, star: TableFolder, table: StarTable) -> None:
     """Merge the good messages into one table of the star."""
-    rows = star_rows(sales_from_messages(messages, flat_columns(table)), table)
+    rows = star_rows(sales_from_messages(spread(messages), flat_columns(table)), table)
     star.commit({table: rows}, UnitOfWork(input_rows=messages.count()))
 
 
@@ -87,6 +88,6 @@ def upsert_dim_supplier(spark: SparkSession, data_dir: str, target: str | None =
 def upsert_fact_sales(spark: SparkSession, data_dir: str, target: str | None = None, increments: int = 3) -> DataFrame:
     """Merge `sale_records` into `fact_sales` in several increments, with the same result as one merge."""
     star = copy_of_star(spark, data_dir, target, [FACT_SALES])
-    sales = sales_from_records(read_table(spark, data_dir, SALE_RECORDS), flat_columns(FACT_SALES))
+    sales = sales_from_records(spread(read_table(spark, data_dir, SALE_RECORDS)), flat_columns(FACT_SALES))
     upsert_in_increments(star_rows(sales, FACT_SALES), star, FACT_SALES, increments)
     return star.read(FACT_SALES)

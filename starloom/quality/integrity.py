@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import keys, measures
 from starloom.functions.dates import DEFAULT_DATE_KEY
+from starloom.operators.balance import attach
 from starloom.operators.upsert import union_all
 from starloom.schema import DIM_DATE, DIMENSIONS, FACT_SALES, STAR_TABLES, StarTable
 from starloom.sources.tables import Tables, open_tables
@@ -120,11 +121,11 @@ def default_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_booked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find facts that equal an earlier one in all but their id, as when a file is resent under a new number."""
-    facts = open_tables(spark, data_dir).read(FACT_SALES).select("sale_id", F.struct(*FACT_SALES.attributes).alias("sale"))
+    facts, sale = open_tables(spark, data_dir).read(FACT_SALES), FACT_SALES.attributes
     # An aggregate and a join, which Spark can split, where a window would put all copies into one task.
-    groups = facts.groupBy("sale").agg(F.min("sale_id").alias("first_sale_id"), F.count("*").alias("group_size"))
+    groups = facts.groupBy(*sale).agg(F.min("sale_id").alias("first_sale_id"), F.count("*").alias("group_size"))
     return (
-        facts.join(groups.where("group_size > 1"), "sale")
+        attach(facts, groups.where("group_size > 1"), sale)
         .where("sale_id != first_sale_id")
-        .select("sale_id", "first_sale_id", "group_size", "sale.sale_total_price")
+        .select("sale_id", "first_sale_id", "group_size", "sale_total_price")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import keys, measures
 from starloom.functions.numbers import is_unstorable_amount
+from starloom.operators.balance import attach
 from starloom.operators.upsert import union_all, winner_per_key
 from starloom.plans.conform import loadable, sales_from_records, typed_column
 from starloom.schema import (
@@ -150,7 +151,8 @@ def restated_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(measures.sale_count(), measures.revenue())
     )
     current = sales.groupBy("customer_id").agg(F.max_by("customer_country", _place()).alias("current_country"))
-    return as_sold.join(current, "customer_id").groupBy("sold_country", "current_country").agg(*measures.rolled_up_totals())
+    restated = attach(as_sold, current, ["customer_id"])
+    return restated.groupBy("sold_country", "current_country").agg(*measures.rolled_up_totals())
 
 
 def reconcile_records_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:

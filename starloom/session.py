@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Typing a whole record in one generated method would exceed the size that the JVM compiles to machine code.
+CODE_SIZE_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # One customer, product or store may own a third of the facts: split its share of a join
-    # even where that costs the next aggregate a shuffle of its own.
+    # One customer, product or store may own a third of the facts, so its share of a join must be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **CODE_SIZE_LIMIT,
 }
 
 
@@ -50,15 +52,16 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark jobs at the same time and return their results. Any error is raised once all have ended."""
+    """Run independent Spark jobs at once and return their results. Any error is raised when all have ended."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.load import OnBadMessage
+from starloom.plans.load import LatestBy, OnBadMessage
 from starloom.schema import CSV_FILES, SALE_MESSAGES
 from starloom.sinks.database import JDBC_SCHEME, StarDatabase
 from starloom.sinks.table_folder import TableFolder
@@ -20,6 +20,10 @@ from starloom.workspace import new_folder
 ENVIRONMENT_PREFIX = "STARLOOM_"
 
 
+class SettingsError(ValueError):
+    """A setting has a value that the job cannot work with."""
+
+
 def _setting(default, meaning: str, secret: bool = False):
     return field(default=default, repr=not secret, metadata={"help": meaning})
 
@@ -39,17 +43,21 @@ class Settings:
     database_user: str = _setting("", "user for a JDBC target")
     database_password: str = _setting("", "password for a JDBC target", secret=True)
     on_bad_message: OnBadMessage = _setting(OnBadMessage.FAIL, "fail, or quarantine")
+    latest_by: LatestBy = _setting(LatestBy.ARRIVAL, "which record wins: the last by arrival, or by file")
     checkpoint: str = _setting("", "folder for saved stream positions; by default inside the output folder")
     parallelism: int = _setting(0, "shuffle and state partitions; 0 follows the session")
     interval: str = _setting("", "run without end, one batch per interval such as '10 seconds'; else drain and stop")
-    max_batches: int = _setting(0, "stop after this many batches, even if input remains; 0 for no limit")
+    max_batches: int = _setting(0, "stop any job but the archiver after this many batches; 0 for no limit")
 
     def __post_init__(self) -> None:
         for setting in fields(self):
             given = getattr(self, setting.name)
-            value = setting.default if given in (None, "") else type(setting.default)(given)
+            try:
+                value = setting.default if given in (None, "") else type(setting.default)(given)
+            except ValueError:
+                raise SettingsError(f"{setting.name} cannot be {given!r}: {setting.metadata['help']}") from None
             if isinstance(value, int) and value < 0:
-                raise ValueError(f"{setting.name} must not be negative")
+                raise SettingsError(f"{setting.name} must not be negative")
             object.__setattr__(self, setting.name, value)
 
     @classmethod
@@ -80,6 +88,13 @@ class Settings:
         return self.open_topic(spark).stream(self.batch_limit)
 
     def open_target(self, spark: SparkSession) -> TableFolder | StarDatabase:
+        """The target, a folder or a database."""
         if self.target.startswith(JDBC_SCHEME):
             return StarDatabase(spark, self.target, self.database_user, self.database_password)
+        return self.open_folder(spark)
+
+    def open_folder(self, spark: SparkSession) -> TableFolder:
+        """The target, for jobs that cannot work on a database."""
+        if self.target.startswith(JDBC_SCHEME):
+            raise SettingsError("this job needs a folder as its target")
         return TableFolder(spark, self.target)

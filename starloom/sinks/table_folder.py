@@ -18,7 +18,8 @@ import json
 import time
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import Folder
+from starloom.operators.balance import attach
 from starloom.operators.upsert import upsert, winner_per_key
 from starloom.schema import VERSION, Table
 from starloom.session import side_by_side
@@ -50,11 +52,6 @@ class Layer(NamedTuple):
     rows: int
 
 
-class _Written(NamedTuple):
-    layers: list[Layer]
-    rows_written: int
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """All tables of a folder as one commit left them. Later commits do not affect it."""
@@ -79,9 +76,9 @@ class Snapshot:
     def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The current rows, with versions, that match a row of `wanted`, which has some or all key columns.
 
-        The match is made before layers are merged, so only the rows found are shuffled.
+        The match is made before layers are merged, so only the rows found enter the aggregate.
         """
-        rows = self.scan(table).join(wanted, wanted.columns, "left_semi")
+        rows = attach(self.scan(table), wanted.distinct(), wanted.columns, "left_semi")
         is_layered = len(self.layers.get(table.name, [])) > 1
         return winner_per_key(rows, table.key, VERSION, table.first_wins) if is_layered else rows
 
@@ -97,6 +94,72 @@ class Snapshot:
         return reader.parquet(*(f"{self.location}/{layer.path}" for layer in layers))
 
 
+class Transaction:
+    """Writes on top of the snapshot `base` that no reader sees before they are committed.
+
+    The tables of one call are written side by side. Rows without a version column get the number of
+    the coming commit, so they beat everything stored. A null in a required column fails the write.
+    """
+
+    def __init__(self, base: Snapshot, work: UnitOfWork) -> None:
+        self.base = base
+        self.work = work
+        self.commit_num = base.commit_num + 1
+        self.layers = dict(base.layers)
+        self.rows_written: dict[str, int] = {}
+
+    def create(self, tables: Collection[Table]) -> None:
+        """Add those of the tables that do not exist yet, without rows."""
+        for table in tables:
+            self.layers.setdefault(table.name, [])
+
+    def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
+        """Merge rows into their tables. A key may come more than once; its version decides."""
+        side_by_side(self.base.spark, [partial(self._upsert, table, rows) for table, rows in changes.items()])
+
+    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Make the given rows, of which there must be one per key, the whole content of their tables."""
+        jobs = [partial(self._write, table, self._as_stored(table, rows), []) for table, rows in contents.items()]
+        side_by_side(self.base.spark, jobs)
+
+    def as_commit(self) -> dict:
+        """The content of the commit file."""
+        batch, now = self.work.batch, time.time()
+        return {
+            "commit_num": self.commit_num,
+            **(batch._asdict() if batch else {}),
+            "committed_at": now,
+            "duration_seconds": now - self.work.started_at,
+            "input_rows": self.work.input_rows,
+            "rows_written": self.rows_written,
+            "applied_batches": {**self.base.applied_batches, **({batch.stream_id: batch.batch_id} if batch else {})},
+            "layers": self.layers,
+        }
+
+    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        values = {name: name for name in table.columns} | {
+            name: f"coalesce({name}, raise_error('{table.name}.{name} must not be null'))" for name in table.required
+        }
+        typed = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.columns.items())
+        version = VERSION if VERSION in rows.columns else f"{self.commit_num}L AS {VERSION}"
+        return rows.selectExpr(*typed, version, "true AS is_change")
+
+    def _upsert(self, table: Table, rows: DataFrame) -> None:
+        rows = self._as_stored(table, rows)
+        kept, merged = _split_layers(self.layers.get(table.name, []), self.work.input_rows)
+        if merged:
+            rows = rows.unionByName(self.base.scan(table, merged).selectExpr("*", "false AS is_change"))
+        self._write(table, winner_per_key(rows, table.key, VERSION, table.first_wins), kept)
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[Layer]) -> None:
+        path, counts = f"{table.name}/{self.commit_num}-{uuid.uuid4().hex}", Observation()
+        rows = rows.observe(counts, F.expr("count(*) AS rows"), F.expr("count_if(is_change) AS changes"))
+        rows.drop("is_change").write.parquet(f"{self.base.location}/{path}")
+        layer = Layer(path, counts.get["rows"])
+        self.layers[table.name] = [*kept, layer] if layer.rows else kept
+        self.rows_written[table.name] = self.rows_written.get(table.name, 0) + counts.get["changes"]
+
+
 class TableFolder:
     """The tables kept under `location`."""
 
@@ -131,37 +194,32 @@ class TableFolder:
     def has_applied(self, batch: MicroBatch) -> bool:
         return self.snapshot().applied_batches.get(batch.stream_id, -1) >= batch.batch_id
 
-    def commit(
-        self,
-        changes: Mapping[Table, DataFrame],
-        work: UnitOfWork | None = None,
-        *,
-        replace: Collection[Table] = (),
-        base: Snapshot | None = None,
-    ) -> None:
-        """Upsert rows into several tables at once. If any write fails, readers see none of them.
-
-        Rows without a version column get the commit's number, so they beat everything stored. For
-        tables in `replace`, the rows must have one row per key and become the whole table. Pass the
-        snapshot that the changes were computed from as `base`: the commit then fails with
-        FileExistsError if another one came in between.
+    @contextmanager
+    def transaction(self, work: UnitOfWork | None = None) -> Iterator[Transaction]:
+        """Commit all writes of a block when it ends, or none if it raises.
+
+        The commit fails with FileExistsError if another one has come in between.
         """
-        work, base = work or UnitOfWork(), base or self.snapshot()
-        self._publish(base, self._write_tables(base, changes, work.input_rows, replace), work)
+        transaction = Transaction(self.snapshot(), work or UnitOfWork())
+        yield transaction
+        if transaction.work.batch or transaction.layers != transaction.base.layers:
+            self.folder.publish_text(_commit_file(transaction.commit_num), json.dumps(transaction.as_commit()))
 
     def create(self, tables: Collection[Table]) -> None:
         """Add those of the tables that do not exist yet, without rows."""
-        base = self.snapshot()
-        absent = {table.name: _Written([], 0) for table in tables if not base.has_table(table)}
-        if absent:
-            self._publish(base, absent, UnitOfWork())
+        with self.transaction() as transaction:
+            transaction.create(tables)
+
+    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork | None = None) -> None:
+        """Upsert rows into several tables at once."""
+        with self.transaction(work) as transaction:
+            transaction.upsert(changes)
 
     def compact(self, tables: Collection[Table]) -> None:
         """Merge each table into one layer, which makes reading it a plain scan."""
-        base = self.snapshot()
-        layered = [table for table in tables if len(base.layers.get(table.name, [])) > 1]
-        if layered:
-            self.commit({table: base.read(table, with_version=True) for table in layered}, replace=layered, base=base)
+        with self.transaction() as transaction:
+            layered = [table for table in tables if len(transaction.layers.get(table.name, [])) > 1]
+            transaction.replace({table: transaction.base.read(table, with_version=True) for table in layered})
 
     def obsolete_layers(self, keep_commits: int = 10) -> list[str]:
         """The layers, merged away or left by failed commits, that the newest commits do not need.
@@ -187,59 +245,17 @@ class TableFolder:
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._has_commit(number))
 
-    def _publish(self, base: Snapshot, written: Mapping[str, _Written], work: UnitOfWork) -> None:
-        finished_at = time.time()
-        commit = {
-            "commit_num": base.commit_num + 1,
-            **(work.batch._asdict() if work.batch else {}),
-            "committed_at": finished_at,
-            "duration_seconds": finished_at - work.started_at,
-            "input_rows": work.input_rows,
-            "rows_written": {name: result.rows_written for name, result in written.items()},
-            "applied_batches": {**base.applied_batches, **dict([work.batch] if work.batch else [])},
-            "layers": {**base.layers, **{name: result.layers for name, result in written.items()}},
-        }
-        self.folder.publish_text(_commit_file(base.commit_num + 1), json.dumps(commit))
-
-    def _write_tables(
-        self, base: Snapshot, changes: Mapping[Table, DataFrame], input_rows: int, replace: Collection[Table]
-    ) -> dict[str, _Written]:
-        """Write all tables side by side. Their order does not matter, as none is visible before the commit file."""
-        jobs = [partial(self._write_table, base, table, changes[table], input_rows, table in replace) for table in changes]
-        return {table.name: written for table, written in zip(changes, side_by_side(self.spark, jobs))}
-
-    def _write_table(self, base: Snapshot, table: Table, rows: DataFrame, input_rows: int, replace: bool) -> _Written:
-        version = VERSION if VERSION in rows.columns else f"{base.commit_num + 1}L AS {VERSION}"
-        rows = rows.selectExpr(*_declared_columns(table), version, "true AS is_change")
-        kept = []
-        if not replace:
-            kept, merged = _split_layers(base.layers.get(table.name, []), input_rows)
-            if merged:
-                rows = rows.unionByName(base.scan(table, merged).selectExpr("*", "false AS is_change"))
-            rows = winner_per_key(rows, table.key, VERSION, table.first_wins)
-
-        path = f"{table.name}/{base.commit_num + 1}-{uuid.uuid4().hex}"
-        counts = Observation()
-        rows = rows.observe(counts, F.expr("count(*) AS rows"), F.expr("count_if(is_change) AS changes"))
-        rows.drop("is_change").write.parquet(self.folder / path)
-        layer = Layer(path, counts.get["rows"])
-        return _Written([*kept, layer] if layer.rows else kept, counts.get["changes"])
-
 
 def _commit_file(commit_num: int) -> str:
     return f"{_COMMITS}/{commit_num}.json"
 
 
-def _declared_columns(table: Table) -> list[str]:
-    """Expressions that give rows the table's types, and fail the write on a null in a required column."""
-    checked = {name: f"coalesce({name}, raise_error('{table.name}.{name} must not be null'))" for name in table.required}
-    return [f"CAST({checked.get(name, name)} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-
-
 def _split_layers(layers: list[Layer], input_rows: int) -> tuple[list[Layer], list[Layer]]:
-    """The older layers that stay as they are, and the newer ones that are small enough to merge with the input."""
-    keep, merged_rows = len(layers), input_rows
-    while keep and layers[keep - 1].rows <= LAYER_GROWTH * merged_rows:
-        keep -= 1
-        merged_rows += layers[keep].rows
-    return layers[:keep], layers[keep:]
+    """The older layers that stay as they are, and the newer ones that are merged with the input.
+
+    Merging starts at the oldest layer that is no longer much larger than all that follows it.
+    """
+    for index, layer in enumerate(layers):
+        if layer.rows <= LAYER_GROWTH * (input_rows + sum(newer.rows for newer in layers[index + 1 :])):
+            return layers[:index], layers[index:]
+    return layers, []

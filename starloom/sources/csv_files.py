@@ -1,33 +1,24 @@
-"""Finding the sales CSV files and splitting them into records.
-
-Spark's CSV reader cannot do this job: it applies one column order to all files, reads an empty
-value and a missing one alike, and does not say where in its file a record stood. So files are read
-as text and split by regular expressions, still inside the JVM.
-"""
+"""Finding the sales CSV files and reading their text. `csv_records` splits that text into records."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from starloom.files import stream_path
+from starloom.files import file_stream_reader, stream_path
 from starloom.schema import CSV_FILES
-from starloom.sources.topics import file_stream_reader
 
 # The names of the files to publish: `MOCK_DATA`, later an opening parenthesis, and `.csv` at the end.
 SALES_FILE_PATTERN = r"MOCK_DATA.*\(.*\.csv"
 
-# Double quotes at the start of a value enclose commas, line breaks and doubled quotes. All repeats
-# are possessive, so matching takes linear time and constant stack on values of any length.
-_VALUE = r'(?:"[^"]*+"?)*+[^,\r\n]*+'
-# The first line is the header even if it is empty; later empty lines are no records.
-_LINE = rf"(?:\A|(?=[^\r\n])){_VALUE}(?:,{_VALUE})*+"
-# `"a""b"` is the adjacent pieces `"a"` and `"b"`; every piece but the first keeps its opening quote.
-_QUOTED_PIECE = r'\G(?:\A"|("))([^"]*+)"?'
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark gives file names percent-encoded, but leaves a plus sign as it is.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 @dataclass(frozen=True)
@@ -35,11 +26,16 @@ class CsvSource:
     """A folder of CSV files, or, if `location` ends in `.parquet`, a `csv_files` table with one file per row.
 
     The table form suits storage on which millions of small files are slow to list and open.
+
+    Files are read as rows of `file_name` and `content`. In a folder, a file of more than
+    `whole_file_bytes` is read by many tasks at once, as one row per line. Such rows name the `block`
+    of the file that they come from; for whole files, it is null.
     """
 
     spark: SparkSession
     location: str
     name_pattern: str = SALES_FILE_PATTERN
+    whole_file_bytes: int = 64 * 2**20
 
     @property
     def _is_table(self) -> bool:
@@ -49,69 +45,34 @@ class CsvSource:
         """Whether a row's `file_name` is one to publish."""
         return F.col("file_name").rlike(rf"(?s)\A(?:{self.name_pattern})\z")
 
-    def all_files(self) -> DataFrame:
-        """`file_name` and `content` of every file. In a folder, Spark does not list files of length zero."""
+    def file_names(self) -> DataFrame:
+        """The `file_name` of every file, selected or not. In a folder, Spark does not list files of length zero."""
         if self._is_table:
-            return self.spark.read.schema(CSV_FILES.ddl).parquet(self.location)
-        return _as_text(self.spark.read.format("binaryFile").load(self.location))
+            return self.spark.read.schema("file_name string").parquet(self.location)
+        return self.spark.read.format("binaryFile").load(self.location).selectExpr(_FILE_NAME)
 
-    def selected_files(self) -> DataFrame:
-        """The files to publish; FileNotFoundError if there is none."""
-        files = self.all_files().where(self.is_selected())
-        if files.isEmpty():
+    def require_files(self) -> None:
+        """Raise FileNotFoundError unless there is a file to publish."""
+        if self.file_names().where(self.is_selected()).isEmpty():
             raise FileNotFoundError(f"no file in {self.location} matches {self.name_pattern}")
-        return files
+
+    def read(self) -> DataFrame:
+        """The files to publish that are there now."""
+        return self._selected(lambda: self.spark.read, self.location)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files to publish, as they arrive. For a table, `files_per_batch` counts its Parquet files."""
-        reader, path = file_stream_reader(self.spark, files_per_batch), stream_path(self.spark, self.location)
-        if self._is_table:
-            files = reader.schema(CSV_FILES.ddl).parquet(path)
-        else:
-            files = _as_text(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path))
-        return files.where(self.is_selected())
-
-
-def _as_text(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").cast("string"))
-
-
-def _values(line: Column) -> Column:
-    """The unquoted values of one line."""
-    raw_values = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_VALUE})"), 1)
-    unquoted = F.transform(
-        raw_values,
-        lambda value: F.when(value.startswith('"'), F.regexp_replace(value, _QUOTED_PIECE, "$1$2")).otherwise(value),
-    )
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+        new_reader = partial(file_stream_reader, self.spark, files_per_batch)
+        return self._selected(new_reader, stream_path(self.spark, self.location))
 
-
-def split_files(files: DataFrame) -> DataFrame:
-    """One row per file: `file_name`, the names in its `header`, and its `records`, each still one text."""
-    lines = files.select("file_name", F.regexp_extract_all("content", F.lit(_LINE), 0).alias("lines"))
-    first_line = F.get("lines", 0)
-    return lines.select(
-        "file_name",
-        F.when(first_line != "", _values(first_line)).otherwise(F.array()).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
-    )
-
-
-def explode_records(split: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One row per record of `split_files`: the file's other columns, `row_num` from 1, and the record's `values`."""
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    per_file = [name for name in split.columns if name != "records"]
-    records = split.select(*per_file, explode("records").alias("index", "record"))
-    return records.select(
-        *per_file, (F.col("index").cast("bigint") + 1).alias("row_num"), _values(F.col("record")).alias("values")
-    )
-
-
-def header_places(header: Column, names: Column) -> Column:
-    """For each name, the index of its value in a record: null if the header lacks it, the last if it repeats."""
-
-    def last_place(name: Column) -> Column:
-        from_end = F.array_position(F.reverse(header), name)
-        return F.when(F.array_contains(header, name), F.size(header) - from_end).cast("int")
-
-    return F.transform(names, last_place)
+    def _selected(self, new_reader: Callable[[], DataFrameReader | DataStreamReader], path: str) -> DataFrame:
+        if self._is_table:
+            files = new_reader().schema(CSV_FILES.ddl).parquet(path).select("file_name", "content")
+            return files.where(self.is_selected())
+
+        small = new_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
+        small = small.where(F.col("length") <= self.whole_file_bytes)
+        large = new_reader().text(path, lineSep="\n").where(F.col("_metadata.file_size") > self.whole_file_bytes)
+        wholes = small.selectExpr(_FILE_NAME, "CAST(content AS string) AS content", "CAST(NULL AS bigint) AS block")
+        lines = large.selectExpr(_FILE_NAME, r"concat(value, '\n')", "_metadata.file_block_start")
+        return wholes.union(lines).where(self.is_selected())

@@ -1,4 +1,4 @@
-"""Decoding the JSON payloads of sale messages."""
+"""Reading sale messages: decoding their JSON payloads, and telling them from redeliveries."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.schema import MESSAGE_FIELDS
+from starloom.operators.balance import drop_copies
+from starloom.schema import MESSAGE_FIELDS, MESSAGE_KEY
 
 # Spark's JSON parser is more forgiving than the standard unless told otherwise.
 _STRICT_JSON = {
@@ -29,3 +30,13 @@ def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataF
     parsed = messages.select("*", F.explode(F.array(F.from_json("payload", schema, _STRICT_JSON))).alias("parsed"))
     is_object = "parsed IS NOT NULL AND parsed.unparsed IS NULL AS is_object"
     return parsed.selectExpr("*", "parsed.*", is_object).drop("parsed", "unparsed")
+
+
+def first_deliveries(stream: DataFrame, *columns: str) -> DataFrame:
+    """Each message of a stream once: its position, and the given columns or SQL expressions.
+
+    The stream remembers every partition and offset, and nothing else. It fails on a message without
+    an offset, which it could not tell from any other.
+    """
+    offset = "coalesce(msg_offset, raise_error('this job needs a topic with offsets')) AS msg_offset"
+    return drop_copies(stream.selectExpr("topic_partition", offset, "appended_at", *columns), MESSAGE_KEY)

@@ -12,9 +12,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from starloom.files import Folder, stream_path
+from starloom.files import Folder, file_stream_reader, stream_path
 from starloom.operators.ordered import number_rows
 from starloom.schema import POSITION_COLUMNS, PUBLISH_ORDER
 
@@ -24,12 +23,6 @@ DEFAULT_CONSUMER_GROUP = "star-load"
 _MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in POSITION_COLUMNS.items()) + ", payload string"
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, skips no file for being a week old."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
     sent = Observation()
     return messages.observe(sent, F.count("*").alias("messages")), sent
@@ -110,11 +103,18 @@ class KafkaTopic:
             "groupIdPrefix": self.consumer_group,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            # A topic may have far fewer partitions than the cluster has cores.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}),
         }
 
     def write_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", "kafka.linger.ms": "5"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.name,
+            "kafka.acks": "all",
+            "kafka.linger.ms": "5",
+        }
 
     def read(self) -> DataFrame:
         """All messages that are there now."""

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.schema import MESSAGE_KEY
+from starloom.schema import MESSAGE_KEY, SALE_MESSAGES
 from starloom.settings import Settings
+from starloom.sources.messages import first_deliveries
 from starloom.streaming.runner import StreamJob
 
 # One archive file holds a day's messages from a run of at most this many offsets of one partition.
 OFFSETS_PER_FILE = 2**18
 
-_ARCHIVE_SCHEMA = "topic_partition int, msg_offset bigint, appended_at timestamp_ntz, payload string, appended_date date"
+_ARCHIVE_SCHEMA = f"{SALE_MESSAGES.ddl}, appended_date date"
 
 
 def start_archiver(spark: SparkSession, settings: Settings) -> StreamJob:
@@ -21,9 +22,8 @@ def start_archiver(spark: SparkSession, settings: Settings) -> StreamJob:
     The stream remembers each partition and offset, but no payload, and so knows a redelivery however
     late it comes. Spark's file sink logs the files of each finished batch, so a restart repeats none.
     """
-    messages = settings.message_stream(spark).select(*MESSAGE_KEY, "appended_at", "payload")
     archived = (
-        messages.dropDuplicates(list(MESSAGE_KEY))
+        first_deliveries(settings.message_stream(spark), "payload")
         .withColumn("appended_date", F.to_date("appended_at"))
         .repartition("appended_date", "topic_partition", F.expr(f"msg_offset DIV {OFFSETS_PER_FILE}"))
     )
@@ -33,7 +33,8 @@ def start_archiver(spark: SparkSession, settings: Settings) -> StreamJob:
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
     """The messages of all batches that the archiver has finished."""
-    return spark.read.schema(_ARCHIVE_SCHEMA).parquet(location).select(*MESSAGE_KEY, "appended_at", "appended_date", "payload")
+    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(location)
+    return archive.select(*MESSAGE_KEY, "appended_at", "appended_date", "payload")
 
 
 def stream_archive_topic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

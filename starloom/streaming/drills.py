@@ -5,18 +5,22 @@ Each drill works on a star of its own in the shared folder; the stored tables ar
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.balance import spread
 from starloom.plans.compare import compare_stars, count_rows
 from starloom.plans.conform import sales_from_messages
 from starloom.plans.load import load_sales
 from starloom.plans.setup import copy_of_star
-from starloom.schema import FACT_SALES, MESSAGE_KEY, REJECTED_SALES, SALE_MESSAGES
+from starloom.schema import DIMENSIONS, FACT_SALES, MESSAGE_KEY, REJECTED_SALES, SALE_MESSAGES, Table
+from starloom.session import cached
 from starloom.settings import Settings
 from starloom.sinks.table_folder import TableFolder
+from starloom.sinks.target import UnitOfWork
 from starloom.streaming.backlog import in_batches
 from starloom.streaming.star_load import start_star_load
 
@@ -28,10 +32,10 @@ class InjectedFault(Exception):
 class _FailingFolder(TableFolder):
     """A star whose commits break off when the dimensions are written and the facts are not."""
 
-    def _write_tables(self, base, changes, input_rows, replace):
-        dimensions = {table: rows for table, rows in changes.items() if table is not FACT_SALES}
-        super()._write_tables(base, dimensions, input_rows, replace)
-        raise InjectedFault(f"gave up before writing {FACT_SALES.name}")
+    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork | None = None) -> None:
+        with self.transaction(work) as transaction:
+            transaction.upsert({dimension: changes[dimension] for dimension in DIMENSIONS})
+            raise InjectedFault(f"gave up before writing {FACT_SALES.name}")
 
 
 def resume_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +79,16 @@ def rollback_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break a commit between the dimensions and the facts, show that readers see the old star, then retry."""
     settings = Settings.for_stored_feeds(spark, data_dir)
     star = copy_of_star(spark, data_dir, settings.target)
-    sales = sales_from_messages(settings.open_topic(spark).read())
     before = star.snapshot()
-    try:
-        load_sales(sales, _FailingFolder(spark, settings.target), settings.on_bad_message)
-    except InjectedFault:
-        after_failure = star.snapshot()
-    else:
-        raise RuntimeError("the load did not pass the failure on")
-
-    load_sales(sales, star, settings.on_bad_message)
+    with cached(sales_from_messages(spread(settings.open_topic(spark).read()))) as sales:
+        try:
+            load_sales(sales, _FailingFolder(spark, settings.target), settings.on_bad_message)
+        except InjectedFault:
+            after_failure = star.snapshot()
+        else:
+            raise RuntimeError("the load did not pass the failure on")
+        load_sales(sales, star, settings.on_bad_message)
+
     failure = compare_stars(before, after_failure).selectExpr(
         "table_name",
         "rows_before",

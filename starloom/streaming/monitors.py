@@ -6,7 +6,6 @@ values a view needs, so neither the shuffle nor the state holds payloads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,10 @@ from starloom.functions.dates import default_date
 from starloom.functions.measures import or_zero
 from starloom.operators.upsert import union_all
 from starloom.plans.conform import decode_and_judge, loadable, sales_from_messages
-from starloom.schema import MEMBER_ID_FIELDS, MESSAGE_KEY, Table
+from starloom.schema import MEMBER_ID_FIELDS, Table
 from starloom.settings import Settings
-from starloom.sinks.table_folder import TableFolder
 from starloom.sinks.target import MicroBatch, UnitOfWork
+from starloom.sources.messages import first_deliveries
 from starloom.sources.tables import Tables, open_tables
 from starloom.streaming.runner import StreamJob, drain_stored_topic
 
@@ -74,16 +73,14 @@ NEW_MEMBERS = Table(
 )
 
 
-def _first_deliveries(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    return messages.selectExpr(*MESSAGE_KEY, "appended_at", *columns).dropDuplicates(list(MESSAGE_KEY))
-
-
 def _keep_current(table: Table, aggregate: DataFrame, settings: Settings, output_mode: str = "update") -> StreamJob:
-    tables = TableFolder(aggregate.sparkSession, settings.target)
+    tables = settings.open_folder(aggregate.sparkSession)
 
     def store(rows: DataFrame, batch: MicroBatch) -> None:
         # A repeated batch is not skipped: running it rebuilds the stream's state, and it upserts the same rows.
-        tables.commit({table: rows}, UnitOfWork(batch=batch), replace=[table] if output_mode == "complete" else [])
+        with tables.transaction(UnitOfWork(batch=batch)) as transaction:
+            write = transaction.replace if output_mode == "complete" else transaction.upsert
+            write({table: rows})
 
     return StreamJob(table.name, settings).for_each_batch(aggregate, store, output_mode)
 
@@ -92,7 +89,7 @@ def start_throughput_monitor(spark: SparkSession, settings: Settings) -> StreamJ
     """Keep `topic_throughput`: messages, unloadable messages and bytes per partition and clock hour."""
     judged = decode_and_judge(settings.message_stream(spark))
     hourly = (
-        _first_deliveries(judged, ["reason", "octet_length(payload) AS bytes"])
+        first_deliveries(judged, "reason", "octet_length(payload) AS bytes")
         .groupBy("topic_partition", F.window("appended_at", "1 hour"))
         .agg(
             F.count("*").alias("message_count"),
@@ -110,7 +107,7 @@ def start_session_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
     per partition and `SESSION_GAP`, however many messages there are.
     """
     sessions = (
-        _first_deliveries(settings.message_stream(spark))
+        first_deliveries(settings.message_stream(spark))
         .groupBy("topic_partition", F.session_window("appended_at", SESSION_GAP))
         .agg(
             F.min("appended_at").alias("session_start"),
@@ -125,7 +122,7 @@ def start_session_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
 
 def start_lateness_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `late_sales`: per day of arrival, how many good messages are undated, early or late, and the worst delay."""
-    sales = _first_deliveries(loadable(sales_from_messages(settings.message_stream(spark), ["full_date"])), ["full_date"])
+    sales = first_deliveries(loadable(sales_from_messages(settings.message_stream(spark), ["full_date"])), "full_date")
     appended_date = F.to_date("appended_at")
     delay = F.datediff(appended_date, F.nullif("full_date", default_date()))
     daily = sales.groupBy(appended_date.alias("appended_date")).agg(
@@ -141,13 +138,13 @@ def start_lateness_monitor(spark: SparkSession, settings: Settings) -> StreamJob
 def start_new_member_monitor(spark: SparkSession, settings: Settings, star: Tables) -> StreamJob:
     """Keep `new_members`: the customers, sellers and products that good messages name and `star` lacks."""
     ids = {dimension: dimension.key_column for dimension in MEMBER_ID_FIELDS}
-    members = {dimension: (f"'{dimension.name}' AS table_name", f"{key} AS member_id") for dimension, key in ids.items()}
+    members = {table: (f"'{table.name}' AS table_name", f"{key} AS member_id") for table, key in ids.items()}
     known = union_all(star.read(dimension).selectExpr(*member) for dimension, member in members.items())
 
     sales = loadable(sales_from_messages(settings.message_stream(spark), ids.values()))
     mentions = ", ".join(f"struct({', '.join(member)})" for member in members.values())
     sightings = (
-        _first_deliveries(sales, list(ids.values()))
+        first_deliveries(sales, *ids.values())
         .selectExpr("appended_at", f"inline(array({mentions}))")
         .groupBy(*NEW_MEMBERS.key)
         .agg(

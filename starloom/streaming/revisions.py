@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from starloom.functions import measures
 from starloom.functions.keys import DEFAULT_MEMBER_ID
 from starloom.functions.numbers import is_finite
+from starloom.operators.balance import attach
 from starloom.operators.ordered import scan_in_order
 from starloom.operators.upsert import pair_by_key, union_all, winner_per_key
 from starloom.plans.conform import loadable, position_of, sales_from_messages
 from starloom.schema import AMOUNT_TYPE, ARRIVAL_ORDER, MESSAGE_KEY, POSITION_TYPE, REVENUE_TYPE, VERSION, Table
 from starloom.session import cached
 from starloom.settings import Settings
-from starloom.sinks.table_folder import Snapshot, TableFolder
+from starloom.sinks.table_folder import Snapshot
 from starloom.sinks.target import MicroBatch, UnitOfWork
 from starloom.streaming.runner import StreamJob, drain_stored_topic
 
@@ -62,13 +63,12 @@ Revise = Callable[[DataFrame, Snapshot], Mapping[Table, DataFrame]]
 
 
 def _keep_revised(name: str, stream: DataFrame, revise: Revise, settings: Settings) -> StreamJob:
-    tables = TableFolder(stream.sparkSession, settings.target)
+    tables = settings.open_folder(stream.sparkSession)
 
     def apply_batch(rows: DataFrame, batch: MicroBatch) -> None:
         if not tables.has_applied(batch):
-            with cached(rows):
-                work, base = UnitOfWork(rows.count(), batch), tables.snapshot()
-                tables.commit(revise(rows, base), work, base=base)
+            with cached(rows), tables.transaction(UnitOfWork(rows.count(), batch)) as transaction:
+                transaction.upsert(revise(rows, transaction.base))
 
     return StreamJob(name, settings).for_each_batch(stream, apply_batch)
 
@@ -114,7 +114,7 @@ def revise_price_points(prices: DataFrame, base: Snapshot) -> dict[Table, DataFr
     points = prices.withColumn("is_anchor", F.lit(False))
     if base.has_table(PRICE_POINTS):
         earliest_new = prices.groupBy("product_id").agg(F.min(_arrival()).alias("earliest_new"))
-        stored = base.scan(PRICE_POINTS).join(earliest_new, "product_id")
+        stored = attach(base.scan(PRICE_POINTS), earliest_new, ["product_id"])
         stored = stored.select(*prices.columns, (_arrival() < F.col("earliest_new")).alias("is_anchor"))
         anchors = winner_per_key(stored.where("is_anchor"), ["product_id"], _arrival())
         points = union_all([points, stored.where("NOT is_anchor"), anchors])
@@ -161,7 +161,7 @@ def _correction_pairs(messages: DataFrame) -> DataFrame:
         message.alias("old"),
     )
     return (
-        earlier.join(variants, ["sale_id", "appended_date"])
+        attach(earlier, variants, ["sale_id", "appended_date"])
         .where("NOT old.total <=> variant.total AND (old.is_new OR variant.is_new)")
         .where("last_at >= old.arrival.appended_at AND first_at <= deadline")
         .join(later, group)

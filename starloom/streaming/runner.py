@@ -11,25 +11,39 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.session import session_conf
+from starloom.session import CODE_SIZE_LIMIT, session_conf
 from starloom.settings import Settings
 from starloom.sinks.database import JDBC_SCHEME
-from starloom.sinks.table_folder import Snapshot, TableFolder
+from starloom.sinks.table_folder import Snapshot
 from starloom.sinks.target import MicroBatch
 from starloom.sources.topics import KAFKA_SCHEME
-from starloom.workspace import shared_folder
+from starloom.workspace import is_single_machine, shared_folder
 
 _STREAM_CONF = {
-    # Without a watermark state only grows, so it is kept on disk and only its changes are uploaded.
+    # Every task merges its own messages into sessions first, so a busy key sends sessions, not messages, to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    **CODE_SIZE_LIMIT,
+}
+# Without a watermark state only grows, so a cluster keeps it on disk and uploads only its changes.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Every task merges its own messages into sessions first, so a busy key sends sessions, not messages, to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
+def _stream_conf(spark: SparkSession, settings: Settings) -> dict[str, str]:
+    """What a stream sets on top of the session. Only `parallelism` overrides a choice that the session has made."""
+    defaults = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        **_STREAM_CONF,
+        **({} if is_single_machine(spark) else _STATE_ON_DISK),
+    }
+    conf = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    return conf | ({"spark.sql.shuffle.partitions": str(settings.parallelism)} if settings.parallelism else {})
+
+
 def checkpoint_folder(spark: SparkSession, settings: Settings, job: str, output: str) -> str:
     """Where a job saves its position: by default inside its output folder, so that the two move together."""
     if settings.checkpoint:
@@ -58,13 +72,8 @@ class StreamJob:
         interval = self.settings.interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", checkpoint_folder(spark, self.settings, self.name, self.output))
-        partitions = (
-            self.settings.parallelism
-            or spark.conf.get("spark.sql.shuffle.partitions", None)
-            or spark.sparkContext.defaultParallelism
-        )
         # A query copies the session's settings when it starts, so the caller's can be put back at once.
-        with session_conf(spark, _STREAM_CONF | {"spark.sql.shuffle.partitions": str(partitions)}):
+        with session_conf(spark, _stream_conf(spark, self.settings)):
             self.query = writer.start()
         self._started.set()
         return self
@@ -88,7 +97,7 @@ class StreamJob:
         return self.start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
 
     def wait(self, seconds: float | None = None) -> bool:
-        """Wait for the job's end, or at most `seconds`; say whether it has ended. A handler's error is raised as it was."""
+        """Wait for the job's end, at most `seconds`, and say whether it came. A handler's error is raised as it was."""
         self._passing_on_errors(lambda: self.query.awaitTermination(seconds))
         return not self.query.isActive
 
@@ -125,4 +134,4 @@ def drain_stored_topic(
     """Run a job over the `sale_messages` stored in `data_dir` to their end, and return the tables it wrote."""
     settings = Settings.for_stored_feeds(spark, data_dir)
     start(spark, settings).wait()
-    return TableFolder(spark, settings.target).snapshot()
+    return settings.open_folder(spark).snapshot()

@@ -28,22 +28,22 @@ def start_publisher(spark: SparkSession, settings: Settings) -> StreamJob:
     topic = settings.open_topic(spark)
     topic.create()
 
-    def publish_batch(messages: DataFrame, batch: MicroBatch) -> None:
-        sent = topic.send(messages, f"batch-{batch.stream_id}-{batch.batch_id}")
+    def publish_batch(files: DataFrame, batch: MicroBatch) -> None:
+        sent = topic.send(to_messages(files), f"batch-{batch.stream_id}-{batch.batch_id}")
         log.info("published %d messages in batch %d", sent, batch.batch_id)
 
-    files = settings.open_csv_source(spark).stream(settings.files_per_batch)
-    return StreamJob("publish", settings, output=settings.topic).for_each_batch(to_messages(files), publish_batch)
+    arriving = settings.open_csv_source(spark).stream(settings.files_per_batch)
+    return StreamJob("publish", settings, output=settings.topic).for_each_batch(arriving, publish_batch)
 
 
 def stream_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV files at a limited rate, with a stop and restart midway, and count each file's messages."""
-    backlog = in_batches(spark, data_dir, CSV_FILES, batches=2)
-    settings = Settings(csv_source=backlog.path, files_per_batch=backlog.files_per_batch, topic=new_folder(spark, "topic"))
+    backlog, topic = in_batches(spark, data_dir, CSV_FILES, batches=2), new_folder(spark, "topic")
+    settings = Settings(csv_source=backlog.path, files_per_batch=backlog.files_per_batch, topic=topic)
     start_publisher(spark, replace(settings, max_batches=1)).wait()
     start_publisher(spark, settings).wait()
     return (
-        published_messages(spark, settings.topic)
+        published_messages(spark, topic)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("message_count"),
