@@ -7,12 +7,15 @@ WITH objects AS (
             payload, '^\s*(\{(?:"(?:[^"\\]|\\.)*"|[^{}"]|\{(?:"(?:[^"\\]|\\.)*"|[^{}"])*\})*\})', 1
         ) AS leading_text,
         CASE WHEN json_valid(leading_text) THEN leading_text END AS object
-    FROM (SELECT topic_partition, msg_offset, appended_at, payload, count(*) AS deliveries FROM sale_messages GROUP BY ALL)
+    FROM (
+        SELECT topic_partition, msg_offset, appended_at, payload, count(*) AS deliveries FROM sale_messages GROUP BY ALL
+    )
 ),
 decoded AS (
     SELECT
         * EXCLUDE (leading_text, object),
         object IS NOT NULL AS is_object,
+        json_keys(object) AS json_names,
         unnest(json_transform(object, '{
             "id": "TEXT", "sale_date": "TEXT", "sale_customer_id": "TEXT", "sale_seller_id": "TEXT",
             "sale_product_id": "TEXT", "sale_quantity": "TEXT", "sale_total_price": "TEXT",

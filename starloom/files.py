@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# Unless a job sets its own limit, a micro-batch takes this many bytes of files per core.
+BYTES_PER_CORE = 64 * 2**20
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -61,9 +64,11 @@ class Folder:
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, skips no file for being a week old."""
+    """A reader of arriving files that takes a large backlog in several batches, and skips no file for its age."""
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BYTES_PER_CORE)
 
 
 def stream_path(spark: SparkSession, location: str) -> str:

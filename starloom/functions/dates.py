@@ -55,6 +55,12 @@ def date_key(date: Column | str) -> Column:
     return (F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)).cast("bigint")
 
 
+def date_of_key(key: Column) -> Column:
+    """The date that a number yyyymmdd stands for, or null if there is no such day."""
+    digits = key.cast("string")
+    return F.when(digits.rlike(r"\A[0-9]{1,8}\z"), F.try_to_date(F.lpad(digits, 8, "0"), "yyyyMMdd"))
+
+
 def calendar_columns(date: Column | str) -> dict[str, Column]:
     """The columns of the date dimension that follow from the date."""
     return {

@@ -32,8 +32,9 @@ def derive_record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each record's ids, age, quantities and review count into integers, never failing."""
-    names = ("customer_id", "seller_id", "product_id", "customer_age", "product_quantity", "sale_quantity", "product_reviews")
-    return _per_record(spark, data_dir, *map(typed_column, names))
+    ids = ("customer_id", "seller_id", "product_id")
+    counts = ("customer_age", "product_quantity", "sale_quantity", "product_reviews")
+    return _per_record(spark, data_dir, *map(typed_column, ids + counts))
 
 
 def coerce_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +46,6 @@ def coerce_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each record's sale date, and show where it was clamped or defaulted."""
-    parsed = _per_record(spark, data_dir, typed_column("full_date"), dates.date_outcome(F.col("sale_date")).alias("outcome"))
+    outcome = dates.date_outcome(F.col("sale_date")).alias("outcome")
+    parsed = _per_record(spark, data_dir, typed_column("full_date"), outcome)
     return parsed.select(*SALE_RECORDS.key, "full_date", dates.date_key("full_date").alias("date_key"), "outcome")

@@ -34,12 +34,13 @@ def to_messages(files: DataFrame) -> DataFrame:
         .withColumn("places", header_places(header, F.col("names")))
         .withColumn("id_place", header_places(header, F.lit(["id"]))[0])
     )
+    named_values = F.map_from_arrays("names", F.transform("places", lambda place: F.get("values", place)))
     records = explode_records(chunks).select(
         "file_name",
         "row_num",
         file_index(F.col("file_name")).alias("stream_file_index"),
         record_sale_id(F.col("file_name"), F.get("values", "id_place")).alias("stream_sale_id"),
-        F.to_json(F.map_from_arrays("names", F.transform("places", lambda place: F.get("values", place)))).alias("texts"),
+        F.to_json(named_values).alias("texts"),
     )
     # A map has one value type, so the texts and the numbers become two objects that are then joined.
     numbers = F.to_json(F.struct(*PUBLISHER_FIELDS))

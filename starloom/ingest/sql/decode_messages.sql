@@ -1,2 +1,2 @@
 -- uses: message_fields
-SELECT * EXCLUDE (payload, deliveries, is_object, place, sale_id_text) FROM message_fields WHERE is_object
+SELECT * EXCLUDE (payload, deliveries, is_object, json_names, place, sale_id_text) FROM message_fields WHERE is_object

@@ -3,7 +3,9 @@ SELECT
     topic_partition,
     msg_offset,
     appended_at,
-    CASE WHEN payload IS NULL THEN 'null_payload' WHEN NOT is_object THEN 'not_an_object' ELSE 'bad_total' END AS reason,
+    CASE
+        WHEN payload IS NULL THEN 'null_payload' WHEN NOT is_object THEN 'not_an_object' ELSE 'bad_total'
+    END AS reason,
     payload,
     deliveries
 FROM typed

@@ -2,9 +2,9 @@
 
 The model is item-to-item. Two products are related as often as a customer bought one right after
 the other, so learning takes one pair per purchase rather than all pairs of a customer's products.
-A candidate's score is its relatedness to the products the customer has, with popularity as a
-tie-breaker. Popularity alone orders the unrelated candidates, so the best of the whole catalogue
-are found without scoring every customer against every product.
+A candidate's score is its strongest relation to a product that the customer has; unrelated
+candidates follow by popularity. The lists are the exact best of the whole catalogue, found without
+scoring every customer against every product.
 """
 
 from __future__ import annotations
@@ -14,58 +14,72 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import is_known
 from starloom.operators.balance import attach
-from starloom.operators.ordered import number_rows, scan_in_order
+from starloom.operators.ordered import scan_in_order
 from starloom.reports.star import dated_sales, last_date
 from starloom.sources.tables import open_tables
 from starloom.workspace import materialize
 
-# How many related products the model learns for each product.
-NEIGHBOURS = 20
 # Pairs added to every product's total, so that a rarely bought product's few pairs weigh less.
 SHRINKAGE = 10
 
-_POPULARITY_WEIGHT = 1e-6
-_RANKS_PER_ROW = 1_000
+_OWNERSHIP = ["customer_id", "product_id"]
+_PLACES_PER_ROW = 1_000
 
 
-def related_products(purchases: DataFrame) -> DataFrame:
-    """The model: for each product `owned`, the products most often bought next to it, with their `score`."""
-    chained = scan_in_order(purchases, ["customer_id"], ["full_date", "sale_id"], previous={"other": F.col("product_id")})
+def learn_rankings(purchases: DataFrame) -> DataFrame:
+    """The model: for each product as `source`, all related products with their `score` and their `place` from 1.
+
+    The null source ranks all products by their buyers. Its scores are negative, and so below any relation.
+    """
+    order = ["full_date", "sale_id"]
     pairs = (
-        chained.where("other != product_id")
-        .selectExpr("stack(2, other, product_id, product_id, other) AS (owned, product_id)")
-        .groupBy("owned", "product_id")
+        scan_in_order(purchases, ["customer_id"], order, previous={"other": F.col("product_id")})
+        .where("other != product_id")
+        .selectExpr("stack(2, other, product_id, product_id, other) AS (source, product_id)")
+        .groupBy("source", "product_id")
         .agg(F.count("*").alias("times"))
     )
-    totals = pairs.groupBy("owned").agg(F.sum("times").alias("total"))
-    place = F.row_number().over(Window.partitionBy("owned").orderBy(F.desc("times"), "product_id"))
-    strongest = pairs.withColumn("place", place).where(F.col("place") <= NEIGHBOURS)
-    return strongest.join(totals, "owned").selectExpr("owned", "product_id", f"times / (total + {SHRINKAGE}) AS score")
-
-
-def _popular_candidates(owned: DataFrame, list_length: int) -> DataFrame:
-    """For each customer, enough of the products with the most buyers to fill a list even if they own all they can."""
-    ranked, catalogue = number_rows(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"], "popularity")
-    depths = owned.groupBy("customer_id").agg(F.least(F.count("*") + list_length, F.lit(catalogue)).alias("depth"))
-    # The ranks are unfolded in two steps, so no row holds a large customer's whole range.
-    ranks = depths.selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L)) AS first").selectExpr(
-        "customer_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, depth))) AS popularity"
+    totals = pairs.groupBy("source").agg((F.sum("times") + SHRINKAGE).alias("total"))
+    related = attach(pairs, totals, ["source"]).selectExpr("source", "product_id", "times / total AS score")
+    popular = purchases.groupBy("product_id").agg((-1 / F.count_distinct("customer_id")).alias("score"))
+    scored = related.unionByName(popular, allowMissingColumns=True).withColumn("descent", -F.col("score"))
+    scored = materialize(scored, "relations")
+    return scan_in_order(scored, ["source"], ["descent", "product_id"], running={"place": F.lit(1)}).drop("descent")
+
+
+def _read_on(stalled: DataFrame, owned: DataFrame, rankings: DataFrame, list_length: int) -> DataFrame:
+    """For each stalled customer and source, enough of that ranking to fill a list even if they own all they can."""
+    needs = owned.groupBy("customer_id").agg((F.count("*") + list_length).alias("needed"))
+    lengths = rankings.groupBy("source").agg(F.count("*").alias("length"))
+    depths = attach(attach(stalled, needs, ["customer_id"]), lengths, ["source"])
+    # The places are unfolded in two steps, so no row holds a large customer's whole range.
+    places = (
+        depths.selectExpr("customer_id", "source", "least(needed, length) AS depth")
+        .withColumn("first", F.expr(f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L))"))
+        .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, depth)))"))
     )
-    score = _POPULARITY_WEIGHT / F.col("popularity")
-    return ranks.join(ranked, "popularity").select("customer_id", "product_id", score.alias("score"))
+    return attach(places.drop("depth", "first"), rankings, ["source", "place"])
 
 
 def recommend(purchases: DataFrame, list_length: int = 10) -> DataFrame:
-    """For each customer in `purchases`, the `list_length` best products that others bought and they did not."""
-    owned = purchases.select("customer_id", "product_id").distinct()
-    related = attach(owned.withColumnRenamed("product_id", "owned"), related_products(purchases), ["owned"])
+    """For each customer in `purchases`, the `list_length` best products that others bought and they did not.
+
+    Only the first `list_length` new products of a ranking can reach a list. They nearly always lie in its
+    head of twice that length; where the customer owns most of the head, the ranking is read on.
+    """
+    rankings = materialize(learn_rankings(purchases), "rankings")
+    owned = purchases.select(*_OWNERSHIP).distinct()
+    sources = purchases.selectExpr("customer_id", "explode(array(product_id, NULL)) AS source").distinct()
+    heads = attach(sources, rankings.where(F.col("place") <= 2 * list_length), ["source"])
+    owned_in_head = heads.join(owned, _OWNERSHIP, "left_semi").groupBy("customer_id", "source").count()
+    stalled = owned_in_head.where(F.col("count") > list_length)
+
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        related.drop("owned")
-        .unionByName(_popular_candidates(owned, list_length))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        heads.unionByName(_read_on(stalled, owned, rankings, list_length))
+        .groupBy(*_OWNERSHIP)
+        .agg(F.max("score").alias("score"))
+        .join(owned, _OWNERSHIP, "left_anti")
         .select("customer_id", F.row_number().over(by_score).alias("list_rank"), "product_id", "score")
         .where(F.col("list_rank") <= list_length)
     )

@@ -20,7 +20,8 @@ def buying_habits(star: Tables) -> DataFrame:
     """One row per customer with a dated sale: the days since the last one, their number, and their revenue."""
     sales = dated_sales(star)
     recency = F.datediff(last_date(sales), F.max("full_date")).alias("recency_days")
-    return sales.where(is_known("customer_id")).groupBy("customer_id").agg(recency, measures.sale_count(), measures.revenue())
+    customers = sales.where(is_known("customer_id")).groupBy("customer_id")
+    return customers.agg(recency, measures.sale_count(), measures.revenue())
 
 
 def assign_segments(habits: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -32,7 +33,10 @@ def assign_segments(habits: DataFrame, segments: int, seed: int) -> DataFrame:
     if not customers:
         return habits.withColumn("segment", F.lit(0))
 
-    scaled = ((feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(logarithms, moments))
+    scaled = (
+        (feature - mean) / deviation if deviation else F.lit(0.0)
+        for feature, (mean, deviation) in zip(logarithms, moments)
+    )
     points = habits.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

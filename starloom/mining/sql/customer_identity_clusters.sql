@@ -2,7 +2,9 @@
 WITH RECURSIVE links AS (
     SELECT DISTINCT
         customer_id,
-        nullif(translate(trim(customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS email
+        nullif(
+            translate(trim(customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''
+        ) AS email
     FROM typed
     WHERE customer_id <> 0
 ),

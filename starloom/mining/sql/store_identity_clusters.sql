@@ -1,5 +1,8 @@
 WITH RECURSIVE links AS (
-    SELECT store_key, field, translate(trim(text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS token
+    SELECT
+        store_key,
+        field,
+        translate(trim(text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS token
     FROM dim_store UNPIVOT (text FOR field IN (store_phone, store_email))
     WHERE token <> ''
 ),

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan's rows over all cores if it would leave most of them idle; a wide scan is not shuffled."""
+def spread(scan: DataFrame, by: Iterable[str]) -> DataFrame:
+    """Deal a scan's rows over all cores if it would leave most of them idle; a wide scan is not shuffled.
+
+    Rows are dealt by those of the columns `by` that they have, which spares the sort that dealing in turn needs.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < 2 * scan.rdd.getNumPartitions() < cores else scan
+    if 0 < 2 * scan.rdd.getNumPartitions() < cores:
+        return scan.repartition(cores, *sorted(set(by) & set(scan.columns)))
+    return scan
 
 
 def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

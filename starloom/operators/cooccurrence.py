@@ -6,13 +6,20 @@ take `members`, with one row per `basket` (a number) and `item` (a number), and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.balance import attach
+from starloom.session import cached
 from starloom.workspace import materialize
 
-_ITERATIONS_PER_JOB = 4
+# The scores of this many items, two numbers each, are small enough to broadcast.
+BROADCAST_ITEMS = 2_000_000
+# A basket with more items than this is not summed by one task alone.
+LARGE_BASKET = 10_000
+
+_MEMBERS_PER_TASK = 2_000_000
+_ITERATIONS_PER_JOB = 5
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
@@ -42,24 +49,40 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:
     """`item` and its weighted PageRank `score`, for each item that shares a basket.
 
-    In each iteration items pay their score into their baskets, and then collect the baskets' sums.
-    That also returns an item's own payments, so every item has a private basket that takes them
-    back. An iteration thus costs two joins and two sums over the members, whatever the baskets' sizes.
+    In each iteration items pay their score into their baskets, and collect what the other items have
+    paid in. The work thus follows the number of members, whatever the baskets' sizes.
+
+    The members stay cached in basket order. While the scores can be broadcast and no basket is large,
+    they never move again; beyond that, an iteration is made of shuffled joins that Spark can split.
     """
     members = members.where("basket_size > 1")
-    weights = members.groupBy("item").agg(F.expr("sum(basket_size - 1) AS weight"), F.count("*").alias("baskets"))
-    items = materialize(weights, "items")
-    shared = attach(members, items, ["item"]).selectExpr("item", "weight", "basket", "0 AS is_private", "1L AS times")
-    private = items.selectExpr("item", "weight", "item AS basket", "1 AS is_private", "-baskets AS times")
-    links = materialize(shared.union(private), "links")
-
-    even_share, basket = 1 / max(items.count(), 1), ["basket", "is_private"]
-    paid_in = F.sum(F.col("score") / F.col("weight")).alias("paid_in")
-    collected = ((1 - damping) * even_share + damping * F.sum(F.col("paid_in") * F.col("times"))).alias("score")
-    scores = items.select("item", F.lit(even_share).alias("score"))
-    for iteration in range(1, iterations + 1):
-        sums = attach(links, scores, ["item"]).groupBy(*basket).agg(paid_in)
-        scores = attach(links, sums, basket).groupBy("item").agg(collected)
-        if iteration % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores, "scores")
+    items = members.groupBy("item").agg(
+        F.sum(F.col("basket_size") - 1).alias("weight"),
+        F.count("*").alias("baskets"),
+        F.max("basket_size").alias("largest"),
+    )
+    items = materialize(items, "items")
+    item_count, member_count, largest = items.agg(F.count("*"), F.sum("baskets"), F.max("largest")).first()
+    scores = items.select("item", F.lit(1 / max(item_count, 1)).alias("score"))
+    if not item_count:
+        return scores
+
+    has_few_items, has_large_basket = item_count <= BROADCAST_ITEMS, largest > LARGE_BASKET
+    new_score = (1 - damping) / item_count + damping * F.sum(F.col("paid_in") - F.col("payment"))
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, member_count // _MEMBERS_PER_TASK)
+    links = attach(members, items, ["item"]).select("basket", "item", "weight")
+    links = links.repartition(tasks, "basket", *(["item"] if has_large_basket else []))
+    with cached(links.sortWithinPartitions("basket")) as links:
+        for remaining in reversed(range(iterations)):
+            scored = links.join(F.broadcast(scores), "item") if has_few_items else attach(links, scores, ["item"])
+            payments = scored.selectExpr("basket", "item", "score / weight AS payment")
+            scores = _with_basket_sums(payments, has_large_basket).groupBy("item").agg(new_score.alias("score"))
+            if has_large_basket or remaining % _ITERATIONS_PER_JOB == 0:
+                scores = materialize(scores, "scores")
     return scores
+
+
+def _with_basket_sums(payments: DataFrame, has_large_basket: bool) -> DataFrame:
+    if has_large_basket:
+        return attach(payments, payments.groupBy("basket").agg(F.sum("payment").alias("paid_in")), ["basket"])
+    return payments.withColumn("paid_in", F.sum("payment").over(Window.partitionBy("basket")))

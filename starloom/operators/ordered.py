@@ -73,11 +73,12 @@ def _slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], s
     if not cut_count:
         return None
 
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, found + step - 1) < place, found + step).otherwise(found)
+
     # A binary search for the number of cuts that lie before the row.
     steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    passed = F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(cuts, found + step - 1) < place, found + step).otherwise(found)
-    )
+    passed = F.aggregate(steps, F.lit(0), advance)
     # Two hot keys can meet between the same two cuts: the one that ends there and the one that begins.
     index = F.col("slice")
     ends_at_cut, begins_at_cut = (F.get(cuts, cut)["key"] == place["key"] for cut in (index, index - 1))

@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.operators.balance import spread
 from starloom.plans.compare import compare_stars
-from starloom.plans.conform import loadable, sales_from_records
+from starloom.plans.conform import sales_from_records
 from starloom.plans.load import OnBadMessage, load_sales
 from starloom.plans.setup import copy_of_star
-from starloom.quality.integrity import named_keys
-from starloom.schema import SALE_RECORDS, STAR_TABLES
-from starloom.session import cached
+from starloom.schema import SALE_RECORDS
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import read_table
-from starloom.workspace import materialize
 
 
 def backfill(records: DataFrame, star: TableFolder) -> DataFrame:
@@ -25,22 +20,17 @@ def backfill(records: DataFrame, star: TableFolder) -> DataFrame:
     (named by a record but left equal) or untouched. Running the backfill again changes no row.
     """
     before = star.snapshot()
-    with cached(sales_from_records(spread(records))) as sales:
-        load_sales(sales, star, OnBadMessage.QUARANTINE)
-        keys = named_keys(loadable(sales), STAR_TABLES)
-        named = materialize(keys.groupBy("table_name").agg(F.count_distinct("key_value").alias("named")), "named-keys")
-    return (
-        compare_stars(before, star.snapshot())
-        .join(named, "table_name", "left")
-        .fillna({"named": 0})
-        .selectExpr(
-            "table_name",
-            "rows_inserted",
-            "rows_changed",
-            "named - rows_inserted - rows_changed AS rows_confirmed",
-            "rows_after - named AS rows_untouched",
-            "rows_after",
-        )
+    load_sales(sales_from_records(records), star, OnBadMessage.QUARANTINE)
+    after = star.snapshot()
+    named_keys = ", ".join(f"'{table}', {keys}L" for table, keys in after.rows_written.items())
+    named = f"map({named_keys})[table_name]"
+    return compare_stars(before, after).selectExpr(
+        "table_name",
+        "rows_inserted",
+        "rows_changed",
+        f"{named} - rows_inserted - rows_changed AS rows_confirmed",
+        f"rows_after - {named} AS rows_untouched",
+        "rows_after",
     )
 
 

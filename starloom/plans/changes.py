@@ -33,7 +33,8 @@ def pending_fact_changes(messages: DataFrame, facts: DataFrame) -> DataFrame:
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the pending messages would insert into or change in `fact_sales`."""
-    return pending_fact_changes(read_table(spark, data_dir, SALE_MESSAGES), open_tables(spark, data_dir).read(FACT_SALES))
+    facts = open_tables(spark, data_dir).read(FACT_SALES)
+    return pending_fact_changes(read_table(spark, data_dir, SALE_MESSAGES), facts)
 
 
 def member_history(messages: DataFrame, dimension: StarTable) -> DataFrame:

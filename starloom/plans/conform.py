@@ -106,7 +106,8 @@ def _flat_sales(judged: DataFrame, typed: list[Column], payload: Column, columns
     sales = judged.select(*position, *typed, "reason", F.when(F.isnotnull("reason"), payload).alias("payload"))
     if _FROM_DATE.isdisjoint(columns):
         return sales
-    return sales.withColumns({name: part for name, part in dates.calendar_columns("full_date").items() if name in columns})
+    calendar = dates.calendar_columns("full_date")
+    return sales.withColumns({name: part for name, part in calendar.items() if name in columns})
 
 
 def loadable(sales: DataFrame) -> DataFrame:
@@ -114,11 +115,15 @@ def loadable(sales: DataFrame) -> DataFrame:
     return sales.where("reason IS NULL").drop("reason", "payload")
 
 
-def position_of(rows: DataFrame) -> Column:
-    """The feed position of each row as one comparable struct, with null for the parts that `rows` lacks."""
+def _position_sql(rows: DataFrame) -> str:
     present = set(rows.columns)
     parts = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in POSITION_COLUMNS.items())
-    return F.expr(f"struct({', '.join(parts)})")
+    return f"struct({', '.join(parts)})"
+
+
+def position_of(rows: DataFrame) -> Column:
+    """The feed position of each row as one comparable struct, with null for the parts that `rows` lacks."""
+    return F.expr(_position_sql(rows))
 
 
 def star_rows(sales: DataFrame, table: StarTable) -> DataFrame:
@@ -126,8 +131,8 @@ def star_rows(sales: DataFrame, table: StarTable) -> DataFrame:
 
     Dimensions are fed from every sale, also from one that a later record overwrites.
     """
-    good = loadable(sales).withColumn(VERSION, position_of(sales))
-    return good.selectExpr(*(f"{table.flat_name(column)} AS {column}" for column in table.columns), VERSION)
+    columns = (f"{table.flat_name(column)} AS {column}" for column in table.columns)
+    return sales.where("reason IS NULL").selectExpr(*columns, f"{_position_sql(sales)} AS {VERSION}")
 
 
 def rejected_rows(sales: DataFrame) -> DataFrame:

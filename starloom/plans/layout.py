@@ -45,7 +45,8 @@ class FactLayout:
         """Write both copies, and raise RuntimeError unless each holds exactly the given rows."""
         side_by_side(self.spark, [partial(self._write_copy, facts, column) for column in _FOLDER_OF])
         # A sum of row hashes does not depend on row order, and moves if a row is lost, doubled or altered.
-        fingerprint = ("count(*) AS row_count", f"sum(CAST(xxhash64({', '.join(FACT_SALES.columns)}) AS decimal(28))) AS hashes")
+        row_hash = f"CAST(xxhash64({', '.join(FACT_SALES.columns)}) AS decimal(28))"
+        fingerprint = ("count(*) AS row_count", f"sum({row_hash}) AS hashes")
         copies = (facts, *map(self._read_copy, _FOLDER_OF))
         found = set(union_all(rows.selectExpr(*fingerprint) for rows in copies).collect())
         if len(found) > 1:
@@ -55,7 +56,8 @@ class FactLayout:
         """The facts whose `date_key` is among `dates`. Only the span from the first to the last is read."""
         first, last = map(F.lit, dates.agg(F.min("date_key"), F.max("date_key")).first())
         in_span = F.col("folder").between(_month_of(first), _month_of(last)) & F.col("date_key").between(first, last)
-        return self._read_copy("date_key").where(in_span).join(dates, "date_key", "left_semi").select(*FACT_SALES.columns)
+        facts = self._read_copy("date_key").where(in_span)
+        return facts.join(dates, "date_key", "left_semi").select(*FACT_SALES.columns)
 
     def of_customer(self, customer_id: int | None) -> DataFrame:
         """The facts of one customer."""

@@ -8,8 +8,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.plans.conform import position_of, rejected_rows, star_rows
-from starloom.schema import ARRIVAL_ORDER, REJECTED_SALES, STAR_TABLES
+from starloom.operators.balance import spread
+from starloom.plans.conform import position_of, rejected_rows, sales_from_messages, star_rows
+from starloom.schema import ARRIVAL_ORDER, POSITION_COLUMNS, REJECTED_SALES, STAR_TABLES
 from starloom.session import cached
 from starloom.sinks.target import MicroBatch, Target, UnitOfWork
 
@@ -58,20 +59,27 @@ def load_sales(
     With `QUARANTINE`, bad sales go to `rejected_sales` in the same commit. With `FAIL`, the sales before
     the batch's first bad one are committed, and BadMessageError is raised. The batch then does not
     count as applied, so a restarted stream halts at the same message.
+
+    `sales` is read once per table. From a columnar source, each of those reads takes only its own columns.
     """
-    started_at = time.time()
-    with cached(sales):
-        position = position_of(sales)
-        bad_position = F.when(F.isnotnull("reason"), position)
-        input_rows, first_bad, reason = sales.agg(
-            F.count("*"), F.min(bad_position), F.min_by("reason", bad_position)
-        ).first()
-        halted = first_bad is not None and on_bad == OnBadMessage.FAIL
-        accepted = sales.where(position < sales.agg(F.min(bad_position)).scalar()) if halted else sales
-
-        changes = {table: star_rows(accepted, table) for table in STAR_TABLES}
-        if first_bad is not None and not halted:
-            changes[REJECTED_SALES] = rejected_rows(sales)
-        target.commit(changes, UnitOfWork(input_rows, None if halted else batch, started_at))
+    started_at, position = time.time(), position_of(sales)
+    bad_position = F.when(F.isnotnull("reason"), position)
+    tally = sales.agg(F.count("*"), F.min(bad_position), F.min_by("reason", bad_position))
+    input_rows, first_bad, reason = tally.first()
+    halted = first_bad is not None and on_bad == OnBadMessage.FAIL
+    accepted = sales.where(position < sales.agg(F.min(bad_position)).scalar()) if halted else sales
+
+    changes = {table: star_rows(accepted, table) for table in STAR_TABLES}
+    if first_bad is not None and not halted:
+        changes[REJECTED_SALES] = rejected_rows(sales)
+    target.commit(changes, UnitOfWork(input_rows, None if halted else batch, started_at))
     if halted:
         raise BadMessageError(first_bad.asDict(), reason)
+
+
+def load_messages(
+    messages: DataFrame, target: Target, on_bad: OnBadMessage = OnBadMessage.FAIL, batch: MicroBatch | None = None
+) -> None:
+    """Load JSON messages as `load_sales` does. They are decoded and typed once for all tables."""
+    with cached(sales_from_messages(spread(messages, POSITION_COLUMNS))) as sales:
+        load_sales(sales, target, on_bad, batch)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.balance import spread
 from starloom.plans.conform import flat_columns, sales_from_messages, sales_from_records, star_rows
-from starloom.plans.setup import copy_of_star
+from starloom.plans.setup import copy_of_star, stored_rows
 from starloom.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -20,6 +20,7 @@ from starloom.schema import (
     DIM_STORE,
     DIM_SUPPLIER,
     FACT_SALES,
+    POSITION_COLUMNS,
     SALE_MESSAGES,
     SALE_RECORDS,
     VERSION,
@@ -27,14 +28,17 @@ from starloom.schema import (
 )
 from starloom.session import cached
 from starloom.sinks.table_folder import TableFolder
-from starloom.sinks.target import UnitOfWork
-from starloom.sources.tables import read_table
+from starloom.sources.tables import Tables, open_tables, read_table
+from starloom.workspace import new_folder
 
 
-def upsert_messages(messages: DataFrame, star: TableFolder, table: StarTable) -> None:
-    """Merge the good messages into one table of the star."""
-    rows = star_rows(sales_from_messages(spread(messages), flat_columns(table)), table)
-    star.commit({table: rows}, UnitOfWork(input_rows=messages.count()))
+def upsert_messages(messages: DataFrame, star: TableFolder, table: StarTable, stored: Tables) -> None:
+    """Merge the good messages into one table of `star`. If it is absent, the same write takes over `stored`."""
+    rows = star_rows(sales_from_messages(spread(messages, POSITION_COLUMNS), flat_columns(table)), table)
+    with star.transaction() as transaction:
+        if not transaction.base.has_table(table):
+            rows = rows.unionByName(stored_rows(stored, table))
+        transaction.upsert({table: rows})
 
 
 def upsert_in_increments(rows: DataFrame, star: TableFolder, table: StarTable, increments: int) -> None:
@@ -43,15 +47,13 @@ def upsert_in_increments(rows: DataFrame, star: TableFolder, table: StarTable, i
     A row's increment is arbitrary. Its version is stored, so an older row that comes later still loses.
     """
     with cached(rows.withColumn("increment", F.pmod(F.xxhash64(VERSION), F.lit(increments)))) as dealt:
-        sizes = dict(dealt.groupBy("increment").count().collect())
         for increment in range(increments):
-            work = UnitOfWork(input_rows=sizes.get(increment, 0))
-            star.commit({table: dealt.where(F.col("increment") == increment)}, work)
+            star.commit({table: dealt.where(F.col("increment") == increment)})
 
 
 def _refresh_from_messages(spark: SparkSession, data_dir: str, target: str | None, table: StarTable) -> DataFrame:
-    star = copy_of_star(spark, data_dir, target, [table])
-    upsert_messages(read_table(spark, data_dir, SALE_MESSAGES), star, table)
+    star = TableFolder(spark, target or new_folder(spark, "star"))
+    upsert_messages(read_table(spark, data_dir, SALE_MESSAGES), star, table, open_tables(spark, data_dir))
     return star.read(table)
 
 
@@ -88,6 +90,7 @@ def upsert_dim_supplier(spark: SparkSession, data_dir: str, target: str | None =
 def upsert_fact_sales(spark: SparkSession, data_dir: str, target: str | None = None, increments: int = 3) -> DataFrame:
     """Merge `sale_records` into `fact_sales` in several increments, with the same result as one merge."""
     star = copy_of_star(spark, data_dir, target, [FACT_SALES])
-    sales = sales_from_records(spread(read_table(spark, data_dir, SALE_RECORDS)), flat_columns(FACT_SALES))
+    records = spread(read_table(spark, data_dir, SALE_RECORDS), SALE_RECORDS.key)
+    sales = sales_from_records(records, flat_columns(FACT_SALES))
     upsert_in_increments(star_rows(sales, FACT_SALES), star, FACT_SALES, increments)
     return star.read(FACT_SALES)

@@ -26,18 +26,18 @@ def _member_of(table: StarTable) -> str:
     return f"struct('{table.name}' AS table_name, CAST({table.key_column} AS string) AS key_value)"
 
 
-def named_keys(rows: DataFrame, tables: Sequence[StarTable], *keep: str) -> DataFrame:
+def _named_keys(rows: DataFrame, tables: Sequence[StarTable], *keep: str) -> DataFrame:
     """For each row and each of `tables`, the key that the row names there, as text. One scan serves all tables."""
     return rows.selectExpr(f"inline(array({', '.join(map(_member_of, tables))}))", *keep)
 
 
 def _members(star: Tables) -> DataFrame:
-    return union_all(named_keys(star.read(dimension), [dimension]) for dimension in DIMENSIONS)
+    return union_all(_named_keys(star.read(dimension), [dimension]) for dimension in DIMENSIONS)
 
 
 def _references(star: Tables) -> DataFrame:
     """One row per member that facts name. Reducing to members first keeps hot keys out of the joins."""
-    named = named_keys(star.read(FACT_SALES), DIMENSIONS, "sale_id")
+    named = _named_keys(star.read(FACT_SALES), DIMENSIONS, "sale_id")
     return named.groupBy(*_MEMBER).agg(F.count("*").alias("fact_rows"), F.min("sale_id").alias("first_sale_id"))
 
 

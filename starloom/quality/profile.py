@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import numbers
-from starloom.schema import RECORD_FIELDS, SALE_RECORDS
+from starloom.schema import MEMBER_ID_FIELDS, RECORD_FIELDS, SALE_RECORDS
 from starloom.sources.tables import read_table
 
 # The fields that a load reads as numbers, by the type it reads them as.
 NUMERIC_FIELDS = {
-    "int": ("sale_customer_id", "sale_seller_id", "sale_product_id", "sale_quantity", "customer_age", "product_quantity"),
+    "int": (*MEMBER_ID_FIELDS.values(), "sale_quantity", "customer_age", "product_quantity"),
     "bigint": ("product_reviews",),
     "double": ("product_price", "product_weight", "product_rating", "sale_total_price"),
 }
-KEY_FIELDS = ("sale_date", "sale_customer_id", "sale_seller_id", "sale_product_id", "store_email", "supplier_email")
+KEY_FIELDS = ("sale_date", *MEMBER_ID_FIELDS.values(), "store_email", "supplier_email")
 
 
 def _field_values(records: DataFrame, fields: Iterable[str]) -> DataFrame:
@@ -68,7 +68,9 @@ def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     text, number = F.col("raw_value"), F.col("number")
     loss = F.when(number.isNull(), "unreadable").when(~numbers.is_finite(number), "not_finite")
     for integer_type in numbers.INTEGER_RANGES:
-        loss = loss.when(F.col("field_name").isin(*NUMERIC_FIELDS[integer_type]), _integer_loss(text, number, integer_type))
+        is_of_type = F.col("field_name").isin(*NUMERIC_FIELDS[integer_type])
+        loss = loss.when(is_of_type, _integer_loss(text, number, integer_type))
+    # Most values are a few plain digits, which fit every type.
     return (
         _field_values(read_table(spark, data_dir, SALE_RECORDS), fields)
         .where(~text.rlike(r"\A[0-9]{0,9}\z"))

@@ -10,7 +10,7 @@ FROM (
     SELECT
         'dim_supplier',
         typed.supplier_email,
-        CASE WHEN raw.supplier_email <> '' THEN ['email', raw.supplier_email] ELSE ['name', concat(raw.supplier_name)] END
+        IF(raw.supplier_email <> '', ['email', raw.supplier_email], ['name', concat(raw.supplier_name)])
     FROM typed JOIN raw USING (file_name, row_num)
 )
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Audits of the topic: redeliveries, gaps, and sales whose outcome depends on how partitions interleave."""
+"""Audits of the topic: redeliveries, gaps, drifting fields, and sales that depend on how partitions interleave."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import or_zero
 from starloom.operators.ordered import scan_in_order
 from starloom.plans.conform import loadable, sales_from_messages
-from starloom.schema import SALE_MESSAGES
+from starloom.schema import MESSAGE_FIELDS, SALE_MESSAGES
+from starloom.sources.messages import decode
 from starloom.sources.tables import read_table
 
 
@@ -46,6 +47,30 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fields that messages lack or add, and when. A load stores the first as null and drops the second.
+
+    One row per field and `drift`, which is `absent` or `unknown`. Redeliveries count each time.
+    """
+    objects = decode(read_table(spark, data_dir, SALE_MESSAGES), ["id"]).where("is_object")
+    # Nearly all messages have the same names, so each list of names is compared only once.
+    shapes = objects.groupBy(F.json_object_keys("payload").alias("names")).agg(
+        F.count("*").alias("deliveries"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last")
+    )
+    expected = F.lit(list(MESSAGE_FIELDS))
+    odd_names = F.concat(F.array_except(expected, "names"), F.array_except("names", expected))
+    drift = F.when(F.array_contains(expected, F.col("field_name")), "absent").otherwise("unknown")
+    return (
+        shapes.withColumn("field_name", F.explode(odd_names))
+        .groupBy("field_name", drift.alias("drift"))
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
+    )
+
+
 def partition_order_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sales whose amounts depend on which partition is read last, because messages carry no key."""
     amounts = ["sale_quantity", "sale_total_price"]

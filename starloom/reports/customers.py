@@ -78,8 +78,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(measures.revenue())
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     return (
-        active_months.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        active_months.groupBy("cohort_month", months_since)
         .agg(F.count("*").alias("active_customers"), measures.revenue_of("revenue").alias("revenue"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))

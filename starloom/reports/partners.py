@@ -25,8 +25,9 @@ def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("previous_revenue", F.max("revenue").over(year_before))
         .join(star.read(DIM_SELLER).select("seller_id", "country"), "seller_id")
     )
-    ranked = rank_within(yearly, ["year_num", "country"], -F.col("revenue"), "country_rank")
-    return ranked.select("year_num", "seller_id", "country", "sale_count", "revenue", "country_rank", "previous_revenue")
+    return rank_within(yearly, ["year_num", "country"], -F.col("revenue"), "country_rank").select(
+        "year_num", "seller_id", "country", "sale_count", "revenue", "country_rank", "previous_revenue"
+    )
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 SELECT
     *,
-    (1 + 10 * (row_number() OVER (ORDER BY revenue DESC, customer_id) - 1) // count(*) OVER ())::INTEGER AS revenue_decile
+    (1 + 10 * (row_number() OVER (ORDER BY revenue DESC, customer_id) - 1) // count(*) OVER ())::INTEGER
+        AS revenue_decile
 FROM (
     SELECT
         customer_id,

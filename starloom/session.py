@@ -8,13 +8,17 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
 # Typing a whole record in one generated method would exceed the size that the JVM compiles to machine code.
 CODE_SIZE_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# A cache lives for one batch, and compressing its text columns would take as long as decoding them did.
+_CACHE_CONF = {"spark.sql.inMemoryColumnarStorage.compressed": "false", **CODE_SIZE_LIMIT}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -52,12 +56,18 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Their lineage stays, so lost blocks are recomputed."""
-    was_cached = rows.is_cached
+    with session_conf(rows.sparkSession, _CACHE_CONF):
+        rows.persist()
     try:
-        yield rows if was_cached else rows.persist()
+        yield rows
     finally:
-        if not was_cached:
-            rows.unpersist()
+        rows.unpersist()
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells their number once they are written, without a second pass."""
+    observation = Observation()
+    return rows.observe(observation, F.expr("count(*) AS rows")), lambda: observation.get["rows"]
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -34,11 +34,11 @@ class Settings:
 
     csv_source: str = _setting("data", "folder of CSV files, or a csv_files Parquet table")
     file_pattern: str = _setting(SALES_FILE_PATTERN, "regular expression for the names of the files to publish")
-    files_per_batch: int = _setting(0, "most files that the watching publisher takes per batch; 0 for no limit")
+    files_per_batch: int = _setting(0, "most files that the watching publisher takes per batch; 0 to suit the cores")
     topic: str = _setting("kafka://localhost:9092/sales-raw", "kafka://host:port/name, or a folder")
     topic_partitions: int = _setting(0, "give a folder topic this many partitions with offsets; 0 for none")
     consumer_group: str = _setting(DEFAULT_CONSUMER_GROUP, "names the saved position; a new name replays the topic")
-    batch_limit: int = _setting(0, "most Kafka messages, or files of a folder topic, per batch; 0 for no limit")
+    batch_limit: int = _setting(0, "most Kafka messages, or files of a folder topic, per batch; 0 to suit the cores")
     target: str = _setting("sales-star", "folder for the tables, or a JDBC URL for the star")
     database_user: str = _setting("", "user for a JDBC target")
     database_password: str = _setting("", "password for a JDBC target", secret=True)

@@ -167,7 +167,7 @@ class StarDatabase:
             parts.append("UNIQUE (full_date)")
         if table is FACT_SALES:
             parts += [f"FOREIGN KEY ({dimension.key_column}) REFERENCES {dimension.name}" for dimension in DIMENSIONS]
-            indexes = [f"CREATE INDEX {table.name}_by_{name} ON {table.name} ({name})" for name in _INDEXED_FACT_COLUMNS]
+            indexes = [f"CREATE INDEX sales_by_{name} ON {table.name} ({name})" for name in _INDEXED_FACT_COLUMNS]
         return [f"CREATE TABLE {table.name} ({', '.join(parts)})", *indexes]
 
     def _merge_statement(self, table: Table, stage: str) -> str:

@@ -20,23 +20,22 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import Folder
 from starloom.operators.balance import attach
 from starloom.operators.upsert import upsert, winner_per_key
 from starloom.schema import VERSION, Table
-from starloom.session import side_by_side
+from starloom.session import counted, side_by_side
 from starloom.sinks.target import MicroBatch, UnitOfWork
 
-# A commit merges its rows with the newest layers unless those are this many times larger. A small batch
-# therefore never rewrites a large table, and the number of layers grows only with the logarithm of its size.
-LAYER_GROWTH = 4
+# Reading joins the newer layers to the oldest one only if that has this many times their rows; else all are sorted.
+_JOIN_RATIO = 8
 
 _COMMITS = "_commits"
 _HISTORY_SCHEMA = (
@@ -54,33 +53,42 @@ class Layer(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables of a folder as one commit left them. Later commits do not affect it."""
+    """All tables of a folder as one commit left them. Later commits do not affect it.
+
+    `rows_written` counts, per table, the distinct keys that this commit was given.
+    """
 
     spark: SparkSession
     location: str
-    commit_num: int
-    layers: Mapping[str, list[Layer]]
-    applied_batches: Mapping[str, int]
+    commit_num: int = 0
+    layers: Mapping[str, list[Layer]] = field(default_factory=dict)
+    applied_batches: Mapping[str, int] = field(default_factory=dict)
+    rows_written: Mapping[str, int] = field(default_factory=dict)
 
     def has_table(self, table: Table) -> bool:
         return table.name in self.layers
 
     def read(self, table: Table, with_version: bool = False) -> DataFrame:
         """A table's current rows, one per key; none if it was never written."""
-        layers = self.layers.get(table.name, [])
-        rows = self.scan(table, layers[:1])
-        if len(layers) > 1:
-            rows = upsert(rows, self.scan(table, layers[1:]), table.key, VERSION, table.first_wins)
+        rows = self.merge(table, self.layers.get(table.name, []))
         return rows.selectExpr(*table.columns, *([VERSION] if with_version else []))
 
     def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
         """The current rows, with versions, that match a row of `wanted`, which has some or all key columns.
 
-        The match is made before layers are merged, so only the rows found enter the aggregate.
+        The match is made before layers are merged, so only the rows found are sorted.
         """
         rows = attach(self.scan(table), wanted.distinct(), wanted.columns, "left_semi")
-        is_layered = len(self.layers.get(table.name, [])) > 1
-        return winner_per_key(rows, table.key, VERSION, table.first_wins) if is_layered else rows
+        return _winners(table, rows) if len(self.layers.get(table.name, [])) > 1 else rows
+
+    def merge(self, table: Table, layers: Sequence[Layer]) -> DataFrame:
+        """One row per key, with its version, from some layers of a table."""
+        if len(layers) <= 1:
+            return self.scan(table, layers)
+        oldest, *newer = layers
+        if oldest.rows < _JOIN_RATIO * _row_count(newer):
+            return _winners(table, self.scan(table, layers))
+        return upsert(self.scan(table, [oldest]), self.scan(table, newer), table.key, VERSION, table.first_wins)
 
     def scan(self, table: Table, layers: Sequence[Layer] | None = None) -> DataFrame:
         """The stored rows of all layers of a table, or of some, superseded rows included."""
@@ -119,8 +127,7 @@ class Transaction:
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Make the given rows, of which there must be one per key, the whole content of their tables."""
-        jobs = [partial(self._write, table, self._as_stored(table, rows), []) for table, rows in contents.items()]
-        side_by_side(self.base.spark, jobs)
+        side_by_side(self.base.spark, [partial(self._replace, table, rows) for table, rows in contents.items()])
 
     def as_commit(self) -> dict:
         """The content of the commit file."""
@@ -142,22 +149,27 @@ class Transaction:
         }
         typed = (f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.columns.items())
         version = VERSION if VERSION in rows.columns else f"{self.commit_num}L AS {VERSION}"
-        return rows.selectExpr(*typed, version, "true AS is_change")
+        return rows.selectExpr(*typed, version)
 
     def _upsert(self, table: Table, rows: DataFrame) -> None:
-        rows = self._as_stored(table, rows)
-        kept, merged = _split_layers(self.layers.get(table.name, []), self.work.input_rows)
-        if merged:
-            rows = rows.unionByName(self.base.scan(table, merged).selectExpr("*", "false AS is_change"))
-        self._write(table, winner_per_key(rows, table.key, VERSION, table.first_wins), kept)
+        kept, outgrown = _split_layers(self.layers.get(table.name, []))
+        merged = self._write(table, self.base.merge(table, outgrown)) if outgrown else []
+        self._add(table, _winners(table, self._as_stored(table, rows)), kept + merged)
+
+    def _replace(self, table: Table, rows: DataFrame) -> None:
+        self._add(table, self._as_stored(table, rows), [])
+
+    def _add(self, table: Table, rows: DataFrame, older: list[Layer]) -> None:
+        added = self._write(table, rows)
+        self.layers[table.name] = older + added
+        self.rows_written[table.name] = self.rows_written.get(table.name, 0) + _row_count(added)
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[Layer]) -> None:
-        path, counts = f"{table.name}/{self.commit_num}-{uuid.uuid4().hex}", Observation()
-        rows = rows.observe(counts, F.expr("count(*) AS rows"), F.expr("count_if(is_change) AS changes"))
-        rows.drop("is_change").write.parquet(f"{self.base.location}/{path}")
-        layer = Layer(path, counts.get["rows"])
-        self.layers[table.name] = [*kept, layer] if layer.rows else kept
-        self.rows_written[table.name] = self.rows_written.get(table.name, 0) + counts.get["changes"]
+    def _write(self, table: Table, rows: DataFrame) -> list[Layer]:
+        """Write rows to a new folder, and return it as one layer, or as none if it is empty."""
+        path = f"{table.name}/{self.commit_num}-{uuid.uuid4().hex}"
+        rows, count = counted(rows)
+        rows.write.parquet(f"{self.base.location}/{path}")
+        return [Layer(path, count())] if count() else []
 
 
 class TableFolder:
@@ -176,10 +188,11 @@ class TableFolder:
         if commit_num is None:
             commit_num = self._newest_commit()
         if commit_num == 0:
-            return Snapshot(self.spark, self.folder.location, 0, {}, {})
+            return Snapshot(self.spark, self.folder.location)
         commit = json.loads(self.folder.read_text(_commit_file(commit_num)))
         layers = {name: [Layer(*layer) for layer in listed] for name, listed in commit["layers"].items()}
-        return Snapshot(self.spark, self.folder.location, commit_num, layers, commit["applied_batches"])
+        batches, rows_written = commit["applied_batches"], commit["rows_written"]
+        return Snapshot(self.spark, self.folder.location, commit_num, layers, batches, rows_written)
 
     def read(self, table: Table) -> DataFrame:
         """One table's current rows. To read several tables consistently, take a `snapshot`."""
@@ -202,7 +215,7 @@ class TableFolder:
         """
         transaction = Transaction(self.snapshot(), work or UnitOfWork())
         yield transaction
-        if transaction.work.batch or transaction.layers != transaction.base.layers:
+        if transaction.rows_written or transaction.layers != transaction.base.layers:
             self.folder.publish_text(_commit_file(transaction.commit_num), json.dumps(transaction.as_commit()))
 
     def create(self, tables: Collection[Table]) -> None:
@@ -250,12 +263,21 @@ def _commit_file(commit_num: int) -> str:
     return f"{_COMMITS}/{commit_num}.json"
 
 
-def _split_layers(layers: list[Layer], input_rows: int) -> tuple[list[Layer], list[Layer]]:
-    """The older layers that stay as they are, and the newer ones that are merged with the input.
+def _winners(table: Table, rows: DataFrame) -> DataFrame:
+    return winner_per_key(rows, table.key, VERSION, table.first_wins)
+
+
+def _row_count(layers: Sequence[Layer]) -> int:
+    return sum(layer.rows for layer in layers)
+
+
+def _split_layers(layers: list[Layer]) -> tuple[list[Layer], list[Layer]]:
+    """The older layers that stay as they are, and the newer ones that are due to be merged into one.
 
-    Merging starts at the oldest layer that is no longer much larger than all that follows it.
+    Merging starts at the oldest layer that those after it have outgrown. A small batch therefore never
+    rewrites a large table, and the number of layers grows only with the logarithm of the table's size.
     """
     for index, layer in enumerate(layers):
-        if layer.rows <= LAYER_GROWTH * (input_rows + sum(newer.rows for newer in layers[index + 1 :])):
+        if layer.rows <= _row_count(layers[index + 1 :]):
             return layers[:index], layers[index:]
     return layers, []

@@ -21,9 +21,9 @@ class MicroBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class UnitOfWork:
-    """What one commit stands for: how many rows came in, when work began, and the batch it completes, if any."""
+    """What one commit stands for: the rows that came in, if counted; the batch it completes; when work began."""
 
-    input_rows: int = 0
+    input_rows: int | None = None
     batch: MicroBatch | None = None
     started_at: float = field(default_factory=time.time)
 

@@ -10,22 +10,21 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import Folder, file_stream_reader, stream_path
 from starloom.operators.ordered import number_rows
 from starloom.schema import POSITION_COLUMNS, PUBLISH_ORDER
+from starloom.session import counted
 
 KAFKA_SCHEME = "kafka://"
 DEFAULT_CONSUMER_GROUP = "star-load"
 
-_MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in POSITION_COLUMNS.items()) + ", payload string"
-
+# Unless a job sets its own limit, a micro-batch takes this many Kafka messages per core.
+MESSAGES_PER_CORE = 250_000
 
-def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
-    sent = Observation()
-    return messages.observe(sent, F.count("*").alias("messages")), sent
+_MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in POSITION_COLUMNS.items()) + ", payload string"
 
 
 @dataclass(frozen=True)
@@ -63,10 +62,10 @@ class FolderTopic:
         folder, draft = Folder(self.spark, self.location), f"_draft-{uuid.uuid4().hex}"
         if folder.exists(delivery):
             return 0
-        messages, sent = _counted(self._with_arrival(messages) if self.partitions else messages)
+        messages, sent = counted(self._with_arrival(messages) if self.partitions else messages)
         messages.write.parquet(folder / draft)
         folder.publish(draft, delivery)
-        return sent.get["messages"]
+        return sent()
 
     def _with_arrival(self, messages: DataFrame) -> DataFrame:
         """Give each partition an equal run of the messages, in publish order, and continue its offsets."""
@@ -97,6 +96,7 @@ class KafkaTopic:
         """Nothing to do: creating topics is left to the brokers."""
 
     def read_options(self, batch_limit: int | None = None) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -104,8 +104,8 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             # A topic may have far fewer partitions than the cluster has cores.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(batch_limit or cores * MESSAGES_PER_CORE),
         }
 
     def write_options(self) -> dict[str, str]:
@@ -127,9 +127,9 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame, delivery: str) -> int:
         """Append messages and return their number. A repeated `delivery` is sent again; upserts absorb it."""
-        records, sent = _counted(to_kafka_records(messages))
+        records, sent = counted(to_kafka_records(messages))
         records.write.format("kafka").options(**self.write_options()).save()
-        return sent.get["messages"]
+        return sent()
 
 
 Topic = FolderTopic | KafkaTopic

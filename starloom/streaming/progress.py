@@ -22,7 +22,8 @@ def load_progress(star: TableFolder, topic: Topic) -> DataFrame:
     # The window holds one row per commit of a stream, however many messages there are.
     read_so_far = F.sum("input_rows").over(Window.partitionBy("stream_id").orderBy("batch_id"))
     written = (
-        or_zero(F.col("rows_written")[table.name]).alias(f"{table.name}_rows") for table in (*STAR_TABLES, REJECTED_SALES)
+        or_zero(F.col("rows_written")[table.name]).alias(f"{table.name}_rows")
+        for table in (*STAR_TABLES, REJECTED_SALES)
     )
     return (
         star.history()

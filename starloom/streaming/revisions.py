@@ -85,7 +85,8 @@ def revise_daily_revenue(sales: DataFrame, base: Snapshot) -> dict[Table, DataFr
     """Book each sale's newer version on its date, and take the version it replaces back from its own."""
     latest = winner_per_key(sales, SALE_AMOUNTS.key, VERSION)
     booked = base.look_up(SALE_AMOUNTS, sales.select("sale_id"))
-    moves = pair_by_key(booked, latest, SALE_AMOUNTS.key, "right").where(f"old IS NULL OR old.{VERSION} < new.{VERSION}")
+    is_newer = f"old IS NULL OR old.{VERSION} < new.{VERSION}"
+    moves = pair_by_key(booked, latest, SALE_AMOUNTS.key, "right").where(is_newer)
     entries = moves.selectExpr(
         "stack(2, new.full_date, 1L, new.sale_total_price, old.full_date, -1L, -old.sale_total_price)"
         " AS (full_date, sale_count, revenue)"
@@ -118,7 +119,9 @@ def revise_price_points(prices: DataFrame, base: Snapshot) -> dict[Table, DataFr
         stored = stored.select(*prices.columns, (_arrival() < F.col("earliest_new")).alias("is_anchor"))
         anchors = winner_per_key(stored.where("is_anchor"), ["product_id"], _arrival())
         points = union_all([points, stored.where("NOT is_anchor"), anchors])
-    chained = scan_in_order(points.distinct(), ["product_id"], list(ARRIVAL_ORDER), previous={"old_price": F.col("new_price")})
+    chained = scan_in_order(
+        points.distinct(), ["product_id"], list(ARRIVAL_ORDER), previous={"old_price": F.col("new_price")}
+    )
     return {PRICE_POINTS: chained.where("NOT is_anchor")}
 
 
@@ -136,7 +139,8 @@ def start_price_tracker(spark: SparkSession, settings: Settings) -> StreamJob:
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each change of a product's list price, at the message that shows it."""
     points = drain_stored_topic(start_price_tracker, spark, data_dir).read(PRICE_POINTS)
-    return points.where("old_price != new_price").select(*MESSAGE_KEY, "appended_at", "product_id", "old_price", "new_price")
+    changes = points.where("old_price != new_price")
+    return changes.select(*MESSAGE_KEY, "appended_at", "product_id", "old_price", "new_price")
 
 
 def _correction_pairs(messages: DataFrame) -> DataFrame:
@@ -176,12 +180,13 @@ def _correction_pairs(messages: DataFrame) -> DataFrame:
 
 
 def revise_corrections(totals: DataFrame, base: Snapshot) -> dict[Table, DataFrame]:
-    """Pair a batch's messages with each other, and with the stored messages of their sales from the days around them."""
+    """Pair a batch's messages with each other, and with their sales' stored messages from the days around them."""
     messages = totals.distinct().withColumn("is_new", F.lit(True))
     if base.has_table(SALE_TOTALS):
-        nearby = totals.selectExpr("sale_id", "explode(sequence(appended_date - 1, appended_date + 1)) AS appended_date")
+        days_around = "explode(sequence(appended_date - 1, appended_date + 1)) AS appended_date"
+        nearby = totals.selectExpr("sale_id", days_around)
         first_day, last_day = nearby.agg(F.min("appended_date"), F.max("appended_date")).first()
-        stored = base.look_up(SALE_TOTALS, nearby.distinct()).where(F.col("appended_date").between(first_day, last_day))
+        stored = base.look_up(SALE_TOTALS, nearby).where(F.col("appended_date").between(first_day, last_day))
         messages = messages.unionByName(stored.select(*totals.columns, F.lit(False).alias("is_new")))
     return {SALE_TOTALS: totals, SALE_CORRECTIONS: _correction_pairs(messages)}
 
@@ -192,7 +197,10 @@ def start_correction_tracker(spark: SparkSession, settings: Settings) -> StreamJ
         _good_sales(spark, settings, "stream_sale_id", "sale_total_price")
         .where("stream_sale_id != 0")
         .selectExpr(
-            "to_date(appended_at) AS appended_date", "stream_sale_id AS sale_id", *ARRIVAL_ORDER, "sale_total_price AS total"
+            "to_date(appended_at) AS appended_date",
+            "stream_sale_id AS sale_id",
+            *ARRIVAL_ORDER,
+            "sale_total_price AS total",
         )
     )
     return _keep_revised(SALE_CORRECTIONS.name, totals, revise_corrections, settings)

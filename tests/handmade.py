@@ -75,7 +75,8 @@ def date_key(day: date) -> int:
 
 
 def date_row(day: date) -> dict:
-    return {"date_key": date_key(day), "full_date": day, "year_num": day.year, "month_num": day.month, "day_num": day.day}
+    parts = {"year_num": day.year, "month_num": day.month, "day_num": day.day}
+    return {"date_key": date_key(day), "full_date": day, **parts}
 
 
 def fact(sale_id: int, **columns) -> dict:
@@ -158,7 +159,8 @@ class _Dice(random.Random):
             "bigint": [None, 2**62],
             "double": [None, 0.0, -3.0, 1.0, 2.0, 4.5, 5.0, 1e300, float("nan"), float("inf")],
         }
-        row = {name: self.mostly(values[kind][3 % len(values[kind])], values[kind]) for name, kind in table.columns.items()}
+        usual = {"string": "a", "int": None, "bigint": 2**62, "double": 1.0}
+        row = {name: self.mostly(usual[kind], values[kind]) for name, kind in table.columns.items()}
         return row | {name: self.choice(_DATES) for name in row if name.endswith("_date")} | {table.key[0]: key}
 
     def fact(self, sale_id: int, days: list[date]) -> dict:
@@ -194,7 +196,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"file_name": name, "modified_at": START, "content": content} for name, content in zip(names, contents)
         ],
         "sale_records": [
-            {"file_name": dice.mostly(names[0], names), "row_num": row_num, **dice.record()} for row_num in range(1, 400)
+            {"file_name": dice.mostly(names[0], names), "row_num": row_num, **dice.record()}
+            for row_num in range(1, 400)
         ],
         "sale_messages": dice.messages(400),
         "dim_date": [date_row(day) for day in [*days, date(2030, 1, 1)]],
