@@ -14,6 +14,7 @@ from starloom.catalog import jobs
 from starloom.ingest.publisher import publish
 from starloom.plans.backfill import backfill
 from starloom.plans.load import BadMessageError
+from starloom.plans.repair import add_missing_members
 from starloom.plans.setup import take_over
 from starloom.quality.integrity import UnsoundStarError, require_sound_star
 from starloom.schema import REJECTED_SALES, SALE_RECORDS, STAR_TABLES
@@ -80,6 +81,11 @@ def _view(spark: SparkSession, settings: Settings, view: str) -> None:
     VIEWS[view](spark, settings).wait()
 
 
+def _newcomers(spark: SparkSession, settings: Settings, star: str) -> None:
+    """Keep, at the target, the members that the topic names and a star lacks."""
+    monitors.start_new_member_monitor(spark, settings, open_tables(spark, star)).wait()
+
+
 def _progress(spark: SparkSession, settings: Settings) -> None:
     """Show the load's latest commits and its backlog."""
     _show(load_progress(settings.open_folder(spark), settings.open_topic(spark)).orderBy("commit_num", ascending=False))
@@ -91,6 +97,11 @@ def _check(spark: SparkSession, settings: Settings) -> None:
     print("the star is sound")
 
 
+def _repair(spark: SparkSession, settings: Settings) -> None:
+    """Add a placeholder for every member that a fact names and the star lacks."""
+    add_missing_members(settings.open_folder(spark))
+
+
 def _compact(spark: SparkSession, settings: Settings) -> None:
     """Merge each table into one Parquet folder, and list the folders that are no longer needed."""
     star = settings.open_folder(spark)
@@ -138,10 +149,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_setup).add_argument("--stored-star", help="folder of star tables whose rows to take over")
-    for run in (_publish, _watch, _load, _flow, _archive, _progress, _check, _compact):
+    for run in (_publish, _watch, _load, _flow, _archive, _progress, _check, _repair, _compact):
         command(run)
     command(_backfill).add_argument("records", help="Parquet table with file_name, row_num and the 50 fields")
     command(_view).add_argument("view", choices=VIEWS)
+    command(_newcomers).add_argument("star", help="folder of the star whose members are known")
 
     named_jobs = command(_job, parents=()).add_subparsers(dest="job", required=True, metavar="name")
     for name, job in sorted(jobs().items()):

@@ -8,15 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import numbers
-from starloom.schema import MEMBER_ID_FIELDS, RECORD_FIELDS, SALE_RECORDS
+from starloom.schema import MEMBER_ID_FIELDS, NUMERIC_FIELDS, RECORD_FIELDS, SALE_RECORDS
 from starloom.sources.tables import read_table
 
-# The fields that a load reads as numbers, by the type it reads them as.
-NUMERIC_FIELDS = {
-    "int": (*MEMBER_ID_FIELDS.values(), "sale_quantity", "customer_age", "product_quantity"),
-    "bigint": ("product_reviews",),
-    "double": ("product_price", "product_weight", "product_rating", "sale_total_price"),
-}
 KEY_FIELDS = ("sale_date", *MEMBER_ID_FIELDS.values(), "store_email", "supplier_email")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starloom.files import file_stream_reader, stream_path
+from starloom.files import Folder, file_stream_reader, stream_path
 from starloom.schema import CSV_FILES
 
 # The names of the files to publish: `MOCK_DATA`, later an opening parenthesis, and `.csv` at the end.
@@ -53,7 +53,7 @@ class CsvSource:
 
     def require_files(self) -> None:
         """Raise FileNotFoundError unless there is a file to publish."""
-        if self.file_names().where(self.is_selected()).isEmpty():
+        if not Folder(self.spark, self.location).exists() or self.file_names().where(self.is_selected()).isEmpty():
             raise FileNotFoundError(f"no file in {self.location} matches {self.name_pattern}")
 
     def read(self) -> DataFrame:

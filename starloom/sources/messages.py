@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.balance import drop_copies
-from starloom.schema import MESSAGE_FIELDS, MESSAGE_KEY
+from starloom.schema import MESSAGE_FIELDS, MESSAGE_KEY, NUMERIC_FIELDS
 
 # Spark's JSON parser is more forgiving than the standard unless told otherwise.
 _STRICT_JSON = {
@@ -18,7 +18,7 @@ _STRICT_JSON = {
 }
 
 
-def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
+def decode(messages: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> DataFrame:
     """Add the named fields of each `payload` as text columns, and the flag `is_object`.
 
     `is_object` tells whether the payload begins with a valid JSON object; text after the object is
@@ -29,7 +29,16 @@ def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataF
     # Filters cannot move through a generator, so each payload is parsed once however often it is tested.
     parsed = messages.select("*", F.explode(F.array(F.from_json("payload", schema, _STRICT_JSON))).alias("parsed"))
     is_object = "parsed IS NOT NULL AND parsed.unparsed IS NULL AS is_object"
-    return parsed.selectExpr("*", "parsed.*", is_object).drop("parsed", "unparsed")
+    return parsed.selectExpr("*", *map(_text_of, fields), is_object).drop("parsed")
+
+
+def _text_of(field: str) -> str:
+    """SQL for a parsed field. Spark spells a JSON number beyond all doubles as `Infinity` in quotes, which must go."""
+    text = f"parsed.{field}"
+    if not any(field in numeric for numeric in NUMERIC_FIELDS.values()):
+        return text
+    has_overflowed = rf"""endswith({text}, 'Infinity"') AND NOT contains(payload, 'Infinity\\"')"""
+    return f"""IF({has_overflowed}, replace({text}, '"'), {text}) AS {field}"""
 
 
 def first_deliveries(stream: DataFrame, *columns: str) -> DataFrame:

@@ -24,6 +24,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(data_dir: str, sql: str) -> list[tuple]:
+    """The result of DuckDB SQL over the tables in a folder."""
+    return duckdb_over(data_dir).sql(sql).fetchall()
+
+
 def _sort_key(row: tuple) -> list[str]:
     """Exact values first, so that a last digit of a float cannot change the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

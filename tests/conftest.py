@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={logs}/derby.log",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={logs}/derby.log",
         "spark.sql.warehouse.dir": str(logs / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # Timestamps mean UTC whatever the session's zone is, so the tests run in one that is far from it.
@@ -54,6 +54,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The large sample, and then the awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def thin_slices(monkeypatch):
     """Treat keys with a few dozen rows as hot, so that small tables take the path of huge ones."""

@@ -55,6 +55,15 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Put text files into a folder, each appearing whole, as a watcher expects."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / ".incoming").write_bytes(content.encode())
+        (folder / ".incoming").rename(folder / name)
+    return str(folder)
+
+
 def message(offset: int, payload: dict | str | None, partition: int = 0, seconds: float | None = None) -> dict:
     """A row of `sale_messages`, by default `offset` seconds after START."""
     return {
