@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import file_index
 from starloom.operators.ordered import number_rows
 from starloom.schema import CSV_FILES, RECORD_FIELDS
-from starloom.sources.csv_files import CsvSource
+from starloom.session import session_conf
+from starloom.sources.csv_files import FEW_FILES_AT_A_TIME, CsvSource
 from starloom.sources.csv_records import explode_records, header_places, to_chunks
 from starloom.sources.tables import table_path
 from starloom.workspace import new_folder, write_and_read
@@ -31,7 +32,8 @@ def to_records(files: DataFrame) -> DataFrame:
 def land(source: CsvSource, target: str) -> DataFrame:
     """Write the records of all selected files to the new table `target`; FileNotFoundError if no file matches."""
     source.require_files()
-    return write_and_read(to_records(source.read()), target)
+    with session_conf(source.spark, FEW_FILES_AT_A_TIME):
+        return write_and_read(to_records(source.read()), target)
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,7 +60,8 @@ def manifest(source: CsvSource) -> DataFrame:
             F.count_if(is_record & (surplus > 0)).alias("long_records"),
         )
     )
-    ordered, _ = number_rows(inspected, ["file_name"], "publish_order")
+    with session_conf(source.spark, FEW_FILES_AT_A_TIME):
+        ordered, _ = number_rows(inspected, ["file_name"], "publish_order")
     selected = ordered.select(
         "file_name",
         F.lit(True).alias("is_selected"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import file_index, record_sale_id
 from starloom.schema import CSV_FILES, PUBLISHER_FIELDS
-from starloom.sources.csv_files import CsvSource
+from starloom.session import session_conf
+from starloom.sources.csv_files import FEW_FILES_AT_A_TIME, CsvSource
 from starloom.sources.csv_records import explode_records, header_places, to_chunks
 from starloom.sources.tables import table_path
 from starloom.sources.topics import FolderTopic, Topic
@@ -51,7 +52,8 @@ def to_messages(files: DataFrame) -> DataFrame:
 def publish(source: CsvSource, topic: Topic) -> int:
     """Publish all selected files and return the number of messages; FileNotFoundError if no file matches."""
     source.require_files()
-    sent = topic.send(to_messages(source.read()), f"files-{uuid.uuid4().hex}")
+    with session_conf(source.spark, FEW_FILES_AT_A_TIME):
+        sent = topic.send(to_messages(source.read()), f"files-{uuid.uuid4().hex}")
     log.info("published %d messages", sent)
     return sent
 

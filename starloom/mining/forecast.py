@@ -6,7 +6,7 @@ same weeks brought in earlier years. Both factors are pulled toward 1 where sale
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import or_zero
@@ -22,6 +22,10 @@ HORIZON_DAYS = 28
 WEEKDAY_PRIOR = 5
 SEASON_PRIOR = 50
 
+# A backlog booked on one date says nothing about demand, so a day weighs at most this many times a busy one.
+SPIKE_FACTOR = 2
+BUSY_DAY_PERCENTILE = 0.95
+
 
 def _sales_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("sales"))))
@@ -34,8 +38,10 @@ def forecast(daily: DataFrame, last_known_day: Column) -> DataFrame:
     `last_known_day` are not looked at.
     """
     age = F.datediff(last_known_day, "full_date")
-    history = daily.where(age >= 0)
-    oldest = history.agg(F.max(age)).scalar()
+    # The window holds one row per day.
+    busy_day = F.percentile("sales", BUSY_DAY_PERCENTILE).over(Window.partitionBy("category"))
+    history = daily.where(age >= 0).withColumn("sales", F.least("sales", SPIKE_FACTOR * busy_day))
+    oldest = daily.agg(F.max(age)).scalar()
 
     # Season 0 of a year is the recent weeks as they were then, and season -1 the weeks that followed.
     years_back = F.floor((age + HORIZON_DAYS) / YEAR_AGO_DAYS)

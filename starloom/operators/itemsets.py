@@ -12,6 +12,8 @@ from starloom.workspace import materialize
 
 # FP-growth holds a basket as one row and recurses once per item, so it only gets baskets up to this size.
 LONG_BASKET = 200
+# It also sends all frequent items to every task, so it is not used if there could be more than this many.
+MANY_ITEMS = 2_000_000
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -22,8 +24,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     members = materialize(attach(members.select("basket", "item"), frequent, ["item"], "left_semi"), "frequent-items")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    basket_count, longest = sizes.where("size > 1").agg(F.count("*"), F.max("size")).first()
-    if basket_count and longest > LONG_BASKET:
+    basket_count, longest, total = sizes.where("size > 1").agg(F.count("*"), F.max("size"), F.sum("size")).first()
+    if basket_count and (longest > LONG_BASKET or total // min_baskets > MANY_ITEMS):
         return _grow_sets(members, sizes, min_baskets)
 
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)

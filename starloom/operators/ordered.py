@@ -12,11 +12,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from starloom.operators.balance import attach
 from starloom.workspace import materialize
 
-SLICE_ROWS = 20_000
+SLICE_ROWS = 5_000
 MAX_CUTS = 2**15
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -55,11 +55,10 @@ def scan_in_order(
     if sliced is None:
         scanned = rows.withColumns(sums | neighbours)
     else:
-        # At most two slices per cut, hence at most 2 * MAX_CUTS rows to broadcast.
+        # A hot key has one slice more than it has cuts, so there are fewer than 2 * MAX_CUTS rows to broadcast.
         carried = F.broadcast(_carried_over(sliced, key, order, running, before, after))
         scanned = (
-            sliced.withColumns(sums | neighbours)
-            .join(carried, "slice", "left")
+            attach(sliced.withColumns(sums | neighbours), carried, [*key, "slice"], "left")
             .withColumns({name: F.col(name) + F.coalesce(f"carried.{name}", F.lit(0)) for name in sums})
             .withColumns({name: F.coalesce(name, f"carried.{name}") for name in neighbours})
         )
@@ -67,38 +66,32 @@ def scan_in_order(
 
 
 def _slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame | None:
-    """`rows` with a `slice` number that grows along each hot key and is null elsewhere; None without hot keys."""
-    place = F.struct(F.struct(*key).alias("key"), F.struct(*order).alias("order"))
-    cuts, cut_count = _choose_cuts(rows.select(place.alias("place")), slice_rows)
-    if not cut_count:
-        return None
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) < place, found + step).otherwise(found)
+    """`rows` with a `slice` number that grows along each hot key and is null elsewhere; None without hot keys.
 
-    # A binary search for the number of cuts that lie before the row.
-    steps = F.lit([2**power for power in reversed(range(cut_count.bit_length()))])
-    passed = F.aggregate(steps, F.lit(0), advance)
-    # Two hot keys can meet between the same two cuts: the one that ends there and the one that begins.
-    index = F.col("slice")
-    ends_at_cut, begins_at_cut = (F.get(cuts, cut)["key"] == place["key"] for cut in (index, index - 1))
-    slice_number = F.when(ends_at_cut, index * 2 + 1).when(begins_at_cut, index * 2)
-    return rows.withColumn("slice", passed).withColumn("slice", slice_number)
+    One row in `slice_rows` is drawn as a cut, MAX_CUTS at most, and a key is hot if it is drawn twice.
+    The draw only decides how the work is divided; any choice of cuts gives the same result.
+    """
+    spot = F.struct(*key, *order)
+    spots = rows.select(spot.alias("spot"), F.xxhash64(*key).alias("key_hash"), F.xxhash64(spot).alias("draw"))
+    drawn = spots.where(F.pmod("draw", F.lit(slice_rows)) == 0).orderBy("draw").limit(MAX_CUTS)
+    hot = drawn.groupBy("key_hash").agg(F.collect_list("spot").alias("cuts")).where(F.size("cuts") > 1)
+    all_cuts = F.flatten(F.collect_list("cuts"))
+    summary = hot.agg(F.collect_list("key_hash"), F.to_json(all_cuts, _EXACT_TIMES), F.size(all_cuts))
+    hashes, text, count = summary.first()
+    if not hashes:
+        return None
 
+    spot_type = spots.schema["spot"].dataType.simpleString()
+    cuts = F.sort_array(F.from_json(F.lit(text), f"array<{spot_type}>", _EXACT_TIMES))
 
-def _choose_cuts(places: DataFrame, slice_rows: int) -> tuple[Column, int]:
-    """A sorted array constant of at most MAX_CUTS places within hot keys, and its length.
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < F.col("spot"), passed + step).otherwise(passed)
 
-    One row in `slice_rows` is drawn, and a key is hot if it is drawn twice. The draw only decides
-    how the work is divided; any choice of cuts gives the same result.
-    """
-    draw = F.xxhash64("place")
-    drawn = places.where(F.pmod(draw, F.lit(slice_rows)) == 0).orderBy(draw).limit(MAX_CUTS)
-    hot = drawn.groupBy("place.key").agg(F.collect_list("place").alias("cuts")).where(F.size("cuts") > 1)
-    all_cuts = F.flatten(F.collect_list("cuts"))
-    text, count = hot.agg(F.to_json(all_cuts, _EXACT_TIMES), F.size(all_cuts)).first()
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
-    return F.sort_array(cuts), count
+    # A binary search for the number of cuts that lie before the row.
+    cuts_passed = F.aggregate(F.lit([2**power for power in reversed(range(count.bit_length()))]), F.lit(0), advance)
+    is_hot = F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))})")
+    spotted = rows.withColumn("spot", F.when(is_hot, spot.cast(spot_type)))
+    return spotted.select(*rows.columns, F.when(F.isnotnull("spot"), cuts_passed).alias("slice"))
 
 
 def _carried_over(
@@ -125,7 +118,7 @@ def _carried_over(
         *(F.lag(name).over(slices).alias(name) for name in before),
         *(F.lead(name).over(slices).alias(name) for name in after),
     )
-    return summaries.select("slice", carried.alias("carried"))
+    return summaries.select(*key, "slice", carried.alias("carried"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:

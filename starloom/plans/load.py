@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.balance import spread
 from starloom.plans.conform import position_of, rejected_rows, sales_from_messages, star_rows
-from starloom.schema import ARRIVAL_ORDER, POSITION_COLUMNS, REJECTED_SALES, STAR_TABLES
+from starloom.schema import ARRIVAL_ORDER, REJECTED_SALES, STAR_TABLES
 from starloom.session import cached
 from starloom.sinks.target import MicroBatch, Target, UnitOfWork
 
@@ -81,5 +81,5 @@ def load_messages(
     messages: DataFrame, target: Target, on_bad: OnBadMessage = OnBadMessage.FAIL, batch: MicroBatch | None = None
 ) -> None:
     """Load JSON messages as `load_sales` does. They are decoded and typed once for all tables."""
-    with cached(sales_from_messages(spread(messages, POSITION_COLUMNS))) as sales:
+    with cached(sales_from_messages(spread(messages))) as sales:
         load_sales(sales, target, on_bad, batch)

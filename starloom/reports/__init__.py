@@ -1,4 +1,4 @@
-"""Reports on the star. Each takes a folder of plain Parquet tables, or a folder that a load writes to.
+"""Reports on the star. Each takes a folder of plain Parquet tables, or the target of a load.
 
 No join carries a broadcast hint, because every dimension but the dates grows with the data. Spark
 broadcasts a side whose size it finds small, and otherwise splits the partitions of hot keys. Where

@@ -16,6 +16,9 @@ from starloom.schema import CSV_FILES
 # The names of the files to publish: `MOCK_DATA`, later an opening parenthesis, and `.csv` at the end.
 SALES_FILE_PATTERN = r"MOCK_DATA.*\(.*\.csv"
 
+# A row of a `csv_files` table is a whole file, and Spark's usual 4,096 rows at a time could be gigabytes.
+FEW_FILES_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark gives file names percent-encoded, but leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"

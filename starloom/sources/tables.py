@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.schema import Table
+from starloom.sinks.database import JDBC_SCHEME, StarDatabase
 from starloom.sinks.table_folder import TableFolder
 
 
@@ -40,6 +41,8 @@ class ParquetTables:
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables at `location`: the newest commit if a load writes there, else plain Parquet tables."""
+    """The tables at `location`: a JDBC URL, a folder that a load commits to, or one of plain Parquet tables."""
+    if location.startswith(JDBC_SCHEME):
+        return StarDatabase(spark, location)
     folder = TableFolder(spark, location)
     return folder.snapshot() if folder.exists() else ParquetTables(spark, location)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from starloom.ingest.publisher import published_messages, to_messages
 from starloom.schema import CSV_FILES
+from starloom.session import session_conf
 from starloom.settings import Settings
 from starloom.sinks.target import MicroBatch
+from starloom.sources.csv_files import FEW_FILES_AT_A_TIME
 from starloom.streaming.backlog import in_batches
 from starloom.streaming.runner import StreamJob
 from starloom.workspace import new_folder
@@ -29,7 +31,8 @@ def start_publisher(spark: SparkSession, settings: Settings) -> StreamJob:
     topic.create()
 
     def publish_batch(files: DataFrame, batch: MicroBatch) -> None:
-        sent = topic.send(to_messages(files), f"batch-{batch.stream_id}-{batch.batch_id}")
+        with session_conf(files.sparkSession, FEW_FILES_AT_A_TIME):
+            sent = topic.send(to_messages(files), f"batch-{batch.stream_id}-{batch.batch_id}")
         log.info("published %d messages in batch %d", sent, batch.batch_id)
 
     arriving = settings.open_csv_source(spark).stream(settings.files_per_batch)

@@ -11,7 +11,7 @@ from starloom.crosscheck import crosscheck_sql
 from starloom.schema import ARRIVAL_ORDER
 from starloom.settings import Settings
 from starloom.sources.tables import open_tables
-from starloom.streaming import archive, monitors, revisions
+from starloom.streaming import archive, monitors, revisions, runner
 from tests.comparison import assert_matches_sql
 from tests.handmade import awkward_tables, deliver, message
 
@@ -50,6 +50,14 @@ def test_late_and_repeated_messages_across_restarts(spark, awkward_dir, tmp_path
     assert open_tables(spark, str(tmp_path / "view")).commit_num == len(DELIVERIES)
 
 
+def test_a_cluster_keeps_the_state_on_disk_with_the_same_result(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
+    sessions = with_restarts(tmp_path, monitors.start_session_monitor, spark, awkward_dir)
+    stated = crosscheck_sql(monitors.stream_publish_sessions)
+    assert_matches_sql(sessions.read(monitors.PUBLISH_SESSIONS), stated, awkward_dir)
+    assert any(tmp_path.rglob("*.changelog"))
+
+
 def test_the_archive_holds_each_message_once_across_restarts(spark, awkward_dir, tmp_path):
     with_restarts(tmp_path, archive.start_archiver, spark, awkward_dir)
     archived = archive.read_archive(spark, str(tmp_path / "view"))

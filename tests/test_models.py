@@ -151,12 +151,14 @@ def test_the_forecast_beats_the_recent_daily_mean(spark, large_sample_dir):
     assert error < mean(abs(actual - flat) for _, actual, _ in days)
 
 
-def test_the_forecast_does_not_look_at_the_held_out_days(spark, tmp_path):
+def test_the_forecast_ignores_the_held_out_days_and_is_not_thrown_by_one_huge_day(spark, tmp_path):
     days = [date(2023, 1, 1) + timedelta(days=step) for step in range(90)]
 
-    def forecast(name: str, sale_days: list[date]) -> list:
+    def forecast(name: str, sale_days: list[date]) -> list[float]:
         facts = [fact(number, date_key=date_key(day)) for number, day in enumerate(sale_days)]
         tables = write_tables(tmp_path / name, fact_sales=facts, dim_date=list(map(date_row, days)))
-        return sorted(forecast_daily_sales(spark, tables).select("full_date", "forecast_sales").collect())
+        return [row.forecast_sales for row in forecast_daily_sales(spark, tables).orderBy("full_date").collect()]
 
-    assert forecast("calm", days) == forecast("rush", days + days[-28:] * 9)
+    calm = forecast("calm", days)
+    assert forecast("rush", days + days[-28:] * 9) == pytest.approx(calm)
+    assert forecast("backlog", days + [days[50]] * 500) == pytest.approx(calm, rel=0.15)

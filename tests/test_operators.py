@@ -85,9 +85,10 @@ def test_components_follow_long_chains_and_large_hubs(spark):
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("long_basket", [itemsets.LONG_BASKET, 4])
-def test_frequent_itemsets_are_all_frequent_subsets(spark, monkeypatch, long_basket):
-    monkeypatch.setattr(itemsets, "LONG_BASKET", long_basket)
+@pytest.mark.parametrize("limits", [{}, {"LONG_BASKET": 4}, {"MANY_ITEMS": 4}], ids=str)
+def test_frequent_itemsets_are_all_frequent_subsets(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(itemsets, name, limit)
     baskets = random_baskets()
     subsets = Counter(
         subset for items in baskets for size in range(2, len(items) + 1) for subset in combinations(sorted(items), size)

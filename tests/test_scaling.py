@@ -83,8 +83,8 @@ def test_reports_and_checks_need_no_broadcast_cross_join_or_python(spark, empty_
 
 
 def test_only_a_narrow_scan_is_spread(spark, plan_of):
-    assert "Exchange" in plan_of(spread(spark.range(9, numPartitions=1), ["id"]))
-    assert "Exchange" not in plan_of(spread(spark.range(9, numPartitions=9), ["id"]))
+    assert "Exchange" in plan_of(spread(spark.range(9, numPartitions=1)))
+    assert "Exchange" not in plan_of(spread(spark.range(9, numPartitions=9)))
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):

@@ -20,6 +20,7 @@ from starloom.plans.load import BadMessageError, load_messages
 from starloom.plans.repair import add_missing_members
 from starloom.plans.setup import copy_of_star
 from starloom.quality.integrity import UnsoundStarError, require_sound_star
+from starloom.reports.partners import seller_ranking
 from starloom.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -149,6 +150,19 @@ def test_the_database_absorbs_tasks_that_ran_twice(spark, database, monkeypatch)
     assert column(database, FACT_SALES, "sale_id") == [1, 2]
 
 
+def test_a_table_that_another_loader_filled_is_adopted_and_can_be_reported_on(spark, database):
+    sellers = spark.createDataFrame([{"seller_id": number, "country": "old"} for number in (1, 2)], DIM_SELLER.ddl)
+    unversioned = replace(DIM_SELLER, first_wins=True)
+    database.create([unversioned])
+    database.commit({unversioned: sellers}, UnitOfWork())
+
+    database.create(STAR_TABLES)
+    sale = message(1, {"sale_seller_id": "1", "seller_country": "new", "sale_date": "3/1/2024"})
+    load_messages(spark.createDataFrame([sale], SALE_MESSAGES.ddl), database)
+    assert column(database, DIM_SELLER, "country") == ["new", "old"]
+    assert seller_ranking(spark, database.url).collect() == [(2024, 1, "new", 1, 0, 1, None)]
+
+
 @pytest.mark.parametrize(("latest_by", "total"), [("arrival", "1.00"), ("file", "2.00")])
 def test_a_live_flow_picks_up_new_files(spark, tmp_path, latest_by, total):
     inbox = write_files(tmp_path / "in", {})
