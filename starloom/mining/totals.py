@@ -17,8 +17,8 @@ from starloom.sources.tables import open_tables
 
 # A quantity of 0 or beyond this is what lenient typing leaves of unreadable or overflowing text.
 PLAUSIBLE_QUANTITY = 999
-# No total can be stored beyond this, so no list price beyond it is real.
-PLAUSIBLE_PRICE = 1e12
+# No total can be stored outside this range, so no list price outside it is real.
+PLAUSIBLE_PRICES = (0.01, 1e12)
 # With fewer training sales than this, a product's list price is the better guide.
 MIN_SALES = 3
 
@@ -27,32 +27,35 @@ def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5, 1_000)
 
 
-def _with_inputs(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Facts with their `units` and `list_price`, each null where it is missing or implausible."""
-    is_priced = is_known("product_id") & (F.col("product_price") > 0) & (F.col("product_price") < PLAUSIBLE_PRICE)
-    prices = products.where(is_priced).select("product_id", F.col("product_price").alias("list_price"))
+def _list_prices(products: DataFrame) -> DataFrame:
+    is_priced = is_known("product_id") & F.col("product_price").between(*PLAUSIBLE_PRICES)
+    return products.where(is_priced).select("product_id", F.col("product_price").alias("list_price"))
+
+
+def _units() -> Column:
+    """A fact's quantity, null where it is missing or implausible."""
     is_plausible = F.col("sale_quantity").between(-PLAUSIBLE_QUANTITY, PLAUSIBLE_QUANTITY)
-    units = F.when(is_plausible, F.nullifzero("sale_quantity"))
-    return attach(facts, prices, ["product_id"], "left").withColumn("units", units)
+    return F.when(is_plausible, F.nullifzero("sale_quantity"))
 
 
 def estimate_totals(training: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
     """`facts` with a finite `estimated_total`, learned from `training`; null only without training facts."""
-    training, total = _with_inputs(training, products), F.col("sale_total_price").cast("double")
-    paid = total / F.col("units")
-    overall = training.agg(*map(_median, (total, F.col("units"), paid, paid / F.col("list_price")))).first()
-    usual_total, usual_units, usual_price, usual_share_of_list = (F.lit(value).cast("double") for value in overall)
-    learned = training.groupBy("product_id").agg(_median(paid).alias("paid_price"), F.count(paid).alias("sales"))
+    total, units = F.col("sale_total_price").cast("double"), _units()
+    paid = total / units
+    overall = training.agg(*map(_median, (total, units, paid))).first()
+    usual_total, usual_units, usual_price = (F.lit(value).cast("double") for value in overall)
 
+    learned = training.groupBy("product_id").agg(_median(paid).alias("paid_price"), F.count(paid).alias("sales"))
+    prices = learned.join(_list_prices(products), "product_id", "full")
+    usual_share_of_list = prices.agg(_median(F.col("paid_price") / F.col("list_price"))).scalar()
     unit_price = F.coalesce(
         F.when(F.col("sales") >= MIN_SALES, F.col("paid_price")),
         F.col("list_price") * usual_share_of_list,
         "paid_price",
         usual_price,
     )
-    estimate = F.coalesce(F.coalesce("units", usual_units) * unit_price, usual_total)
-    inputs = attach(_with_inputs(facts, products), learned, ["product_id"], "left")
-    return inputs.select(*facts.columns, estimate.alias("estimated_total"))
+    estimate = F.coalesce(F.coalesce(units, usual_units) * unit_price, usual_total)
+    return attach(facts, prices, ["product_id"], "left").select(*facts.columns, estimate.alias("estimated_total"))
 
 
 def estimate_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:

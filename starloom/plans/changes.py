@@ -16,7 +16,7 @@ from starloom.workspace import materialize
 def pending_fact_changes(messages: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per sale that loading the messages would insert or change, with the columns that differ."""
     rows = star_rows(sales_from_messages(messages, flat_columns(FACT_SALES)), FACT_SALES)
-    latest = winner_per_key(rows, FACT_SALES.key, VERSION).select(*FACT_SALES.columns)
+    latest = materialize(winner_per_key(rows, FACT_SALES.key, VERSION).drop(VERSION), "pending-facts")
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in FACT_SALES.attributes)
     return (
         pair_by_key(facts, latest, FACT_SALES.key, "right")

@@ -16,8 +16,13 @@ Result = TypeVar("Result")
 # Typing a whole record in one generated method would exceed the size that the JVM compiles to machine code.
 CODE_SIZE_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# A cache lives for one batch, and compressing its text columns would take as long as decoding them did.
-_CACHE_CONF = {"spark.sql.inMemoryColumnarStorage.compressed": "false", **CODE_SIZE_LIMIT}
+_CACHE_CONF = {
+    # A cache lives for one batch, and compressing its text columns would take as long as decoding them did.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # This spares compiling one method for a whole record, only to find it too large.
+    "spark.sql.codegen.maxFields": "40",
+    **CODE_SIZE_LIMIT,
+}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,6 +30,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # One customer, product or store may own a third of the facts, so its share of a join must be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **CODE_SIZE_LIMIT,

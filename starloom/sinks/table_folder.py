@@ -31,7 +31,7 @@ from starloom.files import Folder
 from starloom.operators.balance import attach
 from starloom.operators.upsert import upsert, winner_per_key
 from starloom.schema import VERSION, Table
-from starloom.session import counted, side_by_side
+from starloom.session import CODE_SIZE_LIMIT, counted, session_conf, side_by_side
 from starloom.sinks.target import MicroBatch, UnitOfWork
 
 # Reading joins the newer layers to the oldest one only if that has this many times their rows; else all are sorted.
@@ -123,7 +123,8 @@ class Transaction:
 
     def upsert(self, changes: Mapping[Table, DataFrame]) -> None:
         """Merge rows into their tables. A key may come more than once; its version decides."""
-        side_by_side(self.base.spark, [partial(self._upsert, table, rows) for table, rows in changes.items()])
+        with session_conf(self.base.spark, CODE_SIZE_LIMIT):
+            side_by_side(self.base.spark, [partial(self._upsert, table, rows) for table, rows in changes.items()])
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Make the given rows, of which there must be one per key, the whole content of their tables."""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from starloom.operators.balance import attach
 from starloom.workspace import materialize
 
+# A file of up to this size is one chunk; a larger one is cut into chunks of this many lines.
+SMALL_FILE_BYTES = 2**19
 CHUNK_LINES = 1_000
 
 # Double quotes at the start of a value enclose commas, line breaks and doubled quotes. All repeats
@@ -74,7 +76,10 @@ def _values(line: Column) -> Column:
 
 def _cut_up(files: DataFrame) -> DataFrame:
     """The chunks of files that come whole."""
-    parts = _matches(F.col("content"), rf"{_HEADER}|(?:{_RECORD}[\r\n]*+){{1,{CHUNK_LINES}}}+")
+    content = F.col("content")
+    header_and_rest = _matches(content, f"{_HEADER}|(?s:.++)")
+    header_and_runs = _matches(content, rf"{_HEADER}|(?:{_RECORD}[\r\n]*+){{1,{CHUNK_LINES}}}+")
+    parts = F.when(F.octet_length(content) <= SMALL_FILE_BYTES, header_and_rest).otherwise(header_and_runs)
     return (
         files.select("file_name", parts.alias("parts"))
         .selectExpr("file_name", "parts[0] AS header", "slice(parts, 2, size(parts)) AS texts")

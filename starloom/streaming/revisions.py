@@ -17,7 +17,7 @@ from starloom.functions.keys import DEFAULT_MEMBER_ID
 from starloom.functions.numbers import is_finite
 from starloom.operators.balance import attach
 from starloom.operators.ordered import scan_in_order
-from starloom.operators.upsert import pair_by_key, union_all, winner_per_key
+from starloom.operators.upsert import pair_by_key, winner_per_key
 from starloom.plans.conform import loadable, position_of, sales_from_messages
 from starloom.schema import AMOUNT_TYPE, ARRIVAL_ORDER, MESSAGE_KEY, POSITION_TYPE, REVENUE_TYPE, VERSION, Table
 from starloom.session import cached
@@ -40,6 +40,9 @@ PRICE_POINTS = Table(
     {"product_id": "bigint", **ARRIVAL_ORDER, "old_price": "double", "new_price": "double"},
     key=("product_id", *ARRIVAL_ORDER),
 )
+LAST_PRICES = Table(
+    "last_prices", {"product_id": "bigint", "new_price": "double"}, key=("product_id",), version_type=POSITION_TYPE
+)
 SALE_TOTALS = Table(
     "sale_totals",
     {"appended_date": "date", "sale_id": "bigint", **ARRIVAL_ORDER, "total": AMOUNT_TYPE},
@@ -107,22 +110,38 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_stored_topic(start_daily_revenue, spark, data_dir).read(DAILY_REVENUE).where("sale_count > 0")
 
 
+def _overtaken_points(prices: DataFrame, base: Snapshot) -> DataFrame:
+    """The stored points from each product's earliest new price on. History before the whole batch is not read."""
+    (since,) = prices.agg(F.min("appended_at").cast("string")).first()
+    stored = base.look_up(PRICE_POINTS, prices.select("product_id"))
+    recent = stored.where(F.col("appended_at") >= F.lit(since).cast("timestamp_ntz"))
+    earliest_new = prices.groupBy("product_id").agg(F.min(_arrival()).alias("earliest_new"))
+    return attach(recent, earliest_new, ["product_id"]).where(_arrival() >= F.col("earliest_new"))
+
+
+def _chained(prices: DataFrame) -> DataFrame:
+    previous = {"old_price": F.col("new_price")}
+    return scan_in_order(prices.distinct(), ["product_id"], list(ARRIVAL_ORDER), previous=previous)
+
+
 def revise_price_points(prices: DataFrame, base: Snapshot) -> dict[Table, DataFrame]:
     """Give each new price the price before it, and do so again for the stored prices that a late one precedes.
 
-    For messages that come in order, this takes only one stored row per product: its last price.
+    The first price of such a chain follows what the first overtaken point followed, else the product's last price.
     """
-    points = prices.withColumn("is_anchor", F.lit(False))
-    if base.has_table(PRICE_POINTS):
-        earliest_new = prices.groupBy("product_id").agg(F.min(_arrival()).alias("earliest_new"))
-        stored = attach(base.scan(PRICE_POINTS), earliest_new, ["product_id"])
-        stored = stored.select(*prices.columns, (_arrival() < F.col("earliest_new")).alias("is_anchor"))
-        anchors = winner_per_key(stored.where("is_anchor"), ["product_id"], _arrival())
-        points = union_all([points, stored.where("NOT is_anchor"), anchors])
-    chained = scan_in_order(
-        points.distinct(), ["product_id"], list(ARRIVAL_ORDER), previous={"old_price": F.col("new_price")}
+    last_prices = prices.withColumn(VERSION, position_of(prices))
+    if not base.has_table(PRICE_POINTS):
+        return {PRICE_POINTS: _chained(prices), LAST_PRICES: last_prices}
+
+    overtaken = _overtaken_points(prices, base)
+    before_overtaken = overtaken.groupBy("product_id").agg(F.min_by(F.struct("old_price"), _arrival()).alias("first"))
+    anchors = (
+        base.look_up(LAST_PRICES, prices.select("product_id"))
+        .join(before_overtaken, "product_id", "left")
+        .selectExpr("product_id", "IF(first IS NULL, new_price, first.old_price) AS anchor")
     )
-    return {PRICE_POINTS: chained.where("NOT is_anchor")}
+    points = attach(_chained(prices.union(overtaken.select(*prices.columns))), anchors, ["product_id"], "left")
+    return {PRICE_POINTS: points.withColumn("old_price", F.coalesce("old_price", "anchor")), LAST_PRICES: last_prices}
 
 
 def start_price_tracker(spark: SparkSession, settings: Settings) -> StreamJob:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import CODE_SIZE_LIMIT, session_conf
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
@@ -37,7 +39,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(folder)
+    with session_conf(rows.sparkSession, CODE_SIZE_LIMIT):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -66,7 +66,10 @@ def test_a_payload_keeps_its_characters_and_tells_empty_from_missing(spark, tmp_
     assert row.payload.endswith('"id":" 7 ","a":"🐈 \\"я\\"","b":"","c":null}')
 
 
-def test_any_text_is_split_as_python_splits_it(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{}, {"SMALL_FILE_BYTES": 0, "CHUNK_LINES": 2}], ids=str)
+def test_any_text_is_split_as_python_splits_it(spark, tmp_path, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"starloom.sources.csv_records.{name}", limit)
     files = scribbled_files(count=150, length=40)
     assert_publishes(to_messages(CsvSource(spark, write_files(tmp_path, files)).read()), files)
 
@@ -82,7 +85,8 @@ def test_large_files_that_many_tasks_read_give_the_same_records(spark, tmp_path)
 
 
 def test_one_long_file_is_dealt_over_several_tasks(spark, tmp_path):
-    files = {"MOCK_DATA (1).csv": csv_text([["id", "note"], *([str(n), "a\nb"] for n in range(10 * CHUNK_LINES))])}
+    records = [[str(number), "a few words\n" * 5] for number in range(10 * CHUNK_LINES)]
+    files = {"MOCK_DATA (1).csv": csv_text([["id", "note"], *records])}
     rows = CsvSource(spark, write_files(tmp_path, files)).read()
     assert to_chunks(rows).selectExpr("spark_partition_id()").distinct().count() > 1
     assert_publishes(to_messages(rows), files)
