@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     # One customer, product or store may own a third of the facts, so its share of a join must be split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of a load generates more classes than Spark keeps by default, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     **CODE_SIZE_LIMIT,

@@ -34,6 +34,8 @@ from starloom.schema import VERSION, Table
 from starloom.session import CODE_SIZE_LIMIT, counted, session_conf, side_by_side
 from starloom.sinks.target import MicroBatch, UnitOfWork
 
+# A table with no more layers than this is cheap enough to read, so commits do not merge them.
+_FEW_LAYERS = 4
 # Reading joins the newer layers to the oldest one only if that has this many times their rows; else all are sorted.
 _JOIN_RATIO = 8
 
@@ -278,7 +280,8 @@ def _split_layers(layers: list[Layer]) -> tuple[list[Layer], list[Layer]]:
     Merging starts at the oldest layer that those after it have outgrown. A small batch therefore never
     rewrites a large table, and the number of layers grows only with the logarithm of the table's size.
     """
-    for index, layer in enumerate(layers):
-        if layer.rows <= _row_count(layers[index + 1 :]):
-            return layers[:index], layers[index:]
+    if len(layers) > _FEW_LAYERS:
+        for index, layer in enumerate(layers):
+            if layer.rows <= _row_count(layers[index + 1 :]):
+                return layers[:index], layers[index:]
     return layers, []
