@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.conform import decode_and_judge
+from starloom.plans.conform import decode_and_vet
 from starloom.schema import MESSAGE_FIELDS, MESSAGE_KEY, SALE_MESSAGES
 from starloom.sources.messages import decode
 from starloom.sources.tables import read_table
@@ -24,11 +24,11 @@ def quarantine(deliveries: DataFrame, target: str) -> DataFrame:
     Both tables come from one pass. RuntimeError is raised unless together they hold every message once.
     """
     messages = deliveries.groupBy(*MESSAGE_KEY, "appended_at", "payload").agg(F.count("*").alias("deliveries"))
-    judged = decode_and_judge(messages).selectExpr(
+    vetted = decode_and_vet(messages).selectExpr(
         *MESSAGE_KEY, "appended_at", "reason", "payload", "deliveries", "IF(reason IS NULL, 'good', 'bad') AS verdict"
     )
-    judged.write.partitionBy("verdict").parquet(target)
-    written = deliveries.sparkSession.read.schema(judged.schema).parquet(target)
+    vetted.write.partitionBy("verdict").parquet(target)
+    written = deliveries.sparkSession.read.schema(vetted.schema).parquet(target)
 
     sightings = deliveries.selectExpr(*MESSAGE_KEY, "1 AS delivered", "0 AS written")
     tallies = sightings.union(written.selectExpr(*MESSAGE_KEY, "0", "1")).groupBy(*MESSAGE_KEY)

@@ -72,7 +72,7 @@ def _total_reason() -> Column:
     return F.when(numbers.is_unstorable_amount(F.col("sale_total_price")), "bad_total")
 
 
-def decode_and_judge(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+def decode_and_vet(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """Decode the named fields, and add `reason`: `null_payload`, `not_an_object`, `bad_total`, or null if good."""
     decoded = decode(messages, dict.fromkeys((*fields, "sale_total_price")))
     reason = F.when(F.isnull("payload"), "null_payload").when(~F.col("is_object"), "not_an_object")
@@ -83,8 +83,8 @@ def sales_from_messages(messages: DataFrame, columns: Iterable[str] = SALE_COLUM
     """One flat sale per message, in batch or on a stream. Only the fields behind `columns` are decoded."""
     columns = tuple(columns)
     direct = _direct_columns(columns)
-    judged = decode_and_judge(messages, (field for name in direct for field in _rule(name)[1:]))
-    return _flat_sales(judged, [typed_column(name) for name in direct], F.col("payload"), columns)
+    vetted = decode_and_vet(messages, (field for name in direct for field in _rule(name)[1:]))
+    return _flat_sales(vetted, [typed_column(name) for name in direct], F.col("payload"), columns)
 
 
 def sales_from_records(records: DataFrame, columns: Iterable[str] = SALE_COLUMNS) -> DataFrame:
@@ -101,9 +101,9 @@ def _direct_columns(columns: Iterable[str]) -> list[str]:
     return list(dict.fromkeys("full_date" if name in _FROM_DATE else name for name in columns))
 
 
-def _flat_sales(judged: DataFrame, typed: list[Column], payload: Column, columns: tuple[str, ...]) -> DataFrame:
-    position = [name for name in POSITION_COLUMNS if name in judged.columns]
-    sales = judged.select(*position, *typed, "reason", F.when(F.isnotnull("reason"), payload).alias("payload"))
+def _flat_sales(vetted: DataFrame, typed: list[Column], payload: Column, columns: tuple[str, ...]) -> DataFrame:
+    position = [name for name in POSITION_COLUMNS if name in vetted.columns]
+    sales = vetted.select(*position, *typed, "reason", F.when(F.isnotnull("reason"), payload).alias("payload"))
     if _FROM_DATE.isdisjoint(columns):
         return sales
     calendar = dates.calendar_columns("full_date")

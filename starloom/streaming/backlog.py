@@ -22,10 +22,11 @@ class Backlog(NamedTuple):
 def in_batches(spark: SparkSession, data_dir: str, feed: Table, batches: int) -> Backlog:
     """All rows of a stored feed, to be streamed in about `batches` micro-batches.
 
-    A file stream never splits a file between batches, so a feed with too few files is first copied into more.
+    A file stream never splits a file between batches, so a feed with too few files is first copied into
+    one file per batch and core.
     """
     path, rows = table_path(data_dir, feed), read_table(spark, data_dir, feed)
     if len(rows.inputFiles()) < batches:
         path = table_path(new_folder(spark, "backlog"), feed)
-        rows = write_and_read(rows.repartition(max(batches, spark.sparkContext.defaultParallelism)), path)
+        rows = write_and_read(rows.repartition(batches * spark.sparkContext.defaultParallelism), path)
     return Backlog(path, math.ceil(len(rows.inputFiles()) / batches))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import default_date
 from starloom.functions.measures import or_zero
 from starloom.operators.upsert import union_all
-from starloom.plans.conform import decode_and_judge, loadable, sales_from_messages
+from starloom.plans.conform import decode_and_vet, loadable, sales_from_messages
 from starloom.schema import MEMBER_ID_FIELDS, Table
 from starloom.settings import Settings
 from starloom.sinks.target import MicroBatch, UnitOfWork
@@ -87,9 +87,9 @@ def _keep_current(table: Table, aggregate: DataFrame, settings: Settings, output
 
 def start_throughput_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `topic_throughput`: messages, unloadable messages and bytes per partition and clock hour."""
-    judged = decode_and_judge(settings.message_stream(spark))
+    vetted = decode_and_vet(settings.message_stream(spark))
     hourly = (
-        first_deliveries(judged, "reason", "octet_length(payload) AS bytes")
+        first_deliveries(vetted, "reason", "octet_length(payload) AS bytes")
         .groupBy("topic_partition", F.window("appended_at", "1 hour"))
         .agg(
             F.count("*").alias("message_count"),

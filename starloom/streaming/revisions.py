@@ -35,10 +35,11 @@ SALE_AMOUNTS = Table(
 DAILY_REVENUE = Table(
     "daily_revenue", {"full_date": "date", "sale_count": "bigint", "revenue": REVENUE_TYPE}, key=("full_date",)
 )
+# The two histories carry the day of arrival, because Parquet scans skip by a date but not by a zoneless time.
 PRICE_POINTS = Table(
     "price_points",
-    {"product_id": "bigint", **ARRIVAL_ORDER, "old_price": "double", "new_price": "double"},
-    key=("product_id", *ARRIVAL_ORDER),
+    {"product_id": "bigint", "appended_date": "date", **ARRIVAL_ORDER, "old_price": "double", "new_price": "double"},
+    key=("appended_date", "product_id", *ARRIVAL_ORDER),
 )
 LAST_PRICES = Table(
     "last_prices", {"product_id": "bigint", "new_price": "double"}, key=("product_id",), version_type=POSITION_TYPE
@@ -111,10 +112,9 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overtaken_points(prices: DataFrame, base: Snapshot) -> DataFrame:
-    """The stored points from each product's earliest new price on. History before the whole batch is not read."""
-    (since,) = prices.agg(F.min("appended_at").cast("string")).first()
-    stored = base.look_up(PRICE_POINTS, prices.select("product_id"))
-    recent = stored.where(F.col("appended_at") >= F.lit(since).cast("timestamp_ntz"))
+    """The stored points from each product's earliest new price on. Days before the whole batch are not read."""
+    (first_day,) = prices.agg(F.min("appended_date")).first()
+    recent = base.look_up(PRICE_POINTS, prices.select("product_id")).where(F.col("appended_date") >= first_day)
     earliest_new = prices.groupBy("product_id").agg(F.min(_arrival()).alias("earliest_new"))
     return attach(recent, earliest_new, ["product_id"]).where(_arrival() >= F.col("earliest_new"))
 
@@ -150,6 +150,7 @@ def start_price_tracker(spark: SparkSession, settings: Settings) -> StreamJob:
     prices = (
         _good_sales(spark, settings, "product_id", "product_price")
         .where((F.col("product_id") != DEFAULT_MEMBER_ID) & (price > 0) & is_finite(price))
+        .withColumn("appended_date", F.to_date("appended_at"))
         .select(*PRICE_POINTS.key, price.alias("new_price"))
     )
     return _keep_revised(PRICE_POINTS.name, prices, revise_price_points, settings)

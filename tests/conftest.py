@@ -38,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """The sample tables, with about 60,000 facts: enough to judge a model on."""
+    """The sample tables, with about 60,000 facts: enough to measure a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -18,9 +18,14 @@ from tests.handmade import awkward_tables, deliver, message
 _MESSAGES = awkward_tables(seed=1)["sale_messages"]
 _BY_ARRIVAL = sorted(_MESSAGES, key=lambda row: [row[name] for name in ARRIVAL_ORDER])
 _HALF = len(_MESSAGES) // 2
-# The second delivery follows the first in order. The third fills the holes of both, and repeats some messages.
-DELIVERIES = [_BY_ARRIVAL[:_HALF:2], _BY_ARRIVAL[_HALF::2], _BY_ARRIVAL[1:_HALF:2] + _BY_ARRIVAL[_HALF + 1 :: 2]]
-DELIVERIES[-1] += _MESSAGES[:50]
+# The second delivery follows the first in order, the third fills the holes of both and repeats some
+# messages, and the last holds nothing but copies of bad ones.
+DELIVERIES = [
+    _BY_ARRIVAL[:_HALF:2],
+    _BY_ARRIVAL[_HALF::2],
+    _BY_ARRIVAL[1:_HALF:2] + _BY_ARRIVAL[_HALF + 1 :: 2] + _MESSAGES[:50],
+    [row for row in _MESSAGES if not row["payload"]],
+]
 
 
 def with_restarts(tmp_path, start, spark, _data_dir):

@@ -7,12 +7,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.conform import decode_and_judge
+from starloom.plans.conform import decode_and_vet
 from starloom.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
 
 
-def judged(spark, payloads) -> dict:
-    rows = decode_and_judge(spark.createDataFrame([(payload,) for payload in payloads], "payload string"), ["id"])
+def vetted(spark, payloads) -> dict:
+    rows = decode_and_vet(spark.createDataFrame([(payload,) for payload in payloads], "payload string"), ["id"])
     return {row.payload: row for row in rows.collect()}
 
 
@@ -37,7 +37,7 @@ def test_fields_are_found_by_exact_name_and_read_as_text(spark):
         '{"id": "1", "sale_total_price": "n/a"}': "1",
         '{"id": "1", "sale_total_price": "\\"Infinity\\""}': "1",
     }
-    assert {payload: (row.id, row.reason) for payload, row in judged(spark, ids).items()} == {
+    assert {payload: (row.id, row.reason) for payload, row in vetted(spark, ids).items()} == {
         payload: (value, None) for payload, value in ids.items()
     }
 
@@ -49,7 +49,7 @@ def test_every_bad_message_gets_its_reason(spark):
     bad_totals = ['{"sale_total_price": "NaN"}', '{"sale_total_price": 1e12}', '{"sale_total_price": -1e999}']
     reasons = {None: "null_payload", **dict.fromkeys(no_objects, "not_an_object")}
     reasons |= dict.fromkeys(bad_totals, "bad_total")
-    assert {payload: row.reason for payload, row in judged(spark, reasons).items()} == reasons
+    assert {payload: row.reason for payload, row in vetted(spark, reasons).items()} == reasons
 
 
 def test_a_folder_topic_takes_each_delivery_once(spark, tmp_path):

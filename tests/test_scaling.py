@@ -19,7 +19,9 @@ from starloom.plans.layout import FactLayout
 from starloom.reports.revenue import monthly_category_revenue
 from starloom.schema import DIM_SELLER, FACT_SALES, SALE_MESSAGES, SALE_RECORDS
 from starloom.session import session_conf
+from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import read_table
+from starloom.streaming.revisions import revise_corrections, revise_price_points
 
 ROWS = 60_000
 
@@ -110,6 +112,22 @@ def test_look_ups_in_the_laid_out_facts_prune_folders_and_rows(spark, sample_dir
         assert re.search(filters, plan_of(found, "formatted"))
 
 
+@pytest.mark.parametrize(
+    ("revise", "values"),
+    [(revise_price_points, "1L product_id, 2.5D new_price"), (revise_corrections, "1L sale_id, 2.50 total")],
+)
+def test_revising_views_skip_the_history_before_their_batch(spark, tmp_path, plan_of, revise, values):
+    def batch(day: str) -> DataFrame:
+        times = f"DATE '{day}' AS appended_date, TIMESTAMP_NTZ '{day}' AS appended_at"
+        return spark.sql(f"SELECT 0 topic_partition, 0L msg_offset, {times}, {values}")
+
+    tables = TableFolder(spark, str(tmp_path))
+    tables.commit(revise(batch("2024-01-01"), tables.snapshot()))
+    plans = "".join(plan_of(rows, "formatted") for rows in revise(batch("2024-07-15"), tables.snapshot()).values())
+    history_scans = re.findall("(?:price_points|sale_totals)/.*\nPushedFilters: (.*)", plans)
+    assert history_scans and all("GreaterThanOrEqual(appended_date,2024-07" in pushed for pushed in history_scans)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = workspace.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in workspace.materialize(spark.range(3), "numbers").inputFiles())
