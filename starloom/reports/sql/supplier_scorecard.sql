@@ -12,7 +12,8 @@ LEFT JOIN fact_sales USING (supplier_email)
 LEFT JOIN (
     SELECT supplier_email, avg(product_rating) AS average_rating
     FROM (SELECT DISTINCT supplier_email, product_id FROM fact_sales) JOIN dim_product USING (product_id)
-    WHERE product_rating BETWEEN 1 AND 5
+    -- Parquet statistics leave NaN out, so DuckDB may take the range for granted.
+    WHERE isfinite(product_rating) AND product_rating BETWEEN 1 AND 5
     GROUP BY supplier_email
 ) USING (supplier_email)
 GROUP BY supplier_email, supplier_name

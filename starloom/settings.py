@@ -81,7 +81,10 @@ class Settings:
         return CsvSource(spark, self.csv_source, self.file_pattern)
 
     def open_topic(self, spark: SparkSession) -> Topic:
-        return open_topic(spark, self.topic, self.consumer_group, self.topic_partitions)
+        try:
+            return open_topic(spark, self.topic, self.consumer_group, self.topic_partitions)
+        except ValueError as error:
+            raise SettingsError(f"topic: {error}") from None
 
     def message_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message."""

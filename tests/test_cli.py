@@ -71,3 +71,4 @@ def test_the_exit_status_tells_bad_data_from_bad_settings(spark, tmp_path, capsy
     assert run("publish", "--csv-source", write_files(tmp_path / "empty", {}), *places) == 1
     assert run("publish", "--csv-source", tmp_path / "absent", *places) == 1
     assert run("load", "--parallelism", "many") == 2
+    assert run("publish", "--topic", "kafka://nameless") == 2
