@@ -25,6 +25,10 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(self / name)
 
+    def uri(self) -> str:
+        """The location with its scheme, as the session resolves it."""
+        return self._file_system.makeQualified(self._path("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._path(name))
 
@@ -40,13 +44,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path(name)))
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._file_system.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished draft its final name in one rename; fail if that name is taken."""
         if self.exists(name) or not self._file_system.rename(self._path(draft), self._path(name)):

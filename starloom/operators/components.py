@@ -23,6 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Linking each holder of a token to the smallest connects them with n - 1 edges instead of all pairs.
     smallest = links.groupBy("token").agg(F.min("node").alias("low"))
     edges = attach(links, smallest, ["token"]).where("node != low").selectExpr("node AS high", "low").distinct()
+    return components_of_edges(edges)
+
+
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """The same result for a graph that is given as edges, each from a node `high` to a smaller node `low`."""
     edges = materialize(edges, "edges")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
