@@ -8,8 +8,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from starloom.llm.tables import other_columns, quoted
@@ -41,8 +40,8 @@ def gather(items: Iterable[Item], weight: Callable[[Item], int], limit: int) ->
         yield held
 
 
-def derive_columns(rows: DataFrame, source: str, schema: str, prepare: Callable[[], ColumnFunction]) -> DataFrame:
-    """Add the columns of `schema`, computed from the column `source`; they replace any of the same names.
+def derive_columns(rows: DataFrame, source: Column, schema: str, prepare: Callable[[], ColumnFunction]) -> DataFrame:
+    """Add the columns of `schema`, computed from `source`; they replace any of the same names.
 
     Each task that has rows calls `prepare` once, and the function it returns for every slice.
     """
@@ -57,7 +56,7 @@ def derive_columns(rows: DataFrame, source: str, schema: str, prepare: Callable[
             for piece in slices(batch, 0):
                 yield pa.record_batch([*piece.columns[1:], *compute(piece.column(0))], names=names)
 
-    inputs = rows.select(F.col(source).alias(added.names[0]), *map(quoted, kept))
+    inputs = rows.select(source, *map(quoted, kept)).toDF(*(f"input_{place}" for place in range(len(kept) + 1)))
     return inputs.mapInArrow(extend, StructType([*(rows.schema[name] for name in kept), *added]))
 
 

@@ -51,7 +51,7 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     documents = one_row_per_id(documents)
     later = _later_members(documents, shingle_words, percent).toDF("doc_id", "component_id")
     rows = spread(documents.select(*map(quoted, other_columns(documents, ["component_id"]))))
-    sized = derive_columns(rows, "text", "n_shingles long", lambda: lambda texts: _sets(texts, shingle_words)[1:])
+    sized = derive_columns(rows, F.col("text"), "n_shingles long", lambda: lambda texts: _sets(texts, shingle_words)[1:])
     return sized.join(later, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 

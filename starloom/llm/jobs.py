@@ -7,13 +7,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.chat import rotate_perspectives
+from starloom.llm.embedding_dedup import embedding_duplicates
 from starloom.llm.jaccard import jaccard_groups
+from starloom.llm.mixing import mix_sources, source_rates
+from starloom.llm.neighbours import VectorIndex
+from starloom.llm.pieces import encode_pieces
+from starloom.llm.pii.candidates import KINDS
+from starloom.llm.pii.redaction import find_personal_data
+from starloom.llm.quality import QualityModel, fit_quality, score_quality
 from starloom.llm.substrings import remove_repeated_passages
 from starloom.llm.tables import read
 from starloom.llm.token_files import read_token_files, write_token_files
+from starloom.operators.balance import spread
 from starloom.workspace import new_folder
 
 BPE_FILE = "byte_bpe_50k.json"
@@ -29,6 +38,67 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its validated spans counted by kind and as a digest, and all its spans as `kind:start:end`."""
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+
+    found = find_personal_data(spread(_texts(spark, data_dir)))
+    return found.withColumn("validated", F.expr("filter(pii_spans, span -> span.validated)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(validated, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
+        F.sha2(listed("validated"), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+    )
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def corpus_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model of the corpus's labelled documents. A fifth of them is held out, to measure it on."""
+    return fit_quality(_texts(spark, data_dir), read(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out of training, its quality score, and whether that passes."""
+    scored = score_quality(_texts(spark, data_dir), corpus_quality_model(spark, data_dir), threshold=0.3)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links of cosine 0.98 or more within its label, its group, and whether it stands for that."""
+    return embedding_duplicates(read(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 of all others with the largest inner products."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants would learn it, with the loss mask."""
+    return rotate_perspectives(read(spark, data_dir, "conversations"))
+
+
+def balance_sources(documents: DataFrame) -> DataFrame:
+    """A shuffled mix of as many characters, in which a source's share follows the square root of its size."""
+    return mix_sources(documents, source_rates(documents, temperature=2.0, size=F.length("text")))
+
+
+def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, repeated or thinned so that no source dominates, in random order."""
+    return balance_sources(read(spark, data_dir, "documents"))
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its piece ids, its four best segmentations, and whether the ids decode to its text."""
+    return encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_FILE, tokenizer_dir)).drop("text")
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in 50 words that an earlier one has, and a digest of the others."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window=50, measure_longest=True)

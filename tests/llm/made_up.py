@@ -15,9 +15,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  leading and trailing  ",
-    "no break   em　 wide \u0085 next",
+    "no\u00a0break \u2003 em\u3000 wide \u0085 next",
     "it's we'll  'll\n\n  x \n y",
-    "﻿nul \x00 é 梦 🐕 ▁ ① ﬁ",
+    "\ufeffnul \x00 é 梦 🐕 ▁ ① ﬁ",
     "a <|endoftext|> b<|endoftext|>  <|endoftext|>",
 ]
 

@@ -43,7 +43,7 @@ def test_the_coding_gives_back_any_numbers(count):
 def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch, ids_of, remembered):
     monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", remembered)
     rng, encoder = random.Random(1), byte_bpe.WordwiseEncoder(Path(tokenizer_file(BPE_FILE)).read_text("utf-8"))
-    parts = [*"     \n\t\x1c\x85\xa0   　ab1.'sàé梦", "'ll", "<|endoftext|>"]
+    parts = [*"     \n\t\x1c\x85\xa0\u1680\u2003\u205f\u3000ab1.'sàé梦", "'ll", "<|endoftext|>"]
     for _ in range(4):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1000)] + ODD_TEXTS
         for batch in (texts, texts[:5], [None]):
