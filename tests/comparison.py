@@ -8,19 +8,15 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from starloom.schema import CSV_FILES, SALE_MESSAGES, SALE_RECORDS, STAR_TABLES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table that lies in the folder."""
     connection = duckdb.connect()
-    for table in (CSV_FILES, SALE_RECORDS, SALE_MESSAGES, *STAR_TABLES):
-        path = Path(data_dir) / f"{table.name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
