@@ -2,11 +2,14 @@
 
 A forecast is the category's recent level, times its pattern of weekdays, times the change that the
 same weeks brought in earlier years. Both factors are pulled toward 1 where sales are few.
+
+All three are medians over weeks. So every sale is counted, yet one day on which a backlog was booked
+does not carry over into the forecast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import or_zero
@@ -18,19 +21,53 @@ from starloom.workspace import materialize
 
 HORIZON_DAYS = 28
 
-# Made-up sales added to both sides of each factor: to every weekday, and to both seasons.
-WEEKDAY_PRIOR = 5
-SEASON_PRIOR = 50
+# Made-up sales added to both sides of each factor: to every weekday of a fold, and to both seasons' weeks.
+WEEKDAY_PRIOR = 2
+SEASON_PRIOR = 12
+
+# The weeks are dealt in turn into this many folds, each of which gives its own pattern of weekdays.
+FOLDS = 5
+
 
-# A backlog booked on one date says nothing about demand, so a day weighs at most this many times a busy one.
-SPIKE_FACTOR = 2
-BUSY_DAY_PERCENTILE = 0.95
+def _median_of(value: Column, count: int, if_absent: float) -> Column:
+    """The median of `count` values, of which a group holds some."""
+    present = F.collect_list(value.cast("double"))
+    ordered = F.sort_array(F.concat(present, F.array_repeat(F.lit(if_absent), count - F.size(present))))
+    return (ordered[(count - 1) // 2] + ordered[count // 2]) / 2
 
 
 def _sales_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("sales"))))
 
 
+def _levels(history: DataFrame, oldest_age: Column) -> DataFrame:
+    """Each category's expected sales per day, as `level`. A `week` counts back from the last known day."""
+    # Season 0 of a year is the recent weeks as they were then, and season -1 the weeks that followed.
+    age, years_back = 7 * F.col("week"), F.col("years_back")
+    seasons = (
+        history.groupBy("category", "week")
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("years_back", F.floor((age + HORIZON_DAYS) / YEAR_AGO_DAYS))
+        .groupBy("category", years_back, F.floor((age - years_back * YEAR_AGO_DAYS) / HORIZON_DAYS).alias("season"))
+        .agg(_median_of(F.col("sales"), HORIZON_DAYS // 7, 0.0).alias("sales"))
+    )
+    is_whole_year = (years_back > 0) & (years_back * YEAR_AGO_DAYS + HORIZON_DAYS - 1 <= oldest_age)
+    after, before = (_sales_where(F.expr(f"is_whole_year AND season = {index}")) + SEASON_PRIOR for index in (-1, 0))
+    level = _sales_where(F.expr("years_back = 0 AND season = 0")) / 7 * after / before
+    return seasons.withColumn("is_whole_year", is_whole_year).groupBy("category").agg(level.alias("level"))
+
+
+def _weekday_factors(history: DataFrame) -> DataFrame:
+    """Each category's `weekday_factors`, from Monday on."""
+    factors = (
+        (_sales_where(F.weekday("full_date") == weekday) + WEEKDAY_PRIOR) / (F.sum("sales") / 7 + WEEKDAY_PRIOR)
+        for weekday in range(7)
+    )
+    folds = history.groupBy("category", F.col("week") % FOLDS).agg(F.array(*factors).alias("factors"))
+    medians = (_median_of(F.col("factors")[weekday], FOLDS, 1.0) for weekday in range(7))
+    return folds.groupBy("category").agg(F.array(*medians).alias("weekday_factors"))
+
+
 def forecast(daily: DataFrame, last_known_day: Column) -> DataFrame:
     """`forecast_sales` for each `category` of `daily` and each of the HORIZON_DAYS after `last_known_day`.
 
@@ -38,28 +75,8 @@ def forecast(daily: DataFrame, last_known_day: Column) -> DataFrame:
     `last_known_day` are not looked at.
     """
     age = F.datediff(last_known_day, "full_date")
-    # The window holds one row per day.
-    busy_day = F.percentile("sales", BUSY_DAY_PERCENTILE).over(Window.partitionBy("category"))
-    history = daily.where(age >= 0).withColumn("sales", F.least("sales", SPIKE_FACTOR * busy_day))
-    oldest = daily.agg(F.max(age)).scalar()
-
-    # Season 0 of a year is the recent weeks as they were then, and season -1 the weeks that followed.
-    years_back = F.floor((age + HORIZON_DAYS) / YEAR_AGO_DAYS)
-    is_whole_year = (years_back > 0) & (years_back * YEAR_AGO_DAYS + HORIZON_DAYS - 1 <= oldest)
-    season = F.when(is_whole_year, F.floor((age - years_back * YEAR_AGO_DAYS) / HORIZON_DAYS))
-    season_after, season_before = (_sales_where(F.col("season") == index) + SEASON_PRIOR for index in (-1, 0))
-    weekday_factors = (
-        (_sales_where(F.weekday("full_date") == weekday) + WEEKDAY_PRIOR) / (F.sum("sales") / 7 + WEEKDAY_PRIOR)
-        for weekday in range(7)
-    )
-    model = (
-        history.withColumn("season", season)
-        .groupBy("category")
-        .agg(
-            (_sales_where(age < HORIZON_DAYS) / HORIZON_DAYS * season_after / season_before).alias("level"),
-            F.array(*weekday_factors).alias("weekday_factors"),
-        )
-    )
+    history = daily.where(age >= 0).withColumn("week", F.floor(age / 7))
+    model = _levels(history, daily.agg(F.max(age)).scalar()).join(_weekday_factors(history), "category")
     days = F.explode(F.sequence(F.date_add(last_known_day, 1), F.date_add(last_known_day, HORIZON_DAYS)))
     expected = F.col("level") * F.col("weekday_factors")[F.weekday("full_date")]
     return model.withColumn("full_date", days).select("category", "full_date", expected.alias("forecast_sales"))

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import is_known
+from starloom.functions.numbers import INTEGER_RANGES, is_finite
 from starloom.mining.holdout import is_held_out
 from starloom.operators.balance import attach
-from starloom.schema import DIM_PRODUCT, FACT_SALES
+from starloom.schema import AMOUNT_TYPE, DIM_PRODUCT, FACT_SALES
 from starloom.sources.tables import open_tables
 
-# A quantity of 0 or beyond this is what lenient typing leaves of unreadable or overflowing text.
-PLAUSIBLE_QUANTITY = 999
-# No total can be stored outside this range, so no list price outside it is real.
-PLAUSIBLE_PRICES = (0.01, 1e12)
+# What lenient typing leaves of unreadable or overflowing text.
+UNKNOWN_QUANTITIES = (0, *INTEGER_RANGES["int"])
 # With fewer training sales than this, a product's list price is the better guide.
 MIN_SALES = 3
 
@@ -28,14 +27,14 @@ def _median(value: Column) -> Column:
 
 
 def _list_prices(products: DataFrame) -> DataFrame:
-    is_priced = is_known("product_id") & F.col("product_price").between(*PLAUSIBLE_PRICES)
-    return products.where(is_priced).select("product_id", F.col("product_price").alias("list_price"))
+    price = F.col("product_price")
+    is_priced = is_known("product_id") & (price > 0) & F.isnotnull(price.try_cast(AMOUNT_TYPE))
+    return products.where(is_priced).select("product_id", price.alias("list_price"))
 
 
 def _units() -> Column:
-    """A fact's quantity, null where it is missing or implausible."""
-    is_plausible = F.col("sale_quantity").between(-PLAUSIBLE_QUANTITY, PLAUSIBLE_QUANTITY)
-    return F.when(is_plausible, F.nullifzero("sale_quantity"))
+    """A fact's quantity, null where it is unknown."""
+    return F.when(~F.col("sale_quantity").isin(*UNKNOWN_QUANTITIES), F.col("sale_quantity"))
 
 
 def estimate_totals(training: DataFrame, facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,7 +53,8 @@ def estimate_totals(training: DataFrame, facts: DataFrame, products: DataFrame)
         "paid_price",
         usual_price,
     )
-    estimate = F.coalesce(F.coalesce(units, usual_units) * unit_price, usual_total)
+    by_units = F.coalesce(units, usual_units) * unit_price
+    estimate = F.when(is_finite(by_units), by_units).otherwise(usual_total)
     return attach(facts, prices, ["product_id"], "left").select(*facts.columns, estimate.alias("estimated_total"))
 
 

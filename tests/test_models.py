@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import pairwise
 from statistics import mean, median
 
@@ -129,6 +130,13 @@ def test_estimated_totals_halve_the_error_of_the_median(spark, request, tables):
     assert error <= median(abs(total - usual) for _, total, _ in held_out) / 2
 
 
+def test_a_large_quantity_is_priced_like_any_other_and_only_clamped_ones_are_unknown(spark, tmp_path):
+    known = [fact(number, sale_quantity=2, sale_total_price=Decimal(20)) for number in (1, 2, 3)]
+    asked = [fact(10 + place, sale_quantity=units) for place, units in enumerate((999, 1000, 10**6, 0, 2**31 - 1))]
+    estimates = estimate_missing_totals(spark, write_tables(tmp_path, fact_sales=known + asked)).orderBy("sale_id")
+    assert [row.estimated_total for row in estimates.collect()] == [9990, 10_000, 10**7, 20, 20]
+
+
 def test_models_without_training_rows_answer_null(spark, tmp_path):
     tables = write_tables(tmp_path, fact_sales=[fact(1)], dim_product=[{"product_id": 5, "product_category": "Toys"}])
     assert estimate_missing_totals(spark, tables).collect() == [(1, None, None)]
