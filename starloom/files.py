@@ -70,12 +70,17 @@ class Folder:
         self.publish(draft, name)
 
 
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def batch_byte_limit(spark: SparkSession, batch_bytes: int | None = None) -> int:
+    """The most bytes of files that a micro-batch takes: the given number, or one that suits the cores."""
+    return batch_bytes or spark.sparkContext.defaultParallelism * BYTES_PER_CORE
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None, batch_bytes: int | None) -> DataStreamReader:
     """A reader of arriving files that takes a large backlog in several batches, and skips no file for its age."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", batch_byte_limit(spark, batch_bytes))
 
 
 def stream_path(spark: SparkSession, location: str) -> str:

@@ -60,6 +60,9 @@ def manifest(source: CsvSource) -> DataFrame:
             F.count_if(is_record & (surplus > 0)).alias("long_records"),
         )
     )
+    names = source.file_names()
+    inspected = names.where(source.is_selected()).join(inspected, "file_name", "left")
+    inspected = inspected.fillna({"missing_fields": len(RECORD_FIELDS)}).fillna(0)
     with session_conf(source.spark, FEW_FILES_AT_A_TIME):
         ordered, _ = number_rows(inspected, ["file_name"], "publish_order")
     selected = ordered.select(
@@ -72,7 +75,7 @@ def manifest(source: CsvSource) -> DataFrame:
         "long_records",
         "missing_fields",
     )
-    others = source.file_names().where(~source.is_selected()).withColumn("is_selected", F.lit(False))
+    others = names.where(~source.is_selected()).withColumn("is_selected", F.lit(False))
     return selected.unionByName(others, allowMissingColumns=True)
 
 

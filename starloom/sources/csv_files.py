@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -22,6 +24,8 @@ FEW_FILES_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark gives file names percent-encoded, but leaves a plus sign as it is.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+# Spark's line reader drops a byte order mark by itself.
+_UNMARKED_TEXT = "CAST(IF(startswith(content, X'EFBBBF'), substring(content, 4), content) AS string) AS content"
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,8 @@ class CsvSource:
 
     Files are read as rows of `file_name` and `content`. In a folder, a file of more than
     `whole_file_bytes` is read by many tasks at once, as one row per line. Such rows name the `block`
-    of the file that they come from; for whole files, it is null.
+    of the file that they come from, which is null for whole files. They all end in a line break, and
+    `file_bytes` tells whether the last one had it. Either way, a leading byte order mark is dropped.
     """
 
     spark: SparkSession
@@ -49,10 +54,13 @@ class CsvSource:
         return F.col("file_name").rlike(rf"(?s)\A(?:{self.name_pattern})\z")
 
     def file_names(self) -> DataFrame:
-        """The `file_name` of every file, selected or not. In a folder, Spark does not list files of length zero."""
+        """The `file_name` of every file, selected or not."""
         if self._is_table:
             return self.spark.read.schema("file_name string").parquet(self.location)
-        return self.spark.read.format("binaryFile").load(self.location).selectExpr(_FILE_NAME)
+        # A scan passes over files of length zero; the listing that Spark keeps for it has them.
+        paths = self.spark.read.format("binaryFile").load(self.location).inputFiles()
+        names = pa.array([unquote(path.rpartition("/")[2]) for path in paths], pa.string())
+        return self.spark.createDataFrame(pa.table({"file_name": names}))
 
     def require_files(self) -> None:
         """Raise FileNotFoundError unless there is a file to publish."""
@@ -63,9 +71,9 @@ class CsvSource:
         """The files to publish that are there now."""
         return self._selected(lambda: self.spark.read, self.location)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The files to publish, as they arrive. For a table, `files_per_batch` counts its Parquet files."""
-        new_reader = partial(file_stream_reader, self.spark, files_per_batch)
+    def stream(self, files_per_batch: int | None = None, batch_bytes: int | None = None) -> DataFrame:
+        """The files to publish, as they arrive. For a table, both limits count its Parquet files."""
+        new_reader = partial(file_stream_reader, self.spark, files_per_batch, batch_bytes)
         return self._selected(new_reader, stream_path(self.spark, self.location))
 
     def _selected(self, new_reader: Callable[[], DataFrameReader | DataStreamReader], path: str) -> DataFrame:
@@ -76,6 +84,8 @@ class CsvSource:
         small = new_reader().format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
         small = small.where(F.col("length") <= self.whole_file_bytes)
         large = new_reader().text(path, lineSep="\n").where(F.col("_metadata.file_size") > self.whole_file_bytes)
-        wholes = small.selectExpr(_FILE_NAME, "CAST(content AS string) AS content", "CAST(NULL AS bigint) AS block")
-        lines = large.selectExpr(_FILE_NAME, r"concat(value, '\n')", "_metadata.file_block_start")
+        wholes = small.selectExpr(_FILE_NAME, _UNMARKED_TEXT, "CAST(NULL AS bigint) AS block", "length AS file_bytes")
+        lines = large.selectExpr(
+            _FILE_NAME, r"concat(value, '\n')", "_metadata.file_block_start", "_metadata.file_size"
+        )
         return wholes.union(lines).where(self.is_selected())

@@ -98,12 +98,13 @@ def _put_together(lines: DataFrame) -> DataFrame:
     def in_order_of(place: str) -> Column:
         return F.expr(f"array_join(sort_array(collect_list(struct({place}, text))).text, '') AS text")
 
-    numbered = lines.selectExpr("file_name", "block", "monotonically_increasing_id() AS line", "content AS text")
+    numbered = lines.withColumnRenamed("content", "text").withColumn("line", F.monotonically_increasing_id())
     bundles = numbered.groupBy("file_name", F.expr(f"struct(block, line DIV {CHUNK_LINES} AS run) AS piece"))
-    pieces = materialize(bundles.agg(in_order_of("line")), "csv-pieces")
+    pieces = materialize(bundles.agg(in_order_of("line"), F.max("file_bytes").alias("file_bytes")), "csv-pieces")
     head, body = "earlier_row, left(text, head_length)", "first_row, substr(text, head_length + 1)"
     chunks = (
         pieces.join(materialize(_locate(pieces), "csv-piece-rows"), ["file_name", "piece"])
+        .withColumn("text", F.expr("IF(has_added_break, left(text, length(text) - 1), text)"))
         .selectExpr("file_name", "piece", f"stack(2, {head}, {body}) AS (first_row, text)")
         .where("first_row IS NOT NULL")
         .groupBy("file_name", "first_row")
@@ -122,11 +123,14 @@ def _locate(pieces: DataFrame) -> DataFrame:
     `head_length` characters at its start still belong to the chunk that begins with `earlier_row`;
     what follows them begins with `first_row`. Every piece is read twice on its own, as if it began
     outside quotes and as if inside. The window that picks the true readings sees only those summaries.
+    `has_added_break` marks the last piece of a file that does not itself end in a line break.
     """
     text = F.col("text")
     readings = pieces.select(
         "file_name",
         "piece",
+        "file_bytes",
+        F.octet_length(text).alias("bytes"),
         text.rlike(r"\A[\r\n]").alias("begins_empty"),
         _matches(text, _RECORD).alias("if_outside"),
         _matches(F.concat(F.lit('"'), text), _RECORD).alias("if_inside"),
@@ -135,6 +139,8 @@ def _locate(pieces: DataFrame) -> DataFrame:
     summaries = readings.selectExpr(
         "file_name",
         "piece",
+        "file_bytes",
+        "bytes",
         "begins_empty",
         "size(if_outside) AS rows_if_outside",
         "size(if_inside) - 1 AS rows_if_inside",
@@ -142,7 +148,10 @@ def _locate(pieces: DataFrame) -> DataFrame:
         r"endswith(try_element_at(if_outside, -1), '\n') IS TRUE AS open_if_outside",
         r"endswith(try_element_at(if_inside, -1), '\n') IS TRUE AS open_if_inside",
     )
-    before = Window.partitionBy("file_name").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("file_name").orderBy("piece")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # An added line break makes the text one byte longer than the file, and a dropped byte order mark three shorter.
+    is_one_too_long = (F.sum("bytes").over(in_order) - F.col("file_bytes")).isin(1, 1 - 3)
     # A piece either settles whether a quote is open at its end, or keeps the state it began in, or flips it.
     odd_flips = F.count_if(F.expr("open_if_outside AND NOT open_if_inside")).over(before) % 2 == 1
     settled = F.expr("IF(open_if_outside = open_if_inside, open_if_outside != odd_flips, NULL)")
@@ -160,5 +169,6 @@ def _locate(pieces: DataFrame) -> DataFrame:
             F.expr("IF(begins_inside, head_if_inside, 0) AS head_length"),
             F.when(F.col("begins_inside"), F.max("first_row").over(before)).alias("earlier_row"),
             "first_row",
+            (F.isnull(F.lead("piece").over(in_order)) & is_one_too_long).alias("has_added_break"),
         )
     )

@@ -84,6 +84,16 @@ def test_large_files_that_many_tasks_read_give_the_same_records(spark, tmp_path)
         assert_publishes(to_messages(source.read()), files)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2**20])
+def test_byte_order_marks_and_last_lines_are_read_alike_at_every_size(spark, tmp_path, whole_file_bytes):
+    endings = ["", "\n", "\r\n", ',"cut off', ',"cut off\n', ',"cut\n\noff', ',"whole"']
+    files = {f"MOCK_DATA ({index}).csv": f"id,note\n7,x\n8{ending}" for index, ending in enumerate(endings * 2)}
+    files |= {f"{name}.csv": content[:-2] for name, content in scribbled_files(count=40, length=30).items()}
+    marked = {name: "\ufeff" * (index % 2) + content for index, (name, content) in enumerate(files.items())}
+    source = CsvSource(spark, write_files(tmp_path, marked), whole_file_bytes=whole_file_bytes)
+    assert_publishes(to_messages(source.read()), files)
+
+
 def test_one_long_file_is_dealt_over_several_tasks(spark, tmp_path):
     records = [[str(number), "a few words\n" * 5] for number in range(10 * CHUNK_LINES)]
     files = {"MOCK_DATA (1).csv": csv_text([["id", "note"], *records])}
@@ -102,9 +112,11 @@ def test_publishing_counts_its_messages_and_fails_without_a_matching_file(spark,
 
 def test_the_manifest_of_a_folder_follows_the_order_of_names(spark, tmp_path):
     files = {"MOCK_DATA (2).csv": "id,x\n1\n1,2,3\n", "MOCK_DATA (10).csv": "id\n", "notes.txt": "hello"}
+    files["MOCK_DATA (3) 5%+.csv"] = ""
     assert sorted(manifest(CsvSource(spark, write_files(tmp_path, files))).collect()) == [
         ("MOCK_DATA (10).csv", True, 1, 10, 0, 0, 0, 49),
         ("MOCK_DATA (2).csv", True, 2, 2, 2, 1, 1, 49),
+        ("MOCK_DATA (3) 5%+.csv", True, 3, 3, 0, 0, 0, 50),
         ("notes.txt", False, *[None] * 6),
     ]
 
