@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# In `many_to_many`, about this many rows of each side meet in one task.
+BLOCK_ROWS = 1_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows over all cores if it would leave most of them idle; a wide scan is not shuffled."""
@@ -29,16 +31,25 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(renamed, same_key, how).drop(*(f"attached_{name}" for name in key))
 
 
-def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of a stream for each key, however late the copies come.
+def many_to_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join, for keys that may have many rows on both sides. Each side is read twice.
 
-    A stream's `dropDuplicates` has no map-side step, and would send all copies of a row to one task.
-    So every task first drops the copies that meet in one of its Arrow batches.
+    Adaptive execution goes by the bytes that enter a join, and so leaves a small key that multiplies
+    to one task. Here each side of a key is cut into blocks, and every pair of blocks is a key of its own.
     """
-    key = list(key)
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
+    spark = left.sparkSession
+    sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
+    grids = sides.groupBy(*key).agg(
+        F.expr(f"ceil(count_if(is_left) / {BLOCK_ROWS}) AS left_blocks"),
+        F.expr(f"ceil(count_if(NOT is_left) / {BLOCK_ROWS}) AS right_blocks"),
+    )
+    grids = grids.where("left_blocks * right_blocks > 0")
+    cell = [*key, "left_block", "right_block"]
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = f"pmod(xxhash64({', '.join(rows.columns)}), {own}_blocks) AS {own}_block"
+        other_blocks = f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
+        return attach(rows, grids, key).selectExpr(*rows.columns, own_block, other_blocks).repartition(tasks, *cell)
+
+    return dealt(left, "left", "right").join(dealt(right, "right", "left"), cell).drop("left_block", "right_block")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.balance import attach
+from starloom.operators.balance import attach, many_to_many
+from starloom.operators.ordered import number_rows
 from starloom.session import cached
 from starloom.workspace import materialize
 
@@ -17,6 +18,8 @@ from starloom.workspace import materialize
 BROADCAST_ITEMS = 2_000_000
 # A basket with more items than this is not summed by one task alone.
 LARGE_BASKET = 10_000
+# A basket of up to this many items is cheap to hand to each of them.
+SHORT_BASKET = 64
 
 _MEMBERS_PER_TASK = 2_000_000
 _ITERATIONS_PER_JOB = 5
@@ -25,25 +28,32 @@ _ITERATIONS_PER_JOB = 5
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """`item` and its exact `neighbour_count`, for each item that shares a basket.
 
-    An item's largest basket is simply counted. Its other baskets are united as bit sets, 64 items
-    to a word, and add what the largest lacks. A giant basket is therefore never expanded.
+    Baskets are united as bit sets, 64 items to a word. Short baskets are united per item. Long ones
+    are united once for each kind of item, a kind being all items that lie in the same long baskets.
+    Items are numbered kind by kind, so the words of long baskets are full.
     """
-    members = members.where("basket_size > 1")
-    words = members.groupBy("basket", F.shiftright("item", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(item & 63 AS int))) AS bits")
+    members = members.where("basket_size > 1").withColumn("is_long", F.col("basket_size") > SHORT_BASKET)
+    # Two sums of hashes, 96 bits in all, stand for an item's long baskets without gathering them.
+    hashes = (f"sum(IF(is_long, CAST({digest}(basket) AS decimal(28)), 0))" for digest in ("xxhash64", "hash"))
+    items = members.groupBy("item").agg(F.expr(f"struct({', '.join(hashes)}) AS kind"))
+    items, _ = number_rows(items, ["kind", "item"], "number")
+    members = attach(members, items, ["item"])
+    words = members.groupBy("basket", "is_long", F.shiftright("number", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(number & 63 AS int))) AS bits")
     )
-    largest = members.groupBy("item").agg(F.expr("max(struct(basket_size AS home_size, basket AS home)) AS largest"))
-    homes = largest.select("item", "largest.*")
-    elsewhere = attach(members, homes, ["item"]).where("basket != home")
-    beyond_home = (
-        attach(elsewhere, words, ["basket"])
-        .groupBy("item", "home", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .join(words.selectExpr("basket AS home", "word", "bits AS home_bits"), ["home", "word"], "left")
-        .selectExpr("item", "bit_count(bits & ~coalesce(home_bits, 0)) AS neighbours")
+
+    kinds = members.where("is_long").select("basket", "kind").distinct()
+    far = many_to_many(kinds, words.where("is_long"), ["basket"]).groupBy("kind", "word")
+    far = materialize(far.agg(F.bit_or("bits").alias("far_bits")), "united-baskets")
+    near = members.where("NOT is_long").select("basket", "item", "kind").join(words.where("NOT is_long"), "basket")
+    near = near.groupBy("item", "kind", "word").agg(F.bit_or("bits").alias("bits"))
+
+    far_counts = far.groupBy("kind").agg(F.sum(F.bit_count("far_bits")).alias("reached"))
+    in_long = attach(items, far_counts, ["kind"]).select("item", "reached")
+    only_in_short = attach(near, far, ["kind", "word"], "left").selectExpr(
+        "item", "bit_count(bits & ~nvl(far_bits, 0))"
     )
-    at_home = homes.selectExpr("item", "home_size - 1 AS neighbours")
-    return at_home.union(beyond_home).groupBy("item").agg(F.sum("neighbours").alias("neighbour_count"))
+    return in_long.union(only_in_short).groupBy("item").agg((F.sum("reached") - 1).alias("neighbour_count"))
 
 
 def page_rank(members: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.balance import attach
+from starloom.operators.balance import attach, many_to_many
 from starloom.operators.upsert import union_all
 from starloom.workspace import materialize
 
@@ -38,22 +38,46 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
 def _grow_sets(members: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
     """Frequent sets grown one item at a time by joins, so that no basket has to fit into a row.
 
-    Any `min_baskets - 1` baskets cannot make a set frequent by themselves. So that many of the longest
-    are never expanded: the others propose the sets, and the longest are only asked whether they hold them.
+    Short baskets propose the sets, and long ones are asked whether they hold them.
     """
-    longest = sizes.where(F.col("size") > LONG_BASKET).orderBy(F.desc("size"), "basket").limit(min_baskets - 1)
-    longest = materialize(longest.selectExpr("basket", "true AS is_longest"), "longest-baskets")
-    needed_elsewhere = min_baskets - longest.count()
+    members = materialize(_with_roles(members, sizes, min_baskets), "basket-roles")
+    additions = members.where("proposes").select("basket", "item", "in_long")
+    in_long = members.where("is_long").selectExpr("basket", "item", "proposes AS item_proposes")
 
     # One row per frequent set of the current size and basket that holds it.
-    holders = attach(members, longest, ["basket"], "left").selectExpr("basket", "is_longest", "array(item) AS items")
+    holders = members.selectExpr("basket", "is_long", "proposes", "array(item) AS items")
     levels = []
     while not levels or not levels[-1].isEmpty():
-        grown = holders.where("is_longest IS NULL").join(members, "basket").where("item > array_max(items)")
-        proposed = grown.groupBy("items", "item").count().where(F.col("count") >= needed_elsewhere).drop("count")
-        held = attach(holders.where("is_longest"), proposed, ["items"]).join(members, ["basket", "item"], "left_semi")
-        larger = grown.unionByName(held).selectExpr("basket", "is_longest", "concat(items, array(item)) AS items")
+        grown = many_to_many(holders.where("proposes"), additions, ["basket"]).where("item > array_max(items)")
+        grown = materialize(grown, "grown-sets")
+        at_most = F.count_if(~F.col("is_long")) + F.max("in_long")
+        proposed = grown.groupBy("items", "item").agg(at_most.alias("at_most")).where(F.col("at_most") >= min_baskets)
+        held = many_to_many(holders.where("is_long"), proposed, ["items"]).join(in_long, ["basket", "item"])
+        held = held.withColumn("proposes", F.expr("proposes AND item_proposes"))
+        larger = union_all(
+            rows.selectExpr("basket", "is_long", "proposes", "concat(items, array(item)) AS items")
+            for rows in (grown.where("NOT is_long"), materialize(held, "held-sets"))
+        )
         counts = larger.groupBy("items").agg(F.count("*").alias("basket_count"))
         levels.append(materialize(counts.where(F.col("basket_count") >= min_baskets), "frequent-sets"))
         holders = materialize(attach(larger, levels[-1], ["items"], "left_semi"), "set-holders")
     return union_all(levels)
+
+
+def _with_roles(members: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
+    """Add whether a member's basket `is_long`, how many long ones its item is `in_long`, and whether it `proposes`.
+
+    A frequent set that no short basket holds lies in `min_baskets` long ones. So a long basket need propose
+    only among items that so many long ones share, and the `min_baskets - 1` longest need not propose at all.
+    """
+    long = sizes.where(F.col("size") > LONG_BASKET)
+    longest = long.orderBy(F.desc("size"), "basket").limit(min_baskets - 1).selectExpr("basket", "true AS is_longest")
+    members = attach(members, long.join(longest, "basket", "left"), ["basket"], "left")
+    shared = members.groupBy("item").agg(F.count("size").alias("in_long"))
+    return attach(members, shared, ["item"]).selectExpr(
+        "basket",
+        "item",
+        "size IS NOT NULL AS is_long",
+        "in_long",
+        f"size IS NULL OR (in_long >= {min_baskets} AND is_longest IS NULL) AS proposes",
+    )

@@ -37,7 +37,7 @@ def scan_in_order(
 
     Each mapping goes from a new column's name to a value. `running` sums the value, which must not
     be null, up to and including the row. `previous` and `following` fetch it from the neighbouring
-    row, and are null at the ends. `order` must be unique within a key. `rows` is read up to three
+    row, and are null at the ends. `order` must be unique within a key. `rows` is read up to four
     times, so materialize it first if it is costly.
     """
     running, previous, following = running or {}, previous or {}, following or {}
@@ -68,9 +68,10 @@ def scan_in_order(
 def _slice_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame | None:
     """`rows` with a `slice` number that grows along each hot key and is null elsewhere; None without hot keys.
 
-    One row in `slice_rows` is drawn as a cut, MAX_CUTS at most, and a key is hot if it is drawn twice.
-    The draw only decides how the work is divided; any choice of cuts gives the same result.
+    One row in `slice_rows` is drawn as a cut, or fewer if that would give more than MAX_CUTS, and a key is
+    hot if it is drawn twice. The draw only decides how the work is divided; any cuts give the same result.
     """
+    slice_rows = max(slice_rows, rows.count() // MAX_CUTS)
     spot = F.struct(*key, *order)
     spots = rows.select(spot.alias("spot"), F.xxhash64(*key).alias("key_hash"), F.xxhash64(spot).alias("draw"))
     drawn = spots.where(F.pmod("draw", F.lit(slice_rows)) == 0).orderBy("draw").limit(MAX_CUTS)

@@ -97,7 +97,9 @@ def test_frequent_itemsets_are_all_frequent_subsets(spark, monkeypatch, limits):
     assert sorted(found) == sorted((list(subset), count) for subset, count in subsets.items() if count >= 3)
 
 
-def test_neighbour_counts_equal_those_of_the_pair_graph(spark):
+@pytest.mark.parametrize("short_basket", [0, 3, 64])
+def test_neighbour_counts_equal_those_of_the_pair_graph(spark, monkeypatch, short_basket):
+    monkeypatch.setattr(cooccurrence, "SHORT_BASKET", short_basket)
     baskets = random_baskets()
     pairs = {pair for basket in baskets for pair in permutations(basket, 2)}
     found = cooccurrence.neighbour_counts(as_members(spark, baskets))
