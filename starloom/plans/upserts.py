@@ -24,10 +24,9 @@ from starloom.schema import (
     VERSION,
     StarTable,
 )
-from starloom.session import cached
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import Tables, open_tables, read_table
-from starloom.workspace import new_folder
+from starloom.workspace import materialize, new_folder
 
 
 def upsert_messages(messages: DataFrame, star: TableFolder, table: StarTable, stored: Tables) -> None:
@@ -43,10 +42,12 @@ def upsert_in_increments(rows: DataFrame, star: TableFolder, table: StarTable, i
     """Merge all of the versioned rows in several commits of equal size, so that a failure costs only one.
 
     A row's increment is arbitrary. Its version is stored, so an older row that comes later still loses.
+    The table is compacted at the end.
     """
-    with cached(rows.withColumn("increment", F.pmod(F.xxhash64(VERSION), F.lit(increments)))) as dealt:
-        for increment in range(increments):
-            star.commit({table: dealt.where(F.col("increment") == increment)})
+    dealt = materialize(rows.withColumn("increment", F.pmod(F.xxhash64(VERSION), F.lit(increments))), "increments")
+    for increment in range(increments):
+        star.commit({table: dealt.where(F.col("increment") == increment)})
+    star.compact([table])
 
 
 def _refresh_from_messages(spark: SparkSession, data_dir: str, target: str | None, table: StarTable) -> DataFrame:

@@ -15,7 +15,6 @@ rename is not atomic, allow only one writer per folder.
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -29,27 +28,24 @@ from pyspark.sql import functions as F
 
 from starloom.files import Folder
 from starloom.operators.balance import attach
+from starloom.operators.ranges import covering_ranges
 from starloom.operators.upsert import upsert, winner_per_key
 from starloom.schema import VERSION, Table
 from starloom.session import CODE_SIZE_LIMIT, counted, session_conf, side_by_side
-from starloom.sinks.target import MicroBatch, UnitOfWork
+from starloom.sinks.target import HISTORY_SCHEMA, MicroBatch, UnitOfWork
 
 # A table with no more layers than this is cheap enough to read, so commits do not merge them.
 _FEW_LAYERS = 4
-# Reading joins the newer layers to the oldest one only if that has this many times their rows; else all are sorted.
+# The oldest layer is spared a shuffle or a rewrite only if it has this many times the rows of the newer ones.
 _JOIN_RATIO = 8
 
 _COMMITS = "_commits"
-_HISTORY_SCHEMA = (
-    "commit_num bigint, stream_id string, batch_id bigint, committed_at double, duration_seconds double, "
-    "input_rows bigint, rows_written map<string, bigint>"
-)
 
 
 class Layer(NamedTuple):
-    """A Parquet folder with one row per key."""
+    """Parquet folders, or single files of them, that together have one row per key."""
 
-    path: str
+    paths: list[str]
     rows: int
 
 
@@ -75,13 +71,30 @@ class Snapshot:
         rows = self.merge(table, self.layers.get(table.name, []))
         return rows.selectExpr(*table.columns, *([VERSION] if with_version else []))
 
-    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def count(self, table: Table) -> int:
+        """A table's number of rows. With a single layer, nothing is read."""
+        layers = self.layers.get(table.name, [])
+        return _row_count(layers) if len(layers) <= 1 else self.read(table).count()
+
+    def look_up(self, table: Table, wanted: DataFrame, ranged_by: str | None = None) -> DataFrame:
         """The current rows, with versions, that match a row of `wanted`, which has some or all key columns.
 
-        The match is made before layers are merged, so only the rows found are sorted.
+        The match is made before layers are merged, so only the rows found are sorted. `ranged_by` names a
+        column of whole numbers; stored rows far from all its wanted values are then not even read.
         """
-        rows = attach(self.scan(table), wanted.distinct(), wanted.columns, "left_semi")
-        return _winners(table, rows) if len(self.layers.get(table.name, [])) > 1 else rows
+        layers, stored = self.layers.get(table.name, []), self.scan(table)
+        if ranged_by and layers:
+            stored = stored.where(covering_ranges(wanted, ranged_by))
+        rows = attach(stored, wanted.distinct(), wanted.columns, "left_semi")
+        return _winners(table, rows) if len(layers) > 1 else rows
+
+    def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """One row, with its version, for each key in the files that are newer than a snapshot of the same folder."""
+        layers = (
+            Layer([path for path in layer.paths if _commit_of(path) > earlier.commit_num], layer.rows)
+            for layer in self.layers.get(table.name, [])
+        )
+        return self.merge(table, [layer for layer in layers if layer.paths])
 
     def merge(self, table: Table, layers: Sequence[Layer]) -> DataFrame:
         """One row per key, with its version, from some layers of a table."""
@@ -101,7 +114,7 @@ class Snapshot:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).where("false")
         reader = self.spark.read.schema(f"{table.ddl}, {VERSION} {table.version_type}")
-        return reader.parquet(*(f"{self.location}/{layer.path}" for layer in layers))
+        return reader.parquet(*(f"{self.location}/{path}" for layer in layers for path in layer.paths))
 
 
 class Transaction:
@@ -132,16 +145,19 @@ class Transaction:
         """Make the given rows, of which there must be one per key, the whole content of their tables."""
         side_by_side(self.base.spark, [partial(self._replace, table, rows) for table, rows in contents.items()])
 
+    def consolidate(self, tables: Collection[Table], whole: bool = False) -> None:
+        """Merge the layers of each table into one. Unless `whole`, files in which no row changes are kept."""
+        layers = {table: self.layers.get(table.name, []) for table in tables}
+        pieces = {table: sum(len(layer.paths) if whole else 1 for layer in layers[table]) for table in tables}
+        due = [table for table in tables if pieces[table] > 1]
+        merged = side_by_side(self.base.spark, [partial(self._merge, table, layers[table], whole) for table in due])
+        self.layers.update(zip((table.name for table in due), merged))
+
     def as_commit(self) -> dict:
         """The content of the commit file."""
-        batch, now = self.work.batch, time.time()
+        batch = self.work.batch
         return {
-            "commit_num": self.commit_num,
-            **(batch._asdict() if batch else {}),
-            "committed_at": now,
-            "duration_seconds": now - self.work.started_at,
-            "input_rows": self.work.input_rows,
-            "rows_written": self.rows_written,
+            **self.work.as_history(self.commit_num, self.rows_written),
             "applied_batches": {**self.base.applied_batches, **({batch.stream_id: batch.batch_id} if batch else {})},
             "layers": self.layers,
         }
@@ -156,9 +172,28 @@ class Transaction:
 
     def _upsert(self, table: Table, rows: DataFrame) -> None:
         kept, outgrown = _split_layers(self.layers.get(table.name, []))
-        merged = self._write(table, self.base.merge(table, outgrown)) if outgrown else []
+        merged = self._merge(table, outgrown) if outgrown else []
         self._add(table, _winners(table, self._as_stored(table, rows)), kept + merged)
 
+    def _merge(self, table: Table, layers: list[Layer], whole: bool = False) -> list[Layer]:
+        """Several layers as one. What is rewritten is cut into files by key range, so later changes touch few."""
+        (oldest, *newer), kept = layers, Layer([], 0)
+        if not whole and oldest.rows >= _JOIN_RATIO * _row_count(newer):
+            kept, oldest = self._split_files(table, oldest, self.base.scan(table, newer).select(*table.key))
+        (written,) = self._write(table, _winners(table, self.base.scan(table, [oldest, *newer]), by_range=True))
+        return [Layer(kept.paths + written.paths, kept.rows + written.rows)]
+
+    def _split_files(self, table: Table, layer: Layer, keys: DataFrame) -> tuple[Layer, Layer]:
+        """The files of a layer that hold none of the keys, and those that hold some. Only its keys are read."""
+        path = F.expr("substring_index(_metadata.file_path, '/', -3) AS path")
+        holding = self.base.scan(table, [layer]).select(*table.key, path).join(keys, list(table.key), "left_semi")
+        touched = {path for (path,) in holding.select("path").distinct().collect()}
+        opened, root = set(map(_folder_of, touched)) & set(layer.paths), Folder(self.base.spark, self.base.location)
+        files = {f"{folder}/{name}" for folder in opened for name in root.names(folder) if name.endswith(".parquet")}
+        touched_rows = self.base.scan(table, [Layer(list(touched), 0)]).count() if touched else 0
+        kept = sorted((files | set(layer.paths)) - opened - touched)
+        return Layer(kept, layer.rows - touched_rows), Layer(sorted(touched), touched_rows)
+
     def _replace(self, table: Table, rows: DataFrame) -> None:
         self._add(table, self._as_stored(table, rows), [])
 
@@ -172,12 +207,14 @@ class Transaction:
         path = f"{table.name}/{self.commit_num}-{uuid.uuid4().hex}"
         rows, count = counted(rows)
         rows.write.parquet(f"{self.base.location}/{path}")
-        return [Layer(path, count())] if count() else []
+        return [Layer([path], count())] if count() else []
 
 
 class TableFolder:
     """The tables kept under `location`."""
 
+    stores_nul = True
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -193,7 +230,7 @@ class TableFolder:
         if commit_num == 0:
             return Snapshot(self.spark, self.folder.location)
         commit = json.loads(self.folder.read_text(_commit_file(commit_num)))
-        layers = {name: [Layer(*layer) for layer in listed] for name, listed in commit["layers"].items()}
+        layers = {name: [_as_layer(*layer) for layer in listed] for name, listed in commit["layers"].items()}
         batches, rows_written = commit["applied_batches"], commit["rows_written"]
         return Snapshot(self.spark, self.folder.location, commit_num, layers, batches, rows_written)
 
@@ -204,7 +241,7 @@ class TableFolder:
     def history(self) -> DataFrame:
         """One row per commit: the batch it completed, when, how long it took, and rows in and out."""
         self.folder.create(_COMMITS)
-        reader = self.spark.read.schema(_HISTORY_SCHEMA).option("pathGlobFilter", "*.json")
+        reader = self.spark.read.schema(HISTORY_SCHEMA).option("pathGlobFilter", "*.json")
         return reader.json(self.folder / _COMMITS).withColumn("committed_at", F.timestamp_seconds("committed_at"))
 
     def has_applied(self, batch: MicroBatch) -> bool:
@@ -226,16 +263,19 @@ class TableFolder:
         with self.transaction() as transaction:
             transaction.create(tables)
 
-    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork | None = None) -> None:
-        """Upsert rows into several tables at once."""
+    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork | None = None) -> Mapping[str, int]:
+        """Upsert rows into several tables at once, and count the keys per table."""
         with self.transaction(work) as transaction:
             transaction.upsert(changes)
+        return transaction.rows_written
+
+    def compact(self, tables: Collection[Table], whole: bool = False) -> None:
+        """Merge each table into one layer, which makes reading it a plain scan.
 
-    def compact(self, tables: Collection[Table]) -> None:
-        """Merge each table into one layer, which makes reading it a plain scan."""
+        That rewrites the newer layers and the files whose keys they name; with `whole`, everything, into one folder.
+        """
         with self.transaction() as transaction:
-            layered = [table for table in tables if len(transaction.layers.get(table.name, [])) > 1]
-            transaction.replace({table: transaction.base.read(table, with_version=True) for table in layered})
+            transaction.consolidate(tables, whole)
 
     def obsolete_layers(self, keep_commits: int = 10) -> list[str]:
         """The layers, merged away or left by failed commits, that the newest commits do not need.
@@ -243,12 +283,13 @@ class TableFolder:
         They are safe to delete once no reader holds an older snapshot.
         """
         oldest_kept = self.snapshot(max(self._newest_commit() - keep_commits + 1, 0))
-        needed = {layer.path for layers in oldest_kept.layers.values() for layer in layers}
+        layers = (layer for layers in oldest_kept.layers.values() for layer in layers)
+        needed = {_folder_of(path) for layer in layers for path in layer.paths}
         return [
             self.folder / f"{table}/{name}"
             for table in oldest_kept.layers
             for name in self.folder.names(table)
-            if f"{table}/{name}" not in needed and int(name.partition("-")[0]) <= oldest_kept.commit_num
+            if f"{table}/{name}" not in needed and _commit_of(f"{table}/{name}") <= oldest_kept.commit_num
         ]
 
     def _has_commit(self, commit_num: int) -> bool:
@@ -266,7 +307,21 @@ def _commit_file(commit_num: int) -> str:
     return f"{_COMMITS}/{commit_num}.json"
 
 
-def _winners(table: Table, rows: DataFrame) -> DataFrame:
+def _as_layer(paths: str | list[str], rows: int) -> Layer:
+    """A layer as a commit file lists it. One that is a single folder may be given by its path alone."""
+    return Layer([paths] if isinstance(paths, str) else paths, rows)
+
+
+def _folder_of(path: str) -> str:
+    return "/".join(path.split("/")[:2])
+
+
+def _commit_of(path: str) -> int:
+    return int(path.split("/")[1].partition("-")[0])
+
+
+def _winners(table: Table, rows: DataFrame, by_range: bool = False) -> DataFrame:
+    rows = rows.repartitionByRange(*table.key) if by_range else rows
     return winner_per_key(rows, table.key, VERSION, table.first_wins)
 
 

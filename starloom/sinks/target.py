@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame
 
 from starloom.schema import Table
 
+# One row of a target's history.
+HISTORY_SCHEMA = (
+    "commit_num bigint, stream_id string, batch_id bigint, committed_at double, duration_seconds double, "
+    "input_rows bigint, rows_written map<string, bigint>"
+)
+
 
 class MicroBatch(NamedTuple):
     """One batch of a stream. The stream's id survives restarts, and is new for a run without a saved position."""
@@ -27,12 +33,33 @@ class UnitOfWork:
     batch: MicroBatch | None = None
     started_at: float = field(default_factory=time.time)
 
+    def as_history(self, commit_num: int, rows_written: Mapping[str, int]) -> dict:
+        """What a target's history notes of this work, if it is committed now."""
+        now = time.time()
+        return {
+            "commit_num": commit_num,
+            **(self.batch._asdict() if self.batch else {}),
+            "committed_at": now,
+            "duration_seconds": now - self.started_at,
+            "input_rows": self.input_rows,
+            "rows_written": rows_written,
+        }
+
 
 class Target(Protocol):
     """Keyed tables that change together or not at all."""
 
+    # Whether its text may hold the character U+0000.
+    stores_nul: bool
+
+    def read(self, table: Table) -> DataFrame:
+        """One table's current rows."""
+
+    def history(self) -> DataFrame:
+        """One row per commit: the batch it completed, when, how long it took, and rows in and out."""
+
     def has_applied(self, batch: MicroBatch) -> bool:
         """Whether a commit has already completed this batch."""
 
-    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork) -> None:
-        """Upsert rows into several tables at once. A key may come more than once; its version decides."""
+    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork) -> Mapping[str, int]:
+        """Upsert rows into several tables at once, and count the keys per table. Of a key, the version decides."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom.schema import VERSION, Table
+from starloom.session import session_conf
 from starloom.sinks.table_folder import TableFolder
 from starloom.sinks.target import MicroBatch, UnitOfWork
 
@@ -86,5 +87,24 @@ def test_many_small_commits_keep_few_layers_and_never_rewrite_a_large_one(folder
 
     obsolete = {path.removeprefix(f"{folder.folder.location}/") for path in folder.obsolete_layers(keep_commits=2)}
     newest = folder.snapshot().commit_num
-    needed = {layer.path for number in (newest - 1, newest) for layer in folder.snapshot(number).layers["notes"]}
+    kept = (layer for number in (newest - 1, newest) for layer in folder.snapshot(number).layers["notes"])
+    needed = {path for layer in kept for path in layer.paths}
     assert obsolete == {f"notes/{name}" for name in folder.folder.names("notes")} - needed
+
+
+def test_compacting_rewrites_only_the_files_whose_keys_change(spark, folder, notes):
+    expected = dict.fromkeys(range(400), "stored")
+    with session_conf(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
+        folder.commit({NOTES: notes(*((key, text, 0) for key, text in expected.items()))})
+    stored = set(folder.read(NOTES).inputFiles())
+    for key, files_rewritten in ((7, 1), (1000, 1), (399, 2), (8, 2)):
+        folder.commit({NOTES: notes((key, "changed", 1))})
+        folder.compact([NOTES])
+        expected[key] = "changed"
+        assert len(stored - set(folder.read(NOTES).inputFiles())) == files_rewritten
+        assert content(folder) == sorted(expected.items()) and folder.snapshot().count(NOTES) == len(expected)
+    in_use = folder.read(NOTES).inputFiles()
+    assert not any(obsolete in path for obsolete in folder.obsolete_layers(keep_commits=1) for path in in_use)
+
+    folder.compact([NOTES], whole=True)
+    assert stored.isdisjoint(folder.read(NOTES).inputFiles()) and content(folder) == sorted(expected.items())
