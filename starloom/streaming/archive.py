@@ -5,35 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.files import Folder
 from starloom.schema import MESSAGE_KEY, SALE_MESSAGES
+from starloom.session import cached
 from starloom.settings import Settings
-from starloom.sources.messages import first_deliveries
+from starloom.sinks.table_folder import TableFolder
+from starloom.sinks.target import MicroBatch, UnitOfWork
+from starloom.sources.topics import FolderTopic
 from starloom.streaming.runner import StreamJob
+from starloom.streaming.views import first_deliveries, seen_offsets
 
-# One archive file holds a day's messages from a run of at most this many offsets of one partition.
-OFFSETS_PER_FILE = 2**18
+ARCHIVED_OFFSETS = seen_offsets("archive")
 
 _ARCHIVE_SCHEMA = f"{SALE_MESSAGES.ddl}, appended_date date"
 
 
 def start_archiver(spark: SparkSession, settings: Settings) -> StreamJob:
-    """Start writing every message once to `settings.target`, in one folder per day. The archive is a folder topic.
+    """Start writing every message once to `settings.target`, in one folder per batch. The archive is a folder topic.
 
-    The stream remembers each partition and offset, but no payload, and so knows a redelivery however
-    late it comes. Spark's file sink logs the files of each finished batch, so a restart repeats none.
+    It remembers one bit per message, and so knows a redelivery however late it comes. A batch's folder
+    appears whole, and is then entered in that memory; a restart first enters a folder that was left out.
     """
-    archived = (
-        first_deliveries(settings.message_stream(spark), "payload")
-        .withColumn("appended_date", F.to_date("appended_at"))
-        .repartition("appended_date", "topic_partition", F.expr(f"msg_offset DIV {OFFSETS_PER_FILE}"))
-    )
-    writer = archived.writeStream.format("parquet").partitionBy("appended_date").option("path", settings.target)
-    return StreamJob("archive", settings).start(spark, writer)
+    archive, memory = FolderTopic(spark, settings.target), TableFolder(spark, f"{settings.target}/_offsets")
+
+    def next_delivery() -> str:
+        return f"delivery-{memory.snapshot().commit_num + 1:010d}"
+
+    def archive_batch(messages: DataFrame, batch: MicroBatch) -> None:
+        if Folder(spark, settings.target).exists(next_delivery()):
+            left_out = read_archive(spark, f"{settings.target}/{next_delivery()}")
+            memory.commit({ARCHIVED_OFFSETS: first_deliveries(left_out, memory.snapshot(), ARCHIVED_OFFSETS)[1]})
+        if not memory.has_applied(batch):
+            with cached(messages):
+                fresh, offsets = first_deliveries(messages, memory.snapshot(), ARCHIVED_OFFSETS)
+                dated = fresh.withColumn("appended_date", F.to_date("appended_at"))
+                archive.send(dated.sortWithinPartitions("appended_at"), next_delivery())
+                memory.commit({ARCHIVED_OFFSETS: offsets}, UnitOfWork(batch=batch))
+
+    stream = settings.offset_stream(spark).select(*SALE_MESSAGES.columns)
+    return StreamJob("archive", settings).for_each_batch(stream, archive_batch)
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
-    """The messages of all batches that the archiver has finished."""
-    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(location)
+    """The messages of all batches that the archiver has written."""
+    archive = spark.read.schema(_ARCHIVE_SCHEMA).parquet(location, recursiveFileLookup=True)
     return archive.select(*MESSAGE_KEY, "appended_at", "appended_date", "payload")
 
 

@@ -1,4 +1,4 @@
-"""Live views of the topic, each a streaming aggregate that keeps one table current.
+"""Live views of the topic, each an aggregate that every micro-batch adds to.
 
 Redeliveries are dropped by partition and offset after the payload has been reduced to the few
 values a view needs, so neither the shuffle nor the state holds payloads.
@@ -6,21 +6,21 @@ values a view needs, so neither the shuffle nor the state holds payloads.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import default_date
-from starloom.functions.measures import or_zero
 from starloom.operators.upsert import union_all
 from starloom.plans.conform import decode_and_vet, loadable, sales_from_messages
-from starloom.schema import MEMBER_ID_FIELDS, Table
+from starloom.schema import ARRIVAL_ORDER, MEMBER_ID_FIELDS, MESSAGE_KEY, Table
 from starloom.settings import Settings
-from starloom.sinks.target import MicroBatch, UnitOfWork
-from starloom.sources.messages import first_deliveries
+from starloom.sinks.table_folder import Snapshot
 from starloom.sources.tables import Tables, open_tables
 from starloom.streaming.runner import StreamJob, drain_stored_topic
+from starloom.streaming.views import first_deliveries, keep_revised, seen_offsets
 
 SESSION_GAP = "5 minutes"
 LATE_AFTER_DAYS = 7
@@ -72,32 +72,64 @@ NEW_MEMBERS = Table(
     key=("table_name", "member_id"),
 )
 
+_Update = Callable[[DataFrame, Snapshot], DataFrame]
 
-def _keep_current(table: Table, aggregate: DataFrame, settings: Settings, output_mode: str = "update") -> StreamJob:
-    tables = settings.open_folder(aggregate.sparkSession)
+# How the figures of two sets of messages give that of both; all others are summed.
+_EXTREMES = dict.fromkeys(["session_start", "first_offset", "first_seen"], F.min)
+_EXTREMES |= dict.fromkeys(["session_end", "last_offset", "last_seen", "max_delay_days"], F.max)
 
-    def store(rows: DataFrame, batch: MicroBatch) -> None:
-        # A repeated batch is not skipped: running it rebuilds the stream's state, and it upserts the same rows.
-        with tables.transaction(UnitOfWork(batch=batch)) as transaction:
-            write = transaction.replace if output_mode == "complete" else transaction.upsert
-            write({table: rows})
 
-    return StreamJob(table.name, settings).for_each_batch(aggregate, store, output_mode)
+def _combined(rows: DataFrame, *key: str) -> DataFrame:
+    figures = (_EXTREMES.get(name, F.sum)(name).alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*figures)
+
+
+def _added_to(table: Table, figures: DataFrame, base: Snapshot) -> DataFrame:
+    """The rows of a table that `figures` has keys of, with those figures added."""
+    figures = figures.select(*table.columns)
+    stored = base.look_up(table, figures.select(*table.key)).select(*table.columns)
+    return _combined(figures.union(stored), *table.key)
+
+
+def _keep_current(
+    table: Table, stream: DataFrame, update: _Update, settings: Settings, whole: bool = False
+) -> StreamJob:
+    """Start applying `update` to the messages that come for the first time. With `whole`, it gives the whole table."""
+    seen = seen_offsets(table.name)
+
+    def revise(messages: DataFrame, base: Snapshot) -> dict[Table, DataFrame]:
+        fresh, offsets = first_deliveries(messages, base, seen)
+        return {table: update(fresh, base), seen: offsets}
+
+    return keep_revised(table.name, stream, revise, settings, replacing=[table] if whole else [])
 
 
 def start_throughput_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `topic_throughput`: messages, unloadable messages and bytes per partition and clock hour."""
-    vetted = decode_and_vet(settings.message_stream(spark))
-    hourly = (
-        first_deliveries(vetted, "reason", "octet_length(payload) AS bytes")
-        .groupBy("topic_partition", F.window("appended_at", "1 hour"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count("reason").alias("bad_count"),
-            or_zero(F.sum("bytes")).alias("payload_bytes"),
-        )
+    figures = decode_and_vet(settings.offset_stream(spark)).select(
+        *MESSAGE_KEY,
+        F.window("appended_at", "1 hour").start.alias("window_start"),
+        F.lit(1).alias("message_count"),
+        F.isnotnull("reason").cast("int").alias("bad_count"),
+        F.zeroifnull(F.octet_length("payload")).alias("payload_bytes"),
+    )
+    return _keep_current(TOPIC_THROUGHPUT, figures, partial(_added_to, TOPIC_THROUGHPUT), settings)
+
+
+def _joined_sessions(messages: DataFrame, base: Snapshot) -> DataFrame:
+    """All sessions, old and new. Messages within one slot of `SESSION_GAP` are first shrunk to one row."""
+    slots = messages.select(
+        "topic_partition",
+        F.window("appended_at", SESSION_GAP).alias("slot"),
+        *(F.col("appended_at").alias(name) for name in ("session_start", "session_end")),
+        F.lit(1).alias("message_count"),
+        *(F.col("msg_offset").alias(name) for name in ("first_offset", "last_offset")),
     )
-    return _keep_current(TOPIC_THROUGHPUT, hourly.withColumn("window_start", F.col("window.start")), settings)
+    bursts = _combined(slots, "topic_partition", "slot").drop("slot").unionByName(base.read(PUBLISH_SESSIONS))
+    in_order = Window.partitionBy("topic_partition").orderBy("session_start")
+    last_heard = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = bursts.withColumn("session", F.col("session_start") > last_heard + F.expr(f"INTERVAL {SESSION_GAP}"))
+    return _combined(marked.withColumn("session", F.count_if("session").over(in_order)), "topic_partition", "session")
 
 
 def start_session_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
@@ -106,33 +138,23 @@ def start_session_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
     A late message can join two sessions, so every batch replaces the table. It has at most one row
     per partition and `SESSION_GAP`, however many messages there are.
     """
-    sessions = (
-        first_deliveries(settings.message_stream(spark))
-        .groupBy("topic_partition", F.session_window("appended_at", SESSION_GAP))
-        .agg(
-            F.min("appended_at").alias("session_start"),
-            F.max("appended_at").alias("session_end"),
-            F.count("*").alias("message_count"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-    )
-    return _keep_current(PUBLISH_SESSIONS, sessions, settings, "complete")
+    arrivals = settings.offset_stream(spark).select(*ARRIVAL_ORDER)
+    return _keep_current(PUBLISH_SESSIONS, arrivals, _joined_sessions, settings, whole=True)
 
 
 def start_lateness_monitor(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `late_sales`: per day of arrival, how many good messages are undated, early or late, and the worst delay."""
-    sales = first_deliveries(loadable(sales_from_messages(settings.message_stream(spark), ["full_date"])), "full_date")
     appended_date = F.to_date("appended_at")
     delay = F.datediff(appended_date, F.nullif("full_date", default_date()))
-    daily = sales.groupBy(appended_date.alias("appended_date")).agg(
-        F.count("*").alias("message_count"),
-        F.count_if(delay.isNull()).alias("undated_count"),
-        F.count_if(delay < 0).alias("future_count"),
-        F.count_if(delay > LATE_AFTER_DAYS).alias("late_count"),
-        F.max(delay).alias("max_delay_days"),
+    kinds = {"undated_count": delay.isNull(), "future_count": delay < 0, "late_count": delay > LATE_AFTER_DAYS}
+    figures = loadable(sales_from_messages(settings.offset_stream(spark), ["full_date"])).select(
+        *MESSAGE_KEY,
+        appended_date.alias("appended_date"),
+        F.lit(1).alias("message_count"),
+        *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in kinds.items()),
+        delay.alias("max_delay_days"),
     )
-    return _keep_current(LATE_SALES, daily, settings)
+    return _keep_current(LATE_SALES, figures, partial(_added_to, LATE_SALES), settings)
 
 
 def start_new_member_monitor(spark: SparkSession, settings: Settings, star: Tables) -> StreamJob:
@@ -140,21 +162,15 @@ def start_new_member_monitor(spark: SparkSession, settings: Settings, star: Tabl
     ids = {dimension: dimension.key_column for dimension in MEMBER_ID_FIELDS}
     members = {table: (f"'{table.name}' AS table_name", f"{key} AS member_id") for table, key in ids.items()}
     known = union_all(star.read(dimension).selectExpr(*member) for dimension, member in members.items())
-
-    sales = loadable(sales_from_messages(settings.message_stream(spark), ids.values()))
     mentions = ", ".join(f"struct({', '.join(member)})" for member in members.values())
-    sightings = (
-        first_deliveries(sales, *ids.values())
-        .selectExpr("appended_at", f"inline(array({mentions}))")
-        .groupBy(*NEW_MEMBERS.key)
-        .agg(
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
-            F.count("*").alias("message_count"),
-        )
-    )
-    # Stateful streams run without adaptive skew handling, so the join comes after the aggregate: one row per member.
-    return _keep_current(NEW_MEMBERS, sightings.join(known, list(NEW_MEMBERS.key), "left_anti"), settings)
+
+    def update(sales: DataFrame, base: Snapshot) -> DataFrame:
+        figures = ("appended_at AS first_seen", "appended_at AS last_seen", "1 AS message_count")
+        sightings = _added_to(NEW_MEMBERS, sales.selectExpr(f"inline(array({mentions}))", *figures), base)
+        return sightings.join(known, list(NEW_MEMBERS.key), "left_anti")
+
+    sales = loadable(sales_from_messages(settings.offset_stream(spark), ids.values()))
+    return _keep_current(NEW_MEMBERS, sales.select(*ARRIVAL_ORDER, *ids.values()), update, settings)
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,23 @@
-"""Live views in which a new message revises what earlier ones produced.
-
-A streaming aggregate cannot take a result back, and a stream-stream join would put a hot sale into
-one task. So these views keep the little they must remember in tables. Each micro-batch looks up the
-rows it touches, and commits their revisions together with the view, exactly once.
-"""
+"""Live views in which a new message revises what earlier ones produced."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import measures
 from starloom.functions.keys import DEFAULT_MEMBER_ID
 from starloom.functions.numbers import is_finite
-from starloom.operators.balance import attach
+from starloom.operators.balance import attach, many_to_many
 from starloom.operators.ordered import scan_in_order
 from starloom.operators.upsert import pair_by_key, winner_per_key
 from starloom.plans.conform import loadable, position_of, sales_from_messages
 from starloom.schema import AMOUNT_TYPE, ARRIVAL_ORDER, MESSAGE_KEY, POSITION_TYPE, REVENUE_TYPE, VERSION, Table
-from starloom.session import cached
 from starloom.settings import Settings
 from starloom.sinks.table_folder import Snapshot
-from starloom.sinks.target import MicroBatch, UnitOfWork
 from starloom.streaming.runner import StreamJob, drain_stored_topic
+from starloom.streaming.views import keep_revised
+from starloom.workspace import materialize
 
 SALE_AMOUNTS = Table(
     "sale_amounts",
@@ -63,22 +56,9 @@ SALE_CORRECTIONS = Table(
     key=("old_partition", "old_offset", "new_partition", "new_offset"),
 )
 
-Revise = Callable[[DataFrame, Snapshot], Mapping[Table, DataFrame]]
-
-
-def _keep_revised(name: str, stream: DataFrame, revise: Revise, settings: Settings) -> StreamJob:
-    tables = settings.open_folder(stream.sparkSession)
-
-    def apply_batch(rows: DataFrame, batch: MicroBatch) -> None:
-        if not tables.has_applied(batch):
-            with cached(rows), tables.transaction(UnitOfWork(rows.count(), batch)) as transaction:
-                transaction.upsert(revise(rows, transaction.base))
 
-    return StreamJob(name, settings).for_each_batch(stream, apply_batch)
-
-
-def _good_sales(spark: SparkSession, settings: Settings, *columns: str) -> DataFrame:
-    return loadable(sales_from_messages(settings.message_stream(spark), columns))
+def _good_sales(messages: DataFrame, *columns: str) -> DataFrame:
+    return loadable(sales_from_messages(messages, columns))
 
 
 def _arrival() -> Column:
@@ -88,7 +68,7 @@ def _arrival() -> Column:
 def revise_daily_revenue(sales: DataFrame, base: Snapshot) -> dict[Table, DataFrame]:
     """Book each sale's newer version on its date, and take the version it replaces back from its own."""
     latest = winner_per_key(sales, SALE_AMOUNTS.key, VERSION)
-    booked = base.look_up(SALE_AMOUNTS, sales.select("sale_id"))
+    booked = base.look_up(SALE_AMOUNTS, sales.select("sale_id"), ranged_by="sale_id")
     is_newer = f"old IS NULL OR old.{VERSION} < new.{VERSION}"
     moves = pair_by_key(booked, latest, SALE_AMOUNTS.key, "right").where(is_newer)
     entries = moves.selectExpr(
@@ -101,9 +81,9 @@ def revise_daily_revenue(sales: DataFrame, base: Snapshot) -> dict[Table, DataFr
 
 def start_daily_revenue(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `daily_revenue` current. A day whose sales have all moved away stays, with a count of 0."""
-    sales = _good_sales(spark, settings, *SALE_AMOUNTS.columns)
+    sales = _good_sales(settings.message_stream(spark), *SALE_AMOUNTS.columns)
     versioned = sales.select(*SALE_AMOUNTS.columns, position_of(sales).alias(VERSION))
-    return _keep_revised(DAILY_REVENUE.name, versioned, revise_daily_revenue, settings)
+    return keep_revised(DAILY_REVENUE.name, versioned, revise_daily_revenue, settings)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +128,12 @@ def start_price_tracker(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `price_points` current: every usable list price of a known product, with the price before it."""
     price = F.col("product_price")
     prices = (
-        _good_sales(spark, settings, "product_id", "product_price")
+        _good_sales(settings.offset_stream(spark), "product_id", "product_price")
         .where((F.col("product_id") != DEFAULT_MEMBER_ID) & (price > 0) & is_finite(price))
         .withColumn("appended_date", F.to_date("appended_at"))
         .select(*PRICE_POINTS.key, price.alias("new_price"))
     )
-    return _keep_revised(PRICE_POINTS.name, prices, revise_price_points, settings)
+    return keep_revised(PRICE_POINTS.name, prices, revise_price_points, settings)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +148,8 @@ def _correction_pairs(messages: DataFrame) -> DataFrame:
 
     A message is first matched with the other totals that its sale shows in the next 24 hours, and
     only then with the messages that carry them. Repeats of one total are thus never paired, and the
-    work follows the number of corrections, not the square of a sale's messages.
+    work follows the number of corrections, not the square of a sale's messages. Both steps are cut into
+    blocks, so the pairs of a hot sale come from many tasks.
     """
     message = F.struct(_arrival().alias("arrival"), "total", "is_new")
     group = ["sale_id", "appended_date", "variant"]
@@ -184,11 +165,14 @@ def _correction_pairs(messages: DataFrame) -> DataFrame:
         F.expr("appended_at + INTERVAL 24 HOURS AS deadline"),
         message.alias("old"),
     )
-    return (
-        attach(earlier, variants, ["sale_id", "appended_date"])
+    openings = (
+        many_to_many(earlier, variants, ["sale_id", "appended_date"])
         .where("NOT old.total <=> variant.total AND (old.is_new OR variant.is_new)")
         .where("last_at >= old.arrival.appended_at AND first_at <= deadline")
-        .join(later, group)
+        .select(*group, "old", "deadline")
+    )
+    return (
+        many_to_many(materialize(openings, "correction-openings"), later, group)
         .where("old.arrival < new.arrival AND new.arrival.appended_at <= deadline")
         .selectExpr(
             "sale_id",
@@ -214,7 +198,7 @@ def revise_corrections(totals: DataFrame, base: Snapshot) -> dict[Table, DataFra
 def start_correction_tracker(spark: SparkSession, settings: Settings) -> StreamJob:
     """Keep `sale_corrections` current, for the messages to which the publisher has given a sale id."""
     totals = (
-        _good_sales(spark, settings, "stream_sale_id", "sale_total_price")
+        _good_sales(settings.offset_stream(spark), "stream_sale_id", "sale_total_price")
         .where("stream_sale_id != 0")
         .selectExpr(
             "to_date(appended_at) AS appended_date",
@@ -223,7 +207,7 @@ def start_correction_tracker(spark: SparkSession, settings: Settings) -> StreamJ
             "sale_total_price AS total",
         )
     )
-    return _keep_revised(SALE_CORRECTIONS.name, totals, revise_corrections, settings)
+    return keep_revised(SALE_CORRECTIONS.name, totals, revise_corrections, settings)
 
 
 def stream_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

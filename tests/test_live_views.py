@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.errors import PySparkException
 
 from starloom.crosscheck import crosscheck_sql
 from starloom.schema import ARRIVAL_ORDER
-from starloom.settings import Settings
+from starloom.settings import Settings, SettingsError
+from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import open_tables
-from starloom.streaming import archive, monitors, revisions, runner
+from starloom.sources.topics import FolderTopic
+from starloom.streaming import archive, monitors, revisions, views
 from tests.comparison import assert_matches_sql
 from tests.handmade import awkward_tables, deliver, message
 
@@ -55,12 +58,15 @@ def test_late_and_repeated_messages_across_restarts(spark, awkward_dir, tmp_path
     assert open_tables(spark, str(tmp_path / "view")).commit_num == len(DELIVERIES)
 
 
-def test_a_cluster_keeps_the_state_on_disk_with_the_same_result(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "is_single_machine", lambda _: False)
-    sessions = with_restarts(tmp_path, monitors.start_session_monitor, spark, awkward_dir)
-    stated = crosscheck_sql(monitors.stream_publish_sessions)
-    assert_matches_sql(sessions.read(monitors.PUBLISH_SESSIONS), stated, awkward_dir)
-    assert any(tmp_path.rglob("*.changelog"))
+def test_seen_messages_take_one_bit_each_and_need_no_python(spark, tmp_path, capsys):
+    tables, seen = TableFolder(spark, str(tmp_path)), views.seen_offsets("test")
+    messages = spark.range(-64, 6400).selectExpr("0 AS topic_partition", "id AS msg_offset")
+    tables.commit({seen: views.first_deliveries(messages.where("msg_offset % 1000 != 63"), tables.snapshot(), seen)[1]})
+    assert tables.snapshot().count(seen) == 101
+    fresh, _ = views.first_deliveries(messages.union(messages), tables.snapshot(), seen)
+    assert sorted(row.msg_offset for row in fresh.collect()) == list(range(63, 6400, 1000))
+    fresh.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
 
 
 def test_the_archive_holds_each_message_once_across_restarts(spark, awkward_dir, tmp_path):
@@ -73,3 +79,24 @@ def test_messages_without_offsets_are_refused_and_not_taken_for_copies(spark, tm
     deliver(tmp_path / "topic", [message(offset, {}) | {"msg_offset": None} for offset in (1, 2)])
     with pytest.raises(PySparkException, match="needs a topic with offsets"):
         archive.start_archiver(spark, Settings(topic=tmp_path / "topic", target=tmp_path / "archive")).wait()
+
+
+def test_an_archiver_that_broke_off_after_writing_a_batch_repeats_no_message(spark, tmp_path, monkeypatch):
+    settings = Settings(topic=tmp_path / "topic", target=tmp_path / "archive")
+    deliver(tmp_path / "topic", [message(1, {}), message(2, None)])
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(TableFolder, "commit", lambda *_: 1 / 0)
+        archive.start_archiver(spark, settings).wait()
+    deliver(tmp_path / "topic", [message(2, None), message(3, {})])
+    archive.start_archiver(spark, settings).wait()
+    assert sorted(row.msg_offset for row in archive.read_archive(spark, settings.target).collect()) == [1, 2, 3]
+
+
+def test_views_that_need_offsets_refuse_a_published_folder_at_the_start(spark, tmp_path):
+    FolderTopic(spark, f"{tmp_path}/topic").send(spark.sql("SELECT 'a' file_name, 1L row_num, '{}' payload"), "first")
+    settings = Settings(topic=tmp_path / "topic", target=tmp_path / "view")
+    for start in (revisions.start_price_tracker, revisions.start_correction_tracker, monitors.start_lateness_monitor):
+        with pytest.raises(SettingsError, match="needs a topic with offsets"):
+            start(spark, settings)
+    revisions.start_daily_revenue(spark, settings).wait()
+    assert settings.open_folder(spark).read(revisions.DAILY_REVENUE).first().sale_count == 1
