@@ -7,7 +7,7 @@ its `payload` kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from starloom.schema import (
     VERSION,
     StarTable,
 )
-from starloom.sources.messages import decode
+from starloom.sources.messages import JsonValues, decode
 
 # How each column of a flat sale is made: a function, then the raw fields it takes.
 # Every other column is the text field of its own name, with empty text as null.
@@ -72,18 +72,20 @@ def _total_reason() -> Column:
     return F.when(numbers.is_unstorable_amount(F.col("sale_total_price")), "bad_total")
 
 
-def decode_and_vet(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+def decode_and_vet(messages: DataFrame, fields: Iterable[str] = (), values: JsonValues = JsonValues.TEXT) -> DataFrame:
     """Decode the named fields, and add `reason`: `null_payload`, `not_an_object`, `bad_total`, or null if good."""
-    decoded = decode(messages, dict.fromkeys((*fields, "sale_total_price")))
+    decoded = decode(messages, dict.fromkeys((*fields, "sale_total_price")), values)
     reason = F.when(F.isnull("payload"), "null_payload").when(~F.col("is_object"), "not_an_object")
     return decoded.withColumn("reason", reason.otherwise(_total_reason()))
 
 
-def sales_from_messages(messages: DataFrame, columns: Iterable[str] = SALE_COLUMNS) -> DataFrame:
+def sales_from_messages(
+    messages: DataFrame, columns: Iterable[str] = SALE_COLUMNS, values: JsonValues = JsonValues.TEXT
+) -> DataFrame:
     """One flat sale per message, in batch or on a stream. Only the fields behind `columns` are decoded."""
     columns = tuple(columns)
     direct = _direct_columns(columns)
-    vetted = decode_and_vet(messages, (field for name in direct for field in _rule(name)[1:]))
+    vetted = decode_and_vet(messages, (field for name in direct for field in _rule(name)[1:]), values)
     return _flat_sales(vetted, [typed_column(name) for name in direct], F.col("payload"), columns)
 
 
@@ -115,6 +117,17 @@ def loadable(sales: DataFrame) -> DataFrame:
     return sales.where("reason IS NULL").drop("reason", "payload")
 
 
+def refuse_nul_text(sales: DataFrame) -> DataFrame:
+    """Give sales whose text holds U+0000 the reason `nul_character`, and spell that character out in every payload."""
+    columns = [name for name in SALE_COLUMNS if name in sales.columns]
+    texts = (name for name, kind in sales.dtypes if kind == "string" and name in columns)
+    has_nul = F.isnull("reason") & F.concat_ws("", *texts).contains("\0")
+    spelled_out = F.replace("payload", F.lit("\0"), F.lit(r"\u0000"))
+    payload = F.when(has_nul, F.to_json(F.struct(*columns))).otherwise(spelled_out)
+    reason = F.when(has_nul, "nul_character").otherwise(F.col("reason"))
+    return sales.withColumns({"reason": reason, "payload": payload})
+
+
 def _position_sql(rows: DataFrame) -> str:
     present = set(rows.columns)
     parts = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in POSITION_COLUMNS.items())
@@ -126,6 +139,12 @@ def position_of(rows: DataFrame) -> Column:
     return F.expr(_position_sql(rows))
 
 
+def position_at(parts: Mapping[str, object]) -> Column:
+    """A fixed feed position, with null for the parts that are not given."""
+    texts = {name: str(value) for name, value in parts.items() if value is not None}
+    return F.struct(*(F.lit(texts.get(name)).cast(kind).alias(name) for name, kind in POSITION_COLUMNS.items()))
+
+
 def star_rows(sales: DataFrame, table: StarTable) -> DataFrame:
     """One versioned row of a star table for each loadable sale. Keys repeat; the target picks the winners.
 

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.balance import spread
-from starloom.plans.conform import position_of, rejected_rows, sales_from_messages, star_rows
+from starloom.plans.conform import (
+    position_at,
+    position_of,
+    refuse_nul_text,
+    rejected_rows,
+    sales_from_messages,
+    star_rows,
+)
 from starloom.schema import ARRIVAL_ORDER, REJECTED_SALES, STAR_TABLES
 from starloom.session import cached
 from starloom.sinks.target import MicroBatch, Target, UnitOfWork
+from starloom.sources.messages import JsonValues
 
 
 class OnBadMessage(StrEnum):
@@ -27,15 +36,20 @@ class LatestBy(StrEnum):
 
     A publisher sends from many tasks at once, so its messages arrive in no fixed order. `FILE` makes
     a load repeatable nonetheless: messages that name their file count by file name and row alone.
+    `OFFSET` goes by offset and then partition, so each partition is applied in order whatever the clocks say.
     """
 
     ARRIVAL = "arrival"
     FILE = "file"
+    OFFSET = "offset"
 
     def positioned(self, messages: DataFrame) -> DataFrame:
         """The messages with only those parts of their position that count."""
         if self is LatestBy.ARRIVAL:
             return messages
+        if self is LatestBy.OFFSET:
+            without_clock = F.when(F.isnull("msg_offset"), F.col("appended_at"))
+            return messages.withColumns({"sequence": F.col("msg_offset"), "appended_at": without_clock})
         return messages.withColumns({name: F.when(F.isnull("file_name"), F.col(name)) for name in ARRIVAL_ORDER})
 
 
@@ -48,10 +62,18 @@ class BadMessageError(Exception):
         super().__init__(f"{reason} at " + ", ".join(f"{name}={value}" for name, value in self.position.items()))
 
 
+def first_bad_message(vetted: DataFrame, target: Target) -> BadMessageError | None:
+    """The error to halt with: for the earliest row that has a `reason`, unless a load has already set it aside."""
+    bad = vetted.where("reason IS NOT NULL").select(position_of(vetted).alias("feed_position"), "reason")
+    unhandled = bad.join(target.read(REJECTED_SALES), "feed_position", "left_anti")
+    position, reason = unhandled.agg(F.min("feed_position"), F.min_by("reason", "feed_position")).first()
+    return BadMessageError(position.asDict(), reason) if position else None
+
+
 def load_sales(
     sales: DataFrame, target: Target, on_bad: OnBadMessage = OnBadMessage.FAIL, batch: MicroBatch | None = None
-) -> None:
-    """Upsert flat sales into all seven tables in one commit.
+) -> Mapping[str, int]:
+    """Upsert flat sales into all seven tables in one commit, and return how many keys of each they name.
 
     Each row carries the position of its record, and a row only replaces an older one. So the result
     does not depend on how records are batched, in which order they come, or how often.
@@ -62,24 +84,28 @@ def load_sales(
 
     `sales` is read once per table. From a columnar source, each of those reads takes only its own columns.
     """
-    started_at, position = time.time(), position_of(sales)
-    bad_position = F.when(F.isnotnull("reason"), position)
-    tally = sales.agg(F.count("*"), F.min(bad_position), F.min_by("reason", bad_position))
-    input_rows, first_bad, reason = tally.first()
-    halted = first_bad is not None and on_bad == OnBadMessage.FAIL
-    accepted = sales.where(position < sales.agg(F.min(bad_position)).scalar()) if halted else sales
+    started_at = time.time()
+    sales = sales if target.stores_nul else refuse_nul_text(sales)
+    input_rows, bad_rows = sales.agg(F.count("*"), F.count("reason")).first()
+    halt = first_bad_message(sales, target) if bad_rows and on_bad == OnBadMessage.FAIL else None
+    accepted = sales.where(position_of(sales) < position_at(halt.position)) if halt else sales
 
     changes = {table: star_rows(accepted, table) for table in STAR_TABLES}
-    if first_bad is not None and not halted:
+    if bad_rows and on_bad == OnBadMessage.QUARANTINE:
         changes[REJECTED_SALES] = rejected_rows(sales)
-    target.commit(changes, UnitOfWork(input_rows, None if halted else batch, started_at))
-    if halted:
-        raise BadMessageError(first_bad.asDict(), reason)
+    rows_written = target.commit(changes, UnitOfWork(input_rows, None if halt else batch, started_at))
+    if halt:
+        raise halt
+    return rows_written
 
 
 def load_messages(
-    messages: DataFrame, target: Target, on_bad: OnBadMessage = OnBadMessage.FAIL, batch: MicroBatch | None = None
+    messages: DataFrame,
+    target: Target,
+    on_bad: OnBadMessage = OnBadMessage.FAIL,
+    batch: MicroBatch | None = None,
+    values: JsonValues = JsonValues.TEXT,
 ) -> None:
     """Load JSON messages as `load_sales` does. They are decoded and typed once for all tables."""
-    with cached(sales_from_messages(spread(messages))) as sales:
+    with cached(sales_from_messages(spread(messages), values=values)) as sales:
         load_sales(sales, target, on_bad, batch)

@@ -34,10 +34,11 @@ MESSAGE_FIELDS = RECORD_FIELDS + PUBLISHER_FIELDS
 
 # A record's position in its feed, most significant part first; the greatest position is the latest.
 # Parts that a feed lacks are null and sort first, so rows taken over from stored tables lose to
-# records from files, and those lose to messages from a broker.
+# records from files, and those lose to messages from a broker. `sequence` is set only by a load that
+# goes by something other than the clock.
 ARRIVAL_ORDER = {"appended_at": "timestamp_ntz", "topic_partition": "int", "msg_offset": "bigint"}
 PUBLISH_ORDER = {"file_name": "string", "row_num": "bigint"}
-POSITION_COLUMNS = ARRIVAL_ORDER | PUBLISH_ORDER
+POSITION_COLUMNS = {"sequence": "bigint"} | ARRIVAL_ORDER | PUBLISH_ORDER
 POSITION_TYPE = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in POSITION_COLUMNS.items()) + ">"
 MESSAGE_KEY = ("topic_partition", "msg_offset")
 

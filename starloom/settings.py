@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans.load import LatestBy, OnBadMessage
 from starloom.schema import CSV_FILES, SALE_MESSAGES
-from starloom.sinks.database import JDBC_SCHEME, StarDatabase
+from starloom.sinks.database import DEFAULT_CONNECTIONS, JDBC_SCHEME, StarDatabase
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.csv_files import SALES_FILE_PATTERN, CsvSource
+from starloom.sources.messages import JsonValues
 from starloom.sources.tables import table_path
 from starloom.sources.topics import DEFAULT_CONSUMER_GROUP, Topic, open_topic
 from starloom.workspace import new_folder
@@ -36,14 +38,17 @@ class Settings:
     file_pattern: str = _setting(SALES_FILE_PATTERN, "regular expression for the names of the files to publish")
     files_per_batch: int = _setting(0, "most files that the watching publisher takes per batch; 0 to suit the cores")
     topic: str = _setting("kafka://localhost:9092/sales-raw", "kafka://host:port/name, or a folder")
-    topic_partitions: int = _setting(0, "give a folder topic this many partitions with offsets; 0 for none")
+    topic_partitions: int = _setting(0, "stamp deliveries to a folder with their time and one of so many partitions")
     consumer_group: str = _setting(DEFAULT_CONSUMER_GROUP, "names the saved position; a new name replays the topic")
     batch_limit: int = _setting(0, "most Kafka messages, or files of a folder topic, per batch; 0 to suit the cores")
+    batch_bytes: int = _setting(0, "most bytes of files per batch, unless their number is set; 0 to suit the cores")
     target: str = _setting("sales-star", "folder for the tables, or a JDBC URL for the star")
     database_user: str = _setting("", "user for a JDBC target")
     database_password: str = _setting("", "password for a JDBC target", secret=True)
+    database_connections: int = _setting(DEFAULT_CONNECTIONS, "connections per table of a JDBC target")
     on_bad_message: OnBadMessage = _setting(OnBadMessage.FAIL, "fail, or quarantine")
-    latest_by: LatestBy = _setting(LatestBy.ARRIVAL, "which record wins: the last by arrival, or by file")
+    latest_by: LatestBy = _setting(LatestBy.ARRIVAL, "which record wins: the last by arrival, file or offset")
+    json_values: JsonValues = _setting(JsonValues.TEXT, "read arrays, objects and booleans as text, or scalar")
     checkpoint: str = _setting("", "folder for saved stream positions; by default inside the output folder")
     parallelism: int = _setting(0, "shuffle and state partitions; 0 follows the session")
     interval: str = _setting("", "run without end, one batch per interval such as '10 seconds'; else drain and stop")
@@ -88,12 +93,20 @@ class Settings:
 
     def message_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        return self.open_topic(spark).stream(self.batch_limit)
+        return self.open_topic(spark).stream(self.batch_limit, self.batch_bytes)
+
+    def offset_stream(self, spark: SparkSession) -> DataFrame:
+        """The same, for jobs that know a message by its partition and offset. A message without one fails them."""
+        refusal = "this job needs a topic with offsets: Kafka, or a dump or an archive of it"
+        if not self.open_topic(spark).has_offsets():
+            raise SettingsError(refusal)
+        return self.message_stream(spark).withColumn("msg_offset", F.coalesce("msg_offset", F.raise_error(refusal)))
 
     def open_target(self, spark: SparkSession) -> TableFolder | StarDatabase:
         """The target, a folder or a database."""
         if self.target.startswith(JDBC_SCHEME):
-            return StarDatabase(spark, self.target, self.database_user, self.database_password)
+            connections = self.database_connections or DEFAULT_CONNECTIONS
+            return StarDatabase(spark, self.target, self.database_user, self.database_password, connections)
         return self.open_folder(spark)
 
     def open_folder(self, spark: SparkSession) -> TableFolder:

@@ -1,14 +1,14 @@
-"""Reading sale messages: decoding their JSON payloads, and telling them from redeliveries."""
+"""Decoding the JSON payloads of sale messages."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.balance import drop_copies
-from starloom.schema import MESSAGE_FIELDS, MESSAGE_KEY, NUMERIC_FIELDS
+from starloom.schema import MESSAGE_FIELDS, NUMERIC_FIELDS
 
 # Spark's JSON parser is more forgiving than the standard unless told otherwise.
 _STRICT_JSON = {
@@ -17,8 +17,25 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_READ_AS_NUMBERS = frozenset(("id", "stream_sale_id")).union(*NUMERIC_FIELDS.values())
+# A JSON string: as group 1 if it is a name, else with its two quotes as groups 2 and 3.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_JSON_STRING = rf'("{_STRING_BODY}"(?=\s*+:))|("){_STRING_BODY}(")'
 
-def decode(messages: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> DataFrame:
+
+class JsonValues(StrEnum):
+    """How a field is read whose value is neither a string nor a number.
+
+    `TEXT` keeps its JSON text. `SCALAR` reads an array or object as empty, and a boolean in a number field as 1 or 0.
+    """
+
+    TEXT = "text"
+    SCALAR = "scalar"
+
+
+def decode(
+    messages: DataFrame, fields: Collection[str] = MESSAGE_FIELDS, values: JsonValues = JsonValues.TEXT
+) -> DataFrame:
     """Add the named fields of each `payload` as text columns, and the flag `is_object`.
 
     `is_object` tells whether the payload begins with a valid JSON object; text after the object is
@@ -28,24 +45,31 @@ def decode(messages: DataFrame, fields: Collection[str] = MESSAGE_FIELDS) -> Dat
     schema = ", ".join(f"{field} string" for field in (*fields, "unparsed"))
     # Filters cannot move through a generator, so each payload is parsed once however often it is tested.
     parsed = messages.select("*", F.explode(F.array(F.from_json("payload", schema, _STRICT_JSON))).alias("parsed"))
-    is_object = "parsed IS NOT NULL AND parsed.unparsed IS NULL AS is_object"
-    return parsed.selectExpr("*", *map(_text_of, fields), is_object).drop("parsed")
 
+    # Spark gives every value as text, which a string could equal. The rare payload in which that matters is parsed
+    # again with all its strings emptied: what is left then was no string.
+    doubts = {field: doubt for field in fields if (doubt := _may_be_no_string(field, values))}
+    emptied = F.from_json(F.regexp_replace("payload", _JSON_STRING, "$1$2$3"), schema, _STRICT_JSON)
+    others = F.explode(F.array(F.when(F.expr(" OR ".join(["false", *doubts.values()])), emptied)))
+    texts = (f"{_text_of(field, values) if field in doubts else f'parsed.{field}'} AS {field}" for field in fields)
+    is_object = "parsed IS NOT NULL AND parsed.unparsed IS NULL AS is_object"
+    return parsed.withColumn("others", others).selectExpr("*", *texts, is_object).drop("parsed", "others")
 
-def _text_of(field: str) -> str:
-    """SQL for a parsed field. Spark spells a JSON number beyond all doubles as `Infinity` in quotes, which must go."""
-    text = f"parsed.{field}"
-    if not any(field in numeric for numeric in NUMERIC_FIELDS.values()):
-        return text
-    has_overflowed = rf"""endswith({text}, 'Infinity"') AND NOT contains(payload, 'Infinity\\"')"""
-    return f"""IF({has_overflowed}, replace({text}, '"'), {text}) AS {field}"""
 
+def _may_be_no_string(field: str, values: JsonValues) -> str | None:
+    """SQL that tells whether a parsed field begins like a value that must be respelled; None if none must."""
+    beginnings = "[{" if values is JsonValues.SCALAR else ""
+    if field in _READ_AS_NUMBERS:
+        beginnings += '"tf' if values is JsonValues.SCALAR else '"'
+    return f"ascii(parsed.{field}) IN ({', '.join(str(ord(first)) for first in beginnings)})" if beginnings else None
 
-def first_deliveries(stream: DataFrame, *columns: str) -> DataFrame:
-    """Each message of a stream once: its position, and the given columns or SQL expressions.
 
-    The stream remembers every partition and offset, and nothing else. It fails on a message without
-    an offset, which it could not tell from any other.
-    """
-    offset = "coalesce(msg_offset, raise_error('this job needs a topic with offsets')) AS msg_offset"
-    return drop_copies(stream.selectExpr("topic_partition", offset, "appended_at", *columns), MESSAGE_KEY)
+def _text_of(field: str, values: JsonValues) -> str:
+    """SQL for a parsed field. Spark spells a JSON number beyond all doubles as `Infinity` in quotes, which must go."""
+    other = f"others.{field}"
+    cases = [f"""WHEN startswith({other}, '"') THEN replace({other}, '"')"""]
+    if values is JsonValues.SCALAR:
+        cases.append(f"WHEN left({other}, 1) IN ('[', '{{') THEN ''")
+        if field in _READ_AS_NUMBERS:
+            cases.append(f"WHEN {other} = 'true' THEN '1' WHEN {other} = 'false' THEN '0'")
+    return f"CASE {' '.join(cases)} ELSE parsed.{field} END"

@@ -5,7 +5,6 @@ Every topic yields the same columns: a message's position (see `schema.POSITION_
 
 from __future__ import annotations
 
-import math
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import Folder, file_stream_reader, stream_path
-from starloom.operators.ordered import number_rows
-from starloom.schema import POSITION_COLUMNS, PUBLISH_ORDER
+from starloom.schema import ARRIVAL_ORDER, PUBLISH_ORDER
 from starloom.session import counted
 
 KAFKA_SCHEME = "kafka://"
@@ -24,15 +22,17 @@ DEFAULT_CONSUMER_GROUP = "star-load"
 # Unless a job sets its own limit, a micro-batch takes this many Kafka messages per core.
 MESSAGES_PER_CORE = 250_000
 
-_MESSAGE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in POSITION_COLUMNS.items()) + ", payload string"
+_POSITION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (ARRIVAL_ORDER | PUBLISH_ORDER).items())
+_MESSAGE_SCHEMA = f"{_POSITION_SCHEMA}, payload string"
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files: the publisher's output folder, an archive, or a dump of a broker's topic.
 
-    With `partitions`, sent messages get a partition, an offset and their time of arrival, so the last
-    to arrive wins in a load. Without, they keep only their file and place, and the last file name wins.
+    With `partitions`, sent messages get the time of their delivery and a partition, so the last delivery
+    wins in a load. Without, they keep only their file and place, and the last file name wins. Only a broker
+    gives out offsets.
     """
 
     spark: SparkSession
@@ -49,9 +49,14 @@ class FolderTopic:
         """All messages that are there now."""
         return self.spark.read.schema(_MESSAGE_SCHEMA).parquet(self.location, recursiveFileLookup=True)
 
-    def stream(self, batch_limit: int | None = None) -> DataFrame:
-        """All messages from the earliest on, at most `batch_limit` files per micro-batch."""
-        reader = file_stream_reader(self.spark, batch_limit).schema(_MESSAGE_SCHEMA)
+    def has_offsets(self) -> bool:
+        """False if the folder holds a publisher's deliveries, not messages that have passed a broker."""
+        first = self.read().select("file_name", "msg_offset").first()
+        return first is None or first.file_name is None or first.msg_offset is not None
+
+    def stream(self, batch_limit: int | None = None, batch_bytes: int | None = None) -> DataFrame:
+        """All messages from the earliest on, in micro-batches of `batch_limit` files, or else of `batch_bytes`."""
+        reader = file_stream_reader(self.spark, batch_limit, batch_bytes).schema(_MESSAGE_SCHEMA)
         return reader.parquet(stream_path(self.spark, self.location), recursiveFileLookup=True)
 
     def send(self, messages: DataFrame, delivery: str) -> int:
@@ -68,19 +73,11 @@ class FolderTopic:
         return sent()
 
     def _with_arrival(self, messages: DataFrame) -> DataFrame:
-        """Give each partition an equal run of the messages, in publish order, and continue its offsets."""
-        self.create()
-        numbered, count = number_rows(messages, list(PUBLISH_ORDER), "number")
-        run_length = max(math.ceil(count / self.partitions), 1)
-        ends = dict(self.read().groupBy("topic_partition").agg(F.max("msg_offset") + 1).collect())
-        next_offsets = F.array(*(F.lit(ends.get(index, 0)).cast("bigint") for index in range(self.partitions)))
-        partition = F.expr(f"CAST((number - 1) DIV {run_length} AS int)")
-        arrival = {
-            "appended_at": F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz"),
-            "topic_partition": partition,
-            "msg_offset": next_offsets[partition] + (F.col("number") - 1) % run_length,
-        }
-        return numbered.withColumns(arrival).drop("number")
+        """A file's records share a partition, which keeps them in order."""
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        return messages.withColumns(
+            {"appended_at": now, "topic_partition": F.pmod(F.hash("file_name"), self.partitions)}
+        )
 
 
 @dataclass(frozen=True)
@@ -95,6 +92,9 @@ class KafkaTopic:
     def create(self) -> None:
         """Nothing to do: creating topics is left to the brokers."""
 
+    def has_offsets(self) -> bool:
+        return True
+
     def read_options(self, batch_limit: int | None = None) -> dict[str, str]:
         cores = self.spark.sparkContext.defaultParallelism
         return {
@@ -120,8 +120,8 @@ class KafkaTopic:
         """All messages that are there now."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options()).load())
 
-    def stream(self, batch_limit: int | None = None) -> DataFrame:
-        """All messages from the earliest on, at most `batch_limit` messages per micro-batch."""
+    def stream(self, batch_limit: int | None = None, batch_bytes: int | None = None) -> DataFrame:
+        """All messages from the earliest on, at most `batch_limit` per micro-batch; Kafka has no limit by bytes."""
         reader = self.spark.readStream.format("kafka").options(**self.read_options(batch_limit))
         return from_kafka_records(reader.load())
 

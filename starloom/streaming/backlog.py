@@ -6,10 +6,12 @@ import math
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from starloom.files import batch_byte_limit
 from starloom.schema import Table
 from starloom.sources.tables import read_table, table_path
-from starloom.workspace import new_folder, write_and_read
+from starloom.workspace import new_folder
 
 
 class Backlog(NamedTuple):
@@ -19,14 +21,26 @@ class Backlog(NamedTuple):
     files_per_batch: int
 
 
-def in_batches(spark: SparkSession, data_dir: str, feed: Table, batches: int) -> Backlog:
-    """All rows of a stored feed, to be streamed in about `batches` micro-batches.
+def in_batches(
+    spark: SparkSession, data_dir: str, feed: Table, batches: int, batch_bytes: int | None = None
+) -> Backlog:
+    """All rows of a stored feed, to be streamed in `batches` micro-batches, or in more of at most `batch_bytes`.
 
-    A file stream never splits a file between batches, so a feed with too few files is first copied into
-    one file per batch and core.
+    A file stream never splits a file between batches. So if the files are too few or one is too large,
+    the feed is first copied into smaller ones, without a shuffle.
     """
-    path, rows = table_path(data_dir, feed), read_table(spark, data_dir, feed)
-    if len(rows.inputFiles()) < batches:
-        path = table_path(new_folder(spark, "backlog"), feed)
-        rows = write_and_read(rows.repartition(batches * spark.sparkContext.defaultParallelism), path)
-    return Backlog(path, math.ceil(len(rows.inputFiles()) / batches))
+    path, limit = table_path(data_dir, feed), batch_byte_limit(spark, batch_bytes)
+    files, largest, total = _file_sizes(spark, path)
+    if files < batches or largest > limit:
+        rows, path = read_table(spark, data_dir, feed), table_path(new_folder(spark, "backlog"), feed)
+        pieces = max(batches, math.ceil(total / limit)) * spark.sparkContext.defaultParallelism
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+        files, largest, _ = _file_sizes(spark, path)
+    return Backlog(path, max(min(math.ceil(files / batches), limit // largest), 1))
+
+
+def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The number of a table's files, the size of the largest, and the size of all. No content is read."""
+    listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files, largest, total = listed.agg(F.count("*"), F.max("length"), F.sum("length")).first()
+    return files, largest or 1, total or 0

@@ -7,22 +7,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.balance import spread
-from starloom.plans.compare import compare_stars, count_rows
+from starloom.plans.compare import compare_stars, count_rows, upserted_between
 from starloom.plans.conform import sales_from_messages
 from starloom.plans.load import load_sales
 from starloom.plans.setup import copy_of_star
 from starloom.schema import DIMENSIONS, FACT_SALES, MESSAGE_KEY, REJECTED_SALES, SALE_MESSAGES, Table
-from starloom.session import cached
 from starloom.settings import Settings
 from starloom.sinks.table_folder import TableFolder
 from starloom.sinks.target import UnitOfWork
 from starloom.streaming.backlog import in_batches
 from starloom.streaming.star_load import start_star_load
+from starloom.workspace import materialize
 
 
 class InjectedFault(Exception):
@@ -32,7 +33,7 @@ class InjectedFault(Exception):
 class _FailingFolder(TableFolder):
     """A star whose commits break off when the dimensions are written and the facts are not."""
 
-    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork | None = None) -> None:
+    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork | None = None) -> NoReturn:
         with self.transaction(work) as transaction:
             transaction.upsert({dimension: changes[dimension] for dimension in DIMENSIONS})
             raise InjectedFault(f"gave up before writing {FACT_SALES.name}")
@@ -47,8 +48,7 @@ def resume_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     start_star_load(spark, replace(settings, max_batches=1)).wait()
     start_star_load(spark, settings).wait()
-    changes = compare_stars(before, star.snapshot())
-    return changes.select("table_name", "rows_before", "rows_inserted", "rows_changed", "rows_after")
+    return upserted_between(before, star.snapshot())
 
 
 def replay_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +80,14 @@ def rollback_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = Settings.for_stored_feeds(spark, data_dir)
     star = copy_of_star(spark, data_dir, settings.target)
     before = star.snapshot()
-    with cached(sales_from_messages(spread(settings.open_topic(spark).read()))) as sales:
-        try:
-            load_sales(sales, _FailingFolder(spark, settings.target), settings.on_bad_message)
-        except InjectedFault:
-            after_failure = star.snapshot()
-        else:
-            raise RuntimeError("the load did not pass the failure on")
-        load_sales(sales, star, settings.on_bad_message)
+    sales = materialize(sales_from_messages(spread(settings.open_topic(spark).read())), "sales")
+    try:
+        load_sales(sales, _FailingFolder(spark, settings.target), settings.on_bad_message)
+    except InjectedFault:
+        after_failure = star.snapshot()
+    else:
+        raise RuntimeError("the load did not pass the failure on")
+    load_sales(sales, star, settings.on_bad_message)
 
     failure = compare_stars(before, after_failure).selectExpr(
         "table_name",

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.ingest.publisher import publish
 from starloom.quality.integrity import require_sound_star
 from starloom.reports.star import flat_sales
+from starloom.schema import CSV_FILES
 from starloom.settings import Settings
 from starloom.sources.tables import Tables
+from starloom.streaming.backlog import in_batches
 from starloom.streaming.runner import StreamJob
 from starloom.streaming.star_load import start_star_load
 from starloom.streaming.watch_folder import start_publisher
@@ -54,11 +56,12 @@ def csv_to_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_star_load(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Run publisher and load live around a topic, the last message to arrive winning, and read the sales back.
 
-    `topic` may be a Kafka address; by default it is a new folder topic with two partitions. The
-    endless jobs are stopped once both have caught up with the files.
+    `topic` may be a Kafka address; by default it is a new folder topic with two partitions. The files
+    go out in several deliveries, and the endless jobs are stopped once both have caught up with them.
     """
-    address = topic or new_folder(spark, "topic")
-    settings = Settings.for_stored_feeds(spark, data_dir, topic=address, topic_partitions=2)
+    backlog = in_batches(spark, data_dir, CSV_FILES, batches=3)
+    publishing = {"csv_source": backlog.path, "files_per_batch": backlog.files_per_batch, "topic_partitions": 2}
+    settings = Settings.for_stored_feeds(spark, data_dir, topic=topic or new_folder(spark, "topic"), **publishing)
     with running_live(spark, settings) as jobs:
         for job in jobs:
             job.catch_up()

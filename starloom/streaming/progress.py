@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import or_zero, ratio
 from starloom.schema import REJECTED_SALES, SALE_MESSAGES, STAR_TABLES
 from starloom.settings import Settings
-from starloom.sinks.table_folder import TableFolder
+from starloom.sinks.target import Target
 from starloom.sources.topics import Topic
 from starloom.streaming.backlog import in_batches
 from starloom.streaming.star_load import start_star_load
 
 
-def load_progress(star: TableFolder, topic: Topic) -> DataFrame:
+def load_progress(star: Target, topic: Topic) -> DataFrame:
     """One row per committed micro-batch: its messages, the keys it wrote to each table, and its duration.
 
     `backlog_messages` counts the messages now in the topic that the stream had not read after that commit.
@@ -46,4 +46,4 @@ def stream_load_progress(spark: SparkSession, data_dir: str, batches: int = 3) -
     backlog = in_batches(spark, data_dir, SALE_MESSAGES, batches)
     settings = Settings.for_stored_feeds(spark, data_dir, topic=backlog.path, batch_limit=backlog.files_per_batch)
     start_star_load(spark, settings).wait()
-    return load_progress(TableFolder(spark, settings.target), settings.open_topic(spark))
+    return load_progress(settings.open_target(spark), settings.open_topic(spark))

@@ -17,29 +17,12 @@ from starloom.sinks.database import JDBC_SCHEME
 from starloom.sinks.table_folder import Snapshot
 from starloom.sinks.target import MicroBatch
 from starloom.sources.topics import KAFKA_SCHEME
-from starloom.workspace import is_single_machine, shared_folder
-
-_STREAM_CONF = {
-    # Every task merges its own messages into sessions first, so a busy key sends sessions, not messages, to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    **CODE_SIZE_LIMIT,
-}
-# Without a watermark state only grows, so a cluster keeps it on disk and uploads only its changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from starloom.workspace import shared_folder
 
 
 def _stream_conf(spark: SparkSession, settings: Settings) -> dict[str, str]:
     """What a stream sets on top of the session. Only `parallelism` overrides a choice that the session has made."""
-    defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **_STREAM_CONF,
-        **({} if is_single_machine(spark) else _STATE_ON_DISK),
-    }
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **CODE_SIZE_LIMIT}
     conf = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     return conf | ({"spark.sql.shuffle.partitions": str(settings.parallelism)} if settings.parallelism else {})
 
@@ -56,18 +39,24 @@ def checkpoint_folder(spark: SparkSession, settings: Settings, job: str, output:
 
 
 class StreamJob:
-    """One streaming query, run at the pace that its settings ask for."""
+    """One streaming query, run at the pace that its settings ask for.
 
-    def __init__(self, name: str, settings: Settings, output: str | None = None) -> None:
+    Whoever waits for the job calls `when_drained`, once, after the job has handled all its input and ended.
+    """
+
+    def __init__(
+        self, name: str, settings: Settings, output: str | None = None, when_drained: Callable[[], None] | None = None
+    ) -> None:
         self.name = name
         self.settings = settings
         self.output = output or settings.target
         self.query: StreamingQuery | None = None
+        self._when_drained = when_drained
         self._started = threading.Event()
         self._batches_handled = 0
         self._error: Exception | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamJob:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamJob:
         """Start a writer from the job's saved position."""
         interval = self.settings.interval
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -78,9 +67,7 @@ class StreamJob:
         self._started.set()
         return self
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, MicroBatch], None], output_mode: str = "append"
-    ) -> StreamJob:
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, MicroBatch], None]) -> StreamJob:
         """Start handing micro-batches to `handle`. After a restart the last one may come again."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
@@ -94,18 +81,27 @@ class StreamJob:
             if self._has_reached_limit():
                 self._stop_from_within()
 
-        return self.start(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(on_batch))
 
     def wait(self, seconds: float | None = None) -> bool:
         """Wait for the job's end, at most `seconds`, and say whether it came. A handler's error is raised as it was."""
         self._passing_on_errors(lambda: self.query.awaitTermination(seconds))
-        return not self.query.isActive
+        if self.query.isActive:
+            return False
+        finish, self._when_drained = self._when_drained, None
+        if finish:
+            finish()
+        return True
 
     def catch_up(self) -> None:
-        """Wait until an endless job has handled all input that exists now."""
-        self._passing_on_errors(self.query.processAllAvailable)
+        """Wait until the job has handled all input that exists now."""
+        if self.settings.interval:
+            self._passing_on_errors(self.query.processAllAvailable)
+        else:
+            self.wait()
 
     def stop(self) -> None:
+        self._when_drained = None
         self.query.stop()
 
     def _has_reached_limit(self) -> bool:

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def start_publisher(spark: SparkSession, settings: Settings) -> StreamJob:
-    """Start publishing the files of `settings.csv_source`, at most `files_per_batch` per `interval`.
+    """Start publishing the files of `settings.csv_source`, `files_per_batch` or `batch_bytes` per `interval`.
 
     The stream remembers the files it has read, and each batch is a delivery named after the batch.
     So a folder topic gets every file exactly once across restarts, and Kafka at least once.
@@ -35,13 +35,16 @@ def start_publisher(spark: SparkSession, settings: Settings) -> StreamJob:
             sent = topic.send(to_messages(files), f"batch-{batch.stream_id}-{batch.batch_id}")
         log.info("published %d messages in batch %d", sent, batch.batch_id)
 
-    arriving = settings.open_csv_source(spark).stream(settings.files_per_batch)
+    arriving = settings.open_csv_source(spark).stream(settings.files_per_batch, settings.batch_bytes)
     return StreamJob("publish", settings, output=settings.topic).for_each_batch(arriving, publish_batch)
 
 
-def stream_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the CSV files at a limited rate, with a stop and restart midway, and count each file's messages."""
-    backlog, topic = in_batches(spark, data_dir, CSV_FILES, batches=2), new_folder(spark, "topic")
+def stream_csv_publish(spark: SparkSession, data_dir: str, batch_bytes: int | None = None) -> DataFrame:
+    """Publish the CSV files at a limited rate, with a stop and restart midway, and count each file's messages.
+
+    A batch takes at most `batch_bytes` of the stored files, by default as many as suit the cores, and half at most.
+    """
+    backlog, topic = in_batches(spark, data_dir, CSV_FILES, 2, batch_bytes), new_folder(spark, "topic")
     settings = Settings(csv_source=backlog.path, files_per_batch=backlog.files_per_batch, topic=topic)
     start_publisher(spark, replace(settings, max_batches=1)).wait()
     start_publisher(spark, settings).wait()

@@ -58,15 +58,24 @@ def test_a_folder_topic_takes_each_delivery_once(spark, tmp_path):
     assert topic.read().count() == 6
 
 
-def test_a_partitioned_folder_topic_continues_its_offsets_in_publish_order(spark, tmp_path):
+def test_an_overflowing_number_is_told_from_a_string_by_its_own_token(spark):
+    outcomes = {
+        r'{"sale_total_price":1e999,"product_name":"Bowl \"Infinity\""}': ("Infinity", "bad_total"),
+        r'{"sale_total_price":"\u0022Infinity\u0022"}': ('"Infinity"', None),
+        r'{"sale_total_price":1e999,"sale_total_price" : "\"Infinity\""}': ('"Infinity"', None),
+        r'{"sale_total_price":"\"Infinity\"","x":"\\","sale_total_price":-1e999} "': ("-Infinity", "bad_total"),
+    }
+    assert {payload: (row.sale_total_price, row.reason) for payload, row in vetted(spark, outcomes).items()} == outcomes
+
+
+def test_a_partitioned_folder_topic_orders_by_delivery_and_invents_no_offsets(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path), partitions=2)
     topic.send(published(spark, "b", 5), "first")
     topic.send(published(spark, "a", 4), "second")
 
-    arrived = topic.read().orderBy("appended_at", "topic_partition", "msg_offset").collect()
+    arrived = topic.read().orderBy("appended_at", "topic_partition", "file_name", "row_num").collect()
     assert [f"{row.file_name}{row.row_num}" for row in arrived] == "b1 b2 b3 b4 b5 a1 a2 a3 a4".split()
-    offsets = [[row.msg_offset for row in arrived if row.topic_partition == partition] for partition in (0, 1)]
-    assert offsets == [[0, 1, 2, 3, 4], [0, 1, 2, 3]]
+    assert all(row.topic_partition in (0, 1) and row.msg_offset is None for row in arrived)
 
 
 def test_kafka_records_have_no_key_and_bring_back_payload_and_position(spark):

@@ -11,17 +11,28 @@ from pyspark.sql import functions as F
 
 from starloom import workspace
 from starloom.catalog import jobs
+from starloom.operators import balance, cooccurrence, itemsets
 from starloom.operators.balance import attach, spread
 from starloom.operators.ordered import scan_in_order
 from starloom.operators.upsert import winner_per_key
-from starloom.plans.conform import sales_from_messages, sales_from_records, star_rows
+from starloom.plans.conform import position_of, sales_from_messages, sales_from_records, star_rows
 from starloom.plans.layout import FactLayout
+from starloom.plans.upserts import upsert_fact_sales
 from starloom.reports.revenue import monthly_category_revenue
-from starloom.schema import DIM_SELLER, FACT_SALES, SALE_MESSAGES, SALE_RECORDS
+from starloom.schema import DIM_SELLER, FACT_SALES, SALE_MESSAGES, SALE_RECORDS, VERSION
 from starloom.session import session_conf
+from starloom.settings import Settings
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import read_table
-from starloom.streaming.revisions import revise_corrections, revise_price_points
+from starloom.streaming.backlog import in_batches
+from starloom.streaming.revisions import (
+    DAILY_REVENUE,
+    SALE_CORRECTIONS,
+    revise_corrections,
+    revise_daily_revenue,
+    revise_price_points,
+)
+from starloom.streaming.star_load import start_star_load
 
 ROWS = 60_000
 
@@ -89,9 +100,76 @@ def test_only_a_narrow_scan_is_spread(spark, plan_of):
     assert "Exchange" not in plan_of(spread(spark.range(9, numPartitions=9)))
 
 
-def test_a_payload_is_parsed_once(spark, sample_dir, plan_of):
+def test_a_payload_is_parsed_once_unless_a_number_field_begins_with_a_quote(spark, sample_dir, plan_of):
     facts = star_rows(sales_from_messages(read_table(spark, sample_dir, SALE_MESSAGES)), FACT_SALES)
-    assert plan_of(facts, "formatted").count("from_json(") == 1
+    always, in_doubt = re.findall(r"explode\(array\((.*?)from_json\(", plan := plan_of(facts, "formatted"))
+    assert plan.count("from_json(") == 2 and always == "" and in_doubt.startswith("CASE WHEN")
+
+
+def test_a_loaded_star_is_read_by_a_plain_filtered_scan(spark, sample_dir, plan_of):
+    backlog = in_batches(spark, sample_dir, SALE_MESSAGES, batches=3)
+    settings = Settings.for_stored_feeds(spark, sample_dir, topic=backlog.path, batch_limit=backlog.files_per_batch)
+    start_star_load(spark, settings).wait()
+    for facts in (upsert_fact_sales(spark, sample_dir), settings.open_folder(spark).read(FACT_SALES)):
+        plan = plan_of(facts.where("date_key = 20240701"), "formatted")
+        assert "EqualTo(date_key,20240701)" in plan and "Exchange" not in plan
+
+
+def test_a_larger_feed_gives_more_batches_and_not_larger_ones(spark, sample_dir, large_sample_dir):
+    batch_counts, limit = [], 500_000
+    for data_dir in (sample_dir, large_sample_dir):
+        backlog = in_batches(spark, data_dir, SALE_MESSAGES, batches=2, batch_bytes=limit)
+        sizes = sorted(
+            row.length for row in spark.read.format("binaryFile").load(backlog.path).select("length").collect()
+        )
+        assert sum(sizes[-backlog.files_per_batch :]) <= limit
+        assert spark.read.parquet(backlog.path).count() == read_table(spark, data_dir, SALE_MESSAGES).count()
+        batch_counts.append(len(sizes) / backlog.files_per_batch)
+    assert batch_counts[1] > 3 * batch_counts[0]
+
+
+def test_a_small_batch_of_daily_revenue_skips_unrelated_sales(spark, tmp_path, plan_of):
+    def batch(*sale_ids: int) -> DataFrame:
+        sales = spark.createDataFrame([(number, number) for number in sale_ids], "sale_id long, msg_offset long")
+        amounts = sales.selectExpr("*", "DATE '2024-07-01' full_date", "CAST(1 AS decimal(14, 2)) sale_total_price")
+        return amounts.withColumn(VERSION, position_of(sales))
+
+    tables = TableFolder(spark, str(tmp_path))
+    tables.commit(revise_daily_revenue(batch(*range(0, 10**7, 10**4)), tables.snapshot()))
+    revised = revise_daily_revenue(batch(0, 9_000_000, 9_000_005), tables.snapshot())
+    scans = re.findall("sale_amounts/.*\nPushedFilters: (.*)", plan_of(revised[DAILY_REVENUE], "formatted"))
+    assert scans and all(
+        "LessThanOrEqual(sale_id,0)),And(GreaterThanOrEqual(sale_id,9000000)" in scan for scan in scans
+    )
+
+
+def test_the_corrections_of_a_hot_sale_come_from_many_tasks(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(balance, "BLOCK_ROWS", 30)
+    times = ("DATE '2024-07-01' AS appended_date", "TIMESTAMP_NTZ '2024-07-01' AS appended_at")
+    totals = spark.range(400).selectExpr(*times, "1L sale_id", "0 topic_partition", "id msg_offset", "id % 2 AS total")
+    pairs = revise_corrections(totals, TableFolder(spark, str(tmp_path)).snapshot())[SALE_CORRECTIONS]
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 200 and max(per_task) < 0.15 * sum(per_task)
+
+
+@pytest.mark.parametrize("module", [cooccurrence, itemsets], ids=lambda module: module.__name__)
+def test_giant_baskets_cause_work_in_proportion_to_their_items(spark, monkeypatch, module):
+    joined = []
+
+    def counting(*arguments) -> DataFrame:
+        joined.append(balance.many_to_many(*arguments).count())
+        return balance.many_to_many(*arguments)
+
+    monkeypatch.setattr(module, "many_to_many", counting)
+    # Each of 6,000 widely spaced items lies in two of four giant baskets, and in a short one with a stranger.
+    baskets = "explode(array(id % 2, 2 + id % 2, 10 + id DIV 2)) AS basket"
+    members = spark.range(6000).selectExpr("id * 1000 AS item", baskets)
+    members = members.withColumn("basket_size", F.expr("IF(basket < 10, 3000, 2)"))
+    if module is itemsets:
+        assert itemsets.frequent_itemsets(members, min_baskets=3).isEmpty()
+    else:
+        assert cooccurrence.neighbour_counts(members).groupBy("neighbour_count").count().collect() == [(3000, 6000)]
+    assert 0 < sum(joined) <= members.count()
 
 
 def test_scans_read_only_the_columns_they_need(spark, sample_dir, plan_of):

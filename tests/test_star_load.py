@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -22,6 +23,7 @@ from starloom.plans.setup import copy_of_star
 from starloom.quality.integrity import UnsoundStarError, require_sound_star
 from starloom.reports.partners import seller_ranking
 from starloom.schema import (
+    CSV_FILES,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -32,6 +34,7 @@ from starloom.schema import (
     REJECTED_SALES,
     SALE_MESSAGES,
     STAR_TABLES,
+    Table,
 )
 from starloom.settings import Settings
 from starloom.sinks.database import StarDatabase, embedded_database
@@ -40,9 +43,9 @@ from starloom.sources.tables import open_tables
 from starloom.streaming.archive import start_archiver
 from starloom.streaming.end_to_end import broker_star_load, csv_to_star_load, running_live
 from starloom.streaming.progress import stream_load_progress
-from starloom.streaming.star_load import start_star_load, stream_star_load
+from starloom.streaming.star_load import offset_order_lineage, start_star_load, stream_star_load
 from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
-from tests.handmade import awkward_tables, deliver, fact, message, write_files, write_tables
+from tests.handmade import awkward_tables, deliver, fact, message, write_files, write_parquet, write_tables
 
 # On an empty star, the SQL of each of these jobs states one table after a load.
 STATED_BY = {
@@ -124,6 +127,68 @@ def test_a_bad_message_halts_every_run_until_it_may_be_set_aside(spark, settings
     assert rejected.collect() == [(2, "bad_total", message(2, poison)["payload"])]
 
 
+@pytest.mark.parametrize("batch_limit", [1, 2, 0])
+def test_a_strict_load_halts_at_the_first_bad_message_of_the_whole_topic(spark, tmp_path, batch_limit):
+    settings = Settings(topic=tmp_path / "topic", target=tmp_path / "star", batch_limit=batch_limit)
+    for offsets in ((1, 4), (3,), (2,)):
+        deliver(tmp_path / "topic", [message(offset, "{" if offset == 3 else {"id": offset}) for offset in offsets])
+    for interval in ("", "0 seconds"):
+        with pytest.raises(BadMessageError, match="msg_offset=3"):
+            load(spark, replace(settings, interval=interval))
+        assert column(settings.open_folder(spark), FACT_SALES, "sale_id") == [1, 2]
+    assert column(load(spark, replace(settings, on_bad_message="quarantine")), FACT_SALES, "sale_id") == [1, 2, 4]
+    assert column(load(spark, settings, [message(5, {"id": 5})]), FACT_SALES, "sale_id") == [1, 2, 4, 5]
+
+
+def test_in_offset_order_a_clock_that_steps_back_does_not_count(spark, settings):
+    late_by_clock = message(1, {"sale_quantity": 1}, partition=1, seconds=9)
+    late_by_offset = message(2, {"sale_quantity": 2})
+    star = load(spark, replace(settings, latest_by="offset", batch_limit=1), [late_by_offset], [late_by_clock])
+    assert column(star, FACT_SALES, "sale_quantity") == [2]
+
+
+def test_lineage_reads_containers_as_empty_and_booleans_as_numbers(spark, tmp_path):
+    values = {"stream_sale_id": True, "sale_quantity": [7], "sale_total_price": True, "store_name": {"a": "b"}}
+    strings = {
+        "id": "true", "sale_quantity": "[7]", "sale_total_price": "true", "store_name": "{}", "store_phone": False
+    }
+    lineage = offset_order_lineage(
+        spark, write_tables(tmp_path, sale_messages=[message(1, values), message(2, strings)])
+    )
+    assert sorted(row[1:] for row in lineage.where("table_name IN ('fact_sales', 'dim_store')").collect()) == [
+        ("0", 0, 2, 0, 0),
+        ("1", 0, 1, None, 1),
+        ("{}|false|", 0, 2, None, None),
+        ("||", 0, 1, None, None),
+    ]
+
+
+def test_text_with_a_nul_is_set_aside_where_the_database_cannot_store_it(spark, database):
+    assert not StarDatabase(spark, "jdbc:postgresql://unused/sales").stores_nul
+    database.stores_nul = False
+    database.create([*STAR_TABLES, REJECTED_SALES])
+    messages = [message(1, {"id": 1}), message(2, {"id": 2, "store_city": "a\0b"}), message(3, "\0")]
+    load_messages(spark.createDataFrame(messages, SALE_MESSAGES.ddl), database, "quarantine")
+    assert column(database, FACT_SALES, "sale_id") == [1]
+    assert column(database, REJECTED_SALES, "reason") == ["nul_character", "not_an_object"]
+    assert all("\0" not in payload and r"\u0000" in payload for payload in column(database, REJECTED_SALES, "payload"))
+
+
+def test_the_statements_for_postgresql(spark):
+    postgresql = StarDatabase(spark, "jdbc:postgresql://unused/sales")
+    table, *indexes = postgresql.create_statements(FACT_SALES)
+    assert table.startswith("CREATE TABLE fact_sales (sale_id BIGINT NOT NULL, date_key BIGINT NOT NULL, ")
+    assert "store_key VARCHAR(512) NOT NULL" in table and table.count("FOREIGN KEY") == 6
+    assert "sale_total_price NUMERIC(14, 2), row_version BYTEA, PRIMARY KEY (sale_id)" in table
+    assert indexes == [f"CREATE INDEX sales_by_{name} ON fact_sales ({name})" for name in ("date_key", "customer_id")]
+    assert postgresql.merge_statement(Table("notes", {"id": "bigint", "note": "string"}, key=("id",)), "stage") == (
+        "MERGE INTO notes stored USING stage staged ON stored.id = staged.id "
+        "WHEN MATCHED AND (stored.row_version IS NULL OR stored.row_version < staged.row_version) "
+        "THEN UPDATE SET note = staged.note, row_version = staged.row_version "
+        "WHEN NOT MATCHED THEN INSERT (id, note, row_version) VALUES (staged.id, staged.note, staged.row_version)"
+    )
+
+
 def test_a_batch_that_was_committed_but_not_acknowledged_is_not_applied_again(spark, tmp_path):
     settings = Settings(topic=tmp_path / "topic", target=tmp_path / "star")
     committed = load(spark, settings, [message(1, {"id": "1"})])
@@ -178,8 +243,21 @@ def test_a_live_flow_picks_up_new_files(spark, tmp_path, latest_by, total):
     assert column(settings.open_folder(spark), FACT_SALES, "sale_total_price") == [Decimal(total)]
 
 
-def test_the_live_flow_over_one_delivery_equals_the_flow_in_file_order(spark, awkward_dir):
-    assert_matches_sql(broker_star_load(spark, awkward_dir), crosscheck_sql(csv_to_star_load), awkward_dir)
+def test_the_live_flow_takes_several_deliveries_and_the_later_one_wins(spark, tmp_path):
+    editions = [
+        {"file_name": f"MOCK_DATA (1) v{n}.csv", "content": f"id,sale_quantity\n1,0\n1,{n}\n"} for n in (3, 2, 1)
+    ]
+    for place, edition in enumerate(editions):
+        write_parquet(path := tmp_path / "csv_files.parquet" / f"{place}.parquet", CSV_FILES, [edition])
+        os.utime(path, (place + 1, place + 1))
+    assert [row.sale_quantity for row in broker_star_load(spark, str(tmp_path), f"{tmp_path}/topic").collect()] == [1]
+    assert len(list(tmp_path.glob("topic/batch-*"))) == 3
+    assert [row.sale_quantity for row in csv_to_star_load(spark, str(tmp_path)).collect()] == [3]
+
+
+def test_the_live_flow_loads_every_sale_of_the_flow_in_file_order(spark, awkward_dir):
+    sale_ids = f"SELECT sale_id FROM ({crosscheck_sql(csv_to_star_load)})"
+    assert_matches_sql(broker_star_load(spark, awkward_dir).select("sale_id"), sale_ids, awkward_dir)
 
 
 def test_the_star_can_be_rebuilt_from_the_archive(spark, awkward_dir, tmp_path):
