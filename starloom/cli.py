@@ -7,19 +7,25 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import jobs
+from starloom.ingest.export import export_star
 from starloom.ingest.publisher import publish
 from starloom.plans.backfill import backfill
 from starloom.plans.load import BadMessageError
+from starloom.plans.migration import copy_to_database
 from starloom.plans.repair import add_missing_members
+from starloom.plans.retention import move_old_sales
 from starloom.plans.setup import take_over
 from starloom.quality.integrity import UnsoundStarError, require_sound_star
 from starloom.schema import REJECTED_SALES, SALE_RECORDS, STAR_TABLES
 from starloom.session import build_session
 from starloom.settings import ENVIRONMENT_PREFIX, Settings, SettingsError
+from starloom.sinks.database import StarDatabase
+from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import open_tables
 from starloom.streaming import monitors, revisions
 from starloom.streaming.archive import start_archiver
@@ -41,9 +47,12 @@ VIEWS = {
 
 def _setup(spark: SparkSession, settings: Settings, stored_star: str | None) -> None:
     """Create the star's tables at the target unless they exist."""
-    if stored_star:
-        take_over(settings.open_folder(spark), open_tables(spark, stored_star))
-    settings.open_target(spark).create([*STAR_TABLES, REJECTED_SALES])
+    star = settings.open_target(spark)
+    if stored_star and isinstance(star, StarDatabase):
+        copy_to_database(open_tables(spark, stored_star), star)
+    elif stored_star:
+        take_over(star, open_tables(spark, stored_star))
+    star.create([*STAR_TABLES, REJECTED_SALES])
 
 
 def _publish(spark: SparkSession, settings: Settings) -> None:
@@ -68,7 +77,9 @@ def _flow(spark: SparkSession, settings: Settings) -> None:
 
 def _backfill(spark: SparkSession, settings: Settings, records: str) -> None:
     """Merge a Parquet table of landed records into the star in one commit."""
-    _show(backfill(spark.read.schema(SALE_RECORDS.ddl).parquet(records), settings.open_folder(spark)))
+    star = settings.open_target(spark)
+    star.create([*STAR_TABLES, REJECTED_SALES])
+    _show(backfill(spark.read.schema(SALE_RECORDS.ddl).parquet(records), star))
 
 
 def _archive(spark: SparkSession, settings: Settings) -> None:
@@ -88,7 +99,7 @@ def _newcomers(spark: SparkSession, settings: Settings, star: str) -> None:
 
 def _progress(spark: SparkSession, settings: Settings) -> None:
     """Show the load's latest commits and its backlog."""
-    _show(load_progress(settings.open_folder(spark), settings.open_topic(spark)).orderBy("commit_num", ascending=False))
+    _show(load_progress(settings.open_target(spark), settings.open_topic(spark)).orderBy("commit_num", ascending=False))
 
 
 def _check(spark: SparkSession, settings: Settings) -> None:
@@ -99,17 +110,27 @@ def _check(spark: SparkSession, settings: Settings) -> None:
 
 def _repair(spark: SparkSession, settings: Settings) -> None:
     """Add a placeholder for every member that a fact names and the star lacks."""
-    add_missing_members(settings.open_folder(spark))
+    add_missing_members(settings.open_target(spark))
 
 
 def _compact(spark: SparkSession, settings: Settings) -> None:
     """Merge each table into one Parquet folder, and list the folders that are no longer needed."""
     star = settings.open_folder(spark)
-    star.compact([*STAR_TABLES, REJECTED_SALES])
+    star.compact([*STAR_TABLES, REJECTED_SALES], whole=True)
     for folder in star.obsolete_layers():
         print(folder)
 
 
+def _retire(spark: SparkSession, settings: Settings, archive: str, before: date) -> None:
+    """Move the sales before a date, and the members that only they need, to an archive star."""
+    move_old_sales(settings.open_folder(spark), TableFolder(spark, archive), before)
+
+
+def _export(spark: SparkSession, settings: Settings, folder: str) -> None:
+    """Write the star as CSV files that `publish` accepts."""
+    export_star(settings.open_target(spark).snapshot(), folder)
+
+
 def _job(spark: SparkSession, settings: Settings, job: str, tables: str | None, output: str | None) -> None:
     """Run a report, check, model or drill by name."""
     result = jobs()[job](spark, tables or settings.target)
@@ -152,6 +173,10 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_publish, _watch, _load, _flow, _archive, _progress, _check, _repair, _compact):
         command(run)
     command(_backfill).add_argument("records", help="Parquet table with file_name, row_num and the 50 fields")
+    command(_export).add_argument("folder", help="folder for the CSV files")
+    retire = command(_retire)
+    retire.add_argument("archive", help="folder of the archive star")
+    retire.add_argument("before", type=date.fromisoformat, help="the first day to keep, such as 2022-01-01")
     command(_view).add_argument("view", choices=VIEWS)
     command(_newcomers).add_argument("star", help="folder of the star whose members are known")
 

@@ -2,29 +2,53 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.compare import compare_stars
-from starloom.plans.conform import sales_from_records
+from starloom.plans.compare import compare_stars, count_rows, upserted_between
+from starloom.plans.conform import sales_from_records, star_rows
 from starloom.plans.load import OnBadMessage, load_sales
 from starloom.plans.setup import copy_of_star
-from starloom.schema import SALE_RECORDS
+from starloom.schema import SALE_RECORDS, STAR_TABLES, Table
+from starloom.sinks.database import StarDatabase
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import read_table
+from starloom.workspace import materialize
+
+
+@dataclass(frozen=True)
+class _Extract:
+    """A copy of the rows of a database that some sales name. A database keeps no snapshots to compare."""
+
+    tables: dict[Table, DataFrame]
+
+    @classmethod
+    def of(cls, star: StarDatabase, sales: DataFrame) -> _Extract:
+        named = {table: star.read(table).join(star_rows(sales, table), [*table.key], "semi") for table in STAR_TABLES}
+        return cls({table: materialize(rows, table.name) for table, rows in named.items()})
+
+    def read(self, table: Table) -> DataFrame:
+        return self.tables[table]
 
 
-def backfill(records: DataFrame, star: TableFolder) -> DataFrame:
+def backfill(records: DataFrame, star: TableFolder | StarDatabase) -> DataFrame:
     """Merge records into all seven tables in one commit, and account for every key of every table.
 
     Records with an unstorable total go to `rejected_sales`. A key is inserted, changed, confirmed
     (named by a record but left equal) or untouched. Running the backfill again changes no row.
     """
-    before = star.snapshot()
-    load_sales(sales_from_records(records), star, OnBadMessage.QUARANTINE)
-    after = star.snapshot()
-    named_keys = ", ".join(f"'{table}', {keys}L" for table, keys in after.rows_written.items())
+    sales, is_folder = sales_from_records(records), isinstance(star, TableFolder)
+    before = star.snapshot() if is_folder else _Extract.of(star, sales)
+    rows_written = load_sales(sales, star, OnBadMessage.QUARANTINE)
+    if is_folder:
+        changes = upserted_between(before, star.snapshot())
+    else:
+        sizes = materialize(count_rows(star, "rows_after"), "table-sizes")
+        changes = compare_stars(before, _Extract.of(star, sales)).drop("rows_after").join(sizes, "table_name")
+    named_keys = ", ".join(f"'{table}', {keys}L" for table, keys in rows_written.items())
     named = f"map({named_keys})[table_name]"
-    return compare_stars(before, after).selectExpr(
+    return changes.selectExpr(
         "table_name",
         "rows_inserted",
         "rows_changed",

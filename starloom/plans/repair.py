@@ -11,7 +11,9 @@ from starloom.plans.conform import position_of
 from starloom.plans.setup import copy_of_star
 from starloom.quality.integrity import missing_members
 from starloom.schema import DIM_DATE, DIMENSIONS, VERSION, StarTable
+from starloom.sinks.database import StarDatabase
 from starloom.sinks.table_folder import TableFolder
+from starloom.sinks.target import UnitOfWork
 from starloom.sources.tables import Tables
 from starloom.workspace import materialize
 
@@ -23,18 +25,19 @@ def _placeholders(missing: DataFrame, dimension: StarTable, star: Tables) -> Dat
         days = keys.select(dates.date_of_key(F.col(key)).alias("full_date")).where("full_date IS NOT NULL")
         rows = days.join(star.read(DIM_DATE), "full_date", "left_anti").withColumns(dates.calendar_columns("full_date"))
     else:
-        rows = keys.selectExpr(key, *(f"NULL AS {name}" for name in dimension.attributes))
+        nulls = (f"CAST(NULL AS {dimension.columns[name]}) AS {name}" for name in dimension.attributes)
+        rows = keys.selectExpr(key, *nulls)
     return rows.withColumn(VERSION, position_of(rows))
 
 
-def add_missing_members(star: TableFolder) -> None:
+def add_missing_members(star: TableFolder | StarDatabase) -> None:
     """Give every key that facts name and a dimension lacks a row of nulls, which the next record about it replaces.
 
     A date is filled in from its key. One whose key spells no day, or a day that is already stored, stays missing.
     """
-    with star.transaction() as transaction:
-        missing = materialize(missing_members(transaction.base), "missing-members")
-        transaction.upsert({table: _placeholders(missing, table, transaction.base) for table in DIMENSIONS})
+    stored = star.snapshot()
+    missing = materialize(missing_members(stored), "missing-members")
+    star.commit({table: _placeholders(missing, table, stored) for table in DIMENSIONS}, UnitOfWork())
 
 
 def infer_missing_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

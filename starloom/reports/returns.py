@@ -20,6 +20,7 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sales are ordered by date and id. Those without a known date, customer or product are left out.
     Each return is given the number of purchases before it, which turns the search into a join on that number.
+    Several returns may name one purchase; `is_overdrawn` marks those by which more is refunded than was paid.
     """
     sales = dated_sales(open_tables(spark, data_dir)).where(is_known("customer_id") & is_known("product_id"))
     sales = sales.selectExpr("sale_id", *_BOUGHT, "full_date", "sale_total_price AS total").where("total != 0")
@@ -28,10 +29,10 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(concerned, "returned"),
         _BOUGHT,
         ["full_date", "sale_id"],
-        running={"purchase_num": F.expr("CAST(total > 0 AS int)")},
+        running={"purchase_num": F.expr("CAST(total > 0 AS int)"), "refunded": F.expr("greatest(-total, 0)")},
     )
     purchases = numbered.where("total > 0").select(
-        *_BOUGHT, "purchase_num", F.struct("sale_id", "full_date", "total").alias("purchase")
+        *_BOUGHT, "purchase_num", F.struct("sale_id", "full_date", "total", "refunded").alias("purchase")
     )
     return attach(numbered.where("total < 0"), purchases, [*_BOUGHT, "purchase_num"], "left").selectExpr(
         "sale_id",
@@ -41,4 +42,5 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase.sale_id AS purchase_sale_id",
         "purchase.total AS purchase_total",
         "datediff(full_date, purchase.full_date) AS days_kept",
+        "refunded - purchase.refunded > purchase.total AS is_overdrawn",
     )

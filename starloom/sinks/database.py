@@ -7,6 +7,7 @@ that runs the job. The SQL is standard: it needs PostgreSQL 15 or later, or Apac
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -14,17 +15,20 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.upsert import winner_per_key
 from starloom.schema import DIM_DATE, DIMENSIONS, FACT_SALES, VERSION, Table
 from starloom.session import side_by_side
 from starloom.sinks.dialects import Dialect, dialect_of, sortable_bytes
-from starloom.sinks.target import MicroBatch, UnitOfWork
+from starloom.sinks.target import HISTORY_SCHEMA, MicroBatch, UnitOfWork
 from starloom.workspace import is_single_machine
 
 JDBC_SCHEME = "jdbc:"
+DEFAULT_CONNECTIONS = 8
 
 _LEDGER = "load_batches"
+_HISTORY = "load_history"
 _INDEXED_FACT_COLUMNS = ("date_key", "customer_id")
 
 
@@ -53,11 +57,14 @@ class _Transaction:
 class StarDatabase:
     """The star behind a JDBC URL. Each table is read and written over at most `connections` connections."""
 
-    def __init__(self, spark: SparkSession, url: str, user: str = "", password: str = "", connections: int = 8) -> None:
+    def __init__(
+        self, spark: SparkSession, url: str, user: str = "", password: str = "", connections: int = DEFAULT_CONNECTIONS
+    ) -> None:
         self.spark = spark
         self.url = url
         self.connections = connections
         self.dialect: Dialect = dialect_of(url)
+        self.stores_nul = self.dialect.stores_nul
         self._credentials = {name: value for name, value in (("user", user), ("password", password)) if value}
 
     def create(self, tables: Collection[Table]) -> None:
@@ -65,7 +72,7 @@ class StarDatabase:
         with self._transaction() as sql:
             for table in _facts_last(tables):
                 if not sql.has_column(table.name, table.key[0]):
-                    for statement in self._create_statements(table):
+                    for statement in self.create_statements(table):
                         sql.execute(statement)
                 elif not table.first_wins and not sql.has_column(table.name, VERSION):
                     sql.execute(f"ALTER TABLE {table.name} ADD COLUMN {VERSION} {self.dialect.binary}")
@@ -74,22 +81,42 @@ class StarDatabase:
                     f"CREATE TABLE {_LEDGER} (stream_id VARCHAR(64) NOT NULL, batch_id BIGINT NOT NULL, "
                     "input_rows BIGINT NOT NULL, PRIMARY KEY (stream_id, batch_id))"
                 )
+            if not sql.has_column(_HISTORY, "details"):
+                sql.execute(f"CREATE TABLE {_HISTORY} (commit_num BIGINT PRIMARY KEY, details VARCHAR(4000) NOT NULL)")
 
     def has_applied(self, batch: MicroBatch) -> bool:
         condition = f"stream_id = {_quoted(batch.stream_id)} AND batch_id = {batch.batch_id:d}"
         with self._transaction() as sql:
             return sql.numbers(f"SELECT COUNT(*) FROM {_LEDGER} WHERE {condition}") != [0]
 
-    def commit(self, changes: Mapping[Table, DataFrame], work: UnitOfWork) -> None:
-        """Upsert rows into several tables in one transaction, which any error rolls back."""
+    def commit(
+        self, changes: Mapping[Table, DataFrame], work: UnitOfWork, replacing: Collection[Table] = ()
+    ) -> Mapping[str, int]:
+        """Upsert rows into several tables in one transaction, which any error rolls back, and count the keys.
+
+        The tables in `replacing` lose their former rows.
+        """
         with self._staging_tables(changes) as stages:
-            side_by_side(self.spark, [partial(self._stage, table, changes[table], stages[table]) for table in changes])
+            staging = [partial(self._stage, table, changes[table], stages[table]) for table in changes]
+            rows_written = dict(zip((table.name for table in changes), side_by_side(self.spark, staging)))
             with self._transaction() as sql:
+                for table in replacing:
+                    sql.execute(f"DELETE FROM {table.name}")
                 for table in _facts_last(changes):
-                    sql.execute(self._merge_statement(table, stages[table]))
+                    sql.execute(self.merge_statement(table, stages[table]))
                 if work.batch:
                     values = f"{_quoted(work.batch.stream_id)}, {work.batch.batch_id:d}, {work.input_rows:d}"
                     sql.execute(f"INSERT INTO {_LEDGER} VALUES ({values})")
+                commit_num = sql.numbers(f"SELECT MAX(commit_num) FROM {_HISTORY}")[0] + 1
+                details = _quoted(json.dumps(work.as_history(commit_num, rows_written)))
+                sql.execute(f"INSERT INTO {_HISTORY} VALUES ({commit_num}, {details})")
+        return rows_written
+
+    def history(self) -> DataFrame:
+        """One row per commit: the batch it completed, when, how long it took, and rows in and out."""
+        noted = self.spark.read.jdbc(self.url, _HISTORY, properties=self._credentials)
+        commits = noted.select(F.from_json("details", HISTORY_SCHEMA).alias("noted")).select("noted.*")
+        return commits.withColumn("committed_at", F.timestamp_seconds("committed_at"))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. One with a numeric key is read in parallel, by key range."""
@@ -134,14 +161,16 @@ class StarDatabase:
                 for stage in stages.values():
                     sql.execute(f"DROP TABLE {stage}")
 
-    def _stage(self, table: Table, rows: DataFrame, stage: str) -> None:
+    def _stage(self, table: Table, rows: DataFrame, stage: str) -> int:
+        """Copy each key's winning row to a staging table, and return their number."""
         (key,) = table.key
         winners = winner_per_key(rows, table.key, VERSION if VERSION in rows.columns else key, table.first_wins)
         stored = [f"{self.dialect.storage(table, name).save} AS {name}" for name in table.columns]
         if not table.first_wins:
             stored.append(f"{sortable_bytes(VERSION)} AS {VERSION}")
-        options = {"batchsize": "5000", "numPartitions": str(self.connections), **self._credentials}
-        winners.selectExpr(*stored).write.jdbc(self.url, stage, "append", options)
+        # The writer's own limit would coalesce, and so leave the choice of winners to that few tasks as well.
+        dealt = winners.selectExpr(*stored).repartition(self.connections if self.dialect.inserts_in_parallel else 1)
+        dealt.write.jdbc(self.url, stage, "append", {"batchsize": "5000", **self._credentials})
 
         # A task whose executor is lost just after its insert runs again, and leaves its rows twice.
         with self._transaction() as sql:
@@ -151,12 +180,14 @@ class StarDatabase:
                     f"DELETE FROM {stage} WHERE EXISTS (SELECT 1 FROM {stage} twin "
                     f"WHERE twin.{key} = {stage}.{key} AND twin.stage_row < {stage}.stage_row)"
                 )
+        return staged_keys
 
     def _stored_types(self, table: Table) -> dict[str, str]:
         types = {name: self.dialect.storage(table, name).sql_type for name in table.columns}
         return types if table.first_wins else types | {VERSION: self.dialect.binary}
 
-    def _create_statements(self, table: Table) -> list[str]:
+    def create_statements(self, table: Table) -> list[str]:
+        """The SQL that creates a table with its keys and indexes."""
         parts = [
             f"{name} {kind}{' NOT NULL' if name in table.required else ''}"
             for name, kind in self._stored_types(table).items()
@@ -170,7 +201,8 @@ class StarDatabase:
             indexes = [f"CREATE INDEX sales_by_{name} ON {table.name} ({name})" for name in _INDEXED_FACT_COLUMNS]
         return [f"CREATE TABLE {table.name} ({', '.join(parts)})", *indexes]
 
-    def _merge_statement(self, table: Table, stage: str) -> str:
+    def merge_statement(self, table: Table, stage: str) -> str:
+        """The SQL that merges a staging table into its table."""
         (key,), columns = table.key, list(self._stored_types(table))
         clauses = [f"MERGE INTO {table.name} stored USING {stage} staged ON stored.{key} = staged.{key}"]
         if not table.first_wins:

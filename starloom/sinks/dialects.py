@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from starloom.schema import AMOUNT_TYPE, POSITION_COLUMNS, POSITION_TYPE, Table
+from starloom.schema import AMOUNT_TYPE, ARRIVAL_ORDER, POSITION_TYPE, PUBLISH_ORDER, Table
 
 _EXACT_TIMES = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
@@ -27,6 +27,8 @@ class Dialect:
     types: Mapping[str, Storage]
     text_key: Storage
     binary: str
+    stores_nul: bool = True
+    inserts_in_parallel: bool = True
 
     def storage(self, table: Table, column: str) -> Storage:
         kind = table.columns[column]
@@ -49,6 +51,7 @@ POSTGRESQL = Dialect(
     _STANDARD_TYPES | {"string": Storage("TEXT"), "double": Storage("DOUBLE PRECISION"), "date": Storage("DATE")},
     text_key=Storage("VARCHAR(512)"),
     binary="BYTEA",
+    stores_nul=False,
 )
 
 DERBY = Dialect(
@@ -63,6 +66,8 @@ DERBY = Dialect(
     # Derby ignores trailing spaces when it compares text, so keys get a closing mark. It counts UTF-16 units.
     text_key=Storage("VARCHAR(1025)", "concat({0}, '.')", "substring({0}, 1, length({0}) - 1)"),
     binary="VARCHAR(2048) FOR BIT DATA",
+    # Derby fails, instead of waiting, when several connections draw a table's row numbers at once.
+    inserts_in_parallel=False,
 )
 
 _DIALECTS = {"jdbc:postgresql:": POSTGRESQL, "jdbc:derby:": DERBY}
@@ -92,4 +97,7 @@ def sortable_bytes(position: str) -> str:
             encoded = number(value)
         return f"coalesce(concat(X'01', {encoded}), X'00')"
 
-    return f"concat({', '.join(part(f'{position}.{name}', kind) for name, kind in POSITION_COLUMNS.items())})"
+    # A missing sequence takes no byte; the mark of a present one sorts after the first byte of every other part.
+    sequence = f"coalesce(concat(X'02', {number(f'{position}.sequence')}), X'')"
+    others = (part(f"{position}.{name}", kind) for name, kind in (ARRIVAL_ORDER | PUBLISH_ORDER).items())
+    return f"concat({sequence}, {', '.join(others)})"

@@ -7,6 +7,7 @@ import pytest
 from starloom.cli import main
 from starloom.schema import FACT_SALES, SALE_RECORDS
 from starloom.settings import Settings, SettingsError
+from starloom.sinks.database import embedded_database
 from starloom.sources.tables import open_tables, table_path
 from starloom.streaming.monitors import NEW_MEMBERS
 from tests.handmade import deliver, fact, message, write_files, write_tables
@@ -55,6 +56,22 @@ def test_a_stored_star_is_taken_over_backfilled_and_repaired(spark, tmp_path):
     assert {row.sale_id for row in open_tables(spark, str(target)).read(FACT_SALES).collect()} == {1, 2_000_005}
 
 
+def test_a_database_is_set_up_backfilled_loaded_and_asked_for_progress(spark, tmp_path, capsys):
+    records = [{"file_name": "a (2).csv", "row_num": 1, "id": "5"}]
+    stored = {
+        "dim_seller": [{"seller_id": 0, "country": "old"}, {"seller_id": 9}], "dim_customer": [{"customer_id": 0}]
+    }
+    tables = write_tables(tmp_path, sale_records=records, **stored)
+    deliver(tmp_path / "topic", [message(offset, {"id": offset}) for offset in (1, 2, 3)])
+    with embedded_database(spark) as url:
+        backfill = ("backfill", table_path(tables, SALE_RECORDS))
+        for command in (("setup", "--stored-star", tables), backfill, ["load"], ["repair"], ["check"], ["progress"]):
+            assert run(*command, "--target", url, "--topic", tmp_path / "topic") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(row in shown for row in ("dim_seller|0|1|0|1|2|", "dim_customer|0|0|1|0|1|", "fact_sales|1|0|0|0|1|"))
+    assert "|3|1|1|1|1|1|1|3|0|" in shown
+
+
 def test_a_view_of_new_members_is_kept_against_a_stored_star(spark, tmp_path):
     tables = write_tables(tmp_path, dim_customer=[{"customer_id": 0}], dim_seller=[{"seller_id": 0}])
     deliver(tmp_path / "topic", [message(1, {})])
