@@ -1,8 +1,8 @@
 """The exact groups of documents whose word shingles are alike, by T-occurrence search in a sharded inverted index.
 
 1. A shingle that one document alone holds has no list worth searching. Documents with too few others drop out.
-2. The rest are sorted by their smallest shingle, which most similar documents share, and cut into shards of bounded
-   size. Each shard is searched for its own documents. Equal sets are indexed once.
+2. The rest are dealt to shards of bounded size by their smallest shingle, which most similar documents share; a
+   frequent one is salted. Each shard is searched for its own documents. Equal sets are indexed once.
 3. A document then visits other shards. Any set similar to it stands in one of its shortest lists, so it visits only
    shards in which those lists have an entry of another group: first just the leading shard of each list, which joins
    up a huge group at linear cost, and then all that remain.
@@ -13,17 +13,16 @@ n squared. No link that would join two groups is skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import derive_columns, gather, list_array, lists_of, offsets_of, ranges, slices
+from starloom.llm.batches import derive_columns, list_array, lists_of, offsets_of, ranges
 from starloom.llm.divide_skip import InvertedIndex
 from starloom.llm.graph import components
 from starloom.llm.occurrences import Shared, occurrences
@@ -71,12 +70,12 @@ def _later_members(documents: DataFrame, shingle_words: int, percent: int) -> Da
     # Only a set without shingles of its own can equal another.
     digest = "struct(shingles[0] AS head, xxhash64(shingles) AS whole, IF(size(shingles) < size, doc_id, NULL) AS own)"
     sets = stage(hopeful.withColumn("digest", F.expr(digest)), "sets")
-    first = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = attach(sets.select("digest", "doc_id"), first, ["digest"]).where("doc_id > first")
+    distinct = stage(sets.groupBy("digest", "size").agg(F.min("doc_id").alias("first")), "distinct-sets")
+    copies = attach(sets.drop("shingles"), distinct, ["digest", "size"]).where("doc_id > first")
     copies = stage(copies.select("doc_id", "first"), "copies")
 
-    distinct = sets.join(copies, "doc_id", "left_anti").orderBy("digest").select("doc_id", "size", "shingles")
-    shards = stage(distinct.mapInArrow(partial(_search_at_home, percent=percent), _SHARDS), "shards")
+    at_home = sets.drop("digest").join(_homes(distinct), "doc_id").groupBy("shard")
+    shards = stage(at_home.applyInArrow(lambda shard: _search_at_home(shard, percent), _SHARDS), "shards")
     links = copies.union(shards.where("doc_id != component").select("doc_id", "component"))
     for leaders_only in (True, False):
         shards = stage(_still_open(shards, percent), "open")
@@ -125,26 +124,30 @@ def _columns(rows: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return np.split(shingles, offsets[1:-1]), rows["size"].to_numpy()
 
 
-def _search_at_home(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's documents into shards, and give each document the smallest id it is connected to in its shard."""
-    step = SHARD_SHINGLES // (4 * _DOCUMENT_WEIGHT) + 1
-    short = (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
-    pieces = (piece for batch in short for piece in slices(batch, "shingles", SHARD_SHINGLES // 4))
+def _shardfuls() -> Column:
+    """The number of shards that a group of documents fills."""
+    return F.ceil(F.sum(F.col("size") + _DOCUMENT_WEIGHT) / SHARD_SHINGLES)
 
-    def weight(piece: pa.RecordBatch) -> int:
-        return len(piece["shingles"].flatten()) + _DOCUMENT_WEIGHT * len(piece)
 
-    for shard in map(pa.Table.from_batches, gather(pieces, weight, SHARD_SHINGLES)):
-        sets, sizes = _columns(shard)
-        index, groups = InvertedIndex(sets, sizes, percent), shard["doc_id"].to_numpy().copy()
-        earlier = np.zeros(len(shard), bool)
-        for member, shingles in enumerate(sets):
-            if found := index.similar(shingles, sizes[member], earlier, groups):
-                joined = groups[[member, *found]]
-                groups[np.isin(groups, joined)] = joined.min()
-            earlier[member] = True
-        named = shard.append_column("shard", pa.array(np.full(len(shard), groups.min())))
-        yield from named.append_column("component", pa.array(groups)).to_batches()
+def _homes(distinct: DataFrame) -> DataFrame:
+    """The `shard` that indexes each distinct set, by the `doc_id` of its first holder."""
+    shards = max(distinct.agg(_shardfuls()).first()[0] or 0, distinct.sparkSession.sparkContext.defaultParallelism)
+    sets = distinct.selectExpr("first AS doc_id", "size", "digest.head")
+    salted = attach(sets, sets.groupBy("head").agg(_shardfuls().alias("salts")), ["head"])
+    return salted.selectExpr("doc_id", f"pmod(xxhash64(head, pmod(xxhash64(doc_id), salts)), {shards}) AS shard")
+
+
+def _search_at_home(shard: pa.Table, percent: int) -> pa.Table:
+    """Add the smallest id that each document is connected to within its shard."""
+    sets, sizes = _columns(shard)
+    index, groups = InvertedIndex(sets, sizes, percent), shard["doc_id"].to_numpy().copy()
+    earlier = np.zeros(len(shard), bool)
+    for member, shingles in enumerate(sets):
+        if found := index.similar(shingles, sizes[member], earlier, groups):
+            joined = groups[[member, *found]]
+            groups[np.isin(groups, joined)] = joined.min()
+        earlier[member] = True
+    return shard.append_column("component", pa.array(groups))
 
 
 def _still_open(shards: DataFrame, percent: int) -> DataFrame:
@@ -174,8 +177,7 @@ def _search_abroad(shards: DataFrame, visits: DataFrame, percent: int) -> DataFr
     """Links between components. A shard with many visitors is copied, so that each copy gets a shardful of them."""
     columns = ["shard", "component", "size", "shingles"]
     visitors = stage(visits.join(shards.drop("shard"), "doc_id").select("doc_id", *columns), "visitors")
-    load = F.sum(F.col("size") + _DOCUMENT_WEIGHT) / SHARD_SHINGLES
-    copies = visitors.groupBy("shard").agg(F.ceil(load).alias("copies"))
+    copies = visitors.groupBy("shard").agg(_shardfuls().alias("copies"))
     rows = visitors.withColumn("visitor", F.lit(True)).union(shards.select("doc_id", *columns, F.lit(False)))
     copy = F.expr("explode(IF(visitor, array(pmod(xxhash64(doc_id), copies)), sequence(0, copies - 1)))")
 
