@@ -9,10 +9,9 @@ from starloom.functions import measures
 from starloom.operators.upsert import pair_by_key, winner_per_key
 from starloom.plans.conform import loadable, position_of, sales_from_records
 from starloom.schema import DIM_DATE, FACT_SALES, REVENUE_TYPE, SALE_RECORDS, Table
-from starloom.session import cached
 from starloom.sinks.table_folder import TableFolder
 from starloom.sources.tables import Tables, open_tables, read_table
-from starloom.workspace import new_folder
+from starloom.workspace import materialize, new_folder
 
 # Facts whose date is missing from `dim_date` fall in the month whose year and number are null.
 MONTHLY_SUMMARY = Table(
@@ -35,7 +34,8 @@ def summarise_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def apply_records(summary: TableFolder, records: DataFrame, star: Tables) -> None:
     """Update the summary of `star` for a backfill: add each new sale, and take back the stored one it replaces."""
     sales = loadable(sales_from_records(records, ["sale_id", "year_num", "month_num", "sale_total_price"]))
-    with cached(winner_per_key(sales, ["sale_id"], position_of(sales))) as latest, summary.transaction() as update:
+    latest = materialize(winner_per_key(sales, ["sale_id"], position_of(sales)), "latest-sales")
+    with summary.transaction() as update:
         added = _by_month(latest.selectExpr("year_num", "month_num", "1L AS sale_count", "sale_total_price AS revenue"))
         replaced = star.read(FACT_SALES).join(latest, "sale_id", "left_semi")
         taken_back = summarise_facts(replaced, star.read(DIM_DATE)).selectExpr("month", "-sale_count", "-revenue")
