@@ -34,6 +34,7 @@ ALONE, FIRST, LATER = 0, 1, 2
 
 _RECORD = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("tag", "<i4"), ("status", "u1")])
 _PACKETS = "bucket long, size long, payload binary"
+_PACKETS_PER_BUCKET = 64
 
 
 def occurrences(fingerprints: np.ndarray, doc_ids: np.ndarray, tags: np.ndarray) -> np.ndarray:
@@ -45,10 +46,13 @@ def occurrences(fingerprints: np.ndarray, doc_ids: np.ndarray, tags: np.ndarray)
 
 @dataclass
 class Shared:
-    """A written table of the occurrences whose fingerprint two or more documents hold."""
+    """A written table of the occurrences whose fingerprint two or more documents hold.
+
+    Its packets are dealt by document into `buckets`, or, if that is None, each hold all that their documents have.
+    """
 
     packets: DataFrame
-    buckets: int
+    buckets: int | None
 
     @classmethod
     def among_texts(cls, documents: DataFrame, find: Callable[[np.ndarray, pa.Array], np.ndarray]) -> Shared:
@@ -61,38 +65,39 @@ class Shared:
                 for piece in slices(batch, "text"):
                     yield _pack(_classify(find(piece["doc_id"].to_numpy(), piece["text"])), _meeting_key, buckets)
 
-        return cls._meet(spread(texts).mapInArrow(send, _PACKETS), buckets)
+        # Written at once, so that the largest shuffle is freed before the next one takes any room.
+        return cls(stage(_meet(spread(texts).mapInArrow(send, _PACKETS), buckets), "shared"), buckets)
 
     def refine(self, derive: Callable[[np.ndarray], np.ndarray]) -> Shared:
         """The shared ones of the occurrences that `derive` makes of these; it sees all of a document's at once."""
         buckets = _bucket_count(self.packets, self.count // BUCKET_OCCURRENCES)
         sent = self.by_document(lambda records: _pack(_classify(derive(records)), _meeting_key, buckets), _PACKETS)
-        return self._meet(sent, buckets)
+        whole = _per_bucket(_meet(sent, buckets), _document_key, buckets, _pack_whole_documents, _PACKETS)
+        return Shared(stage(whole, "shared"), None)
 
     def by_document(self, summarize: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that `summarize` makes of bounded groups of records, each with all that its documents have."""
+        if self.buckets is None:
+            return self.packets.mapInArrow(lambda batches: map(summarize, _stream(batches)), schema)
         return _per_bucket(self.packets, _document_key, self.buckets, summarize, schema)
 
     def holders(self) -> DataFrame:
-        """The `doc_id` of every document with a shared occurrence, possibly several times."""
-
-        def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in _stream(batches):
-                yield pa.record_batch({"doc_id": pd.unique(records["doc_id"])})
-
-        return self.packets.mapInArrow(ids, "doc_id long")
+        """The `doc_id` of every document with a shared occurrence."""
+        return self.by_document(lambda records: pa.record_batch({"doc_id": pd.unique(records["doc_id"])}), "doc_id long")
 
     @cached_property
     def count(self) -> int:
         """The number of occurrences."""
         return self.packets.agg(F.sum("size")).first()[0] or 0
 
-    @classmethod
-    def _meet(cls, packets: DataFrame, buckets: int) -> Shared:
-        def answer(records: np.ndarray) -> pa.RecordBatch:
-            return _pack(records[_classify(records)["status"] != ALONE], _document_key, buckets)
 
-        return cls(stage(_per_bucket(packets, _meeting_key, buckets, answer, _PACKETS), "shared"), buckets)
+def _meet(packets: DataFrame, buckets: int) -> DataFrame:
+    """Bring equal fingerprints together, and deal the shared ones by document."""
+
+    def answer(records: np.ndarray) -> pa.RecordBatch:
+        return _pack(records[_classify(records)["status"] != ALONE], _document_key, buckets)
+
+    return _per_bucket(packets, _meeting_key, buckets, answer, _PACKETS)
 
 
 def _bucket_count(rows: DataFrame, full_buckets: int) -> int:
@@ -142,6 +147,10 @@ def _pack(records: np.ndarray, key: Callable, buckets: int, hop: int = 0) -> pa.
     return pa.record_batch(columns)
 
 
+def _pack_whole_documents(bucket: np.ndarray) -> pa.RecordBatch:
+    return _pack(bucket, lambda records: scramble(_document_key(records)), _PACKETS_PER_BUCKET)
+
+
 def _unpack(payloads: list[bytes]) -> np.ndarray:
     planes = [np.frombuffer(payload, np.uint8).reshape(_RECORD.itemsize, -1).T for payload in payloads]
     rows = np.empty((sum(map(len, planes)), _RECORD.itemsize), np.uint8)

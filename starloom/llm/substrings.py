@@ -46,8 +46,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, measure_lon
 
     - `n_words` and `n_removed`: the words of the input, and how many of them went.
     - `removed_spans`: `start` and exclusive `end` of each removed passage, counted in words.
-    - `longest_repeat`, with `measure_longest`: the last level at which the document shared a window with any other,
-      or 0. Its longest shared passage is less than twice as long. Without it the doubling stops at `window`.
+    - `longest_repeat`, with `measure_longest`: the last level, from `window` on, at which the document shared a window
+      with any other, or 0. Its longest shared passage is less than twice as long. Else doubling stops at `window`.
 
     A null text stays null and has no words. A row without an id is left as it is and is no earlier copy of anything.
     Of rows that repeat an id, only the one with the greatest text is kept. An empty table gives an empty result.
@@ -59,7 +59,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, measure_lon
     spans = nothing.withColumn("bounds", F.lit(None).cast("array<int>"))
     reached = [nothing.withColumn("length", F.lit(0))]
     for length, level in repeated_windows(documents, window):
-        reached.append(level.holders().withColumn("length", F.lit(length)))
+        if length >= window:
+            reached.append(level.holders().withColumn("length", F.lit(length)))
         if length == window:
             spans = level.by_document(partial(_covered_spans, window=window), "doc_id long, bounds array<int>")
             if not measure_longest:
