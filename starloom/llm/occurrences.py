@@ -10,6 +10,7 @@ to have an earlier holder, so they are dealt by document instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -65,8 +66,10 @@ class Shared:
                 for piece in slices(batch, "text"):
                     yield _pack(_classify(find(piece["doc_id"].to_numpy(), piece["text"])), _meeting_key, buckets)
 
+        # A record's route depends on its slice, so a task that runs again must cut the same slices.
+        sent = spread(texts).sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS)
         # Written at once, so that the largest shuffle is freed before the next one takes any room.
-        return cls(stage(_meet(spread(texts).mapInArrow(send, _PACKETS), buckets), "shared"), buckets)
+        return cls(stage(_meet(sent, buckets), "shared"), buckets)
 
     def refine(self, derive: Callable[[np.ndarray], np.ndarray]) -> Shared:
         """The shared ones of the occurrences that `derive` makes of these; it sees all of a document's at once."""
@@ -83,7 +86,9 @@ class Shared:
 
     def holders(self) -> DataFrame:
         """The `doc_id` of every document with a shared occurrence."""
-        return self.by_document(lambda records: pa.record_batch({"doc_id": pd.unique(records["doc_id"])}), "doc_id long")
+        return self.by_document(
+            lambda records: pa.record_batch({"doc_id": pd.unique(records["doc_id"])}), "doc_id long"
+        )
 
     @cached_property
     def count(self) -> int:
@@ -127,9 +132,9 @@ def _meeting_key(records: np.ndarray) -> np.ndarray:
 
 def _widths(buckets: int) -> list[int]:
     """How many buckets still travel together in each shuffle; one in the last."""
-    widths = [1]
-    while widths[0] * FAN_OUT < buckets:
-        widths.insert(0, widths[0] * FAN_OUT)
+    widths = [math.ceil(buckets / FAN_OUT)]
+    while widths[-1] > 1:
+        widths.append(math.ceil(widths[-1] / FAN_OUT))
     return widths
 
 
