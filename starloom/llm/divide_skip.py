@@ -42,20 +42,20 @@ class InvertedIndex:
         self._starts = np.searchsorted(self._entries, np.arange(len(self._tokens) + 1) * len(sets))
         self._members = memoryview(self._entries % len(sets))
 
-    def similar(self, tokens: np.ndarray, size: int, wanted: np.ndarray, groups: np.ndarray) -> list[int]:
-        """Of the sets that `wanted` marks, one from each of `groups` that has any similar to the query."""
+    def similar(self, tokens: np.ndarray, size: int, wanted: np.ndarray, groups: np.ndarray) -> dict[int, float]:
+        """The sets similar to the query, with their similarities: among the `wanted`, and one of each of `groups`."""
         needed = required_overlap(size, self._sizes, self._percent)
         hopeful = np.flatnonzero(wanted & (np.minimum(self._listed, len(tokens)) >= needed))
         # Every differing parity proves a token that only one of the two sets has.
         differing = np.bitwise_count(self._parities[hopeful] ^ _parities(tokens)).sum(axis=1, dtype=np.int64)
         hopeful = hopeful[self._listed[hopeful] + len(tokens) - differing >= 2 * needed[hopeful]]
         if not len(hopeful):
-            return []
+            return {}
         least = int(needed[hopeful].min())
         lists = np.minimum(np.searchsorted(self._tokens, tokens), len(self._tokens) - 1)
         lists = lists[self._tokens[lists] == tokens]
         if len(lists) < least:
-            return []
+            return {}
 
         lengths = self._starts[lists + 1] - self._starts[lists]
         set_aside = min(int(least / (_MU * math.log2(lengths.max()) + 1)), least - 1)
@@ -63,10 +63,10 @@ class InvertedIndex:
         flags = bytearray(len(needed))
         is_open = np.frombuffer(flags, bool)
         is_open[hopeful] = True
-        found = []
+        found = {}
         for member, count in self._merge_skip(short, least - set_aside, flags):
-            if count + set_aside >= needed[member] and count + self._probe(long, member) >= needed[member]:
-                found.append(member)
+            if (overlap := count + self._probe(long, member)) >= needed[member]:
+                found[member] = overlap / (size + self._sizes[member] - overlap)
                 is_open[groups == groups[member]] = False
         return found
 

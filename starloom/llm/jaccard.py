@@ -8,7 +8,7 @@
    up a huge group at linear cost, and then all that remain.
 
 A search skips documents that are already in the query's group, so a group of n near copies yields about n links, not
-n squared. No link that would join two groups is skipped.
+n squared. No link that would join two groups is skipped. `similar_pairs` lists every link instead.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ SHARD_SHINGLES = 500_000
 # Every query is held against a summary of each document in a shard, so a document weighs at least this much.
 _DOCUMENT_WEIGHT = 100
 _SHARDS = "doc_id long, size int, shingles array<long>, shard long, component long"
+_LINK = pa.struct({"high": pa.int64(), "low": pa.int64(), "similarity": pa.float64()})
 
 
 def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -50,7 +51,7 @@ def jaccard_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     documents = one_row_per_id(documents)
     later = _later_members(documents, shingle_words, percent).toDF("doc_id", "component_id")
     rows = spread(documents.select(*map(quoted, other_columns(documents, ["component_id"]))))
-    sized = derive_columns(rows, F.col("text"), "n_shingles long", lambda: lambda texts: _sets(texts, shingle_words)[1:])
+    sized = derive_columns(rows, F.col("text"), "n_shingles long", lambda: partial(_set_sizes, length=shingle_words))
     return sized.join(later, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -61,8 +62,20 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     return documents.join(later, documents["doc_id"] == later["node"], "left_anti")
 
 
-def _later_members(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """`node` and `component` of the documents that are linked to a smaller id."""
+def similar_pairs(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The links of `jaccard_groups`, under the same rules: `doc_id`, a smaller `similar_id`, and their `similarity`.
+
+    Documents with equal sets are linked only to the first of them, which stands for them all in every other link.
+    The result itself is quadratic in a group of near copies; where only the groups matter, ask for those.
+    """
+    copies, homed = _distinct_sets(one_row_per_id(documents), shingle_words, percent)
+    apart = stage(_still_open(stage(homed.withColumn("component", F.col("doc_id")), "shards"), percent), "open")
+    links = _search_abroad(apart, _visits(apart, percent, leaders_only=False), percent)
+    return links.union(copies.withColumn("similarity", F.lit(1.0))).toDF("doc_id", "similar_id", "similarity")
+
+
+def _distinct_sets(documents: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each later holder of a set with the `first`; and the first holders that may have a link, with their `shard`."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     shared = Shared.among_texts(documents, partial(_shingle_occurrences, length=shingle_words))
@@ -72,16 +85,21 @@ def _later_members(documents: DataFrame, shingle_words: int, percent: int) -> Da
     sets = stage(hopeful.withColumn("digest", F.expr(digest)), "sets")
     distinct = stage(sets.groupBy("digest", "size").agg(F.min("doc_id").alias("first")), "distinct-sets")
     copies = attach(sets.drop("shingles"), distinct, ["digest", "size"]).where("doc_id > first")
-    copies = stage(copies.select("doc_id", "first"), "copies")
+    return stage(copies.select("doc_id", "first"), "copies"), sets.drop("digest").join(_homes(distinct), "doc_id")
 
-    at_home = sets.drop("digest").join(_homes(distinct), "doc_id").groupBy("shard")
+
+def _later_members(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """`node` and `component` of the documents that are linked to a smaller id."""
+    copies, homed = _distinct_sets(documents, shingle_words, percent)
+    at_home = homed.groupBy("shard")
     shards = stage(at_home.applyInArrow(lambda shard: _search_at_home(shard, percent), _SHARDS), "shards")
     links = copies.union(shards.where("doc_id != component").select("doc_id", "component"))
     for leaders_only in (True, False):
         shards = stage(_still_open(shards, percent), "open")
         if shards.isEmpty():
             break
-        found = stage(_search_abroad(shards, _visits(shards, leaders_only), percent), "links")
+        visits = _visits(shards, percent, leaders_only)
+        found = stage(_search_abroad(shards, visits, percent).drop("similarity"), "links")
         links = links.union(found)
         if leaders_only:
             merged = shards.join(components(found).toDF("component", "merged"), "component", "left")
@@ -98,11 +116,16 @@ def _sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     shingles, owners = np.empty(len(starts), np.uint64), np.repeat(np.arange(len(counts)), counts)
     for span in np.unique(spans[spans > 0]):
         chosen = np.repeat(spans == span, counts)
-        shingles[chosen] = window_fingerprints(fingerprints, span)[starts[chosen]]
+        # "a b c" and "a b b c" have the same two halves, so only their length tells them apart.
+        shingles[chosen] = window_fingerprints(fingerprints, span)[starts[chosen]] + np.uint64(span)
     new = ~pd.Index(combine(owners, shingles)).duplicated()
     return shingles[new], np.bincount(owners[new], minlength=len(counts))
 
 
+def _set_sizes(texts: pa.Array, length: int) -> list[np.ndarray]:
+    return [_sets(texts, length)[1]]
+
+
 def _shingle_occurrences(doc_ids: np.ndarray, texts: pa.Array, length: int) -> np.ndarray:
     shingles, sizes = _sets(texts, length)
     return occurrences(shingles, np.repeat(doc_ids, sizes), np.repeat(sizes, sizes))
@@ -153,7 +176,9 @@ def _search_at_home(shard: pa.Table, percent: int) -> pa.Table:
 def _still_open(shards: DataFrame, percent: int) -> DataFrame:
     """The documents that share enough with other components to join one, with those shingles, shortest list first."""
     entries = shards.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), F.expr("min(component) < max(component) mixed"))
+    lists = entries.groupBy("shingle").agg(
+        F.count("*").alias("length"), F.expr("min(component) < max(component) mixed")
+    )
     mixed = attach(entries.drop("component"), lists.where("mixed").drop("mixed"), ["shingle"])
     ordered = mixed.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(length, shingle))).shingle shingles"))
     rows = shards.select("doc_id", "size", "shard", "component").join(ordered, "doc_id")
@@ -161,16 +186,27 @@ def _still_open(shards: DataFrame, percent: int) -> DataFrame:
     return rows.withColumn("short_lists", short_lists).where("short_lists > 0")
 
 
-def _visits(shards: DataFrame, leaders_only: bool) -> DataFrame:
-    """`doc_id` and each `shard` in which one of its short lists is also a short list of a smaller component.
+def _visits(shards: DataFrame, percent: int, leaders_only: bool) -> DataFrame:
+    """`doc_id` and each `shard` in which one of its short lists may lead to a similar set of a smaller component.
 
-    All documents order their lists alike, so the first list that two similar ones share is short for both.
+    All documents order their lists alike, so the first list that two similar ones share is short for both, and only
+    the lists from there on can overlap (Xiao et al., 2008). For the smaller of the two it `is_early`: enough lists
+    remain to match a set of its own size. So documents that share a template, but too little of it, visit nothing.
     """
-    entries = shards.selectExpr("doc_id", "shard", "component", "explode(slice(shingles, 1, short_lists)) AS shingle")
-    places = entries.groupBy("shingle", *([] if leaders_only else ["shard"]))
-    hosts = places.agg(F.min(F.struct("component", "shard")).alias("host")).select("shingle", "host")
-    visits = attach(entries.drop("shard"), hosts, ["shingle"]).where("host.component < component")
-    return visits.select("doc_id", "host.shard").distinct()
+    entries = shards.selectExpr("*", "posexplode(slice(shingles, 1, short_lists)) AS (place, shingle)").selectExpr(
+        "* EXCEPT (shingles, short_lists, place)",
+        f"(size(shingles) - place) * {100 + percent}L DIV {percent} - size AS largest_partner",
+    )
+    entries = entries.withColumn("is_early", F.expr("largest_partner >= size"))
+    offered = entries.withColumn("is_early", F.expr("explode(IF(is_early, array(true, false), array(true)))"))
+    hosts = offered.groupBy("shingle", "is_early", *([] if leaders_only else ["shard"])).agg(
+        F.min(F.struct("component", "shard")).alias("host"),
+        F.min("size").alias("smallest_host"),
+        F.max("largest_partner").alias("largest_guest"),
+    )
+    visits = attach(entries.drop("shard"), hosts.drop("shard"), ["shingle", "is_early"])
+    fitting = visits.where("host.component < component AND smallest_host <= largest_partner AND size <= largest_guest")
+    return fitting.select("doc_id", "host.shard").distinct()
 
 
 def _search_abroad(shards: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
@@ -188,11 +224,10 @@ def _search_abroad(shards: DataFrame, visits: DataFrame, percent: int) -> DataFr
         for shingles, size, component in zip(*_columns(queries), queries["component"].to_numpy()):
             if component != current:
                 current, wanted = component, groups < component
-            for member in index.similar(shingles, size, wanted, groups):
-                links.append((component, groups[member]))
+            for member, similarity in index.similar(shingles, size, wanted, groups).items():
+                links.append((component, groups[member], similarity))
                 wanted &= groups != groups[member]
-        high, low = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"high": high, "low": low})
+        return pa.Table.from_struct_array(pa.array(links, _LINK))
 
     dealt = attach(rows, copies, ["shard"]).select(*columns, "visitor", copy.alias("copy"))
-    return dealt.groupBy("shard", "copy").applyInArrow(search, "high long, low long")
+    return dealt.groupBy("shard", "copy").applyInArrow(search, "high long, low long, similarity double")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import graph, jaccard
 from starloom.llm.divide_skip import InvertedIndex
-from starloom.llm.jaccard import drop_near_duplicates, jaccard_groups
+from starloom.llm.jaccard import drop_near_duplicates, jaccard_groups, similar_pairs
 from tests.llm.made_up import ODD_TEXTS, components_of, documents_of, edited, prose, words_of
 
 
@@ -20,12 +21,17 @@ def is_similar(one: set, other: set, percent: int) -> bool:
     return bool(one) and 100 * len(one & other) >= percent * len(one | other)
 
 
-def groups_by_all_pairs(texts: dict[int, str | None], length: int, percent: int) -> dict[int, tuple[int, int]]:
+def shingle_sets(texts: dict[int, str | None], length: int) -> dict[int, frozenset]:
     sets = {}
     for doc_id, text in texts.items():
         words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         starts = range(max(len(words) - length + 1, 1) if words else 0)
-        sets[doc_id] = {tuple(words[start : start + length]) for start in starts}
+        sets[doc_id] = frozenset(tuple(words[start : start + length]) for start in starts)
+    return sets
+
+
+def groups_by_all_pairs(texts: dict[int, str | None], length: int, percent: int) -> dict[int, tuple[int, int]]:
+    sets = shingle_sets(texts, length)
     roots = components_of(sets, (pair for pair in combinations(sets, 2) if is_similar(*map(sets.get, pair), percent)))
     return {doc_id: (len(sets[doc_id]), roots[doc_id]) for doc_id in sets}
 
@@ -38,7 +44,7 @@ def corpus_with_copies(seed: int) -> dict[int, str | None]:
     lists = [edited(rng, hot, rng.randrange(6)) for _ in range(120)] + chain
     lists += [prose(rng, rng.randrange(12)) + footer for _ in range(60)]
     lists += [prose(rng, rng.randrange(1, 9), vocabulary=2) for _ in range(40)]
-    texts = [" ".join(words) for words in lists] + ODD_TEXTS * 2 + ["ÉA b", "Éa  B", "éa b"]
+    texts = [" ".join(words) for words in lists] + ODD_TEXTS * 2 + ["ÉA b", "Éa  B", "éa b", "a b c", "a b b c"]
     return dict(zip(rng.sample(range(-100, 1000), len(texts)), texts))
 
 
@@ -50,7 +56,7 @@ def test_the_list_search_finds_exactly_the_similar_sets(percent):
     index = InvertedIndex(arrays[:100], np.array([len(tokens) for tokens in sets[:100]]), percent)
     for query, tokens in zip(sets, arrays):
         expected = [member for member in range(100) if is_similar(query, sets[member], percent)]
-        assert index.similar(tokens, len(query), np.ones(100, bool), np.arange(100)) == expected
+        assert list(index.similar(tokens, len(query), np.ones(100, bool), np.arange(100))) == expected
 
 
 @pytest.mark.parametrize(("length", "percent", "shard"), [(5, 80, jaccard.SHARD_SHINGLES), (5, 80, 1500), (2, 60, 1)])
@@ -58,7 +64,21 @@ def test_groups_are_exact_however_small_the_shards(spark, monkeypatch, length, p
     monkeypatch.setattr(jaccard, "SHARD_SHINGLES", shard)
     texts = corpus_with_copies(shard)
     rows = jaccard_groups(documents_of(spark, texts.items()), length, percent).collect()
-    assert {row.doc_id: (row.n_shingles, row.component_id) for row in rows} == groups_by_all_pairs(texts, length, percent)
+    assert {
+        row.doc_id: (row.n_shingles, row.component_id) for row in rows
+    } == groups_by_all_pairs(texts, length, percent)
+
+
+def test_the_pairs_hold_every_link_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SHARD_SHINGLES", 5000)
+    texts = corpus_with_copies(seed=7)
+    sets = shingle_sets(texts, 5)
+    first = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True)}
+    expected = [(doc_id, first[one], 1.0) for doc_id, one in sets.items() if one and first[one] != doc_id]
+    for one, other in combinations(sorted(first, key=first.get, reverse=True), 2):
+        if is_similar(one, other, 80):
+            expected.append((first[one], first[other], len(one & other) / len(one | other)))
+    assert sorted(map(tuple, similar_pairs(documents_of(spark, texts.items())).collect())) == sorted(expected)
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
@@ -68,16 +88,29 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert [(row.n_shingles, row.component_id) for row in groups] == [(100, 0), (80, 0), (100, 2), (79, 3)]
 
 
-def test_a_hot_group_over_many_shards_costs_few_visits_per_document(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "SHARD_SHINGLES", 10_000)
-    written, stage = {}, jaccard.stage
+@pytest.fixture
+def written(monkeypatch) -> Counter:
+    """The rows of each kind of intermediate table, with shards so small that a few thousand documents fill many."""
+    counts, stage = Counter(), jaccard.stage
 
     def counting(rows, purpose):
         rows = stage(rows, purpose)
-        written[purpose] = written.get(purpose, 0) + rows.count()
+        counts[purpose] += rows.count()
         return rows
 
     monkeypatch.setattr(jaccard, "stage", counting)
+    monkeypatch.setattr(jaccard, "SHARD_SHINGLES", 10_000)
+    return counts
+
+
+def test_a_crowd_that_shares_just_too_little_of_a_template_visits_no_shard(spark, written):
+    template = " ".join(prose(random.Random(5), 104))
+    texts = (template + "".join(f" {number}-{place}" for place in range(13 + number % 12)) for number in range(3000))
+    assert drop_near_duplicates(documents_of(spark, enumerate(texts))).count() == 3000
+    assert (written["shards"], written["visitors"]) == (3000, 0)
+
+
+def test_a_hot_group_over_many_shards_costs_few_visits_per_document(spark, written):
     rng = random.Random(3)
     original = prose(rng, 200)
     documents = documents_of(spark, [(number, " ".join(edited(rng, original, 1))) for number in range(3000)])
@@ -90,7 +123,9 @@ def test_null_and_repeated_ids_long_texts_and_clashing_columns(spark):
     rows = [(1, long), (1, long), (2, "a"), (2, "z " + long), (None, long), (3, None), (4, None)]
     documents = documents_of(spark, rows).withColumns({name: F.lit("mine") for name in ("Component_Id", "node")})
     groups = jaccard_groups(documents).select("doc_id", "component_id", "node").orderBy("doc_id").collect()
-    assert [tuple(row) for row in groups] == [(None, None, "mine"), *((n, c, "mine") for n, c in enumerate([1, 1, 3, 4], 1))]
+    assert [tuple(row) for row in groups] == [
+        (None, None, "mine"), *((n, c, "mine") for n, c in enumerate([1, 1, 3, 4], 1))
+    ]
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert [row.doc_id for row in kept.select("doc_id").orderBy("doc_id").collect()] == [None, 1, 3, 4]
