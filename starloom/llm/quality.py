@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import derive_columns, list_array, lists_of, offsets_of
-from starloom.llm.tables import one_row_per_id
+from starloom.llm.tables import one_row_per_id, stage
 from starloom.llm.vectors import unit_rows
 from starloom.llm.words import combine, scramble, split_words, word_fingerprints
 from starloom.operators.balance import spread
@@ -55,8 +55,10 @@ def fit_quality(
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
-    texts = spread(one_row_per_id(documents.select("doc_id", "text"))).join(F.broadcast(sample), "doc_id")
+    # Thinning first keeps the rows that meet for the limit few, however many tasks there are.
+    draw, one_in = F.xxhash64(F.lit(seed), "doc_id"), max(present.count() // (2 * max_examples), 1)
+    sample = stage(present.where(draw % one_in == 0).orderBy(draw, "doc_id").limit(max_examples), "examples")
+    texts = one_row_per_id(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     counted = derive_columns(texts, F.col("text"), "terms array<short>, counts array<float>", lambda: _sparse_counts)
     rows = counted.drop("text").toArrow().sort_by("doc_id")
 
@@ -70,8 +72,12 @@ def fit_quality(
     return QualityModel(weights, directions.astype(np.float64), examples, rows["label"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 25, threshold: float = 0.3) -> DataFrame:
-    """Add `score`, the mean label of the nearest examples weighted by cosine, and `predicted`, 1 from `threshold` on.
+def score_quality(
+    documents: DataFrame, model: QualityModel, neighbours: int = 15, sharpness: float = 8, threshold: float = 0.3
+) -> DataFrame:
+    """Add `score`, the weighted mean label of the nearest examples, and `predicted`, 1 from `threshold` on.
+
+    A vote weighs its cosine to the power `sharpness`, so that a few close examples of a rare kind outvote distant ones.
 
     Only the whole `text` of a row decides its score, so repeated rows score alike. Examples that tie with the last of
     the `neighbours` vote too. A null or blank text scores 0. Any other text that no example resembles gets the mean
@@ -81,13 +87,14 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 2
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     def vote(texts: pa.Array) -> list[np.ndarray]:
-        return [np.concatenate([_vote(QualityModel(*shared.value), block, neighbours) for block in _blocks(texts)])]
+        received = QualityModel(*shared.value)
+        return [np.concatenate([_vote(received, block, neighbours, sharpness) for block in _blocks(texts)])]
 
     scored = derive_columns(spread(documents), F.col("text"), "score double", lambda: vote)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _vote(model: QualityModel, counts: np.ndarray, neighbours: int) -> np.ndarray:
+def _vote(model: QualityModel, counts: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
     """The scores of a block of texts, from their exact cosines with every example."""
     has_words = counts.any(axis=1)
     if not len(model.labels):
@@ -96,7 +103,7 @@ def _vote(model: QualityModel, counts: np.ndarray, neighbours: int) -> np.ndarra
     last = max(len(model.labels) - neighbours, 0)
     least = np.maximum(np.partition(cosines, last, axis=1)[:, last] - _TIE, _TIE)
     rows, voters = np.nonzero(cosines >= least[:, None])
-    weights = cosines[rows, voters]
+    weights = cosines[rows, voters] ** sharpness
     total, good = (np.bincount(rows, votes, len(counts)) for votes in (weights, weights * model.labels[voters]))
     return np.divide(good, total, out=model.labels.mean() * has_words, where=total > 0).round(9)
 

@@ -30,11 +30,13 @@ def model(spark, texts):
     return fit_quality(documents_of(spark, enumerate(texts)), labels)
 
 
-def test_held_out_documents_are_classified_well(spark, large_sample_dir):
-    scores = quality_scores(spark, large_sample_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
+def test_held_out_documents_are_classified_well(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    scores = quality_scores(spark, data_dir)
     assert scores.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
-    rows = scores.join(read(spark, large_sample_dir, "labels"), "doc_id", "left").collect()
-    assert len(rows) == read(spark, large_sample_dir, "documents").count()
+    rows = scores.join(read(spark, data_dir, "labels"), "doc_id", "left").collect()
+    assert len(rows) == read(spark, data_dir, "documents").count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
@@ -51,9 +53,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
 
 def test_the_score_is_the_weighted_vote_of_the_nearest_examples(spark, texts, model):
     cosines = model.examples @ model.examples.T
-    for row in score_quality(documents_of(spark, enumerate(texts)), model, neighbours=50).collect():
+    for row in score_quality(documents_of(spark, enumerate(texts)), model, neighbours=50, sharpness=2).collect():
         nearest = np.argsort(-cosines[row.doc_id])[:50]
-        expected = np.average(model.labels[nearest], weights=cosines[row.doc_id, nearest])
+        expected = np.average(model.labels[nearest], weights=cosines[row.doc_id, nearest] ** 2)
         assert row.score == pytest.approx(expected, abs=1e-5)
 
 
