@@ -26,8 +26,16 @@ from starloom.llm.words import SPACE, distinct_chunks
 
 # How far below the worst ordinary piece each byte of a character without a piece is scored.
 _FALLBACK_PENALTY = 10.0
-# Models mark pieces that are a last resort, such as runs of spaces, with a score below this.
-_LAST_RESORT = -1e8
+# Scores are multiples of this, so that their sums are exact and ties do not depend on the order of adding.
+_SCORE_STEP = 2.0**-20
+
+
+def _log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """A unigram model's scores as they are. A BPE model has only ranks, which Zipf's law turns into probabilities."""
+    if (scores == scores.round()).all():
+        frequencies = 1 / np.arange(1, len(scores) + 1)
+        scores = np.log(frequencies / frequencies.sum())
+    return (scores / _SCORE_STEP).round() * _SCORE_STEP
 
 
 class Vocabulary:
@@ -46,7 +54,8 @@ class Vocabulary:
             raise ValueError("the model must have byte fallback, split at white space, and not normalize text")
 
         self.scores = np.array(processor.get_score(ids))
-        self.scores[self.byte_ids] = self.scores[self.scores > _LAST_RESORT].min() - _FALLBACK_PENALTY
+        self.scores[ordinary] = _log_probabilities(self.scores[ordinary])
+        self.scores[self.byte_ids] = self.scores.min() - _FALLBACK_PENALTY
         surfaces = {piece: spelling for spelling, piece in self.ids.items()}
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}
         self._surfaces = pa.array([surfaces.get(piece, b"") for piece in ids], pa.binary())

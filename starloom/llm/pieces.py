@@ -1,8 +1,10 @@
 """Encoding texts as SentencePiece ids with their n best segmentations, and decoding ids again.
 
-A segmentation scores the sum of its pieces' scores in the model file. In a unigram model those are log probabilities.
-In a BPE model they are negative merge ranks, so the best path favours early merges but need not be the one that
-merging pairs in order gives. Every segmentation decodes to exactly its text, here and in the SentencePiece library.
+A segmentation scores the sum of its pieces' log probabilities. A unigram model holds those. A BPE model lists its
+pieces by rank, and a piece's probability is then taken as proportional to 1 / rank; the best path is mostly, but not
+always, the one that merging pairs in order gives.
+
+Every segmentation decodes to exactly its text, here and in the SentencePiece library.
 """
 
 from __future__ import annotations

@@ -47,7 +47,9 @@ def test_the_search_finds_the_best_of_all_segmentations(library, model_file, cou
     texts = ["".join(rng.choices(parts, k=rng.randrange(1, 7))) for _ in range(150)]
     best, segmentations = segment(vocabulary, pa.array(texts), count)
     for text, ids, found in zip(texts, best.to_pylist(), segmentations):
-        every = {path: vocabulary.scores[list(path)].sum() for path in all_segmentations(library, library.normalize(text))}
+        every = {
+            path: vocabulary.scores[list(path)].sum() for path in all_segmentations(library, library.normalize(text))
+        }
         paths = [list(ids) for _ in found]
         for path, segmentation in zip(paths, found):
             for start, end, pieces in reversed(segmentation["edits"]):
@@ -71,6 +73,12 @@ def test_every_segmentation_of_odd_and_long_texts_decodes_to_its_text(spark, lib
         assert row.decodes_exactly and row.text == library.decode(row.piece_ids) == (texts[row.doc_id] or "")
 
 
+def test_common_words_are_cut_as_the_library_cuts_them(library, model_file):
+    text = "The loader writes all records of the day into one table, and then checks the result."
+    best, _ = segment(Vocabulary(Path(model_file).read_bytes()), pa.array([text]), 1)
+    assert best.to_pylist() == [library.encode(text)]
+
+
 def test_decoding_ids_from_elsewhere(spark, library, model_file):
     lists = [library.encode("Hello  wörld\n", add_bos=True, add_eos=True), None, [], [library.piece_to_id("<0xE2>")]]
     rows = spark.createDataFrame([(ids,) for ids in lists], "piece_ids array<int>")
@@ -83,4 +91,6 @@ def test_an_empty_table_gives_no_rows(spark, model_file):
 
 def test_the_sample_corpus_makes_the_round_trip(spark, sample_dir, library):
     texts = dict(read(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert {row.doc_id: library.decode(row.piece_ids) for row in piece_segmentations(spark, sample_dir).collect()} == texts
+    assert {
+        row.doc_id: library.decode(row.piece_ids) for row in piece_segmentations(spark, sample_dir).collect()
+    } == texts
