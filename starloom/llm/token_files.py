@@ -17,7 +17,6 @@ import uuid
 from collections.abc import Iterator
 from itertools import accumulate
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +28,14 @@ from tokenizers import Tokenizer
 
 from starloom.files import Folder
 from starloom.llm import stream_vbyte
-from starloom.llm.batches import binary_array, bytes_of, list_array, offsets_of, runs, slices
+from starloom.llm.batches import binary_array, bytes_of, gather, list_array, offsets_of, runs, slices
 from starloom.llm.byte_bpe import WordwiseEncoder, require_byte_level
 from starloom.llm.tables import stage, text_bytes
 
 # The more text a task sees, the more of its words it has met before.
 TASK_TEXT_BYTES = 128 * 2**20
+# A file is coded and decoded in memory, so it is closed once it has this many ids.
+FILE_IDS = 8_000_000
 
 _RANKING = "ranking.u32"
 _MAGIC = b"SVB1"
@@ -66,7 +67,8 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     part_starts = dict(zip((part for part, _ in sizes), accumulate((size for _, size in sizes), initial=0)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in slices(batch, "ids")):
+        pieces = (piece for batch in batches for piece in slices(batch, "ids"))
+        for piece in map(pa.concat_batches, gather(pieces, lambda rows: rows["n_tokens"].sum().as_py(), FILE_IDS)):
             starts = piece["offset"].to_numpy() + [part_starts[part] for part in piece["part"].to_pylist()]
             for first, stop in runs(starts - offsets_of(piece["n_tokens"].to_numpy())[:-1]):
                 rows, name = piece.slice(first, stop - first), f"tokens-{starts[first]:020d}.svb"
@@ -169,8 +171,10 @@ def _file_content(rows: pa.RecordBatch, start: int, ranks: np.ndarray) -> bytes:
 
 def _publish(location: str, name: str, content: bytes) -> None:
     """Write a file under a hidden name of its own, and then move it into place."""
-    is_local = urlparse(location).scheme == "file"
-    store, path = (fs.LocalFileSystem(), location.removeprefix("file:")) if is_local else fs.FileSystem.from_uri(location)
+    if location.startswith("file:"):
+        store, path = fs.LocalFileSystem(), location.removeprefix("file:")
+    else:
+        store, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     store.create_dir(path)
     draft = f"{path}/.{uuid.uuid4().hex}.draft"
     with store.open_output_stream(draft) as stream:
