@@ -89,8 +89,10 @@ class VectorIndex:
     def exact_search(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """What `search` approximates, by comparing the queries with every row."""
 
-        def by_products(_: pa.Table, vectors: np.ndarray) -> Callable:
-            return lambda block: np.argsort(-(block @ vectors.T), axis=1)[:, : 4 * (k + 1)]
+        def by_products(shard: pa.Table, vectors: np.ndarray) -> Callable:
+            # More than k are proposed, as the final sums may order nearly equal products differently.
+            by_id = np.argsort(pc.list_element(shard["vec_ids"], 0).to_numpy())
+            return lambda block: by_id[np.argsort(-(block @ vectors[by_id].T), kind="stable")[:, : 4 * (k + 1)]]
 
         return self._merge_shards(queries, k, by_products)
 
