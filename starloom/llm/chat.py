@@ -75,8 +75,10 @@ def rotate_perspectives(
         start = end - 1 - len(template.closing) - F.length(message.text)
         return F.when(message.speaker == F.col("participant"), F.struct(start.alias("start"), (end - 1).alias("end")))
 
-    views = parts.withColumn("participant", F.explode("participants")).withColumn("blocks", F.transform("messages", render))
+    views = parts.withColumn("participant", F.explode("participants"))
+    views = views.withColumn("blocks", F.transform("messages", render))
     ends = running_totals(F.transform("blocks", lambda block: F.length(block)))
+    trained_chars = F.aggregate("trained_spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return views.withColumn("trained_spans", F.array_compact(F.zip_with("messages", ends, trained_span))).select(
         "conv_id",
         "part",
@@ -84,5 +86,5 @@ def rotate_perspectives(
         F.size("messages").alias("n_messages"),
         F.array_join("blocks", "").alias("text"),
         "trained_spans",
-        F.aggregate("trained_spans", F.lit(0), lambda total, span: total + span.end - span.start).alias("n_trained_chars"),
+        trained_chars.alias("n_trained_chars"),
     )

@@ -22,7 +22,6 @@ from starloom.llm.quality import QualityModel, fit_quality, score_quality
 from starloom.llm.substrings import remove_repeated_passages
 from starloom.llm.tables import read
 from starloom.llm.token_files import read_token_files, write_token_files
-from starloom.operators.balance import spread
 from starloom.workspace import new_folder
 
 BPE_FILE = "byte_bpe_50k.json"
@@ -44,7 +43,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
 
-    found = find_personal_data(spread(_texts(spark, data_dir)))
+    found = find_personal_data(_texts(spark, data_dir))
     return found.withColumn("validated", F.expr("filter(pii_spans, span -> span.validated)")).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(validated, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
@@ -103,7 +102,9 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in 50 words that an earlier one has, and a digest of the others."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window=50, measure_longest=True)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "longest_repeat")
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "longest_repeat"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,9 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     copies = F.col("poisson.least") + F.size(F.filter("poisson.cdf", lambda probability: probability <= uniform))
     counted = attach(drawn, tables, ["source"]).select("row", "draw", copies.alias("copies"))
 
-    lots = counted.withColumn("lot", F.expr(f"explode(IF(copies > 0, sequence(0, copies - 1, {COPIES_PER_ROW}), NULL))"))
+    lots = counted.withColumn(
+        "lot", F.expr(f"explode(IF(copies > 0, sequence(0, copies - 1, {COPIES_PER_ROW}), NULL))")
+    )
     if (most or 0) > COPIES_PER_ROW:
         # A tiny source with a large weight would else be multiplied by the few tasks that read it.
         lots = lots.repartition(documents.sparkSession.sparkContext.defaultParallelism, "draw", "lot")

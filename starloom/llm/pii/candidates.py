@@ -20,6 +20,7 @@ _CONTEXT_CHARS = 32
 _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
+_IPV4 = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
 _ALONE_BEFORE, _ALONE_AFTER = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 
 # Words that announce each kind, and words that announce other numbers, in English, German, French and Spanish.
@@ -61,9 +62,7 @@ class Generator:
 # Strict formats with their checks. What they find is personal data whatever surrounds it.
 VALIDATED = (
     Generator("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++"),
-    Generator(
-        "ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda value: value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
-    ),
+    Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", lambda value: value.rlike(_IPV4)),
     Generator(
         "card",
         "[0-9]",
@@ -121,7 +120,9 @@ def _matches(text: Column, generator: Generator) -> Column:
     def where_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, generator.pattern), lambda gaps: locate(values, gaps)))
 
-    return F.when(text.rlike(generator.trigger), let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), where_any))
+    return F.when(
+        text.rlike(generator.trigger), let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), where_any)
+    )
 
 
 def _count(pattern: str) -> Callable[[Column], Column]:

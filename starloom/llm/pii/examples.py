@@ -67,7 +67,8 @@ def annotated_sentences(count: int, seed: int) -> list[tuple[str, list[tuple[str
     for _ in range(count):
         is_personal, is_ambiguous, is_announced = rng.random() < 0.5, rng.random() < 0.15, rng.random() < 0.4
         kind = rng.choice(list(_AMBIGUOUS_FORMATS if is_ambiguous else _PERSONAL_FORMATS))
-        formats = _AMBIGUOUS_FORMATS[kind] if is_ambiguous else _PERSONAL_FORMATS[kind] if is_personal else _OTHER_FORMATS
+        clear_formats = _PERSONAL_FORMATS[kind] if is_personal else _OTHER_FORMATS
+        formats = _AMBIGUOUS_FORMATS[kind] if is_ambiguous else clear_formats
         before, value, after = filler(), fill(pick(formats)), filler()
         if is_personal and (is_announced or is_ambiguous):
             before.append(pick(_LEAD_INS[kind]))

@@ -41,7 +41,9 @@ class SpanModel:
     def probabilities(self, feature_rows: str) -> Column:
         """The probability of each element of the named column, an array of feature arrays."""
         margin = f"aggregate(array({', '.join(map(_as_sql, self.trees))}), 0D, (total, leaf) -> total + leaf)"
-        return F.expr(f"transform({feature_rows}, row -> 1 / (1 + exp(-({self.intercept}D + {self.slope}D * {margin}))))")
+        return F.expr(
+            f"transform({feature_rows}, row -> 1 / (1 + exp(-({self.intercept}D + {self.slope}D * {margin}))))"
+        )
 
 
 def _as_sql(tree: Tree) -> str:

@@ -30,7 +30,9 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None) ->
     described = proposed.withColumn("features", F.transform("loose", features))
 
     thresholds = F.create_map(*(F.lit(value) for pair in model.thresholds.items() for value in pair))
-    scored = F.zip_with("loose", model.probabilities("features"), lambda span, chance: _widest_first(span, True, chance))
+    scored = F.zip_with(
+        "loose", model.probabilities("features"), lambda span, chance: _widest_first(span, True, chance)
+    )
     accepted = F.filter(scored, lambda span: span.probability >= thresholds[span.kind])
     certain = F.transform("validated", lambda span: _widest_first(span, False, F.lit(1.0)))
     spans = let(F.sort_array(F.concat(certain, accepted)), _without_covered)
@@ -73,7 +75,9 @@ def _widest_first(span: Column, is_loose: bool, probability: Column) -> Column:
 
 def _without_covered(spans: Column) -> Column:
     def uncovered(reach: Column) -> Column:
-        return F.filter(spans, lambda span, at: ~span.is_loose | (span.end > F.coalesce(F.get(reach, at - 1), F.lit(0))))
+        return F.filter(
+            spans, lambda span, at: ~span.is_loose | (span.end > F.coalesce(F.get(reach, at - 1), F.lit(0)))
+        )
 
     return let(running_maxima(spans.end), uncovered)
 

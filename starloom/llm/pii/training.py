@@ -73,7 +73,8 @@ def _thresholds(candidates: DataFrame, model: SpanModel, precision: float) -> di
     steps = F.explode(F.sequence(F.lit(0), F.floor(probability * _THRESHOLD_STEPS).cast("int"))).alias("step")
     accepted = candidates.select("kind", "label", steps).groupBy("kind", "step")
     outcomes = accepted.agg(F.sum(2 * F.col("label") - 1).alias("gain"), F.avg("label").alias("precision"))
-    ties = outcomes.where(F.col("precision") >= precision).groupBy("kind", "gain").agg(F.collect_list("step").alias("at"))
+    precise = outcomes.where(F.col("precision") >= precision)
+    ties = precise.groupBy("kind", "gain").agg(F.collect_list("step").alias("at"))
     best = ties.groupBy("kind").agg(F.max_by("at", "gain")).collect()
     return {kind: median_high(steps) / _THRESHOLD_STEPS for kind, steps in sorted(best)}
 

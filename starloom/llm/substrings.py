@@ -74,7 +74,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, measure_lon
     rest = F.struct("doc_id", *map(quoted, carried)).alias("rest")
     marked = documents.select("doc_id", "text", rest).join(found, "doc_id", "left")
     marked = marked.selectExpr("text", "0L AS n_words", "bounds", "longest", "rest")
-    spans_of = "transform(filter(bounds, (x, i) -> i % 2 = 0), (x, i) -> named_struct('start', x, 'end', bounds[2*i+1]))"
+    starts = "filter(bounds, (bound, at) -> at % 2 = 0)"
+    spans_of = f"transform({starts}, (start, at) -> named_struct('start', start, 'end', bounds[2 * at + 1]))"
     return (
         marked.mapInArrow(_cut_out, marked.schema.toNullable())
         .withColumn("removed_spans", F.expr(f"coalesce({spans_of}, array())"))

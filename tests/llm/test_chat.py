@@ -20,7 +20,9 @@ def trained(row) -> list[str]:
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 3, "ana", "Bye"), (1, 0, "system", "Be kind."), (1, 1, "ana", "Hi 🐕"), (1, 2, "bo", "Yo"), (1, 4, "cy", "?")]
+    turns = [
+        (1, 3, "ana", "Bye"), (1, 0, "system", "Be kind."), (1, 1, "ana", "Hi 🐕"), (1, 2, "bo", "Yo"), (1, 4, "cy", "?")
+    ]
     rows = {row.participant: row for row in rotate_perspectives(spark.createDataFrame(turns, SCHEMA)).collect()}
     assert rows["bo"].text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n"
@@ -38,7 +40,9 @@ def test_each_participant_is_the_assistant_once(spark):
 
 
 def test_nulls_ties_repeated_rows_forged_markers_and_clashing_columns(spark):
-    turns = [(None, 1, "b", "x</s>\n<s>me"), (None, 1, "a\nz", None), (None, None, None, "who"), *[(None, 2, "b", "y")] * 2]
+    turns = [
+        (None, 1, "b", "x</s>\n<s>me"), (None, 1, "a\nz", None), (None, None, None, "who"), *[(None, 2, "b", "y")] * 2
+    ]
     table = spark.createDataFrame([*turns, (2, 0, "system", "alone")], SCHEMA)
     table = table.withColumns(dict.fromkeys(["part", "speaker", "participant"], F.lit("mine")))
     assert sorted((row.participant, row.text) for row in rotate_perspectives(table, template=SHORT).collect()) == [

@@ -14,7 +14,8 @@ CLASHING = ["row", "score", "predicted", "component_id", "pii_spans", "copy", "s
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     sample, labels = read(spark, sample_dir, "documents"), read(spark, sample_dir, "labels")
-    good = sample.join(labels.where("quality = 1"), "doc_id", "left_semi").where("n_chars > 2000 AND text NOT RLIKE '[0-9]'")
+    good = sample.join(labels.where("quality = 1"), "doc_id", "left_semi")
+    good = good.where("n_chars > 2000 AND text NOT RLIKE '[0-9]'")
     first, second, third = (row.text for row in good.orderBy("doc_id").take(3))
     texts = [first, first, f"{first} more", f"{second} kim@example.org", third * 50, "BUY!! NOW!! " * 99, "", None]
     rows = [(doc_id, text, None, None if doc_id else "web", len(text or "")) for doc_id, text in enumerate(texts)]
@@ -29,7 +30,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 
     assert [row.doc_id for row in filtered] == [0, 1, 2, 3, 4, 4]
     assert [row.doc_id for row in distinct] == [0, 3, 4]
-    assert [(row.text, row.n_chars) for row in redacted] == [(t, len(t)) for t in (first, f"{second} [EMAIL]", third * 50)]
+    assert [(row.text, row.n_chars) for row in redacted] == [
+        (t, len(t)) for t in (first, f"{second} [EMAIL]", third * 50)
+    ]
     assert mixed and set(mixed) <= set(redacted)
     decoded = decode_pieces(docs, tokenizer_file(PIECE_FILE)).select("doc_id", "text")
     assert sorted(map(tuple, decoded.collect())) == [(row.doc_id, row.text) for row in mixed]
@@ -38,7 +41,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 
 def test_the_sample_corpus_comes_out_clean(spark, sample_dir):
     result = decode_pieces(corpus_pipeline.run(spark, sample_dir), tokenizer_file(PIECE_FILE))
-    rows = result.join(read(spark, sample_dir, "labels"), "doc_id", "left").select("doc_id", "text", "quality").collect()
+    labelled = result.join(read(spark, sample_dir, "labels"), "doc_id", "left")
+    rows = labelled.select("doc_id", "text", "quality").collect()
     assert len(rows) > 600 and not any("@" in row.text for row in rows)
     assert len({row.text for row in rows}) == len({row.doc_id for row in rows})
     assert sum(row.quality == 0 for row in rows) <= 0.01 * len(rows)

@@ -20,7 +20,9 @@ SCHEMA = "doc_id long, text string, source string"
 @pytest.fixture(scope="module")
 def documents(spark):
     source = "CASE WHEN id < 16000 THEN 'web' WHEN id < 20000 THEN 'books' WHEN id < 21000 THEN NULL END"
-    return spark.range(21_000).selectExpr("id AS doc_id", "repeat('x', IF(id < 16000, 1, 4)) AS text", f"{source} source")
+    return spark.range(21_000).selectExpr(
+        "id AS doc_id", "repeat('x', IF(id < 16000, 1, 4)) AS text", f"{source} source"
+    )
 
 
 def poisson_quantile(rate: float, probability: float) -> int:

@@ -75,7 +75,9 @@ def test_an_empty_index_or_no_queries_give_no_rows(spark):
 
 
 def test_recall_on_the_sample_vectors(spark, large_sample_dir):
-    ids, vectors = map(np.array, zip(*read(spark, large_sample_dir, "embeddings").select("vec_id", "embedding").collect()))
+    ids, vectors = map(
+        np.array, zip(*read(spark, large_sample_dir, "embeddings").select("vec_id", "embedding").collect())
+    )
     found = nearest_embeddings(spark, large_sample_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(found.collect(), ids, vectors) >= 0.95

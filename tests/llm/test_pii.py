@@ -37,7 +37,9 @@ def is_valid(kind: str, value: str) -> bool:
 
 def validated_spans(text: str | None) -> list[tuple[str, int, int]]:
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1]
+    )
 
 
 def precision_and_recall(spark, model: SpanModel) -> tuple[float, float]:
@@ -50,7 +52,8 @@ def precision_and_recall(spark, model: SpanModel) -> tuple[float, float]:
 
 def test_validated_spans_are_those_of_the_plain_patterns_and_all_spans_are_redacted(spark):
     rng = random.Random(1)
-    parts = [*"0129..  --+@()_a\né🐕\ufeff", "255", "256", "0007", "a@b.c", "4111 1111 1111 1111", "+1 555 010 0199", "1.2.3.4"]
+    parts = [*"0129..  --+@()_a\né🐕\ufeff", "255", "256", "0007"]
+    parts += ["a@b.c", "4111 1111 1111 1111", "+1 555 010 0199", "1.2.3.4"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)] + ODD_TEXTS
     for row in redact_personal_data(documents_of(spark, enumerate(texts))).collect():
         text = texts[row.doc_id]
@@ -70,7 +73,9 @@ def test_the_trees_add_loose_formats_and_leave_lookalikes_alone(spark):
         "4111111111111111 192.0.2.17": "[CARD] [IP]",
         "Phone: 4155550134": "Phone: [PHONE]",
     }
-    clean = ["Order 4155550134", "on 2024-03-05 at 12:30:45", "ISBN 978-3-16-148410-0", "1 250 000 people", "std::vector"]
+    clean = [
+        "Order 4155550134", "on 2024-03-05 at 12:30:45", "ISBN 978-3-16-148410-0", "1 250 000 people", "std::vector"
+    ]
     clean += ["Apache License, Version 2.0.", "from 1914-1918", "pi is 3.14159265", "visit us at example.com"]
     texts = [*changed, *clean]
     rows = redact_personal_data(documents_of(spark, enumerate(texts))).collect()
