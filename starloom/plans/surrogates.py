@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,6 @@ from starloom.operators.ordered import number_rows
 from starloom.plans.conform import flat_columns, sales_from_records, star_rows
 from starloom.plans.setup import copy_of_star
 from starloom.schema import DIM_STORE, DIM_SUPPLIER, FACT_SALES, SALE_RECORDS, StarTable, Table
-from starloom.session import side_by_side
 from starloom.sinks.table_folder import Snapshot, TableFolder
 from starloom.sources.tables import read_table
 
@@ -54,8 +52,7 @@ NUMBERED_FACTS = Table(
 def extend_ids(star: TableFolder) -> None:
     """Number the keys of the dimensions and the facts that have no id yet, in code point order and without gaps."""
     with star.transaction() as transaction:
-        added = side_by_side(star.spark, [partial(_new_ids, transaction.base, numbering) for numbering in NUMBERINGS])
-        transaction.upsert({numbering.ids: ids for numbering, ids in zip(NUMBERINGS, added)})
+        transaction.upsert({numbering.ids: _new_ids(transaction.base, numbering) for numbering in NUMBERINGS})
     star.compact([numbering.ids for numbering in NUMBERINGS])
 
 
