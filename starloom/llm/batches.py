@@ -11,15 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from starloom.llm.tables import other_columns, quoted
-
-SLICE_BYTES = 4 * 2**20
+from starloom.llm.tables import BATCH_BYTES, other_columns, prefer_small_batches, quoted
 
 Item = TypeVar("Item")
 ColumnFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
-def slices(batch: pa.RecordBatch, column: str | int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str | int, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive pieces of a batch, each with at most `limit` bytes or elements in `column`, plus one row."""
     values = batch.column(column)
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -45,6 +43,7 @@ def derive_columns(rows: DataFrame, source: Column, schema: str, prepare: Callab
 
     Each task that has rows calls `prepare` once, and the function it returns for every slice.
     """
+    prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     kept = other_columns(rows, added.names)
     names = [*kept, *added.names]

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import SLICE_BYTES, gather, runs, slices
-from starloom.llm.tables import stage, text_bytes
+from starloom.llm.batches import gather, runs, slices
+from starloom.llm.tables import BATCH_BYTES, stage, text_bytes
 from starloom.llm.words import scramble
 from starloom.operators.balance import spread
 
@@ -59,7 +59,7 @@ class Shared:
     def among_texts(cls, documents: DataFrame, find: Callable[[np.ndarray, pa.Array], np.ndarray]) -> Shared:
         """The shared ones of the occurrences that `find` makes of ids and texts. Rows without an id take no part."""
         texts = documents.selectExpr("CAST(doc_id AS long)", "text").where("doc_id IS NOT NULL")
-        buckets = _bucket_count(texts, text_bytes(texts) // SLICE_BYTES)
+        buckets = _bucket_count(texts, text_bytes(texts) // BATCH_BYTES)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -24,6 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from starloom.llm.batches import bytes_of, list_array, lists_of, offsets_of, ranges, runs
 from starloom.llm.words import SPACE, distinct_chunks
 
+# The bytes of words in one forward pass, which needs about a hundred times as much memory.
+_PASS_BYTES = 2**17
 # How far below the worst ordinary piece each byte of a character without a piece is scored.
 _FALLBACK_PENALTY = 10.0
 # Scores are multiples of this, so that their sums are exact and ties do not depend on the order of adding.
@@ -104,42 +106,50 @@ class Detour(NamedTuple):
     words: dict[int, list[int]]
 
 
+def _forward_pass(vocabulary: Vocabulary, words: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per word, its best pieces and what its second path loses; per byte, the best score to it and if it falls back."""
+    data, bounds = bytes_of(words)
+    starts, ends, pieces, needs_fallback = vocabulary.edges(data, bounds)
+    lengths = np.diff(bounds)
+    depth = ranges(np.zeros_like(lengths), lengths).astype(np.min_scalar_type(lengths.max(initial=0)))
+    order = np.argsort(depth[ends - 1], kind="stable")
+    starts, ends, pieces = np.where(depth[starts] > 0, starts, 0)[order], ends[order], pieces[order]
+
+    forward, reached = np.full(len(data) + 1, -np.inf), vocabulary.scores[pieces]
+    forward[0] = 0
+    for first, stop in runs(depth[ends - 1]):
+        reached[first:stop] += forward[starts[first:stop]]
+        np.maximum.at(forward, ends[first:stop], reached[first:stop])
+
+    # The edges into a node lie in order of length, so of equally good ones the longest wins.
+    losses = np.subtract(forward[ends], reached, out=reached)
+    best_edge, lossless = np.zeros(len(forward), np.int64), np.flatnonzero(losses == 0)
+    np.maximum.at(best_edge, ends[lossless], lossless)
+    losses[best_edge[1:]] = np.inf
+    next_loss = np.full(len(forward), np.inf)
+    np.minimum.at(next_loss, ends, losses)
+
+    on_path, nodes, before = np.zeros(len(forward), bool), bounds[1:], starts[best_edge[1:]]
+    while len(nodes):
+        on_path[nodes] = True
+        nodes = before[nodes - 1]
+        nodes = nodes[nodes > 0]
+    path = np.flatnonzero(on_path)
+    offsets = np.searchsorted(path, bounds, side="right")
+    second_losses = np.minimum.reduceat(next_loss[path], offsets[:-1])
+    return list_array(pieces[best_edge[path]], offsets), second_losses, forward[1:], needs_fallback
+
+
 class WordLattices:
     """The forward pass over many words. Node i lies after byte i - 1; all words start from node 0, which scores 0."""
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array) -> None:
         data, bounds = bytes_of(words)
-        starts, ends, pieces, needs_fallback = vocabulary.edges(data, bounds)
-        lengths = np.diff(bounds)
-        depth = ranges(np.zeros_like(lengths), lengths).astype(np.min_scalar_type(lengths.max(initial=0)))
-        order = np.argsort(depth[ends - 1], kind="stable")
-        starts, ends, pieces = np.where(depth[starts] > 0, starts, 0)[order], ends[order], pieces[order]
-
-        forward, reached = np.full(len(data) + 1, -np.inf), vocabulary.scores[pieces]
-        forward[0] = 0
-        for first, stop in runs(depth[ends - 1]):
-            reached[first:stop] += forward[starts[first:stop]]
-            np.maximum.at(forward, ends[first:stop], reached[first:stop])
-
-        # The edges into a node lie in order of length, so of equally good ones the longest wins.
-        losses = np.subtract(forward[ends], reached, out=reached)
-        best_edge, lossless = np.zeros(len(forward), np.int64), np.flatnonzero(losses == 0)
-        np.maximum.at(best_edge, ends[lossless], lossless)
-        losses[best_edge[1:]] = np.inf
-        next_loss = np.full(len(forward), np.inf)
-        np.minimum.at(next_loss, ends, losses)
-
-        on_path, nodes, before = np.zeros(len(forward), bool), bounds[1:], starts[best_edge[1:]]
-        while len(nodes):
-            on_path[nodes] = True
-            nodes = before[nodes - 1]
-            nodes = nodes[nodes > 0]
-        path = np.flatnonzero(on_path)
-        offsets = np.searchsorted(path, bounds, side="right")
-
-        self.best_pieces = list_array(pieces[best_edge[path]], offsets)
-        self.best_scores = forward[bounds[1:]]
-        self.second_losses = np.minimum.reduceat(next_loss[path], offsets[:-1])
+        shares = [words[first:stop] for first, stop in runs(bounds[:-1] // _PASS_BYTES)] or [words]
+        best_pieces, *figures = zip(*(_forward_pass(vocabulary, share) for share in shares))
+        self.second_losses, forward, needs_fallback = map(np.concatenate, figures)
+        forward = np.insert(forward, 0, 0)
+        self.best_pieces, self.best_scores = pa.concat_arrays(best_pieces), forward[bounds[1:]]
         self._vocabulary, self._data = vocabulary, data.tobytes()
         self._bounds, self._forward, self._needs_fallback = map(memoryview, (bounds, forward, needs_fallback))
         self._scores = memoryview(vocabulary.scores)

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from starloom.session import session_conf
 from starloom.workspace import materialize
 
+# Spark's own Arrow batches hold up to 64 MB, of which the executor and its Python worker each keep several copies.
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STAGE_CONF = {
+    _BATCH_BYTES_SETTING: str(BATCH_BYTES),
     # Once a step's result is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -28,6 +33,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to BATCH_BYTES for the rest of the session, unless it has chosen a limit of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def quoted(name: str) -> str:
     """A column name as Spark takes it literally, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
