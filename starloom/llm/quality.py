@@ -25,6 +25,7 @@ _TERMS_PER_KIND = 512
 _KINDS = 3
 _TERMS = _KINDS * _TERMS_PER_KIND
 _BLOCK_ROWS = 256
+_POWER_ITERATIONS = 8
 # Cosines that differ by less than this differ only by rounding.
 _TIE = 1e-6
 
@@ -66,8 +67,7 @@ def fit_quality(
     counts[np.repeat(np.arange(len(rows)), np.diff(offsets)), terms] = lists_of(rows["counts"])[0]
     weights = (1 + np.log((1 + len(rows)) / (1 + np.count_nonzero(counts, axis=0)))).astype(np.float32)
     weighted = _weigh(counts, weights)
-    strongest_first = np.linalg.eigh(weighted.T @ weighted)[1][:, ::-1]
-    directions = strongest_first[:, : min(dimensions, len(rows))].copy()
+    directions = _strongest_directions(weighted, min(dimensions, len(rows)), seed)
     examples = unit_rows(weighted @ directions)
     return QualityModel(weights, directions.astype(np.float64), examples, rows["label"].to_numpy())
 
@@ -94,6 +94,14 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _strongest_directions(matrix: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """An orthonormal basis of the leading right singular vectors, by subspace iteration (Halko et al., 2011)."""
+    directions = np.random.default_rng(seed).standard_normal((matrix.shape[1], count), np.float32)
+    for _ in range(_POWER_ITERATIONS):
+        directions = np.linalg.qr(matrix.T @ (matrix @ directions)).Q
+    return directions
+
+
 def _vote(model: QualityModel, counts: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
     """The scores of a block of texts, from their exact cosines with every example."""
     has_words = counts.any(axis=1)
@@ -140,5 +148,5 @@ def _weigh(counts: np.ndarray, term_weights: np.ndarray) -> np.ndarray:
     """Damp the counts, favour rare terms, and scale each row to length 1, all in place."""
     np.sqrt(counts, out=counts)
     counts *= term_weights
-    counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+    counts /= np.sqrt(np.maximum(np.vecdot(counts, counts), 1))[:, None]
     return counts
