@@ -50,9 +50,9 @@ class Settings:
     latest_by: LatestBy = _setting(LatestBy.ARRIVAL, "which record wins: the last by arrival, file or offset")
     json_values: JsonValues = _setting(JsonValues.TEXT, "read arrays, objects and booleans as text, or scalar")
     checkpoint: str = _setting("", "folder for saved stream positions; by default inside the output folder")
-    parallelism: int = _setting(0, "shuffle and state partitions; 0 follows the session")
+    parallelism: int = _setting(0, "shuffle partitions; 0 follows the session")
     interval: str = _setting("", "run without end, one batch per interval such as '10 seconds'; else drain and stop")
-    max_batches: int = _setting(0, "stop any job but the archiver after this many batches; 0 for no limit")
+    max_batches: int = _setting(0, "stop a job after this many batches; 0 for no limit")
 
     def __post_init__(self) -> None:
         for setting in fields(self):
