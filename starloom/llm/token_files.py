@@ -30,12 +30,12 @@ from starloom.files import Folder
 from starloom.llm import stream_vbyte
 from starloom.llm.batches import binary_array, bytes_of, gather, list_array, offsets_of, runs, slices
 from starloom.llm.byte_bpe import WordwiseEncoder, require_byte_level
-from starloom.llm.tables import stage, text_bytes
+from starloom.llm.tables import prefer_small_batches, stage, text_bytes
 
 # The more text a task sees, the more of its words it has met before.
 TASK_TEXT_BYTES = 128 * 2**20
 # A file is coded and decoded in memory, so it is closed once it has this many ids.
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 
 _RANKING = "ranking.u32"
 _MAGIC = b"SVB1"
@@ -99,8 +99,9 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
                 "n_tokens": np.diff(offsets),
                 "token_ids": binary_array(ids, 4 * offsets) if packed else list_array(ids.view("<i4"), offsets),
             }
-            yield pa.record_batch(columns)
+            yield from slices(pa.record_batch(columns), "token_ids")
 
+    prefer_small_batches(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.svb").load(folder).select("content")
     ids_type = "binary" if packed else "array<int>"
     return files.mapInArrow(parse, f"doc_id long, start long, n_tokens long, token_ids {ids_type}")
