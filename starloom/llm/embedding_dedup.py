@@ -2,11 +2,14 @@
 
 Each pass hashes a vector to the signs of 63 random projections, sorts all vectors by that string of bits, and compares
 each with its neighbours in the order (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
-Where more vectors share the leading bits than the window holds, all of them are compared, so a crowd hides no link.
+The vectors that share the leading bits are a bucket. One that the window cannot hold is compared in full.
 
 The order is cut into blocks, and a task compares two blocks at a time. A pair that several passes meet counts in the
 first of them, which a task can tell from the two vectors' places. So the union over the passes is taken without ever
 listing pairs: tasks return only link counts and a spanning forest.
+
+A crowd of near copies would fill a bucket in every pass. So crowds are found first and compared within themselves just
+once, and the passes compare their members only with outsiders.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import slices
@@ -26,11 +29,13 @@ from starloom.llm.tables import stage
 from starloom.llm.vectors import matrix_of, one_vector_per_id, unit_rows
 from starloom.operators.balance import attach
 from starloom.operators.ordered import number_rows
+from starloom.operators.upsert import union_all
 
 BLOCK_ROWS = 512
 
 _HASH_BITS = 63
 _SLICE_COMPONENTS = 2**17
+_BUCKET = ["pass", "label", "width", "leading"]
 
 
 def embedding_duplicates(
@@ -55,10 +60,12 @@ def embedding_duplicates(
 
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     leading_bits, passes = plan_passes(largest, threshold, window, miss_rate)
-    places = _places(distinct, passes, leading_bits, window, seed)
-    pairs = _block_pairs(distinct, places)
-    found = pairs.applyInArrow(lambda pair: _compare_blocks(pair, threshold), "node long, links long, lowest long")
-    found = stage(found, "vector-links")
+    projections = _projections(distinct, passes, leading_bits, seed)
+    crowds = stage(_crowds(projections), "crowds")
+    orders = [_places_in_passes(projections, crowds, window)]
+    if not crowds.isEmpty():
+        orders.append(_places_in_crowds(crowds))
+    found = stage(union_all(_links(distinct, places, threshold) for places in orders), "vector-links")
 
     partners = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.where("node != lowest").select("node", "lowest"))
@@ -78,8 +85,8 @@ def plan_passes(vectors: int, threshold: float, window: int, miss_rate: float) -
     return bits, math.ceil(math.log(miss_rate) / math.log1p(-agreeing)) if bits else 1
 
 
-def _places(distinct: DataFrame, passes: int, leading_bits: int, window: int, seed: int) -> DataFrame:
-    """Each `node`'s `place` in the order of each `pass`, and the `first` and `last` place it is compared with."""
+def _projections(distinct: DataFrame, passes: int, leading_bits: int, seed: int) -> DataFrame:
+    """The hash `bits` of each `node` in each `pass`, and the `leading` ones of them."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in slices(batch, "embedding", _SLICE_COMPONENTS)):
@@ -93,51 +100,97 @@ def _places(distinct: DataFrame, passes: int, leading_bits: int, window: int, se
 
     vectors = distinct.select("node", "label", F.size("embedding").alias("width"), "embedding")
     schema = vectors.drop("embedding").selectExpr("*", "0L AS pass", "0L AS bits").schema
-    order = ["pass", "label", "width", "bits", "node"]
-    placed, _ = number_rows(stage(vectors.mapInArrow(hash_all, schema), "projections"), order, "place")
-    placed = placed.withColumn("leading", F.shiftright("bits", _HASH_BITS - leading_bits))
-    crowd = ["pass", "label", "width", "leading"]
-    crowds = placed.groupBy(*crowd).agg(F.min("place").alias("start"), F.max("place").alias("end"))
-    return attach(placed, crowds.where(f"end - start > {window}"), crowd, "left").selectExpr(
+    hashed = stage(vectors.mapInArrow(hash_all, schema), "projections")
+    return hashed.withColumn("leading", F.shiftright("bits", _HASH_BITS - leading_bits))
+
+
+def _crowds(projections: DataFrame) -> DataFrame:
+    """The `crowd` of each `node` that lies in a bucket of more than a block. It only decides how work is divided.
+
+    A node weighs as much as its large buckets together, so the heaviest lie at the centre of their near copies. Each
+    node joins the heaviest one that it shares such a bucket with.
+    """
+    large = projections.groupBy(*_BUCKET).count().where(F.col("count") > BLOCK_ROWS)
+    members = attach(projections, large, _BUCKET)
+    weights = members.groupBy("node").agg(F.sum("count").alias("weight"))
+    centres = members.join(weights, "node").groupBy(*_BUCKET).agg(F.max(F.struct("weight", "node")).alias("centre"))
+    return attach(members, centres, _BUCKET).groupBy("node").agg(F.max("centre")["node"].alias("crowd"))
+
+
+def _places_in_passes(projections: DataFrame, crowds: DataFrame, window: int) -> DataFrame:
+    """The order of each pass, as `_links` takes it. Within a bucket, the members of a crowd stand together."""
+    placed, _ = number_rows(projections.join(crowds, "node", "left"), [*_BUCKET, "crowd", "bits", "node"], "place")
+    stretches = _extents(placed, [*_BUCKET, "crowd"])
+    buckets = stretches.groupBy(*_BUCKET).agg(F.min("low").alias("start"), F.max("high").alias("end"))
+    overfull = attach(stretches, buckets.where(f"end - start > {window}"), _BUCKET)
+    return attach(placed, overfull, [*_BUCKET, "crowd"], "left").selectExpr(
         "node",
+        "coalesce(crowd, node) AS side",
         "pass",
         "place",
         f"greatest(least(place - {window}, start), 0) AS first",
         f"greatest(place + {window}, end) AS last",
+        "IF(crowd IS NULL, place, least(place, low)) AS skip_from",
+        "IF(crowd IS NULL, place, greatest(place, high)) AS skip_to",
     )
 
 
-def _block_pairs(distinct: DataFrame, places: DataFrame) -> GroupedData:
-    """The vectors, grouped by every pair of blocks in which they have a partner."""
-    visits = places.groupBy("node").agg(F.expr("sort_array(collect_list(struct(pass, place, first, last))) AS visits"))
-    visiting = distinct.join(visits, "node").selectExpr(
-        "node", "copies", "label", "embedding", "visits.place AS places", "visits.last AS lasts", "inline(visits)"
+def _places_in_crowds(crowds: DataFrame) -> DataFrame:
+    """One more order for `_links`, in which each member of a crowd meets all the others."""
+    placed, _ = number_rows(crowds, ["crowd", "node"], "place")
+    return attach(placed, _extents(placed, ["crowd"]), ["crowd"]).selectExpr(
+        "node",
+        "node AS side",
+        "0L AS pass",
+        "place",
+        "low AS first",
+        "high AS last",
+        "place AS skip_from",
+        "place AS skip_to",
     )
+
+
+def _extents(placed: DataFrame, key: list[str]) -> DataFrame:
+    return placed.groupBy(*key).agg(F.min("place").alias("low"), F.max("place").alias("high"))
+
+
+def _links(distinct: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
+    """Bring together every pair of blocks in which a vector has a partner, and compare them.
+
+    In each `pass`, a `node` has a `place`. Its partners are the nodes of any other `side` from place `first` to `last`.
+    It has none from `skip_from` to `skip_to`, and is not sent to the blocks between those.
+    """
+    visit = F.struct("pass", "place", "first", "last", "skip_from", "skip_to")
+    in_pass_order = F.sort_array(F.collect_list(visit))
+    visits = places.groupBy("node").agg(F.min("side").alias("side"), in_pass_order.alias("visits"))
+    before = f"sequence(first DIV {BLOCK_ROWS}, skip_from DIV {BLOCK_ROWS})"
+    after = f"sequence(skip_to DIV {BLOCK_ROWS}, last DIV {BLOCK_ROWS})"
+    visiting = distinct.join(visits, "node").selectExpr("*", "inline(visits)")
     blocks = visiting.selectExpr(
-        "*",
+        *("node", "side", "copies", "label", "embedding", "pass"),
+        "slice(visits.place, 1, pass + 1) AS places",
+        "slice(visits.last, 1, pass + 1) AS lasts",
         f"place DIV {BLOCK_ROWS} AS own",
-        f"explode(sequence(first DIV {BLOCK_ROWS}, last DIV {BLOCK_ROWS})) AS other",
+        f"explode(array_union({before}, {after})) AS other",
     )
     pairs = blocks.selectExpr(
-        "* EXCEPT (place, first, last, other)",
-        "size(embedding) AS width",
-        "least(own, other) AS earlier",
-        "greatest(own, other) AS later",
-    )
-    return pairs.groupBy("pass", "label", "width", "earlier", "later")
+        "* EXCEPT (other)", "size(embedding) AS width", "least(own, other) AS earlier", "greatest(own, other) AS later"
+    ).groupBy("pass", "label", "width", "earlier", "later")
+    return pairs.applyInArrow(lambda pair: _compare_blocks(pair, threshold), "node long, links long, lowest long")
 
 
 def _compare_blocks(rows: pa.Table, threshold: float) -> pa.Table:
     """For each linked `node`: the rows that this pass is the first to link it with, and its `lowest` fellow."""
     units, places, lasts = unit_rows(matrix_of(rows["embedding"])), matrix_of(rows["places"]), matrix_of(rows["lasts"])
-    earlier, later = (np.flatnonzero(pc.equal(rows["own"], rows[side])) for side in ("earlier", "later"))
+    earlier, later = (np.flatnonzero(pc.equal(rows["own"], rows[block])) for block in ("earlier", "later"))
     close = np.nonzero(units[earlier] @ units[later].T >= threshold)
     left, right, this_pass = earlier[close[0]], later[close[1]], rows["pass"][0].as_py()
 
     def meets(one: np.ndarray, other: np.ndarray, number: int) -> np.ndarray:
         return (places[one, number] < places[other, number]) & (places[other, number] <= lasts[one, number])
 
-    new = meets(left, right, this_pass)
+    sides = rows["side"].to_numpy()
+    new = meets(left, right, this_pass) & (sides[left] != sides[right])
     left, right = left[new], right[new]
     for number in range(this_pass):
         new = ~(meets(left, right, number) | meets(right, left, number))

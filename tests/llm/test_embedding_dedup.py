@@ -38,6 +38,28 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch, window,
     assert sorted(map(tuple, embedding_duplicates(table, window=window, miss_rate=1e-6).collect())) == sorted(expected)
 
 
+def test_a_crowd_is_compared_once_and_not_in_every_pass(spark, monkeypatch):
+    members, block = 1000, 50
+    products, compare = spark.sparkContext.accumulator(0), embedding_dedup._compare_blocks
+
+    def counting(rows, threshold):
+        own = rows["own"].to_numpy()
+        products.add(int(np.sum(own == rows["earlier"].to_numpy()) * np.sum(own == rows["later"].to_numpy())))
+        return compare(rows, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
+    monkeypatch.setattr(embedding_dedup, "_compare_blocks", counting)
+    rng = np.random.default_rng(1)
+    crowd, scattered = rng.normal(size=64) + 0.05 * rng.normal(size=(members, 64)), rng.normal(size=(2 * members, 64))
+    rows = [(key, vector, 1) for key, vector in enumerate(np.vstack([crowd, scattered]).tolist())]
+    found = embedding_duplicates(spark.createDataFrame(rows, SCHEMA), window=8).orderBy("vec_id").collect()
+
+    expected = [(members - 1, 0) if key < members else (0, key) for key, _, _ in rows]
+    assert [(row.n_links, row.component_id) for row in found] == expected
+    _, passes = plan_passes(len(rows), 0.98, window=8, miss_rate=1e-4)
+    assert members**2 / 2 < products.value < members**2 + passes * len(rows) * 2 * block
+
+
 def test_odd_rows_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
