@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from starloom.crosscheck import crosscheck_sql
-from starloom.llm.jobs import duplicate_embeddings, near_duplicate_groups
+from starloom.llm.jobs import duplicate_embeddings, near_duplicate_groups, repeated_passage_report
 from tests.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize("job", [duplicate_embeddings, near_duplicate_groups])
+@pytest.mark.parametrize("job", [duplicate_embeddings, near_duplicate_groups, repeated_passage_report])
 def test_on_the_sample_tables(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), crosscheck_sql(job), sample_dir)
