@@ -42,9 +42,10 @@ def upsert_in_increments(rows: DataFrame, star: TableFolder, table: StarTable, i
     """Merge all of the versioned rows in several commits of equal size, so that a failure costs only one.
 
     A row's increment is arbitrary. Its version is stored, so an older row that comes later still loses.
-    The table is compacted at the end.
+    Each commit reads only its own rows, and the table is compacted at the end.
     """
-    dealt = materialize(rows.withColumn("increment", F.pmod(F.xxhash64(VERSION), F.lit(increments))), "increments")
+    numbered = rows.withColumn("increment", F.pmod(F.xxhash64(VERSION), F.lit(increments)))
+    dealt = materialize(numbered, "increments", partition_by=["increment"])
     for increment in range(increments):
         star.commit({table: dealt.where(F.col("increment") == increment)})
     star.compact([table])

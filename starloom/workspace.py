@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,17 +38,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     with session_conf(rows.sparkSession, CODE_SIZE_LIMIT):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     A written table survives the loss of executors, lets later steps read only the columns they
-    need, and gives the optimizer a true size to choose joins by.
+    need, and gives the optimizer a true size to choose joins by. A filter on the columns of
+    `partition_by` opens only the files that match.
     """
-    return write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    return write_and_read(rows, new_folder(rows.sparkSession, purpose), partition_by)

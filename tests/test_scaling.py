@@ -218,3 +218,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(session)
     session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert workspace.shared_folder(session) == "hdfs:///shared"
+
+
+def test_each_increment_of_a_merge_has_files_of_its_own(spark, sample_dir, monkeypatch):
+    files, commit = [], TableFolder.commit
+
+    def recording(star, changes):
+        files.append({name for (name,) in changes[FACT_SALES].select(F.input_file_name()).distinct().collect()})
+        return commit(star, changes)
+
+    monkeypatch.setattr(TableFolder, "commit", recording)
+    upsert_fact_sales(spark, sample_dir, increments=3)
+    assert len(files) == 3 and all(files)
+    assert len(set().union(*files)) == sum(map(len, files))
