@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import slices
+from starloom.llm.batches import list_array, slices
 from starloom.llm.graph import components, smallest_connected
 from starloom.llm.tables import stage
 from starloom.llm.vectors import matrix_of, one_vector_per_id, unit_rows
@@ -60,9 +60,10 @@ def embedding_duplicates(
 
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     leading_bits, passes = plan_passes(largest, threshold, window, miss_rate)
-    projections = _projections(distinct, passes, leading_bits, seed)
-    crowds = stage(_crowds(projections), "crowds")
-    orders = [_places_in_passes(projections, crowds, window)]
+    hashed = stage(_hashes(distinct, passes, seed), "hashes")
+    crowds = stage(_crowds(_per_pass(hashed, leading_bits)), "crowds")
+    hashed = stage(hashed.join(crowds, "node", "left"), "hashes")
+    orders = [_places_in_passes(_per_pass(hashed, leading_bits), window)]
     if not crowds.isEmpty():
         orders.append(_places_in_crowds(crowds))
     found = stage(union_all(_links(distinct, places, threshold) for places in orders), "vector-links")
@@ -85,8 +86,8 @@ def plan_passes(vectors: int, threshold: float, window: int, miss_rate: float) -
     return bits, math.ceil(math.log(miss_rate) / math.log1p(-agreeing)) if bits else 1
 
 
-def _projections(distinct: DataFrame, passes: int, leading_bits: int, seed: int) -> DataFrame:
-    """The hash `bits` of each `node` in each `pass`, and the `leading` ones of them."""
+def _hashes(distinct: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each `node` with its `label`, the `width` of its vector, and its `hashes`, one for every pass."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in slices(batch, "embedding", _SLICE_COMPONENTS)):
@@ -94,14 +95,18 @@ def _projections(distinct: DataFrame, passes: int, leading_bits: int, seed: int)
                 rows = piece.filter(pc.equal(piece["width"], width))
                 planes = np.random.default_rng(seed).standard_normal((width, passes * _HASH_BITS))
                 signs = (unit_rows(matrix_of(rows["embedding"])) @ planes > 0).reshape(-1, _HASH_BITS)
-                keys = rows.drop_columns("embedding").take(np.repeat(np.arange(len(rows)), passes))
-                keys = keys.append_column("pass", pa.array(np.tile(np.arange(passes), len(rows))))
-                yield keys.append_column("bits", pa.array(signs @ (1 << np.arange(_HASH_BITS))))
+                hashes = list_array(signs @ (1 << np.arange(_HASH_BITS)), passes * np.arange(len(rows) + 1))
+                yield rows.drop_columns("embedding").append_column("hashes", hashes)
 
     vectors = distinct.select("node", "label", F.size("embedding").alias("width"), "embedding")
-    schema = vectors.drop("embedding").selectExpr("*", "0L AS pass", "0L AS bits").schema
-    hashed = stage(vectors.mapInArrow(hash_all, schema), "projections")
-    return hashed.withColumn("leading", F.shiftright("bits", _HASH_BITS - leading_bits))
+    schema = vectors.drop("embedding").selectExpr("*", "CAST(NULL AS array<long>) AS hashes").schema
+    return vectors.mapInArrow(hash_all, schema)
+
+
+def _per_pass(hashed: DataFrame, leading_bits: int) -> DataFrame:
+    """One row per node and `pass`, with the `bits` of its hash and the `leading` ones of them."""
+    projections = hashed.selectExpr("* EXCEPT (hashes)", "posexplode(hashes) AS (pass, bits)")
+    return projections.withColumn("leading", F.shiftright("bits", _HASH_BITS - leading_bits))
 
 
 def _crowds(projections: DataFrame) -> DataFrame:
@@ -111,15 +116,15 @@ def _crowds(projections: DataFrame) -> DataFrame:
     node joins the heaviest one that it shares such a bucket with.
     """
     large = projections.groupBy(*_BUCKET).count().where(F.col("count") > BLOCK_ROWS)
-    members = attach(projections, large, _BUCKET)
+    members = stage(attach(projections.drop("bits"), large, _BUCKET), "crowded")
     weights = members.groupBy("node").agg(F.sum("count").alias("weight"))
     centres = members.join(weights, "node").groupBy(*_BUCKET).agg(F.max(F.struct("weight", "node")).alias("centre"))
     return attach(members, centres, _BUCKET).groupBy("node").agg(F.max("centre")["node"].alias("crowd"))
 
 
-def _places_in_passes(projections: DataFrame, crowds: DataFrame, window: int) -> DataFrame:
+def _places_in_passes(projections: DataFrame, window: int) -> DataFrame:
     """The order of each pass, as `_links` takes it. Within a bucket, the members of a crowd stand together."""
-    placed, _ = number_rows(projections.join(crowds, "node", "left"), [*_BUCKET, "crowd", "bits", "node"], "place")
+    placed, _ = number_rows(projections, [*_BUCKET, "crowd", "bits", "node"], "place")
     stretches = _extents(placed, [*_BUCKET, "crowd"])
     buckets = stretches.groupBy(*_BUCKET).agg(F.min("low").alias("start"), F.max("high").alias("end"))
     overfull = attach(stretches, buckets.where(f"end - start > {window}"), _BUCKET)
@@ -141,7 +146,7 @@ def _places_in_crowds(crowds: DataFrame) -> DataFrame:
     return attach(placed, _extents(placed, ["crowd"]), ["crowd"]).selectExpr(
         "node",
         "node AS side",
-        "0L AS pass",
+        "0 AS pass",
         "place",
         "low AS first",
         "high AS last",
