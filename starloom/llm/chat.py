@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import running_totals
 from starloom.llm.tables import stage
+from starloom.operators.balance import attach
 from starloom.operators.ordered import scan_in_order
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
+# What one row may hold: a task keeps several copies of a row, and Parquet buffers up to a hundred rows at a time.
+ROW_CHARS = 2**22
+
+_ORDER = ["turn", "speaker", "tie"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -32,7 +38,7 @@ class ChatTemplate:
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = 32_768
+    turns: DataFrame, speaker: str = "role", template: ChatTemplate = ChatTemplate(), part_chars: int = ROW_CHARS
 ) -> DataFrame:
     """One training example per conversation and participant, who is the assistant while all others are named users.
 
@@ -41,9 +47,12 @@ def rotate_perspectives(
     rendered `text`, and its loss mask: `trained_spans` lists the `start` and exclusive `end`, in characters, of each
     of the participant's texts with its closing marker, and `n_trained_chars` is their total.
 
-    A long conversation is cut between messages into parts of about `part_chars` characters, so no row or task holds
-    more than that and one message. `part` is the offset of a part's messages divided by `part_chars`. A part is
-    rendered for those who speak in it; for anyone else its mask would be empty.
+    A conversation is rendered whole, as `part` 0, unless it is too large for one row. Beyond `part_chars` characters it
+    is cut between messages, and `part` is the offset of a part's messages divided by `part_chars`. Every part is
+    rendered for every participant of the conversation, with an empty mask where they do not speak. A later part begins
+    with context from the earlier ones: all system messages, the last other message and, if that is the participant's
+    own, the last one by someone else. The context counts in `n_messages`, is never trained, and fills the first
+    `n_context_chars` characters of `text`. Without these, a participant's parts join to the whole dialogue.
 
     A null text is an empty message. A null or blank speaker is the user `unknown`, who gets no view. Null turns come
     first, and messages with the same turn are ordered by speaker and a hash of the text. A row that is repeated
@@ -56,12 +65,13 @@ def rotate_perspectives(
     frame = len(f"{template.opening}{template.user_header}\n{template.closing}\n")
     length = F.length("text") + F.length(F.coalesce("speaker", F.lit(UNKNOWN_SPEAKER))) + frame
     messages = messages.withColumns({"length": length, "tie": F.xxhash64("text")})
-    order = ["turn", "speaker", "tie"]
-    placed = scan_in_order(messages, ["conv_id"], order, running={"reached": F.col("length")})
-    parts = placed.groupBy("conv_id", F.expr(f"(reached - length) DIV {part_chars:d}").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("messages"),
-        F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).alias("participants"),
-    )
+    sizes = messages.groupBy("conv_id").agg(F.sum("length").alias("length"))
+    oversized = stage(sizes.where(F.col("length") > part_chars).select("conv_id"), "oversized")
+    if oversized.isEmpty():
+        views = _whole_views(messages)
+    else:
+        fitting, too_large = (attach(messages, oversized, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        views = _whole_views(fitting).unionByName(_views_in_parts(too_large, part_chars))
 
     def render(message: Column) -> Column:
         header = (
@@ -73,10 +83,11 @@ def rotate_perspectives(
 
     def trained_span(message: Column, end: Column) -> Column:
         start = end - 1 - len(template.closing) - F.length(message.text)
-        return F.when(message.speaker == F.col("participant"), F.struct(start.alias("start"), (end - 1).alias("end")))
+        is_trained = (message.speaker == F.col("participant")) & (end > F.col("n_context_chars"))
+        return F.when(is_trained, F.struct(start.alias("start"), (end - 1).alias("end")))
 
-    views = parts.withColumn("participant", F.explode("participants"))
     views = views.withColumn("blocks", F.transform("messages", render))
+    views = views.withColumn("n_context_chars", F.length(F.array_join(F.slice("blocks", 1, F.col("n_context")), "")))
     ends = running_totals(F.transform("blocks", lambda block: F.length(block)))
     trained_chars = F.aggregate("trained_spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return views.withColumn("trained_spans", F.array_compact(F.zip_with("messages", ends, trained_span))).select(
@@ -87,4 +98,51 @@ def rotate_perspectives(
         F.array_join("blocks", "").alias("text"),
         "trained_spans",
         trained_chars.alias("n_trained_chars"),
+        "n_context_chars",
+    )
+
+
+def _whole_views(messages: DataFrame) -> DataFrame:
+    """Per conversation and `participant`: all its `messages` in order, as the only part and so without context."""
+    conversations = messages.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))).alias("messages"),
+        F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).alias("participants"),
+    )
+    return conversations.selectExpr(
+        "conv_id", "0L AS part", "explode(participants) AS participant", "messages", "0 AS n_context"
+    )
+
+
+def _views_in_parts(messages: DataFrame, part_chars: int) -> DataFrame:
+    """Per conversation, `part` and `participant`: `messages` in order, of which the first `n_context` are context."""
+    placed = scan_in_order(messages, ["conv_id"], _ORDER, running={"reached": F.col("length")})
+    placed = stage(placed.withColumn("part", F.expr(f"(reached - length) DIV {part_chars:d}")), "placed")
+    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))).alias("own"))
+    return attach(parts, _contexts(placed), ["conv_id", "part"]).selectExpr(
+        "conv_id", "part", "participant", "concat(context, own) AS messages", "size(context) AS n_context"
+    )
+
+
+def _contexts(placed: DataFrame) -> DataFrame:
+    """For every part of a conversation and everyone who speaks in any of them: the earlier messages to repeat.
+
+    Only a digest of each part is passed along: its system messages, and the last words of its last two speakers. One of
+    those two is someone else for every participant.
+    """
+    message, is_system = F.struct(*_ORDER, "text"), F.col("speaker").eqNullSafe(SYSTEM)
+    per_speaker = placed.groupBy("conv_id", "part", "speaker").agg(
+        F.collect_list(F.when(is_system, message)).alias("prompts"), F.max(F.when(~is_system, message)).alias("last")
+    )
+    digests = per_speaker.groupBy("conv_id", "part").agg(
+        F.flatten(F.collect_list("prompts")).alias("prompts"),
+        F.slice(F.sort_array(F.collect_list("last"), asc=False), 1, 2).alias("last_words"),
     )
+    participants = placed.where(F.col("speaker") != SYSTEM).selectExpr("conv_id", "speaker AS participant").distinct()
+
+    earlier = Window.partitionBy("conv_id", "participant").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    prompts = F.flatten(F.collect_list(F.when(F.size("prompts") > 0, F.col("prompts"))).over(earlier))
+    by_others = F.filter("last_words", lambda said: ~said.speaker.eqNullSafe(F.col("participant")))
+    latest = F.array(*(F.last(F.get(words, 0), ignorenulls=True).over(earlier) for words in ("last_words", by_others)))
+    carried = attach(digests, participants, ["conv_id"]).withColumns({"prompted": prompts, "latest": latest})
+    context = F.sort_array(F.concat("prompted", F.array_distinct(F.array_compact("latest"))))
+    return carried.select("conv_id", "part", "participant", context.alias("context"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ def trained(row) -> list[str]:
     return [row.text[start:end] for start, end in row.trained_spans]
 
 
+def context_and_rest(row) -> tuple[str, str]:
+    return row.text[: row.n_context_chars], row.text[row.n_context_chars :]
+
+
 def test_each_participant_is_the_assistant_once(spark):
     turns = [
         (1, 3, "ana", "Bye"), (1, 0, "system", "Be kind."), (1, 1, "ana", "Hi 🐕"), (1, 2, "bo", "Yo"), (1, 4, "cy", "?")
@@ -60,6 +65,68 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_and_loses_nothing(spark,
         assert learnt == [f"{text}</s>" for _, _, role, text in turns if role == name]
 
 
+def test_a_long_message_leaves_the_dialogue_whole_for_everyone(spark):
+    # The dialogue is made up for the test.
+    question = "why " * 10_000
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "user", question), (1, 2, "assistant", "Because.")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA), template=SHORT).collect()
+    prompt = "<s>system\nBe kind.</s>\n"
+    assert sorted((row.participant, row.text, trained(row)) for row in rows) == [
+        ("assistant", f"{prompt}<s>@user\n{question}</s>\n<s>me\nBecause.</s>\n", ["Because.</s>"]),
+        ("user", f"{prompt}<s>me\n{question}</s>\n<s>@assistant\nBecause.</s>\n", [f"{question}</s>"]),
+    ]
+
+
+def test_a_later_part_begins_with_the_prompt_and_the_answered_turn_unlearnt(spark):
+    # The dialogue is made up for the test.
+    question, answer = "why " * 30, "so " * 40
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ana", question), (1, 2, "bo", answer), (1, 3, "bo", "Done 🐕")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, SCHEMA), template=SHORT, part_chars=100).collect()
+    prompt = "<s>system\nBe kind.</s>\n"
+    asked = f"{prompt}<s>@ana\n{question}</s>\n"
+    assert sorted((row.participant, row.part, *context_and_rest(row), trained(row)) for row in rows) == [
+        ("ana", 0, "", f"{prompt}<s>me\n{question}</s>\n", [f"{question}</s>"]),
+        ("ana", 1, f"{prompt}<s>me\n{question}</s>\n", f"<s>@bo\n{answer}</s>\n", []),
+        ("ana", 2, f"{prompt}<s>@bo\n{answer}</s>\n", "<s>@bo\nDone 🐕</s>\n", []),
+        ("bo", 0, "", asked, []),
+        ("bo", 1, asked, f"<s>me\n{answer}</s>\n", [f"{answer}</s>"]),
+        ("bo", 2, f"{asked}<s>me\n{answer}</s>\n", "<s>me\nDone 🐕</s>\n", ["Done 🐕</s>"]),
+    ]
+
+
+def test_the_parts_of_every_participant_join_to_the_whole_dialogue(spark, thin_slices):
+    # The dialogues are made up for the test.
+    draw = random.Random(1)
+    roles = ["ana", "ana", "ana", "bo", "bo", "cy", "system", None]
+    dialogues = {
+        conv_id: [(draw.choice(roles), f"{turn}" + "é" * draw.choice([0, 5, 20, 250])) for turn in range(size)]
+        for conv_id, size in [(None, 60), (1, 120), (2, 30)]
+    }
+    dialogues[2].append(("late", "Hello?"))
+    dialogues[3] = [("ana", "Hi"), ("bo", "Yo")]
+    turns = [(conv_id, turn, *said) for conv_id, dialogue in dialogues.items() for turn, said in enumerate(dialogue)]
+    views = defaultdict(list)
+    examples = rotate_perspectives(spark.createDataFrame(turns, SCHEMA), template=SHORT, part_chars=200)
+    for row in examples.orderBy("part").collect():
+        views[row.conv_id, row.participant].append(row)
+
+    assert not runs_python(examples)
+    assert set(views) == {(conv_id, role) for conv_id, _, role, _ in turns if role not in ("system", None)}
+    for (conv_id, name), rows in views.items():
+        dialogue, headers = dialogues[conv_id], {"system": "system", name: "me", None: "@unknown"}
+        blocks = [f"<s>{headers.get(role, f'@{role}')}\n{text}</s>\n" for role, text in dialogue]
+        assert "".join(context_and_rest(row)[1] for row in rows) == "".join(blocks)
+        learnt = [text for row in rows for text in trained(row)]
+        assert learnt == [f"{text}</s>" for role, text in dialogue if role == name]
+        passed = 0
+        for context, rest in map(context_and_rest, rows):
+            prompts = [at for at in range(passed) if dialogue[at][0] == "system"]
+            spoken = [at for at in range(passed) if at not in prompts]
+            heard = [at for at in spoken if dialogue[at][0] != name]
+            assert context == "".join(blocks[at] for at in sorted({*prompts, *spoken[-1:], *heard[-1:]}))
+            passed += rest.count("<s>")
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA)).collect() == []
 
