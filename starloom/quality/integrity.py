@@ -91,7 +91,8 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreferenced_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members that no fact names, left behind because loads overwrite facts and never delete."""
     star = open_tables(spark, data_dir)
-    return _members(star).join(_references(star), _MEMBER, "left_anti")
+    # Spark would push an anti join into the union, and each task would then sort all references once per dimension.
+    return _members(star).join(_references(star), _MEMBER, "left").where("fact_rows IS NULL").select(*_MEMBER)
 
 
 def default_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,3 +231,8 @@ def test_each_increment_of_a_merge_has_files_of_its_own(spark, sample_dir, monke
     upsert_fact_sales(spark, sample_dir, increments=3)
     assert len(files) == 3 and all(files)
     assert len(set().union(*files)) == sum(map(len, files))
+
+
+def test_all_dimensions_meet_their_references_in_one_join(spark, sample_dir, as_if_large, plan_of):
+    plan = plan_of(jobs()["unreferenced_dimension_rows"](spark, sample_dir))
+    assert plan.count("Join") == 1
