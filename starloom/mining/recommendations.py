@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import is_known
-from starloom.operators.balance import attach
+from starloom.operators.balance import attach, many_to_many, tasks_for
 from starloom.operators.ordered import scan_in_order
 from starloom.reports.star import dated_sales, last_date
 from starloom.sources.tables import open_tables
@@ -21,6 +21,8 @@ from starloom.workspace import materialize
 
 # Pairs added to every product's total, so that a rarely bought product's few pairs weigh less.
 SHRINKAGE = 10
+# One task makes or compares about this many pairs of a customer and a candidate.
+CANDIDATES_PER_TASK = 1_000_000
 
 _OWNERSHIP = ["customer_id", "product_id"]
 _PLACES_PER_ROW = 1_000
@@ -47,6 +49,14 @@ def learn_rankings(purchases: DataFrame) -> DataFrame:
     return scan_in_order(scored, ["source"], ["descent", "product_id"], running={"place": F.lit(1)}).drop("descent")
 
 
+def _read_heads(sources: DataFrame, rankings: DataFrame, head_length: int, tasks: int) -> DataFrame:
+    """For each customer and source, the first `head_length` places of that ranking."""
+    # Inside a struct, the null source is a key like any other.
+    sources, rankings = (rows.withColumn("ranking", F.struct("source")) for rows in (sources, rankings))
+    heads = rankings.where(F.col("place") <= head_length).drop("source")
+    return many_to_many(sources, heads, ["ranking"], tasks).drop("ranking")
+
+
 def _read_on(stalled: DataFrame, owned: DataFrame, rankings: DataFrame, list_length: int) -> DataFrame:
     """For each stalled customer and source, enough of that ranking to fill a list even if they own all they can."""
     needs = owned.groupBy("customer_id").agg((F.count("*") + list_length).alias("needed"))
@@ -66,17 +76,24 @@ def recommend(purchases: DataFrame, list_length: int = 10) -> DataFrame:
 
     Only the first `list_length` new products of a ranking can reach a list. They nearly always lie in its
     head of twice that length; where the customer owns most of the head, the ranking is read on.
+
+    Every purchase brings a whole head of candidates. Spark sizes tasks by the bytes that enter a join and
+    cannot see that, so their number is set here, from the number of candidates.
     """
     rankings = materialize(learn_rankings(purchases), "rankings")
     owned = purchases.select(*_OWNERSHIP).distinct()
     sources = purchases.selectExpr("customer_id", "explode(array(product_id, NULL)) AS source").distinct()
-    heads = attach(sources, rankings.where(F.col("place") <= 2 * list_length), ["source"])
-    owned_in_head = heads.join(owned, _OWNERSHIP, "left_semi").groupBy("customer_id", "source").count()
-    stalled = owned_in_head.where(F.col("count") > list_length)
+    sources = materialize(sources, "sources")
+    tasks = tasks_for(purchases.sparkSession, sources.count() * 2 * list_length, CANDIDATES_PER_TASK)
+    heads = _read_heads(sources, rankings, 2 * list_length, tasks)
+    # Spark would move a semi join ahead of the dealing. As `owned` is distinct, an inner join gives the same rows.
+    owned_in_head = heads.repartition(tasks, *_OWNERSHIP).join(owned, _OWNERSHIP)
+    stalled = owned_in_head.groupBy("customer_id", "source").count().where(F.col("count") > list_length)
 
     by_score = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         heads.unionByName(_read_on(stalled, owned, rankings, list_length))
+        .repartition(tasks, *_OWNERSHIP)
         .groupBy(*_OWNERSHIP)
         .agg(F.max("score").alias("score"))
         .join(owned, _OWNERSHIP, "left_anti")

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # In `many_to_many`, about this many rows of each side meet in one task.
 BLOCK_ROWS = 1_000
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to keep all cores busy, and to give each about `per_task` of `amount` at most.
+
+    They are never fewer than the session's shuffle partitions, or a join would deal its sides anew.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions, math.ceil(amount / per_task))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows over all cores if it would leave most of them idle; a wide scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -31,11 +41,12 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "
     return rows.join(renamed, same_key, how).drop(*(f"attached_{name}" for name in key))
 
 
-def many_to_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def many_to_many(left: DataFrame, right: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
     """The inner join, for keys that may have many rows on both sides. Each side is read twice.
 
     Adaptive execution goes by the bytes that enter a join, and so leaves a small key that multiplies
     to one task. Here each side of a key is cut into blocks, and every pair of blocks is a key of its own.
+    The pairs are dealt over `tasks` tasks, by default over the session's shuffle partitions.
     """
     spark = left.sparkSession
     sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
@@ -45,7 +56,7 @@ def many_to_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     )
     grids = grids.where("left_blocks * right_blocks > 0")
     cell = [*key, "left_block", "right_block"]
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = tasks or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_block = f"pmod(xxhash64({', '.join(rows.columns)}), {own}_blocks) AS {own}_block"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom import workspace
 from starloom.catalog import jobs
+from starloom.mining import recommendations
 from starloom.operators import balance, cooccurrence, itemsets
 from starloom.operators.balance import attach, spread
 from starloom.operators.ordered import scan_in_order
@@ -236,3 +237,12 @@ def test_each_increment_of_a_merge_has_files_of_its_own(spark, sample_dir, monke
 def test_all_dimensions_meet_their_references_in_one_join(spark, sample_dir, as_if_large, plan_of):
     plan = plan_of(jobs()["unreferenced_dimension_rows"](spark, sample_dir))
     assert plan.count("Join") == 1
+
+
+def test_more_candidates_are_made_and_compared_by_more_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 1_000, raising=False)
+    columns = ("id DIV 2 AS customer_id", "id % 50 AS product_id", "id AS sale_id", "DATE'2024-01-01' AS full_date")
+    for customers, tasks in ((100, 6), (300, 18)):
+        plan = plan_of(recommendations.recommend(spark.range(2 * customers).selectExpr(*columns)))
+        dealt = set(re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan))
+        assert dealt == {("ranking", str(tasks)), ("customer_id", str(tasks))}
