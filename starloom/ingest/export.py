@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.files import Folder
 from starloom.functions.keys import IDS_PER_FILE
 from starloom.ingest.landing import to_records
 from starloom.plans.conform import flat_columns, sales_from_records
-from starloom.reports.star import flat_sales
+from starloom.reports.star import JOIN_WITHIN_GROUPS, flat_sales
 from starloom.schema import FACT_SALES, MEMBER_ID_FIELDS, PUBLISH_ORDER, RECORD_FIELDS
+from starloom.session import session_conf
 from starloom.sources.csv_files import CsvSource
 from starloom.sources.tables import Tables, open_tables
-from starloom.workspace import materialize, new_folder
+from starloom.workspace import new_folder
 
-_FILE_INDEX = f"greatest(sale_id DIV {IDS_PER_FILE}, 0) AS file_index"
+_FILE_INDEX = f"greatest(sale_id DIV {IDS_PER_FILE}, 0)"
 _SHOWN_FIELDS = ("sale_date", "store_name", "product_description")
 
 
@@ -32,7 +33,7 @@ def export_star(star: Tables, folder: str) -> None:
     File n has the sales of the n-th million of ids, in order; the first also has the negative ones. Nulls and the
     attributes of missing members are empty. Each file appears whole, and none that exists is overwritten.
     """
-    sales = flat_sales(star).selectExpr("*", _FILE_INDEX)
+    sales = flat_sales(star, file_index=F.expr(_FILE_INDEX))
     sources = {
         "id": f"sale_id - file_index * {IDS_PER_FILE}",
         "sale_date": "concat(month(full_date), '/', day(full_date), '/', lpad(year(full_date), 4, '0'))",
@@ -41,13 +42,14 @@ def export_star(star: Tables, folder: str) -> None:
     values = F.expr(f"array({', '.join(f'CAST({sources.get(field, field)} AS string)' for field in RECORD_FIELDS)})")
     line = F.array_join(F.transform(values, _csv_value), ",", "")
     records = sales.select("file_index", "sale_id", line.alias("line"))
-    files = star.read(FACT_SALES).selectExpr(_FILE_INDEX).distinct()
-    headers = files.withColumn("line", F.lit(",".join(RECORD_FIELDS)))
-    lines = records.unionByName(headers, allowMissingColumns=True)
-    in_order = lines.repartition("file_index").sortWithinPartitions("file_index", "sale_id").drop("sale_id")
+    is_first = F.row_number().over(Window.partitionBy("file_index").orderBy("sale_id")) == 1
+    header = F.when(is_first, ",".join(RECORD_FIELDS))
+    lines = records.withColumn("line", F.concat_ws("\n", header, "line"))
+    in_order = lines.sortWithinPartitions("file_index", "sale_id").drop("sale_id")
 
     output, draft = Folder(sales.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
-    in_order.write.partitionBy("file_index").text(output / draft)
+    with session_conf(sales.sparkSession, JOIN_WITHIN_GROUPS):
+        in_order.write.partitionBy("file_index").text(output / draft)
     for written in output.names(draft):
         if (index := written.removeprefix("file_index=")) != written:
             (part,) = (name for name in output.names(f"{draft}/{written}") if name.endswith(".txt"))
@@ -58,13 +60,9 @@ def export_star_to_csv(spark: SparkSession, data_dir: str, target: str | None =
     """Unload the star as CSV files, read them back, and name the columns of each fact that reloading would change."""
     star, folder = open_tables(spark, data_dir), target or new_folder(spark, "export")
     export_star(star, folder)
-    records = materialize(to_records(CsvSource(spark, folder).read()), "exported-records")
-    reloaded = sales_from_records(records, flat_columns(FACT_SALES))
+    records = to_records(CsvSource(spark, folder).read())
+    reloaded = sales_from_records(records, flat_columns(FACT_SALES), verbatim=_SHOWN_FIELDS)
     stored = star.read(FACT_SALES).select("sale_id", F.struct(*FACT_SALES.attributes).alias("stored"))
     changed = (F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in FACT_SALES.attributes)
-    return (
-        reloaded.join(stored, "sale_id")
-        .select("sale_id", *PUBLISH_ORDER, F.concat_ws(",", *changed).alias("changed_columns"))
-        .join(records, list(PUBLISH_ORDER))
-        .select("sale_id", *PUBLISH_ORDER, *_SHOWN_FIELDS, "changed_columns")
-    )
+    changed_columns = F.concat_ws(",", *changed).alias("changed_columns")
+    return reloaded.join(stored, "sale_id").select("sale_id", *PUBLISH_ORDER, *_SHOWN_FIELDS, changed_columns)

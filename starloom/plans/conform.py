@@ -89,13 +89,18 @@ def sales_from_messages(
     return _flat_sales(vetted, [typed_column(name) for name in direct], F.col("payload"), columns)
 
 
-def sales_from_records(records: DataFrame, columns: Iterable[str] = SALE_COLUMNS) -> DataFrame:
-    """One flat sale per landed CSV record. Its sale id is the one that the publisher would give it."""
+def sales_from_records(
+    records: DataFrame, columns: Iterable[str] = SALE_COLUMNS, verbatim: Iterable[str] = ()
+) -> DataFrame:
+    """One flat sale per landed CSV record. Its sale id is the one that the publisher would give it.
+
+    The fields in `verbatim`, which must not be among `columns`, are passed on as they were read.
+    """
     columns = tuple(columns)
     sale_id = keys.record_sale_id(F.col("file_name"), F.col("id")).alias("sale_id")
     typed = [sale_id if name == "sale_id" else typed_column(name) for name in _direct_columns(columns)]
     payload = F.expr(f"to_json(struct({', '.join(RECORD_FIELDS)}))")
-    return _flat_sales(records.withColumn("reason", _total_reason()), typed, payload, columns)
+    return _flat_sales(records.withColumn("reason", _total_reason()), [*typed, *map(F.col, verbatim)], payload, columns)
 
 
 def _direct_columns(columns: Iterable[str]) -> list[str]:

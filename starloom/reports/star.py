@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import default_date
+from starloom.operators.balance import tasks_for
 from starloom.plans.conform import flat_columns
 from starloom.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, DIMENSIONS, FACT_SALES
 from starloom.sources.tables import Tables, open_tables
 
+# One task puts about this many flat sales together, unless a single group has more.
+SALES_PER_TASK = 50_000
+# Lets Spark join rows that are dealt by a part of the join's key without dealing them again.
+JOIN_WITHIN_GROUPS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def known_dates(star: Tables) -> DataFrame:
     """The rows of `dim_date` other than the default date."""
@@ -27,13 +33,24 @@ def last_date(dated: DataFrame) -> Column:
     return F.lit(last_day).cast("date")
 
 
-def flat_sales(star: Tables) -> DataFrame:
-    """Every fact with the current attributes of its six dimensions; null where a dimension lacks the member."""
-    sales = star.read(FACT_SALES)
+def flat_sales(star: Tables, **groups: Column) -> DataFrame:
+    """Every fact with the current attributes of its six dimensions; null where a dimension lacks the member.
+
+    `groups` are further columns, derived from the fact. Facts that agree in them go to one task, and are sent the
+    members they name. If that runs under JOIN_WITHIN_GROUPS, attributes are not shuffled again with every join.
+    """
+    sales = facts = star.read(FACT_SALES).withColumns(groups)
+    if groups:
+        tasks = tasks_for(facts.sparkSession, facts.count(), SALES_PER_TASK)
+        sales = facts.repartition(tasks, *groups)
     # Products have the widest rows, so they are joined last and travel through no further shuffle.
     for dimension in sorted(DIMENSIONS, key=lambda dimension: dimension is DIM_PRODUCT):
-        sales = sales.join(star.read(dimension).toDF(*flat_columns(dimension)), dimension.key_column, "left")
-    return sales.selectExpr(*flat_columns(FACT_SALES, *DIMENSIONS)).drop("year_num", "month_num", "day_num")
+        members, key = star.read(dimension).toDF(*flat_columns(dimension)), [dimension.key_column, *groups]
+        if groups:
+            named = facts.select(*key).distinct().join(members, dimension.key_column)
+            members = named.repartition(tasks, *groups).hint("merge")
+        sales = sales.join(members, key, "left")
+    return sales.selectExpr(*flat_columns(FACT_SALES, *DIMENSIONS), *groups).drop("year_num", "month_num", "day_num")
 
 
 def star_read_back(spark: SparkSession, data_dir: str) -> DataFrame:

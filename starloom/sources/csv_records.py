@@ -33,14 +33,19 @@ def to_chunks(files: DataFrame) -> DataFrame:
     """The rows of a `CsvSource` as runs of whole records, at least one run per file, spread evenly over tasks.
 
     A chunk has its `file_name`, the names in that file's `header`, the number of its `first_row`, and its `text`.
+    A folder's whole files have a bounded size, so their text is not shuffled if their scan keeps most cores busy.
     """
-    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
-    if "block" in files.columns and not files.where("block IS NOT NULL").isEmpty():
+    scans, cores = files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism
+    is_folder = "block" in files.columns
+    has_lines = is_folder and not files.where("block IS NOT NULL").isEmpty()
+    if has_lines:
         chunks = _cut_up(files.where("block IS NULL")).unionByName(_put_together(files.where("block IS NOT NULL")))
     else:
         chunks = _cut_up(files)
+    if has_lines or not is_folder or 2 * scans <= cores:
+        chunks = chunks.repartition(max(scans, cores), "file_name", "first_row")
     names = F.when(F.col("header") != "", _values(F.col("header"))).otherwise(F.array())
-    return chunks.repartition(tasks, "file_name", "first_row").withColumn("header", names)
+    return chunks.withColumn("header", names)
 
 
 def explode_records(chunks: DataFrame, keep_empty_chunks: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import workspace
@@ -246,3 +246,19 @@ def test_more_candidates_are_made_and_compared_by_more_tasks(spark, plan_of, mon
         plan = plan_of(recommendations.recommend(spark.range(2 * customers).selectExpr(*columns)))
         dealt = set(re.findall(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan))
         assert dealt == {("ranking", str(tasks)), ("customer_id", str(tasks))}
+
+
+def test_an_export_shuffles_neither_whole_sales_nor_the_text_of_its_files(
+    spark, sample_dir, as_if_large, plan_of, monkeypatch
+):
+    plans, write_text = [], DataFrameWriter.text
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df, "formatted"))
+        write_text(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", recording)
+    read_back = plan_of(jobs()["export_star_to_csv"](spark, sample_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join([*plans, read_back]))
+    assert sum("customer_email#" in columns for columns in shuffled) == 2
+    assert "binaryFile" in read_back and not any(re.search(r"\b(line|text)#", columns) for columns in shuffled)
