@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,18 @@ from starloom.streaming.runner import StreamJob
 from starloom.streaming.views import first_deliveries, seen_offsets
 
 ARCHIVED_OFFSETS = seen_offsets("archive")
+# One task compares, sorts and writes about this many bytes of payloads, however well they were compressed.
+PAYLOAD_BYTES_PER_TASK = 32 * 2**20
 
 _ARCHIVE_SCHEMA = f"{SALE_MESSAGES.ddl}, appended_date date"
 
 
+def _task_count(messages: DataFrame) -> int:
+    (payload_bytes,) = messages.agg(F.sum(F.octet_length("payload"))).first()
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil((payload_bytes or 0) / PAYLOAD_BYTES_PER_TASK))
+
+
 def start_archiver(spark: SparkSession, settings: Settings) -> StreamJob:
     """Start writing every message once to `settings.target`, in one folder per batch. The archive is a folder topic.
 
@@ -37,7 +47,7 @@ def start_archiver(spark: SparkSession, settings: Settings) -> StreamJob:
             memory.commit({ARCHIVED_OFFSETS: first_deliveries(left_out, memory.snapshot(), ARCHIVED_OFFSETS)[1]})
         if not memory.has_applied(batch):
             with cached(messages):
-                fresh, offsets = first_deliveries(messages, memory.snapshot(), ARCHIVED_OFFSETS)
+                fresh, offsets = first_deliveries(messages, memory.snapshot(), ARCHIVED_OFFSETS, _task_count(messages))
                 dated = fresh.withColumn("appended_date", F.to_date("appended_at"))
                 archive.send(dated.sortWithinPartitions("appended_at"), next_delivery())
                 memory.commit({ARCHIVED_OFFSETS: offsets}, UnitOfWork(batch=batch))

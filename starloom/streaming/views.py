@@ -50,12 +50,19 @@ def seen_offsets(job: str) -> Table:
     return Table(f"{job}_offsets", columns, key=("topic_partition", "word"))
 
 
-def first_deliveries(messages: DataFrame, base: Snapshot, seen: Table) -> tuple[DataFrame, DataFrame]:
-    """Each message that `seen` does not know, once, and the rows to upsert so that it does."""
+def first_deliveries(
+    messages: DataFrame, base: Snapshot, seen: Table, tasks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Each message that `seen` does not know, once, and the rows to upsert so that it does.
+
+    Messages that still have their payloads are too large to compare in the tasks that read them. With `tasks`,
+    they are first dealt over that many, and not shuffled again.
+    """
     words = messages.selectExpr("topic_partition", _WORD, f"{_BIT} AS bits")
-    fresh = messages.distinct()
+    placed = messages.selectExpr("*", _WORD)
+    fresh = (placed.repartition(tasks, *seen.key) if tasks else placed).distinct()
     if base.has_table(seen):
         known = base.look_up(seen, words.select(*seen.key), ranged_by="word").select(*seen.columns)
-        marked = fresh.selectExpr("*", _WORD).join(known, list(seen.key), "left")
-        fresh, words = marked.where(f"nvl(bits, 0) & {_BIT} = 0").select(*messages.columns), words.union(known)
-    return fresh, words.groupBy(*seen.key).agg(F.bit_or("bits").alias("bits"))
+        marked = fresh.join(known.repartition(tasks, *seen.key) if tasks else known, list(seen.key), "left")
+        fresh, words = marked.where(f"nvl(bits, 0) & {_BIT} = 0"), words.union(known)
+    return fresh.select(*messages.columns), words.groupBy(*seen.key).agg(F.bit_or("bits").alias("bits"))

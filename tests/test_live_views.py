@@ -100,3 +100,14 @@ def test_views_that_need_offsets_refuse_a_published_folder_at_the_start(spark, t
             start(spark, settings)
     revisions.start_daily_revenue(spark, settings).wait()
     assert settings.open_folder(spark).read(revisions.DAILY_REVENUE).first().sale_count == 1
+
+
+def test_a_batch_of_large_payloads_is_archived_in_small_shares(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "PAYLOAD_BYTES_PER_TASK", 500_000, raising=False)
+    # The payloads are made up, and compress to almost nothing.
+    deliver(tmp_path / "topic", [message(offset, {"note": "x" * 1_000}) for offset in range(10_000)])
+    settings = Settings(topic=tmp_path / "topic", target=tmp_path / "view")
+    archive.start_archiver(spark, settings).wait()
+    archived = archive.read_archive(spark, settings.target).selectExpr("input_file_name() AS file")
+    shares = [count for _, count in archived.groupBy("file").count().collect()]
+    assert sum(shares) == 10_000 and max(shares) < 1_500
