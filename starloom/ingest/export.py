@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,8 @@ def _csv_value(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
-def export_star(star: Tables, folder: str) -> None:
-    """Write every fact, with its members' attributes, to a file `MOCK_DATA (n).csv` in `folder`.
-
-    File n has the sales of the n-th million of ids, in order; the first also has the negative ones. Nulls and the
-    attributes of missing members are empty. Each file appears whole, and none that exists is overwritten.
-    """
-    sales = flat_sales(star, file_index=F.expr(_FILE_INDEX))
+def _lines_in_order(sales: DataFrame) -> DataFrame:
+    """The `file_index` and `line` of each flat sale. The first line of a file begins with the header."""
     sources = {
         "id": f"sale_id - file_index * {IDS_PER_FILE}",
         "sale_date": "concat(month(full_date), '/', day(full_date), '/', lpad(year(full_date), 4, '0'))",
@@ -45,11 +41,20 @@ def export_star(star: Tables, folder: str) -> None:
     is_first = F.row_number().over(Window.partitionBy("file_index").orderBy("sale_id")) == 1
     header = F.when(is_first, ",".join(RECORD_FIELDS))
     lines = records.withColumn("line", F.concat_ws("\n", header, "line"))
-    in_order = lines.sortWithinPartitions("file_index", "sale_id").drop("sale_id")
+    return lines.sortWithinPartitions("file_index", "sale_id").drop("sale_id")
+
 
-    output, draft = Folder(sales.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
-    with session_conf(sales.sparkSession, JOIN_WITHIN_GROUPS):
-        in_order.write.partitionBy("file_index").text(output / draft)
+def export_star(star: Tables, folder: str) -> None:
+    """Write every fact, with its members' attributes, to a file `MOCK_DATA (n).csv` in `folder`.
+
+    File n has the sales of the n-th million of ids, in order; the first also has the negative ones. Nulls and the
+    attributes of missing members are empty. Each file appears whole, and none that exists is overwritten.
+    """
+    with ExitStack() as scope:
+        sales = flat_sales(star, scope, file_index=F.expr(_FILE_INDEX))
+        output, draft = Folder(sales.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
+        with session_conf(sales.sparkSession, JOIN_WITHIN_GROUPS):
+            _lines_in_order(sales).write.partitionBy("file_index").text(output / draft)
     for written in output.names(draft):
         if (index := written.removeprefix("file_index=")) != written:
             (part,) = (name for name in output.names(f"{draft}/{written}") if name.endswith(".txt"))

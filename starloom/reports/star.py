@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from starloom.functions.dates import default_date
 from starloom.operators.balance import tasks_for
 from starloom.plans.conform import flat_columns
 from starloom.schema import DIM_DATE, DIM_PRODUCT, DIM_STORE, DIMENSIONS, FACT_SALES
+from starloom.session import kept_on_disk
 from starloom.sources.tables import Tables, open_tables
 
 # One task puts about this many flat sales together, unless a single group has more.
@@ -33,18 +36,25 @@ def last_date(dated: DataFrame) -> Column:
     return F.lit(last_day).cast("date")
 
 
-def flat_sales(star: Tables, **groups: Column) -> DataFrame:
+def flat_sales(star: Tables, scope: ExitStack | None = None, **groups: Column) -> DataFrame:
     """Every fact with the current attributes of its six dimensions; null where a dimension lacks the member.
 
     `groups` are further columns, derived from the fact. Facts that agree in them go to one task, and are sent the
     members they name. If that runs under JOIN_WITHIN_GROUPS, attributes are not shuffled again with every join.
+    With a `scope`, the dealt facts stay on disk until it closes. Each task then finds the members that it needs in
+    its own facts, which spares a scan and a shuffle per dimension.
     """
-    sales = facts = star.read(FACT_SALES).withColumns(groups)
+    facts = star.read(FACT_SALES).withColumns(groups)
+    # A date is so narrow that it may as well travel with its fact.
+    sales = facts.join(star.read(DIM_DATE), DIM_DATE.key_column, "left")
+    others = (dimension for dimension in DIMENSIONS if dimension is not DIM_DATE)
     if groups:
         tasks = tasks_for(facts.sparkSession, facts.count(), SALES_PER_TASK)
-        sales = facts.repartition(tasks, *groups)
+        sales = sales.repartition(tasks, *groups)
+        if scope:
+            sales = facts = scope.enter_context(kept_on_disk(sales))
     # Products have the widest rows, so they are joined last and travel through no further shuffle.
-    for dimension in sorted(DIMENSIONS, key=lambda dimension: dimension is DIM_PRODUCT):
+    for dimension in sorted(others, key=lambda dimension: dimension is DIM_PRODUCT):
         members, key = star.read(dimension).toDF(*flat_columns(dimension)), [dimension.key_column, *groups]
         if groups:
             named = facts.select(*key).distinct().join(members, dimension.key_column)

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +72,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of any size on the executors' disks for the length of a block, with their partitioning and lineage."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Left to a query, each of its branches would start to compute them, not knowing how they are partitioned.
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """The same rows, and a function that tells their number once they are written, without a second pass."""
     observation = Observation()

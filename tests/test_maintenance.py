@@ -143,6 +143,24 @@ def test_exported_files_are_plain_csv_and_show_what_a_reload_would_change(spark,
     assert (record["id"], record["sale_total_price"], record["product_description"]) == ("-5", "0.10", description)
 
 
+def test_an_export_keeps_facts_with_null_keys_and_repeats_those_with_repeated_ids(spark, tmp_path):
+    keyless = {"sale_id": 1, "sale_quantity": 7}
+    facts = [keyless, fact(2, store_key="twice"), fact(3), fact(3), fact(None)]
+    stores = [("shop||", None), ("twice", "a,b"), ("twice", 'c"'), (None, "keyless")]
+    members = MEMBERS | {"dim_store": [{"store_key": key, "store_name": name} for key, name in stores]}
+    exported = export_star_to_csv(spark, write_tables(tmp_path, fact_sales=facts, **members), f"{tmp_path}/out")
+    assert sorted(exported.select("sale_id", "store_name", "changed_columns").collect()) == [
+        (1, "", "date_key,customer_id,seller_id,product_id,store_key,supplier_email"),
+        (2, "a,b", "store_key"),
+        (2, 'c"', "store_key"),
+        *[(3, "", "store_key")] * 4,
+    ]
+    with open(tmp_path / "out" / "MOCK_DATA (0).csv", encoding="utf-8", newline="") as file:
+        records = list(csv.DictReader(file))
+    assert [record["id"] for record in records] == ["", "1", "2", "2", "3", "3"]
+    assert records[1] == dict.fromkeys(RECORD_FIELDS, "") | {"id": "1", "sale_quantity": "7"}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_every_fact_and_its_texts_survive_the_export(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -6,7 +6,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import workspace
@@ -20,7 +20,7 @@ from starloom.plans.conform import position_of, sales_from_messages, sales_from_
 from starloom.plans.layout import FactLayout
 from starloom.plans.upserts import upsert_fact_sales
 from starloom.reports.revenue import monthly_category_revenue
-from starloom.schema import DIM_SELLER, FACT_SALES, SALE_MESSAGES, SALE_RECORDS, VERSION
+from starloom.schema import DIM_SELLER, DIMENSIONS, FACT_SALES, SALE_MESSAGES, SALE_RECORDS, VERSION
 from starloom.session import session_conf
 from starloom.settings import Settings
 from starloom.sinks.table_folder import TableFolder
@@ -34,6 +34,7 @@ from starloom.streaming.revisions import (
     revise_price_points,
 )
 from starloom.streaming.star_load import start_star_load
+from tests.handmade import fact, write_tables
 
 ROWS = 60_000
 
@@ -66,6 +67,23 @@ def one_hot_key(spark) -> DataFrame:
     return spark.range(ROWS, numPartitions=16).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS key", "id")
 
 
+@pytest.fixture
+def facts_read(spark, monkeypatch):
+    """Counts the rows that come out of all scans of facts, whether stored or written by a load."""
+    counter, read = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def tally() -> bool:
+        counter.add(1)
+        return True
+
+    def counting(reader, *paths, **options) -> DataFrame:
+        rows, is_counted = read(reader, *paths, **options), F.udf(tally, "boolean").asNondeterministic()
+        return rows.where(is_counted()) if any(f"/{FACT_SALES.name}" in path for path in paths) else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    return counter
+
+
 def share_of_busiest_task(rows: DataFrame) -> float:
     return max(count for _, count in rows.groupBy(F.spark_partition_id()).agg(F.count("result")).collect()) / ROWS
 
@@ -262,3 +280,23 @@ def test_an_export_shuffles_neither_whole_sales_nor_the_text_of_its_files(
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join([*plans, read_back]))
     assert sum("customer_email#" in columns for columns in shuffled) == 2
     assert "binaryFile" in read_back and not any(re.search(r"\b(line|text)#", columns) for columns in shuffled)
+
+
+def test_an_export_reads_the_facts_only_to_count_write_and_compare_them(spark, tmp_path, facts_read):
+    members = {table.name: [{table.key_column: fact(0)[table.key_column]}] for table in DIMENSIONS}
+    data_dir = write_tables(tmp_path, fact_sales=[fact(number * 100_000) for number in range(40)], **members)
+    assert len(jobs()["export_star_to_csv"](spark, data_dir).collect()) == 40
+    assert facts_read.value == 3 * 40
+
+
+def test_an_export_keeps_no_rows_afterwards_even_if_it_fails(spark, tmp_path, monkeypatch):
+    def failing(writer, path):
+        raise OSError("no space left")
+
+    data_dir, kept = write_tables(tmp_path, fact_sales=[fact(1)]), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(kept())
+    jobs()["export_star_to_csv"](spark, data_dir)
+    monkeypatch.setattr(DataFrameWriter, "text", failing)
+    with pytest.raises(OSError, match="no space left"):
+        jobs()["export_star_to_csv"](spark, data_dir)
+    assert set(kept()) <= before
