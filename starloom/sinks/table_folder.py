resume_star_load: count changes from the rows that the load wrote

Symptom: Counting what a load had changed read the whole new star twice and shuffled every stored fact twice.
Evidence: The closing compaction copies all rows into new files, so 749,208 facts counted as written where the batches had written 177,410. The count took 2,630,807 of the 5,892,537 rows read and 220 of the 386 MB shuffled.
Fix: After a compaction, the count reads the layers that the batches committed if those are smaller, and looks their keys up without a shuffle to remove repeats. The load still compacts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1649 -> 1826 s, shuffle 3.72 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 18.45 -> 18.31 GB, longest task 21 -> 52 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 7959 -> 5714 s, shuffle 24.48 -> 16.41 GB, spill 0.00 -> 0.00 GB, read 113.37 -> 112.25 GB, longest task 90 -> 62 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 1798 -> 1297 s, shuffle 3.74 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 18.47 -> 18.34 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -76,25 +76,35 @@ class Snapshot:
         layers = self.layers.get(table.name, [])
         return _row_count(layers) if len(layers) <= 1 else self.read(table).count()
 
-    def look_up(self, table: Table, wanted: DataFrame, ranged_by: str | None = None) -> DataFrame:
+    def look_up(
+        self, table: Table, wanted: DataFrame, ranged_by: str | None = None, has_hot_keys: bool = True
+    ) -> DataFrame:
         """The current rows, with versions, that match a row of `wanted`, which has some or all key columns.
 
         The match is made before layers are merged, so only the rows found are sorted. `ranged_by` names a
-        column of whole numbers; stored rows far from all its wanted values are then not even read.
+        column of whole numbers; stored rows far from all its wanted values are then not even read. Repeats
+        in `wanted` do not change the result, so they are worth a shuffle to remove only if it `has_hot_keys`.
         """
         layers, stored = self.layers.get(table.name, []), self.scan(table)
         if ranged_by and layers:
             stored = stored.where(covering_ranges(wanted, ranged_by))
-        rows = attach(stored, wanted.distinct(), wanted.columns, "left_semi")
+        rows = attach(stored, wanted.distinct() if has_hot_keys else wanted, wanted.columns, "left_semi")
         return _winners(table, rows) if len(layers) > 1 else rows
 
     def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
-        """One row, with its version, for each key in the files that are newer than a snapshot of the same folder."""
-        layers = (
-            Layer([path for path in layer.paths if _commit_of(path) > earlier.commit_num], layer.rows)
-            for layer in self.layers.get(table.name, [])
-        )
-        return self.merge(table, [layer for layer in layers if layer.paths])
+        """One row, with its version, for each key that was written after a snapshot of the same folder.
+
+        Older rows that a merge has copied into new files may be among them.
+        """
+        layers = self._layers_since(earlier, table)
+        if len(layers) > 1:
+            # A layer has each key once, so picking winners before the shuffle too would sort it for nothing.
+            return _winners(table, self.scan(table, layers).repartition(*table.key))
+        return self.merge(table, layers)
+
+    def keys_since(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """The keys of those rows by a plain scan, in which a key comes once for each layer that has it."""
+        return self.scan(table, self._layers_since(earlier, table)).select(*table.key)
 
     def merge(self, table: Table, layers: Sequence[Layer]) -> DataFrame:
         """One row per key, with its version, from some layers of a table."""
@@ -116,6 +126,22 @@ class Snapshot:
         reader = self.spark.read.schema(f"{table.ddl}, {VERSION} {table.version_type}")
         return reader.parquet(*(f"{self.location}/{path}" for layer in layers for path in layer.paths))
 
+    def _layers_since(self, earlier: Snapshot, table: Table) -> list[Layer]:
+        """The files that hold all that was written after a snapshot.
+
+        A compaction changes no row, but may copy a whole table into new files. So if this commit was given no
+        rows, the new layers of the one before serve as well, and are taken if they are smaller.
+        """
+        cut = (
+            Layer([path for path in layer.paths if _commit_of(path) > earlier.commit_num], layer.rows)
+            for layer in self.layers.get(table.name, [])
+        )
+        layers = [layer for layer in cut if layer.paths]
+        if self.rows_written or not layers:
+            return layers
+        previous = TableFolder(self.spark, self.location).snapshot(self.commit_num - 1)
+        return min(layers, previous._layers_since(earlier, table), key=_row_count)
+
 
 class Transaction:
     """Writes on top of the snapshot `base` that no reader sees before they are committed.

@@ -34,7 +34,7 @@ from starloom.streaming.revisions import (
     revise_price_points,
 )
 from starloom.streaming.star_load import start_star_load
-from tests.handmade import fact, write_tables
+from tests.handmade import fact, message, write_tables
 
 ROWS = 60_000
 
@@ -300,3 +300,12 @@ def test_an_export_keeps_no_rows_afterwards_even_if_it_fails(spark, tmp_path, mo
     with pytest.raises(OSError, match="no space left"):
         jobs()["export_star_to_csv"](spark, data_dir)
     assert set(kept()) <= before
+
+
+def test_the_changes_of_a_resumed_load_are_counted_without_reading_what_compaction_copied(spark, tmp_path, facts_read):
+    messages = [message(sale_id, {"id": sale_id}) for sale_id in range(36, 46)]
+    data_dir = write_tables(tmp_path, fact_sales=[*map(fact, range(40))], sale_messages=messages)
+    changes = jobs()["resume_star_load"](spark, data_dir)
+    facts_read.value = 0
+    assert ("fact_sales", 40, 6, 4, 46) in changes.collect()
+    assert facts_read.value == 40 + 2 * len(messages)

@@ -41,6 +41,7 @@ from starloom.sinks.database import StarDatabase, embedded_database
 from starloom.sinks.target import MicroBatch, UnitOfWork
 from starloom.sources.tables import open_tables
 from starloom.streaming.archive import start_archiver
+from starloom.streaming.drills import resume_star_load
 from starloom.streaming.end_to_end import broker_star_load, csv_to_star_load, running_live
 from starloom.streaming.progress import stream_load_progress
 from starloom.streaming.star_load import offset_order_lineage, start_star_load, stream_star_load
@@ -276,6 +277,18 @@ def test_progress_accounts_for_every_message(spark, tmp_path):
     assert first.dim_store_rows == 1 and first.duration_seconds > 0
 
 
+def test_a_resumed_load_counts_a_key_once_and_by_its_final_row(spark, tmp_path):
+    defaults = {"date_key": 19700101, "customer_id": 0, "seller_id": 0, "product_id": 0}
+    stored = [fact(sale_id, **defaults, store_key="||", supplier_email="unknown+") for sale_id in range(1, 21)]
+    placeless = {"payload": message(0, {"id": 3, "sale_quantity": 3})["payload"]}
+    early = [message(1, {"id": 1, "sale_quantity": 1}), message(9, {"id": 2, "sale_quantity": 2}), message(3, {})]
+    late = [message(4, {"id": 1}), message(2, {"id": 2}), message(3, {})]
+    messages = [*early, placeless, *late, message(5, None)]
+    changes = resume_star_load(spark, write_tables(tmp_path, fact_sales=stored, sale_messages=messages))
+    counts = {name: tuple(figures) for name, *figures in changes.collect()}
+    assert counts == {table.name: (0, 1, 0, 1) for table in STAR_TABLES} | {"fact_sales": (20, 1, 1, 21)}
+
+
 def test_a_second_backfill_changes_no_row(spark, awkward_dir, tmp_path):
     first, second = (sorted(backfill_star(spark, awkward_dir, str(tmp_path)).collect()) for _ in range(2))
     assert second == [(name, 0, 0, sum(named), untouched, after) for name, *named, untouched, after in first]
