@@ -71,7 +71,7 @@ def replay_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows_before AS rows_first",
         "rows_after AS rows_second",
         "rows_inserted + rows_lost + rows_changed AS rows_different",
-        f"{messages - second.read(REJECTED_SALES).count()}L AS messages_replayed",
+        f"{messages - second.count(REJECTED_SALES)}L AS messages_replayed",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -34,7 +35,7 @@ from starloom.streaming.revisions import (
     revise_price_points,
 )
 from starloom.streaming.star_load import start_star_load
-from tests.handmade import fact, message, write_tables
+from tests.handmade import deliver, fact, message, write_tables
 
 ROWS = 60_000
 
@@ -309,3 +310,18 @@ def test_the_changes_of_a_resumed_load_are_counted_without_reading_what_compacti
     facts_read.value = 0
     assert ("fact_sales", 40, 6, 4, 46) in changes.collect()
     assert facts_read.value == 40 + 2 * len(messages)
+
+
+@pytest.mark.parametrize("batch_limit", [0, 1])
+def test_a_replay_reads_each_layer_once_and_rewrites_no_file(spark, tmp_path, facts_read, batch_limit):
+    settings = Settings(topic=tmp_path / "topic", target=tmp_path / "star", on_bad_message="quarantine")
+    deliver(tmp_path / "topic", [message(offset, {"id": offset, "product_price": "NaN"}) for offset in range(10)])
+    deliver(tmp_path / "topic", [message(10, {"id": 0, "product_price": "NaN"}), message(11, None)])
+    start_star_load(spark, settings).wait()
+    star = settings.open_folder(spark)
+    loaded, facts_read.value = star.snapshot(), 0
+
+    start_star_load(spark, replace(settings, consumer_group="again", batch_limit=batch_limit)).wait()
+    replayed_facts = 11 if batch_limit else 10
+    assert star.snapshot().layers == loaded.layers
+    assert facts_read.value == loaded.count(FACT_SALES) + replayed_facts

@@ -41,7 +41,7 @@ from starloom.sinks.database import StarDatabase, embedded_database
 from starloom.sinks.target import MicroBatch, UnitOfWork
 from starloom.sources.tables import open_tables
 from starloom.streaming.archive import start_archiver
-from starloom.streaming.drills import resume_star_load
+from starloom.streaming.drills import replay_star_load, resume_star_load
 from starloom.streaming.end_to_end import broker_star_load, csv_to_star_load, running_live
 from starloom.streaming.progress import stream_load_progress
 from starloom.streaming.star_load import offset_order_lineage, start_star_load, stream_star_load
@@ -277,6 +277,36 @@ def test_progress_accounts_for_every_message(spark, tmp_path):
     assert first.dim_store_rows == 1 and first.duration_seconds > 0
 
 
+def test_a_replay_also_loads_the_messages_that_have_come_since(spark, tmp_path):
+    settings = Settings(topic=tmp_path / "topic", target=tmp_path / "star", on_bad_message="quarantine")
+    load(spark, settings, [message(n + 2, {"id": n, "sale_quantity": 1}) for n in (1, 2, 3)] + [message(6, None)])
+    news = [message(1, {"id": 1}), message(7, {"id": 2}), message(8, {"id": 4, "sale_quantity": 4}), message(9, "")]
+    star = load(spark, replace(settings, consumer_group="again", batch_limit=1), news)
+    assert column(star, FACT_SALES, "sale_quantity") == [1, None, 1, 4]
+    assert column(star, REJECTED_SALES, "reason") == ["null_payload", "not_an_object"]
+    assert all(len(layers) == 1 for layers in star.layers.values())
+
+
+def test_a_replay_of_repeated_placeless_and_bad_messages_changes_nothing(spark, tmp_path):
+    placeless = {"payload": message(0, {"id": 3})["payload"]}
+    good = [message(1, {"id": 1}), message(2, {"id": 1, "product_price": "NaN"}), message(3, {})]
+    replayed = replay_star_load(spark, write_tables(tmp_path, sale_messages=[*good, placeless, message(4, None)] * 2))
+    counts = {name: tuple(figures) for name, *figures in replayed.collect()}
+    assert counts == {table.name: (1, 1, 0, 3) for table in STAR_TABLES} | {"fact_sales": (3, 3, 0, 3)}
+
+
+def test_the_replay_drill_reports_the_rows_that_a_second_run_does_change(spark, tmp_path, monkeypatch):
+    deliveries = [[message(1, {"id": 1}), message(2, {"id": 2})], [message(3, {"id": 2, "sale_quantity": 5})]]
+
+    def deliver_and_start(spark, settings):
+        deliver(Path(settings.topic), deliveries.pop(0))
+        return start_star_load(spark, settings)
+
+    monkeypatch.setattr("starloom.streaming.drills.start_star_load", deliver_and_start)
+    different = replay_star_load(spark, str(tmp_path)).where("rows_different > 0")
+    assert different.collect() == [("fact_sales", 2, 2, 1, 3)]
+
+
 def test_a_resumed_load_counts_a_key_once_and_by_its_final_row(spark, tmp_path):
     defaults = {"date_key": 19700101, "customer_id": 0, "seller_id": 0, "product_id": 0}
     stored = [fact(sale_id, **defaults, store_key="||", supplier_email="unknown+") for sale_id in range(1, 21)]

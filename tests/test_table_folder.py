@@ -108,3 +108,16 @@ def test_compacting_rewrites_only_the_files_whose_keys_change(spark, folder, not
 
     folder.compact([NOTES], whole=True)
     assert stored.isdisjoint(folder.read(NOTES).inputFiles()) and content(folder) == sorted(expected.items())
+
+
+def test_dropping_repeats_keeps_just_the_rows_that_change_a_table(folder, notes):
+    stored = [(1, None, 5), (2, "stored", 5), (3, "stored", 5)]
+    for rows in (stored, [*stored, (4, "new", 1)], [(1, None, 5), (2, None, 6), (3, "older", 4), (4, "newer", 2)]):
+        folder.commit({NOTES: notes(*rows), FIRST_NOTES: notes(*rows)})
+    before = folder.snapshot()
+    folder.drop_repeats([NOTES, FIRST_NOTES])
+    after = folder.snapshot()
+    for table, news in ((NOTES, [(2, None, 6), (4, "newer", 2)]), (FIRST_NOTES, [(3, "older", 4), (4, "new", 1)])):
+        oldest, newer = after.layers[table.name]
+        assert oldest == before.layers[table.name][0] and sorted(after.scan(table, [newer]).collect()) == news
+        assert content(after, table) == content(before, table)
