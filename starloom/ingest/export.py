@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import uuid
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.files import Folder
 from starloom.functions.keys import IDS_PER_FILE
+from starloom.functions.text import null_to_empty
 from starloom.ingest.landing import to_records
 from starloom.plans.conform import flat_columns, sales_from_records
 from starloom.reports.star import JOIN_WITHIN_GROUPS, flat_sales
-from starloom.schema import FACT_SALES, MEMBER_ID_FIELDS, PUBLISH_ORDER, RECORD_FIELDS
+from starloom.schema import FACT_SALES, MEMBER_ID_FIELDS, PUBLISH_ORDER, RECORD_FIELDS, Table
 from starloom.session import session_conf
 from starloom.sources.csv_files import CsvSource
 from starloom.sources.tables import Tables, open_tables
@@ -28,15 +30,29 @@ def _csv_value(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
+@dataclass(frozen=True)
+class _QuotedStar:
+    """A star whose members' texts are CSV values, so that each is quoted once and not for every sale."""
+
+    star: Tables
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self.star.read(table)
+        texts = (name for name in table.attributes if table.columns[name] == "string")
+        return rows if table is FACT_SALES else rows.withColumns({name: _csv_value(F.col(name)) for name in texts})
+
+
 def _lines_in_order(sales: DataFrame) -> DataFrame:
-    """The `file_index` and `line` of each flat sale. The first line of a file begins with the header."""
+    """The `file_index` and `line` of each flat sale of a `_QuotedStar`. A file's first line has the header too."""
     sources = {
         "id": f"sale_id - file_index * {IDS_PER_FILE}",
         "sale_date": "concat(month(full_date), '/', day(full_date), '/', lpad(year(full_date), 4, '0'))",
         **{field: dimension.key_column for dimension, field in MEMBER_ID_FIELDS.items()},
     }
-    values = F.expr(f"array({', '.join(f'CAST({sources.get(field, field)} AS string)' for field in RECORD_FIELDS)})")
-    line = F.array_join(F.transform(values, _csv_value), ",", "")
+    values = {field: F.expr(f"CAST({sources.get(field, field)} AS string)") for field in RECORD_FIELDS}
+    # Numbers and dates need no quotes, and this is the only text that comes from the fact itself.
+    values["supplier_email"] = _csv_value(values["supplier_email"])
+    line = F.concat_ws(",", *map(null_to_empty, values.values()))
     records = sales.select("file_index", "sale_id", line.alias("line"))
     is_first = F.row_number().over(Window.partitionBy("file_index").orderBy("sale_id")) == 1
     header = F.when(is_first, ",".join(RECORD_FIELDS))
@@ -51,7 +67,7 @@ def export_star(star: Tables, folder: str) -> None:
     attributes of missing members are empty. Each file appears whole, and none that exists is overwritten.
     """
     with ExitStack() as scope:
-        sales = flat_sales(star, scope, file_index=F.expr(_FILE_INDEX))
+        sales = flat_sales(_QuotedStar(star), scope, file_index=F.expr(_FILE_INDEX))
         output, draft = Folder(sales.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
         with session_conf(sales.sparkSession, JOIN_WITHIN_GROUPS):
             _lines_in_order(sales).write.partitionBy("file_index").text(output / draft)

@@ -143,6 +143,17 @@ def test_exported_files_are_plain_csv_and_show_what_a_reload_would_change(spark,
     assert (record["id"], record["sale_total_price"], record["product_description"]) == ("-5", "0.10", description)
 
 
+def test_an_export_quotes_the_supplier_key_of_a_fact_and_spells_out_numbers(spark, tmp_path):
+    product = {"product_id": 1, "product_price": float("nan"), "product_weight": 1e300, "product_quantity": -2}
+    members = MEMBERS | {"dim_product": [product], "dim_supplier": [{"supplier_email": '"a",', "supplier_name": "b,"}]}
+    facts = [fact(1, supplier_email='"a",'), fact(2, supplier_email="gone\n")]
+    export_star_to_csv(spark, write_tables(tmp_path, fact_sales=facts, **members), f"{tmp_path}/out")
+    fields = ("supplier_email", "supplier_name", "product_price", "product_weight", "product_quantity")
+    with open(tmp_path / "out" / "MOCK_DATA (0).csv", encoding="utf-8", newline="") as file:
+        values = [[record[field] for field in fields] for record in csv.DictReader(file)]
+    assert values == [['"a",', "b,", "NaN", "1.0E300", "-2"], ["gone\n", "", "NaN", "1.0E300", "-2"]]
+
+
 def test_an_export_keeps_facts_with_null_keys_and_repeats_those_with_repeated_ids(spark, tmp_path):
     keyless = {"sale_id": 1, "sale_quantity": 7}
     facts = [keyless, fact(2, store_key="twice"), fact(3), fact(3), fact(None)]

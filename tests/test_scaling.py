@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom import workspace
 from starloom.catalog import jobs
+from starloom.ingest import export
 from starloom.mining import recommendations
 from starloom.operators import balance, cooccurrence, itemsets
 from starloom.operators.balance import attach, spread
@@ -290,6 +291,20 @@ def test_an_export_reads_the_facts_only_to_count_write_and_compare_them(spark, t
     assert facts_read.value == 3 * 40
 
 
+def test_an_export_quotes_an_attribute_once_however_many_sales_have_it(spark, tmp_path, monkeypatch):
+    quoted, csv_value = spark.sparkContext.accumulator(0), export._csv_value
+
+    def tally(text: str | None) -> str | None:
+        quoted.add(text == '"a,b"')
+        return text
+
+    monkeypatch.setattr(export, "_csv_value", lambda text: F.udf(tally, useArrow=False)(csv_value(text)))
+    stores = [{"store_key": "shop||", "store_name": "a,b"}]
+    data_dir = write_tables(tmp_path, fact_sales=[*map(fact, range(20))], dim_store=stores)
+    assert [row.store_name for row in export.export_star_to_csv(spark, data_dir).collect()] == ["a,b"] * 20
+    assert quoted.value == 1
+
+
 def test_an_export_keeps_no_rows_afterwards_even_if_it_fails(spark, tmp_path, monkeypatch):
     def failing(writer, path):
         raise OSError("no space left")
